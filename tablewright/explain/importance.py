@@ -12,7 +12,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.functions.columns import column, constant, is_finite, quoted, whole_quotient
+from tablewright.functions.columns import column, constant, is_finite, quoted
 from tablewright.operators.joins import lookup
 from tablewright.operators.ranking import with_position
 from tablewright.operators.reshaping import with_summary
@@ -58,18 +58,24 @@ def select_by_score(ranking: DataFrame, min_score: float) -> DataFrame:
     )
 
 
+def subset_sizes(ranking: DataFrame, drop_percents: Sequence[int] = DROP_PERCENTS) -> dict[str, int]:
+    """How many leading features make up `all`, `non_zero` and each `drop_<p>`, which lacks the weakest p percent."""
+    n_all, n_useful = ranking.agg(F.count("*"), F.count_if(F.col("importance") > 0)).first()
+    trimmed = {f"drop_{percent}": -(-n_all * (100 - percent) // 100) for percent in drop_percents}
+    return {"all": n_all, "non_zero": n_useful} | trimmed
+
+
 def candidate_subsets(ranking: DataFrame, drop_percents: Sequence[int] = DROP_PERCENTS) -> DataFrame:
-    """The members of the subsets `all`, `non_zero`, `zero` and `drop_<p>`, which lacks the weakest p percent."""
-    is_useful = F.col("importance") > 0
-    n_all, n_useful = F.col("_n_all"), F.col("_n_useful")
-    sizes = {"all": n_all, "non_zero": n_useful, "zero": n_all - n_useful}
-    sizes |= {f"drop_{percent}": whole_quotient(n_all * (100 - percent) + 99, 100) for percent in drop_percents}
-    subsets = F.map_from_arrays(F.lit(list(sizes)), F.array(*sizes.values()))
+    """The members of every subset of `subset_sizes`, and of `zero`, the features without any importance."""
+    ranking = settle(ranking)
+    sizes = subset_sizes(ranking, drop_percents)
+    sizes["zero"] = sizes["all"] - sizes["non_zero"]
+    position = F.col("position")
+    is_member = F.when(F.col("subset_name") == "zero", position > sizes["non_zero"]).otherwise(position <= F.col("subset_size"))
     return (
-        with_summary(ranking, _n_all=F.count("*"), _n_useful=F.count_if(is_useful))
-        .select("*", F.explode(subsets).alias("subset_name", "subset_size"))
-        .where(F.when(F.col("subset_name") == "zero", ~is_useful).otherwise(F.col("position") <= F.col("subset_size")))
-        .select("subset_name", "feature", F.col("position").cast("int"), F.col("subset_size").cast("int"))
+        ranking.select("*", F.explode(constant(sizes, "map<string,int>")).alias("subset_name", "subset_size"))
+        .where(is_member)
+        .select("subset_name", "feature", position.cast("int"), "subset_size")
     )
 
 

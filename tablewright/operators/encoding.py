@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import accumulate, pairwise
 
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,7 +16,7 @@ from pyspark.sql import types as T
 
 from tablewright.functions.columns import ColumnOrName, column, finite
 from tablewright.functions.randomness import DEFAULT_SEED, choice
-from tablewright.operators.joins import lookup
+from tablewright.operators.joins import lookup_each
 from tablewright.operators.ranking import with_position
 from tablewright.operators.reshaping import melt_levels
 from tablewright.runtime.sizing import local_table
@@ -77,41 +78,38 @@ class Layout:
         path = current_version(spark, folder)
         return cls(**read_json(spark, f"{path}/columns.json"), slots=read_parquet(spark, f"{path}/slots"))
 
-    def _levels_of(self, name: str) -> DataFrame:
-        return self.slots.where(F.col("source_column") == name)
+    def _indicators(self) -> DataFrame:
+        return self.slots.where(F.col("level").isNotNull())
 
     def encode(self, df: DataFrame) -> DataFrame:
         """Add each row's non-zero `slots` in rising order, their `slot_values`, and the names of its `indicators`.
 
         Missing numbers, null levels and levels that the layout lacks give no entry.
         """
-        encoded, found = df, [f"_found_{index}" for index in range(len(self.n_levels))]
-        for name, alias in zip(self.n_levels, found):
-            level = column(name).cast("string").alias("_level")
-            levels = self._levels_of(name).select(F.col("level").alias("_level"), F.struct("slot", "feature").alias(alias))
-            encoded = lookup(encoded.select("*", level), levels, "_level", keys_from=df.select(level)).drop("_level")
+        table = self._indicators().select(level_key(F.col("source_column"), "level"), F.struct("slot", "feature"))
+        keys = {f"_found_{index}": level_key(F.lit(name), name) for index, name in enumerate(self.n_levels)}
         entries = [(F.lit(slot), finite(name)) for slot, name in enumerate(self.numeric)]
-        entries += [(F.col(alias).slot, F.lit(1.0)) for alias in found]
+        entries += [(F.col(f"{found}.slot"), F.lit(1.0)) for found in keys]
         active = F.filter(
             F.array(*(F.struct(slot.alias("slot"), value.alias("value")) for slot, value in entries)),
             lambda entry: entry.slot.isNotNull() & (entry.value != 0),
         )
-        return encoded.withColumn("_active", active).select(
-            *map(column, df.columns),
-            F.col("_active.slot").alias("slots"),
-            F.col("_active.value").alias("slot_values"),
-            F.array_compact(F.array(*(F.col(alias).feature for alias in found))).alias("indicators"),
+        return (
+            lookup_each(df, table, keys)
+            .withColumn("_active", active)
+            .select(
+                *map(column, df.columns),
+                F.col("_active.slot").alias("slots"),
+                F.col("_active.value").alias("slot_values"),
+                F.array_compact(F.array(*(f"{found}.feature" for found in keys))).cast("array<string>").alias("indicators"),
+            )
         )
 
     def decode(self, encoded: DataFrame) -> DataFrame:
         """Add each categorical column as text, rebuilt from `slots` alone; null where none of its indicators is set."""
-        decoded, first = encoded, len(self.numeric)
-        for name, n_levels in self.n_levels.items():
-            own = _slot_within(first, first + n_levels).alias("_slot")
-            levels = self._levels_of(name).select(F.col("slot").alias("_slot"), F.col("level").alias(name))
-            decoded = lookup(decoded.select("*", own), levels, "_slot", keys_from=encoded.select(own)).drop("_slot")
-            first += n_levels
-        return decoded
+        bounds = list(accumulate(self.n_levels.values(), initial=len(self.numeric)))
+        own_slots = {name: _slot_within(*stretch) for name, stretch in zip(self.n_levels, pairwise(bounds))}
+        return lookup_each(encoded, self._indicators().select("slot", "level"), own_slots)
 
     def dense_values(self) -> Column:
         """The encoded row with all its zeros written out, for narrow layouts."""
@@ -124,6 +122,11 @@ class Layout:
         return sparse_vector(self.width, "slots", "slot_values")
 
 
+def level_key(column_name: Column, level: ColumnOrName) -> Column:
+    """One text key for a level of a named column. The name's length comes first, so no two pairs share a key."""
+    return F.concat(F.length(column_name).cast("string"), F.lit(":"), column_name, column(level).cast("string"))
+
+
 def _slot_within(start: int, stop: int) -> Column:
     return F.get(F.filter("slots", lambda slot: (slot >= start) & (slot < stop)), 0)
 

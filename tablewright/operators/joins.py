@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.columns import column, quoted
-from tablewright.runtime.sizing import broadcast_limit, estimated_bytes, measured_bytes
+from tablewright.runtime.sizing import broadcast_limit, estimated_bytes, measured_bytes, task_count
 
 # A key with more than this share of the rows is hot, so there are at most 1 / share of them.
 HOT_KEY_SHARE = 0.002
@@ -27,7 +27,7 @@ def _is_hot(rows: DataFrame, key: str) -> Column:
 
 def _salted_join(rows: DataFrame, table: DataFrame, key: str, how: str, keys_from: DataFrame | None) -> DataFrame:
     is_hot = _is_hot(rows if keys_from is None else keys_from, key)
-    n_salts = min(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_SALTS)
+    n_salts = min(task_count(rows.sparkSession), MAX_SALTS)
     # The salt follows the input partition, which splits even identical rows and is the same when a task is rerun.
     salted = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % n_salts).otherwise(0))
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, n_salts - 1).otherwise(0))))
@@ -47,6 +47,14 @@ def join_skewed(
     return _salted_join(rows, table, key, how, keys_from)
 
 
+def _if_small(table: DataFrame) -> DataFrame | None:
+    """The table, ready to be broadcast, if its estimated or else its measured size is within the session's threshold."""
+    limit = broadcast_limit(table.sparkSession)
+    if estimated_bytes(table) <= limit:
+        return table
+    return F.broadcast(table) if limit > 0 and measured_bytes(table) <= limit else None
+
+
 def lookup(
     rows: DataFrame, table: DataFrame, key: str, how: str = "left", keys_from: DataFrame | None = None
 ) -> DataFrame:
@@ -54,12 +62,25 @@ def lookup(
 
     The table is measured, and broadcast if it is within the session's threshold, so that `rows` is not shuffled.
     """
-    limit = broadcast_limit(rows.sparkSession)
-    if estimated_bytes(table) <= limit:
-        return rows.join(table, key, how)
-    if limit > 0 and measured_bytes(table) <= limit:
-        return rows.join(F.broadcast(table), key, how)
-    return _salted_join(rows, table, key, how, keys_from)
+    small = _if_small(table)
+    return _salted_join(rows, table, key, how, keys_from) if small is None else rows.join(small, key, how)
+
+
+def lookup_each(rows: DataFrame, table: DataFrame, keys: Mapping[str, Column]) -> DataFrame:
+    """Look several keys per row up in one table of two columns, a unique key and its value.
+
+    Each value is added under the name that `keys` gives it, or null. A small table is broadcast once for all keys.
+    """
+    table = table.toDF("_key", "_value")
+    small, found = _if_small(table), rows
+    for name, key in keys.items():
+        keyed = found.withColumn("_key", key)
+        if small is None:
+            found = _salted_join(keyed, table, "_key", "left", rows.select(key.alias("_key")))
+        else:
+            found = keyed.join(small, "_key", "left")
+        found = found.drop("_key").withColumnRenamed("_value", name)
+    return found
 
 
 class Dimension(NamedTuple):

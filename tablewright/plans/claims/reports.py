@@ -27,6 +27,7 @@ from tablewright.plans.claims.tables import (
     DECILES,
     DESCRIPTION,
     FLAG_CATEGORIES,
+    FLAG_TARGETS,
     KEY,
     MONTH,
     SEQUENCE_LENGTH,
@@ -37,7 +38,6 @@ from tablewright.runtime.workspace import output_folder, settle
 from tablewright.sources.delimited import export_csv
 from tablewright.sources.store import read_table, save_report, save_table
 
-FLAG_TARGETS = ["estimate_nonzero", "started_flag"]
 ABSTENTION_PERCENTS = [2, 4, 6, 8, 10, 15, 20, 25, 30, 40, 50, 60, 70, 80, 90, 100]
 
 

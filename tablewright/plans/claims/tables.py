@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions.classes import bin_letters
 from tablewright.functions.columns import is_finite
+from tablewright.functions.dates import month_of_year
+from tablewright.models.inputs import Features
+from tablewright.operators.splitting import SPLIT, temporal_split
 from tablewright.operators.tokens import with_content_words
 from tablewright.runtime.sizing import spread
 from tablewright.sources.store import read_table
@@ -16,6 +21,8 @@ MONTH = "loss_year_mo"
 AMOUNT = "estimate_total"
 DESCRIPTION = "loss_description"
 COUNTS = ["note_count", "photo_count", "job_count", "claim_count"]
+NUMBERS = [*COUNTS, "loss_mo"]
+FLAG_TARGETS = ["estimate_nonzero", "started_flag"]
 
 # The categories that the yes/no models, the amount models and the widest encoding use.
 FLAG_CATEGORIES = ["state_code", "division_name", "display_name", "comm_or_res"]
@@ -51,3 +58,15 @@ def with_description_words(claims: DataFrame, data_dir: str) -> DataFrame:
     """The claims whose description has a word that is no stop word, with those `words` in its place."""
     lexicon = read_table(claims.sparkSession, data_dir, "lexicon")
     return with_content_words(spread(claims), KEY, DESCRIPTION, lexicon).drop(DESCRIPTION)
+
+
+def with_period_split(claims: DataFrame, train_share: float, seed: int) -> DataFrame:
+    """The dated claims with their month of the year, `is_test`, and a `split_name` that is random before the test period."""
+    split = temporal_split(is_test_period(), KEY, train_share, seed)
+    added = {"loss_mo": month_of_year(MONTH), "is_test": is_test_period(), SPLIT: split}
+    return claims.where(F.col(MONTH).isNotNull()).withColumns(added)
+
+
+def tabular_features(categories: Sequence[str]) -> Features:
+    """What a network reads of a claim: the four long-tailed counts, the month of the year and the given categories."""
+    return Features(NUMBERS, categories, skewed=COUNTS)

@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import ThreadPoolExecutor, as_completed
 from contextlib import contextmanager
-from typing import TypeVar
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -26,16 +26,33 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         df.unpersist()
 
 
-def side_by_side(
+def as_finished(
     spark: SparkSession,
     action: Callable[[Item], Result],
     items: Iterable[Item],
     parallelism: int = DEFAULT_PARALLEL_JOBS,
-) -> list[Result]:
+) -> Iterator[tuple[int, Result]]:
     """Run one independent Spark action per item at the same time, under the caller's job group.
 
-    A single fit leaves most of a cluster idle between its short stages. Results keep the order of `items`.
+    A single fit leaves most of a cluster idle between its short stages. Yields each item's index and result as it ends.
     """
     with ThreadPoolExecutor(parallelism) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
-        return [future.result() for future in futures]
+        running = {pool.submit(inheritable_thread_target(spark)(action), item): index for index, item in enumerate(items)}
+        for future in as_completed(running):
+            yield running[future], future.result()
+
+
+def side_by_side(
+    spark: SparkSession,
+    action: Callable[[Item], Result],
+    items: Iterable[Item],
+    parallelism: int = DEFAULT_PARALLEL_JOBS,
+) -> list[Result]:
+    """The results of `as_finished`, in the order of `items`."""
+    results = dict(as_finished(spark, action, items, parallelism))
+    return [results[index] for index in range(len(results))]
+
+
+def together(spark: SparkSession, *actions: Callable[[], Any]) -> list:
+    """Run a few unrelated Spark actions at the same time, and return their results in order."""
+    return side_by_side(spark, lambda action: action(), actions)

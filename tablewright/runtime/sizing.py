@@ -16,6 +16,9 @@ from tablewright.functions.columns import column
 
 # Below this many bytes per core, a file scan has too few splits to keep every core busy.
 SMALL_INPUT_BYTES_PER_CORE = 16 << 20
+# A training task gets at least and at most about this many rows.
+MIN_SHARD_ROWS = 750
+MAX_SHARD_ROWS = 250_000
 # What a row takes in a join's hash table besides its fields.
 ROW_OVERHEAD_BYTES = 32
 
@@ -68,3 +71,14 @@ def spread(df: DataFrame) -> DataFrame:
     if df.isStreaming or estimated_bytes(df) > cores * SMALL_INPUT_BYTES_PER_CORE:
         return df
     return df.repartition(cores)
+
+
+def shard_count(spark: SparkSession, n_rows: int) -> int:
+    """How many tasks an iterative fit should use: all cores if there is work for them, and more if memory needs it."""
+    busy_cores = min(spark.sparkContext.defaultParallelism, n_rows // MIN_SHARD_ROWS)
+    return max(2, busy_cores, -(-n_rows // MAX_SHARD_ROWS))
+
+
+def task_count(spark: SparkSession) -> int:
+    """How many tasks the session wants after a shuffle, but at least one per core."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)

@@ -16,7 +16,7 @@ from tablewright.functions.values import BOOLEAN, DECIMAL, parse_as
 from tablewright.operators.validation import CATEGORICAL_MARK
 from tablewright.runtime.reuse import side_by_side
 from tablewright.sources.files import list_names
-from tablewright.sources.store import current_version, find_version, new_version
+from tablewright.sources.store import current_version, find_version, load_report, new_version, save_report
 
 # RFC 4180. Spark's defaults would escape quotes with a backslash and trim values.
 WRITE_OPTIONS = {
@@ -123,13 +123,21 @@ def read_csv(
 
 
 def load_folder(
-    spark: SparkSession, folder: str, dialects: Mapping[str, Dialect] | None = None
+    spark: SparkSession, folder: str, dialects: Mapping[str, Dialect] | None = None, schema_dir: str | None = None
 ) -> dict[str, DataFrame]:
-    """Read every data set in a folder, be it a file or a subfolder, and register each as a view of its name."""
+    """Read every data set in a folder, be it a file or a subfolder, and register each as a view of its name.
+
+    With a `schema_dir`, each schema is inferred on the first load only and kept there for all later ones.
+    """
     entries = {re.sub(r"\.csv(\.\w+)?\Z", "", entry): entry for entry in list_names(spark, folder)}
 
     def load(name: str) -> DataFrame:
-        table = read_csv(spark, f"{folder}/{entries[name]}", (dialects or {}).get(name, Dialect()))
+        kept_at = f"{schema_dir}/{name}"
+        is_known = schema_dir and find_version(spark, kept_at)
+        schema = T.StructType.fromJson(load_report(spark, kept_at)) if is_known else None
+        table = read_csv(spark, f"{folder}/{entries[name]}", (dialects or {}).get(name, Dialect()), schema)
+        if schema_dir and not is_known:
+            save_report(spark, kept_at, table.schema.jsonValue())
         table.createOrReplaceTempView(quoted(name))
         return table
 

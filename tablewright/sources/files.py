@@ -28,21 +28,31 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
-def write_json(spark: SparkSession, path: str, value: Any) -> None:
-    """Create a one-line JSON file. A file that is already there is an error and stays as it is."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a file. One that is already there is an error and stays as it is."""
     file_system, location = _resolve(spark, path)
     stream = file_system.create(location, False)
     try:
-        stream.write(json.dumps(value).encode() + b"\n")
+        stream.write(content)
     finally:
         stream.close()
 
 
-def read_json(spark: SparkSession, path: str) -> Any:
-    """The content of a file made by `write_json`."""
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of a file made by `write_bytes`."""
     file_system, location = _resolve(spark, path)
     stream = file_system.open(location)
     try:
-        return json.loads(stream.readAllBytes())
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
+
+
+def write_json(spark: SparkSession, path: str, value: Any) -> None:
+    """Create a one-line JSON file, which Spark's JSON reader can also read."""
+    write_bytes(spark, path, json.dumps(value).encode() + b"\n")
+
+
+def read_json(spark: SparkSession, path: str) -> Any:
+    """The content of a file made by `write_json`."""
+    return json.loads(read_bytes(spark, path))
