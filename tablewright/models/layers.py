@@ -19,7 +19,7 @@ ACTIVATIONS = {
     "sigmoid": (lambda z: 0.5 + 0.5 * np.tanh(0.5 * z), lambda a: a * (1 - a)),
     "tanh": (np.tanh, lambda a: 1 - a * a),
 }
-LEARNING_RATES = {"sgd": 0.05, "rmsprop": 0.003, "adam": 0.005, "nadam": 0.005}
+LEARNING_RATES = {"sgd": 0.02, "rmsprop": 0.003, "adam": 0.005, "nadam": 0.005}
 MOMENTUM_DECAY, SQUARE_DECAY = 0.9, 0.99
 MAX_GRADIENT_NORM = 10.0
 # Layers with more inputs than this take proportionally smaller steps, so one rate suits every width.
@@ -30,8 +30,9 @@ BASE_WIDTH = 64
 class NetworkParams:
     """The shape of a network and how it is trained.
 
-    Tasks average their weights every `epochs_per_sync` epochs, which is also when the loss is checked. Training ends
-    after `patience` epochs in which it did not fall by a share of more than `min_improvement`.
+    Tasks average their weights after every epoch, which is also when the loss is checked. On small shards, where
+    starting a pass costs more than the training in it, they may run up to `epochs_per_sync` epochs first. Training ends
+    after `patience` epochs in which the loss did not fall by a share of more than `min_improvement`.
     """
 
     hidden: Sequence[int] = (64,)
@@ -143,7 +144,9 @@ def softmax(scores: np.ndarray) -> np.ndarray:
 def direction(optimizer: str, gradient: np.ndarray, momentum: np.ndarray, square: np.ndarray, step: int) -> np.ndarray:
     """The optimiser's step before the learning rate. The two running averages are updated in place."""
     if optimizer == "sgd":
-        return gradient * (MAX_GRADIENT_NORM / max(math.sqrt(np.vdot(gradient, gradient)), MAX_GRADIENT_NORM))
+        momentum *= MOMENTUM_DECAY
+        momentum += gradient * (MAX_GRADIENT_NORM / max(math.sqrt(np.vdot(gradient, gradient)), MAX_GRADIENT_NORM))
+        return momentum
     square += (1 - SQUARE_DECAY) * (gradient * gradient - square)
     heading, warm_up = gradient, math.sqrt(1 - SQUARE_DECAY**step)
     if optimizer != "rmsprop":

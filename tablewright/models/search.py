@@ -52,7 +52,7 @@ NETWORK_SPACE = {
     "patience": [10, 20, 30, 40, 50],
 }
 # How searched networks train, unless the caller says otherwise.
-NETWORK_SETTINGS = {"max_epochs": 500, "epochs_per_sync": 5, "min_improvement": 0.02}
+NETWORK_SETTINGS = {"max_epochs": 500, "epochs_per_sync": 10, "min_improvement": 0.02}
 
 
 def propose(space: Mapping[str, Sequence], earlier: Sequence[Trial], rng: random.Random) -> dict[str, Any]:

@@ -26,12 +26,15 @@ from tablewright.models.inputs import FeatureSpace
 from tablewright.models.layers import NetworkParams
 from tablewright.models.network import Network
 from tablewright.models.shards import LOSS, RIGHT, ROWS, WEIGHT, Lesson, Turn, pack, training_passes
+from tablewright.operators.scaling import typical_moments
 from tablewright.operators.splitting import SPLIT, TRAIN, VALID
 from tablewright.runtime.reuse import cached
 from tablewright.runtime.sizing import shard_count
 
 # The weights and optimiser state that one pass may broadcast. Networks beyond that wait for the next pass.
 MAX_BROADCAST_BYTES = 512 << 20
+# A task that trains on this many rows outweighs the cost of starting it.
+ROWS_PER_SYNC = 40_000
 
 
 @dataclass(frozen=True)
@@ -98,8 +101,9 @@ class EarlyStopping:
 class _Run:
     """One candidate while it trains."""
 
-    def __init__(self, candidate: Candidate, network: Network, class_weights: np.ndarray, parts: list):
+    def __init__(self, candidate: Candidate, network: Network, class_weights: np.ndarray, parts: list, shard_rows: float):
         self.network, self.parts = network, parts
+        self.stride = min(network.params.epochs_per_sync, math.ceil(ROWS_PER_SYNC / shard_rows))
         self.lesson = Lesson(network, [parts.index(part) for part in candidate.train_on], class_weights)
         self.stop_parts = [parts.index(part) for part in candidate.stop_on]
         weights = network.initial_weights()
@@ -107,8 +111,7 @@ class _Run:
         self.epoch, self.stopping, self.history, self.best = 0, EarlyStopping(network.params), [], None
 
     def turn(self) -> Turn:
-        params = self.network.params
-        return Turn(self.state, range(self.epoch, min(self.epoch + params.epochs_per_sync, params.max_epochs)))
+        return Turn(self.state, range(self.epoch, min(self.epoch + self.stride, self.network.params.max_epochs)))
 
     def take(self, tallies: np.ndarray, next_state: np.ndarray) -> None:
         """The tallies judge the state that was sent out, which spares a separate pass for validation."""
@@ -171,7 +174,8 @@ class Trainer:
         network = Network(
             self.space, candidate.params, self.classes, float(mean[-1]), float(deviation[-1]), mean[:n_numbers], scale, id_mask
         )
-        return _Run(candidate, network, _class_weights(mean[n_numbers:], candidate.params), self.parts)
+        class_weights = _class_weights(mean[n_numbers:], candidate.params)
+        return _Run(candidate, network, class_weights, self.parts, self.moments[0, :, -1].sum() / self.n_shards)
 
 
 def _class_weights(class_shares: np.ndarray, params: NetworkParams) -> np.ndarray:
@@ -185,12 +189,8 @@ def _moments(rows: DataFrame, n_parts: int, n_numbers: int, classes: Sequence |
     """Count, mean and variance per part, for each number and then for the label or each class indicator."""
     label = F.col("label")
     targets = [(label == index).cast("double") for index in range(len(classes))] if classes else [label]
-    cells = rows.select("part", F.posexplode(F.concat("numbers", F.array(*targets))).alias("place", "value"))
-    value = finite("value")
-    moments = np.zeros((3, n_parts, n_numbers + len(targets)))
-    for part, place, *figures in cells.groupBy("part", "place").agg(F.count(value), F.avg(value), F.var_pop(value)).collect():
-        moments[:, part, place] = [figure or 0 for figure in figures]
-    return moments
+    values = F.concat("numbers", F.array(*targets))
+    return typical_moments(rows, F.col("part"), values, (n_parts, n_numbers + len(targets)), n_trimmed=n_numbers)
 
 
 @contextmanager

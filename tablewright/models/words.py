@@ -6,11 +6,11 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import DataFrame
 
 from tablewright.functions.columns import column
+from tablewright.models.linear import ridge_logistic
 from tablewright.operators.tokens import WORDS
 from tablewright.runtime.workspace import settle
 
@@ -31,9 +31,9 @@ class WordModel:
         return 0.5 + 0.5 * np.tanh(margins / 2)
 
 
-def fit_word_model(documents: DataFrame, label: str, penalty: float = 1e-3) -> WordModel:
-    """Fit on rows of `words` and a 0/1 label, with a ridge penalty that shrinks rare words the most."""
+def fit_word_model(documents: DataFrame, label: str) -> WordModel:
+    """Fit on rows of `words` and a 0/1 label."""
     counter = CountVectorizer(inputCol=WORDS, outputCol="features", vocabSize=MAX_WORDS).fit(documents)
     rows = settle(counter.transform(documents).select("features", column(label).alias("label")))
-    model = LogisticRegression(family="binomial", regParam=penalty, standardization=False, tol=1e-4).fit(rows)
+    model = ridge_logistic(rows.count()).fit(rows)
     return WordModel(model.intercept, dict(zip(counter.vocabulary, model.coefficients.toArray().tolist())))

@@ -6,13 +6,42 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.functions.columns import column, is_finite
+from tablewright.functions.columns import column, constant, is_finite
 from tablewright.operators.reshaping import melt_numbers
 from tablewright.runtime.arrays import as_lists, as_matrix
 
+# A value this many standard deviations from the mean is an extreme, which has no say in how a model scales its inputs.
+EXTREME_DEVIATIONS = 8.0
+
+
+def typical_moments(rows: DataFrame, group: Column, values: Column, shape: tuple[int, int], n_trimmed: int) -> np.ndarray:
+    """The count, mean and variance of the finite entries of a list, by `group` from 0 and by place, in that `shape`.
+
+    One absurd value would inflate a variance until all ordinary values look alike. So for the first `n_trimmed` places
+    the extremes are left out in a second pass, if there are any and the other values are not all equal.
+    """
+    cells = rows.select(group.alias("group"), F.posexplode(values).alias("place", "value")).where(is_finite("value"))
+    value = F.col("value")
+
+    def measure(chosen: DataFrame) -> np.ndarray:
+        aggregates, found = [F.count, F.avg, F.var_pop, F.min, F.max], np.zeros((5, *shape))
+        for row, place, *figures in chosen.groupBy("group", "place").agg(*(f(value) for f in aggregates)).collect():
+            found[:, row, place] = figures
+        return found
+
+    _, mean, variance, low, high = whole = measure(cells)
+    reach = np.where(np.arange(shape[1]) < n_trimmed, EXTREME_DEVIATIONS * np.sqrt(variance), np.inf)
+    if not ((low < high) & (np.maximum(high - mean, mean - low) > reach)).any():
+        return whole[:3]
+    lowest, highest = (
+        constant(bound.tolist(), "array<array<double>>")[F.col("group")][F.col("place")] for bound in (mean - reach, mean + reach)
+    )
+    *_, low, high = trimmed = measure(cells.where(value.between(lowest, highest)))
+    return np.where(low < high, trimmed, whole)[:3]
+
 
 def scaling_statistics(train: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per column, the mean, both standard deviations and the extremes of the finite training values."""
@@ -36,7 +65,7 @@ def scale(df: DataFrame, key: str, columns: Sequence[str], statistics: DataFrame
     """
     value, low, high = F.col("value"), F.col("min_value"), F.col("max_value")
 
-    def scaled(origin: str, unit):
+    def scaled(origin: str, unit: Column) -> Column:
         return F.when(low < high, F.try_divide(value - F.col(origin), unit)).when((low == high) & value.isNotNull(), 0.0)
 
     unit_scaled = scaled("min_value", high - low)

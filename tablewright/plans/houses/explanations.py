@@ -35,7 +35,7 @@ APPEAL_FEATURES = ["gr_liv_area", "overall_qual", "garage_cars"]
 def explainer_bin_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quartile bins of the training houses, from which explanations draw their neighbours."""
     train = settle(read_split_houses(spark, data_dir, TRAIN).select(*MEASURES))
-    return bin_statistics(train, quantile_cuts(train, MEASURES, 4)).dropna(subset="bin").drop("min_value", "max_value")
+    return bin_statistics(train, quantile_cuts(train, MEASURES, 4)).drop("min_value", "max_value")
 
 
 def _explain_valid_houses(spark: SparkSession, data_dir: str, label: str, seed: int) -> tuple[DataFrame, Network]:

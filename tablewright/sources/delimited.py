@@ -58,16 +58,24 @@ class Dialect:
         }
 
 
+def _null_mark(n_columns: int) -> str:
+    """Null is written as nothing, except in a table of one column, where that would be a blank line that readers skip."""
+    return r"\N" if n_columns == 1 else ""
+
+
 def export_csv(df: DataFrame, folder: str, partition_by: Sequence[str] = (), **options: str | bool) -> str:
     """Write a UTF-8 CSV data set with headers as the new version of an output, and return its path."""
     with new_version(df.sparkSession, folder) as path:
-        df.write.partitionBy(*partition_by).options(**{**WRITE_OPTIONS, **options}).csv(path)
+        writer = df.write.partitionBy(*partition_by).option("nullValue", _null_mark(len(df.columns)))
+        writer.options(**WRITE_OPTIONS | options).csv(path)
     return path
 
 
 def read_export(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
     """The current version of a data set made by `export_csv`. A record that doesn't fit the schema is an error."""
-    reader = spark.read.schema(schema).options(**Dialect().options(), lineSep="\n", mode="FAILFAST")
+    # Spark keeps quoted empty text apart from an empty field only if the null mark is some other text.
+    null_mark = _null_mark(len(schema)) or "\x00"
+    reader = spark.read.schema(schema).options(**Dialect().options(), lineSep="\n", nullValue=null_mark, mode="FAILFAST")
     return reader.csv(current_version(spark, folder)).selectExpr(*map(quoted, schema.names))
 
 
