@@ -74,14 +74,18 @@ def _parser() -> argparse.ArgumentParser:
             added.add_argument(argument, **({"required": True} if argument.startswith("--") else {}))
         return added
 
-    training = command("train", _train, "tune, save and register a network", "csv", "--name", "--key", "--label", "--home")
+    training = command(
+        "train", _train, "tune, save and register a network", "csv", "--name", "--key", "--label", "--home"
+    )
     training.add_argument("--model-type", choices=MODEL_TYPES, required=True)
     training.add_argument("--trials", type=int, default=2)
     training.add_argument("--ignore", nargs="*", default=[], help="columns that are no features")
     training.add_argument("--reduce-features", action="store_true", help="explain the model and drop weak features")
     training.add_argument("--new-name", help="the name to use if --name is taken; without it the old model is replaced")
     training.add_argument("--test-csv", nargs="*", default=[], help="further labelled files to evaluate on")
-    command("score", _score, "score a folder of CSV files with a registered model", "folder", "--name", "--home", "--output")
+    command(
+        "score", _score, "score a folder of CSV files with a registered model", "folder", "--name", "--home", "--output"
+    )
     command("clean-claims", _clean_claims, "clean a raw claims export", "csv", "--output")
     command("snapshot", _snapshot, "export every table of a SQL database", "url", "--output")
     command("run", _run, "run a job such as claims.profiles.claims_null_profile", "job", "data_dir", "--output")

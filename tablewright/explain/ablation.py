@@ -24,7 +24,9 @@ def ablate(df: DataFrame, key: str, model, groups: Mapping[str, Sequence[str]])
         model.transform(df)
         .withColumnRenamed(OUTPUTS, "_original")
         .withColumn("zeroed", F.explode(F.lit(list(groups))))
-        .withColumns({"_changes": changes} | {name: F.when(hit, 0).otherwise(column(name)) for name, hit in is_hit.items()})
+        .withColumns(
+            {"_changes": changes} | {name: F.when(hit, 0).otherwise(column(name)) for name, hit in is_hit.items()}
+        )
     )
     return model.transform(variants).select(
         column(key),

@@ -71,7 +71,9 @@ def candidate_subsets(ranking: DataFrame, drop_percents: Sequence[int] = DROP_PE
     sizes = subset_sizes(ranking, drop_percents)
     sizes["zero"] = sizes["all"] - sizes["non_zero"]
     position = F.col("position")
-    is_member = F.when(F.col("subset_name") == "zero", position > sizes["non_zero"]).otherwise(position <= F.col("subset_size"))
+    is_member = F.when(F.col("subset_name") == "zero", position > sizes["non_zero"]).otherwise(
+        position <= F.col("subset_size")
+    )
     return (
         ranking.select("*", F.explode(constant(sizes, "map<string,int>")).alias("subset_name", "subset_size"))
         .where(is_member)
@@ -80,7 +82,7 @@ def candidate_subsets(ranking: DataFrame, drop_percents: Sequence[int] = DROP_PE
 
 
 def importance_area(importances: DataFrame, n_bins: int = 1000, lowest: Fraction = Fraction(1, 100)) -> DataFrame:
-    """The histogram of the positive importances with its running area, marking the bin that completes the `lowest` share.
+    """The positive importances' histogram and its running area, marking the bin that completes the `lowest` share.
 
     Features up to that bin's `upper_edge` are the candidates for removal. Equal importances give no rows.
     """

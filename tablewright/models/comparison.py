@@ -44,7 +44,7 @@ class Metric:
 
 
 # With one label per row, every micro-averaged F-score is the accuracy.
-MICRO_F_SCORE = ACCURACY = Metric(accuracy)
+MICRO_F_SCORE = Metric(accuracy)
 
 
 class MetricEvaluator(Evaluator):
@@ -107,13 +107,18 @@ def _fit_classifier(learner: Estimator, train: DataFrame) -> Callable[[DataFrame
 
 def _size_and_accuracy(cells: Mapping[tuple, int]) -> tuple[int, float | None]:
     n_rows = sum(cells.values())
-    return n_rows, sum(n for (actual, predicted), n in cells.items() if actual == predicted) / n_rows if n_rows else None
+    return (
+        n_rows,
+        sum(n for (actual, predicted), n in cells.items() if actual == predicted) / n_rows if n_rows else None,
+    )
 
 
 def _macro_f_score(cells: Mapping[tuple, int], beta: float) -> float | None:
     scores = []
     for name in {actual for actual, _ in cells}:
-        weighted_total = sum(n * (beta**2 * (actual == name) + (predicted == name)) for (actual, predicted), n in cells.items())
+        weighted_total = sum(
+            n * (beta**2 * (actual == name) + (predicted == name)) for (actual, predicted), n in cells.items()
+        )
         scores.append((1 + beta**2) * cells.get((name, name), 0) / weighted_total)
     return sum(sorted(scores)) / len(scores) if scores else None
 
@@ -125,7 +130,9 @@ def try_learner(learner: Estimator, train: DataFrame, test: DataFrame) -> Learne
     fitted = time.perf_counter()
     both = concat(rows.select(INPUTS, "label", F.lit(rows is test).alias("is_test")) for rows in (train, test))
     counts = predict(both).groupBy("is_test", "label", "predicted").count().collect()
-    on_train, on_test = ({cell[1:3]: cell["count"] for cell in counts if cell.is_test == side} for side in (False, True))
+    on_train, on_test = (
+        {cell[1:3]: cell["count"] for cell in counts if cell.is_test == side} for side in (False, True)
+    )
     (n_train, train_accuracy), (n_test, test_accuracy) = _size_and_accuracy(on_train), _size_and_accuracy(on_test)
     seconds = (fitted - started, time.perf_counter() - fitted)
     return LearnerResult(n_train, n_test, train_accuracy, test_accuracy, _macro_f_score(on_test, 0.5), *seconds)

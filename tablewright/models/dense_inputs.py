@@ -90,7 +90,9 @@ class EffectInputs:
     effects: DataFrame
 
     @classmethod
-    def fit(cls, train: DataFrame, numeric: Sequence[str], categorical: Sequence[str], label: ColumnOrName) -> EffectInputs:
+    def fit(
+        cls, train: DataFrame, numeric: Sequence[str], categorical: Sequence[str], label: ColumnOrName
+    ) -> EffectInputs:
         """Learn the means and the effects from labelled rows."""
         train = train.withColumn("_label", column(label).cast("double"))
         means = column_means(train, [*numeric, "_label"])
@@ -106,11 +108,17 @@ class EffectInputs:
         """Add the `inputs` list. Null and unseen levels have no effect."""
         keys = {f"_effect_{index}": level_key(F.lit(name), name) for index, name in enumerate(self.categorical)}
         effects = F.array(*(F.coalesce(found, F.lit(0.0)) for found in keys))
-        return lookup_each(df, self.effects, keys).withColumn(INPUTS, F.concat(filled_numbers(self.means), effects)).drop(*keys)
+        return (
+            lookup_each(df, self.effects, keys)
+            .withColumn(INPUTS, F.concat(filled_numbers(self.means), effects))
+            .drop(*keys)
+        )
 
     def save(self, path: str) -> None:
         """Write the inputs into a model's folder."""
-        write_json(self.effects.sparkSession, f"{path}/inputs.json", {"means": self.means, "categorical": self.categorical})
+        write_json(
+            self.effects.sparkSession, f"{path}/inputs.json", {"means": self.means, "categorical": self.categorical}
+        )
         write_parquet(self.effects, f"{path}/effects")
 
     @classmethod
@@ -154,15 +162,20 @@ def with_vector(df: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def fitting_rows(df: DataFrame, key: ColumnOrName, *columns: ColumnOrName) -> Iterator[DataFrame]:
-    """The `inputs`, their `features` vector and the named columns, evenly dealt and cached for the many passes of MLlib's learners.
+def fitting_rows(df: DataFrame, key: ColumnOrName, *columns: ColumnOrName, n_fits: int = 1) -> Iterator[DataFrame]:
+    """The `inputs`, their `features` vector and the named columns, evenly dealt and cached for MLlib's many passes.
 
-    MLlib samples by partition and row order. Both follow the key here, so fits are repeatable.
+    MLlib samples by partition and row order. Both follow the key here, so fits are repeatable. Every
+    partition shuffles statistics for every tree node, so `n_fits` that run at the same time get fewer partitions each.
     """
     n_rows = df.count()
     if not n_rows:
         raise InputError("there are no labelled rows to train on")
     rows = df.select(INPUTS, *map(column, columns), draw(key, DEFAULT_SEED, "shards").alias("_draw"))
-    dealt = rows.repartition(shard_count(df.sparkSession, n_rows), "_draw").sortWithinPartitions("_draw").drop("_draw")
+    dealt = (
+        rows.repartition(shard_count(df.sparkSession, n_rows, n_fits), "_draw")
+        .sortWithinPartitions("_draw")
+        .drop("_draw")
+    )
     with cached(with_vector(settle(dealt))) as ready:
         yield ready

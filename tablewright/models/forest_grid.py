@@ -91,7 +91,9 @@ def _votes(nodes: _Nodes, inputs: np.ndarray, shapes: Sequence[ForestShape]) ->
     return votes
 
 
-def score_forests(train: DataFrame, held_out: DataFrame, shapes: Sequence[ForestShape], metric: Metric) -> list[float | None]:
+def score_forests(
+    train: DataFrame, held_out: DataFrame, shapes: Sequence[ForestShape], metric: Metric
+) -> list[float | None]:
     """The held-out score of shapes that share `max_features`, on rows of `inputs` and a class index `label`."""
     n_trees = max(shape.n_trees for shape in shapes)
     forest = RandomForestClassifier(
@@ -118,7 +120,8 @@ def cross_validate_forests(
     rows: DataFrame, n_folds: int, grid: Sequence[ForestShape], metric: Metric
 ) -> dict[ForestShape, float | None]:
     """Each shape's score, averaged over the rows' `fold` column."""
-    families = [[shape for shape in grid if shape.max_features == n] for n in {shape.max_features for shape in grid}]
+    costliest_first = sorted({shape.max_features for shape in grid}, reverse=True)
+    families = [[shape for shape in grid if shape.max_features == n] for n in costliest_first]
 
     def run(task: tuple[int, list[ForestShape]]) -> dict[ForestShape, float | None]:
         fold, shapes = task

@@ -78,7 +78,9 @@ class FeatureSpace:
     n_shared_ids: int = 0
 
     @classmethod
-    def fit(cls, train: DataFrame, features: Features, min_count: int = 1, max_levels: int = MAX_LEVELS) -> FeatureSpace:
+    def fit(
+        cls, train: DataFrame, features: Features, min_count: int = 1, max_levels: int = MAX_LEVELS
+    ) -> FeatureSpace:
         """Learn the levels and words that occur at least `min_count` times, in one pass."""
         levels = {source: [] for source in features.text_sources}
         if not levels:

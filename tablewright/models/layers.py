@@ -22,6 +22,8 @@ ACTIVATIONS = {
 LEARNING_RATES = {"sgd": 0.02, "rmsprop": 0.003, "adam": 0.005, "nadam": 0.005}
 MOMENTUM_DECAY, SQUARE_DECAY = 0.9, 0.99
 MAX_GRADIENT_NORM = 10.0
+# No row pulls harder than one whose label is off by this many standard deviations.
+MAX_ROW_ERROR = 8.0
 # Layers with more inputs than this take proportionally smaller steps, so one rate suits every width.
 BASE_WIDTH = 64
 
@@ -180,13 +182,20 @@ def descend(
     batches = [slice(*bounds) for bounds in pairwise(len(targets) * n // n_batches for n in range(n_batches + 1))]
     for epoch in epochs:
         order = rng.permutation(len(targets))
-        shuffled, wanted, shares = inputs.take(order), targets[order], row_weights[order, None] * (n_batches / len(order))
+        shuffled, wanted, shares = (
+            inputs.take(order),
+            targets[order],
+            row_weights[order, None] * (n_batches / len(order)),
+        )
         for step, batch in enumerate(batches, epoch * n_batches + 1):
             examples = shuffled.take(batch)
             outputs, memory = layers.forward(examples, params, rng)
-            error = ((softmax(outputs) if sizes[-1] > 1 else outputs) - wanted[batch]) * shares[batch]
+            error = (softmax(outputs) if sizes[-1] > 1 else outputs) - wanted[batch]
+            error = np.minimum(np.maximum(error, -MAX_ROW_ERROR), MAX_ROW_ERROR) * shares[batch]
             table_gradient = layers.backward(examples, params, memory, error, gradient)
-            layers.dense -= rates.dense * direction(params.optimizer, gradient.dense, momentum.dense, square.dense, step)
+            layers.dense -= rates.dense * direction(
+                params.optimizer, gradient.dense, momentum.dense, square.dense, step
+            )
             if table_gradient:
                 # Only the table rows that the batch used are touched.
                 used, row_gradients = table_gradient

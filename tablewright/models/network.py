@@ -14,14 +14,13 @@ from pyspark.sql import functions as F
 from tablewright.models import OUTPUTS
 from tablewright.models.inputs import Features, FeatureSpace, Inputs
 from tablewright.models.layers import Layers, NetworkParams, softmax
+from tablewright.operators.scaling import EXTREME_DEVIATIONS, IMPLAUSIBLE_DEVIATIONS
 from tablewright.runtime.arrays import as_lists
 from tablewright.sources.files import read_bytes, read_json, write_bytes, write_json
 
-# Standardised inputs are cut off at this many deviations, so that no typing error can make a prediction infinite.
-MAX_DEVIATIONS = 8.0
 MAX_PLAIN_INDICATORS = 128
 ROWS_PER_PASS = 512
-# Matrix products round differently depending on a row's place in its batch. Fewer digits keep equal rows equal.
+# The last digits of a matrix product depend on a row's place in its batch. Fewer digits keep equal rows equal.
 OUTPUT_DIGITS = 10
 ARRAY_FIELDS = ("center", "scale", "id_mask", "weights")
 
@@ -58,11 +57,16 @@ class Network:
 
     def initial_weights(self) -> np.ndarray:
         """The weights that training starts from."""
-        return Layers.initial_weights(self.sizes, self.n_places, self.space.n_ids if self.n_places else 0, self.params.seed)
+        return Layers.initial_weights(
+            self.sizes, self.n_places, self.space.n_ids if self.n_places else 0, self.params.seed
+        )
 
     def standardize(self, inputs: Inputs, precision: np.dtype) -> Inputs:
-        """Encoded rows as the layers see them."""
-        values = np.clip(np.nan_to_num((inputs.values - self.center) * self.scale), -MAX_DEVIATIONS, MAX_DEVIATIONS)
+        """Encoded rows as the layers see them. Values are bounded, so no typing error makes a prediction infinite."""
+        values = (inputs.values - self.center) * self.scale
+        values = np.where(
+            np.abs(values) <= IMPLAUSIBLE_DEVIATIONS, values.clip(-EXTREME_DEVIATIONS, EXTREME_DEVIATIONS), 0
+        )
         ids = inputs.ids * self.id_mask[inputs.ids]
         if self.n_places:
             return Inputs(values.astype(precision), ids)

@@ -41,7 +41,7 @@ class Lesson:
 
 
 class Turn(NamedTuple):
-    """What one pass does with a network: judge this `state` on every part, then train it for these `epochs`."""
+    """What one pass does with a network: measure this `state` on every part, then train it for these `epochs`."""
 
     state: np.ndarray
     epochs: range
@@ -81,7 +81,9 @@ def _work(lesson: Lesson, turn: Turn, inputs: Inputs, labels: np.ndarray, parts:
     else:
         targets, weights = (labels[:, None] - network.label_center) / network.label_scale, np.ones(len(labels))
         losses, right = (outputs[:, 0] - labels) ** 2, np.zeros(len(labels))
-    tallies = [np.bincount(parts, amounts, n_parts) for amounts in (np.ones(len(parts)), weights, weights * losses, right)]
+    tallies = [
+        np.bincount(parts, amounts, n_parts) for amounts in (np.ones(len(parts)), weights, weights * losses, right)
+    ]
 
     train = np.flatnonzero(np.isin(parts, lesson.train_parts))
     if len(train):
@@ -128,7 +130,9 @@ def training_passes(
 
     def advance(turns: Mapping[int, Turn]) -> dict[int, Outcome]:
         with _shared(context, {slot: tuple(turn) for slot, turn in turns.items()}) as states:
-            updates = blocks.mapInArrow(lambda batches: cloudpickle.loads(task.value)(batches, states.value), UPDATE_SCHEMA)
+            updates = blocks.mapInArrow(
+                lambda batches: cloudpickle.loads(task.value)(batches, states.value), UPDATE_SCHEMA
+            )
             collected = _merge_down(updates, n_shards).toArrow()
         outcomes = {}
         for slot, turn in turns.items():

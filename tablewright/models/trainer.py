@@ -39,7 +39,7 @@ ROWS_PER_SYNC = 40_000
 
 @dataclass(frozen=True)
 class Candidate:
-    """A network to train: on which encoded features (None for all), on which parts, and which parts decide when to stop.
+    """A network to train: on which encoded features (None for all), on which parts, and by which parts to stop.
 
     Without rows in `stop_on`, the training loss decides.
     """
@@ -101,7 +101,9 @@ class EarlyStopping:
 class _Run:
     """One candidate while it trains."""
 
-    def __init__(self, candidate: Candidate, network: Network, class_weights: np.ndarray, parts: list, shard_rows: float):
+    def __init__(
+        self, candidate: Candidate, network: Network, class_weights: np.ndarray, parts: list, shard_rows: float
+    ):
         self.network, self.parts = network, parts
         self.stride = min(network.params.epochs_per_sync, math.ceil(ROWS_PER_SYNC / shard_rows))
         self.lesson = Lesson(network, [parts.index(part) for part in candidate.train_on], class_weights)
@@ -114,7 +116,7 @@ class _Run:
         return Turn(self.state, range(self.epoch, min(self.epoch + self.stride, self.network.params.max_epochs)))
 
     def take(self, tallies: np.ndarray, next_state: np.ndarray) -> None:
-        """The tallies judge the state that was sent out, which spares a separate pass for validation."""
+        """The tallies measure the state that was sent out, which spares a separate pass for validation."""
         if self.epoch:
             watched = self.stop_parts if tallies[ROWS, self.stop_parts].any() else self.lesson.train_parts
             self.stopping.record(self.epoch, _score(tallies[:, watched].sum(axis=1)).loss)
@@ -148,7 +150,9 @@ class Trainer:
                 sizes = accumulate(runs[slot].state.nbytes for slot in waiting)
                 turns = {slot: runs[slot].turn() for slot, size in zip(waiting, sizes) if size <= MAX_BROADCAST_BYTES}
                 if not turns:
-                    raise LimitError(f"a network needs more than {MAX_BROADCAST_BYTES} bytes; use fewer units or levels")
+                    raise LimitError(
+                        f"a network needs more than {MAX_BROADCAST_BYTES} bytes; use fewer units or levels"
+                    )
                 for slot, outcome in advance(turns).items():
                     runs[slot].take(*outcome)
         return [run.best for run in runs]
@@ -172,7 +176,14 @@ class Trainer:
         is_selected, id_mask = self.space.masks(candidate.features)
         scale = (is_selected & varies[:n_numbers]) / deviation[:n_numbers]
         network = Network(
-            self.space, candidate.params, self.classes, float(mean[-1]), float(deviation[-1]), mean[:n_numbers], scale, id_mask
+            self.space,
+            candidate.params,
+            self.classes,
+            label_center=float(mean[n_numbers]),
+            label_scale=float(deviation[n_numbers]),
+            center=mean[:n_numbers],
+            scale=scale,
+            id_mask=id_mask,
         )
         class_weights = _class_weights(mean[n_numbers:], candidate.params)
         return _Run(candidate, network, class_weights, self.parts, self.moments[0, :, -1].sum() / self.n_shards)
@@ -186,11 +197,14 @@ def _class_weights(class_shares: np.ndarray, params: NetworkParams) -> np.ndarra
 
 
 def _moments(rows: DataFrame, n_parts: int, n_numbers: int, classes: Sequence | None) -> np.ndarray:
-    """Count, mean and variance per part, for each number and then for the label or each class indicator."""
+    """Count, mean and variance per part: of each number, and then of each class indicator or twice of the label.
+
+    The first copy of a label is without its extremes, for scaling. The second is as it is, for reporting.
+    """
     label = F.col("label")
-    targets = [(label == index).cast("double") for index in range(len(classes))] if classes else [label]
-    values = F.concat("numbers", F.array(*targets))
-    return typical_moments(rows, F.col("part"), values, (n_parts, n_numbers + len(targets)), n_trimmed=n_numbers)
+    targets = [(label == index).cast("double") for index in range(len(classes))] if classes else [label, label]
+    values, n_trimmed = F.concat("numbers", F.array(*targets)), n_numbers if classes else n_numbers + 1
+    return typical_moments(rows, F.col("part"), values, (n_parts, n_numbers + len(targets)), n_trimmed)
 
 
 @contextmanager

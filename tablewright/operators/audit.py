@@ -20,7 +20,9 @@ def score_versions(scores: DataFrame, key: str) -> DataFrame:
         scores.select(column(key), "target_name", *SCORE_FIELDS)
         .distinct()
         .groupBy(column(key), "target_name")
-        .agg(n_versions.alias("n_versions"), *(F.when(n_versions == 1, F.max(name)).alias(name) for name in SCORE_FIELDS))
+        .agg(
+            n_versions.alias("n_versions"), *(F.when(n_versions == 1, F.max(name)).alias(name) for name in SCORE_FIELDS)
+        )
     )
 
 

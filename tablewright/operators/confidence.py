@@ -84,7 +84,11 @@ def trusted_band_accuracy(verdicts: DataFrame, by: Sequence[str], cutoffs: Seque
         band_counts(verdicts, by)
         .withColumn("cutoff", F.explode(F.lit(list(cutoffs))))
         .groupBy(*by, "cutoff")
-        .agg(F.count_if(is_trusted).cast("int").alias("n_bands"), n.alias("n"), F.try_divide(n_right, n).alias("accuracy"))
+        .agg(
+            F.count_if(is_trusted).cast("int").alias("n_bands"),
+            n.alias("n"),
+            F.try_divide(n_right, n).alias("accuracy"),
+        )
     )
 
 

@@ -101,7 +101,9 @@ class Layout:
                 *map(column, df.columns),
                 F.col("_active.slot").alias("slots"),
                 F.col("_active.value").alias("slot_values"),
-                F.array_compact(F.array(*(f"{found}.feature" for found in keys))).cast("array<string>").alias("indicators"),
+                F.array_compact(F.array(*(f"{found}.feature" for found in keys)))
+                .cast("array<string>")
+                .alias("indicators"),
             )
         )
 
@@ -115,7 +117,9 @@ class Layout:
         """The encoded row with all its zeros written out, for narrow layouts."""
         by_slot = F.map_from_arrays("slots", "slot_values")
         zeros = F.array_repeat(F.lit(0.0), self.width)
-        return F.transform(zeros, lambda zero, slot: F.when(F.array_contains("slots", slot), by_slot[slot]).otherwise(zero))
+        return F.transform(
+            zeros, lambda zero, slot: F.when(F.array_contains("slots", slot), by_slot[slot]).otherwise(zero)
+        )
 
     def vector(self) -> Column:
         """The encoded row as a sparse MLlib vector."""
@@ -135,7 +139,10 @@ def sparse_vector(size: int, indices: ColumnOrName, values: ColumnOrName) -> Col
     """An MLlib vector from rising indices and their values, without leaving the JVM."""
     # Spark has no cast from a struct to a vector, but its JSON reader builds one from the same fields.
     fields = F.struct(
-        F.lit(0).alias("type"), F.lit(size).alias("size"), column(indices).alias("indices"), column(values).alias("values")
+        F.lit(0).alias("type"),
+        F.lit(size).alias("size"),
+        column(indices).alias("indices"),
+        column(values).alias("values"),
     )
     holder = T.StructType([T.StructField("vector", VectorUDT())])
     return F.from_json(F.to_json(F.struct(fields.alias("vector"))), holder)["vector"]

@@ -113,7 +113,9 @@ def class_measures(
     n_right, support, n_predicted = (
         F.sum(F.when(condition, n).otherwise(0)) for condition in (is_actual & is_predicted, is_actual, is_predicted)
     )
-    scores = [_ratio(n_right * (1 + beta**2), support * beta**2 + n_predicted).alias(name) for name, beta in f_scores.items()]
+    scores = [
+        _ratio(n_right * (1 + beta**2), support * beta**2 + n_predicted).alias(name) for name, beta in f_scores.items()
+    ]
     return (
         df.groupBy(*by, actual, predicted)
         .count()

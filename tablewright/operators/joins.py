@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.columns import column, quoted
-from tablewright.runtime.sizing import broadcast_limit, estimated_bytes, measured_bytes, task_count
+from tablewright.runtime.sizing import broadcast_limit, estimated_bytes, fits_broadcast, task_count
 
 # A key with more than this share of the rows is hot, so there are at most 1 / share of them.
 HOT_KEY_SHARE = 0.002
@@ -48,11 +48,10 @@ def join_skewed(
 
 
 def _if_small(table: DataFrame) -> DataFrame | None:
-    """The table, ready to be broadcast, if its estimated or else its measured size is within the session's threshold."""
-    limit = broadcast_limit(table.sparkSession)
-    if estimated_bytes(table) <= limit:
+    """The table, ready to be broadcast, if Spark knows it to be small or it measures small."""
+    if estimated_bytes(table) <= broadcast_limit(table.sparkSession):
         return table
-    return F.broadcast(table) if limit > 0 and measured_bytes(table) <= limit else None
+    return F.broadcast(table) if fits_broadcast(table) else None
 
 
 def lookup(
@@ -60,7 +59,7 @@ def lookup(
 ) -> DataFrame:
     """`join_skewed` for a settled table of levels or terms, whose size Spark overestimates by far.
 
-    The table is measured, and broadcast if it is within the session's threshold, so that `rows` is not shuffled.
+    The table is measured, and broadcast if it is small, so that `rows` is not shuffled.
     """
     small = _if_small(table)
     return _salted_join(rows, table, key, how, keys_from) if small is None else rows.join(small, key, how)

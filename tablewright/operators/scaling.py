@@ -13,15 +13,20 @@ from tablewright.functions.columns import column, constant, is_finite
 from tablewright.operators.reshaping import melt_numbers
 from tablewright.runtime.arrays import as_lists, as_matrix
 
-# A value this many standard deviations from the mean is an extreme, which has no say in how a model scales its inputs.
+# In standard deviations from the mean. An extreme value has no say in how a model scales its column, and an implausible
+# one is read as missing.
 EXTREME_DEVIATIONS = 8.0
+IMPLAUSIBLE_DEVIATIONS = 50.0
+MAX_TRIMMING_PASSES = 4
 
 
-def typical_moments(rows: DataFrame, group: Column, values: Column, shape: tuple[int, int], n_trimmed: int) -> np.ndarray:
+def typical_moments(
+    rows: DataFrame, group: Column, values: Column, shape: tuple[int, int], n_trimmed: int
+) -> np.ndarray:
     """The count, mean and variance of the finite entries of a list, by `group` from 0 and by place, in that `shape`.
 
     One absurd value would inflate a variance until all ordinary values look alike. So for the first `n_trimmed` places
-    the extremes are left out in a second pass, if there are any and the other values are not all equal.
+    any extremes are left out in further passes, unless all the other values are equal.
     """
     cells = rows.select(group.alias("group"), F.posexplode(values).alias("place", "value")).where(is_finite("value"))
     value = F.col("value")
@@ -32,15 +37,20 @@ def typical_moments(rows: DataFrame, group: Column, values: Column, shape: tuple
             found[:, row, place] = figures
         return found
 
-    _, mean, variance, low, high = whole = measure(cells)
-    reach = np.where(np.arange(shape[1]) < n_trimmed, EXTREME_DEVIATIONS * np.sqrt(variance), np.inf)
-    if not ((low < high) & (np.maximum(high - mean, mean - low) > reach)).any():
-        return whole[:3]
-    lowest, highest = (
-        constant(bound.tolist(), "array<array<double>>")[F.col("group")][F.col("place")] for bound in (mean - reach, mean + reach)
-    )
-    *_, low, high = trimmed = measure(cells.where(value.between(lowest, highest)))
-    return np.where(low < high, trimmed, whole)[:3]
+    moments, is_distorted = measure(cells), np.arange(shape[1]) < n_trimmed
+    for _ in range(MAX_TRIMMING_PASSES):
+        _, mean, variance, low, high = moments
+        reach = EXTREME_DEVIATIONS * np.sqrt(variance)
+        has_extremes = is_distorted & (low < high) & (np.maximum(high - mean, mean - low) > reach)
+        if not has_extremes.any():
+            break
+        bounds = constant(np.dstack([mean - reach, mean + reach]).tolist(), "array<array<array<double>>>")
+        own_bounds = bounds[F.col("group")][F.col("place")]
+        _, _, trimmed_variance, low, high = trimmed = measure(cells.where(value.between(own_bounds[0], own_bounds[1])))
+        moments = np.where(has_extremes & (low < high), trimmed, moments)
+        # Extremes that made up most of the variance may have hidden lesser ones.
+        is_distorted = has_extremes & (low < high) & (trimmed_variance < variance / 2)
+    return moments[:3]
 
 
 def scaling_statistics(train: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -66,7 +76,9 @@ def scale(df: DataFrame, key: str, columns: Sequence[str], statistics: DataFrame
     value, low, high = F.col("value"), F.col("min_value"), F.col("max_value")
 
     def scaled(origin: str, unit: Column) -> Column:
-        return F.when(low < high, F.try_divide(value - F.col(origin), unit)).when((low == high) & value.isNotNull(), 0.0)
+        return F.when(low < high, F.try_divide(value - F.col(origin), unit)).when(
+            (low == high) & value.isNotNull(), 0.0
+        )
 
     unit_scaled = scaled("min_value", high - low)
     # There is one row of statistics for each name in `columns`.
@@ -101,7 +113,9 @@ def _unit_moments(vectors: DataFrame, size: int) -> np.ndarray:
         yield pa.record_batch({"cell": np.arange(total.size), "moment": total.ravel()})
 
     cells = vectors.mapInArrow(partition_moments, "cell long, moment double").groupBy("cell").sum("moment")
-    return np.array([moment for _, moment in sorted(cells.collect())] or np.zeros((size + 1) ** 2)).reshape(size + 1, -1)
+    return np.array(
+        [moment for _, moment in sorted(cells.collect())] or np.zeros((size + 1) ** 2)
+    ).reshape(size + 1, -1)
 
 
 def principal_components(df: DataFrame, key: str, vector: str, size: int, n_components: int) -> DataFrame:

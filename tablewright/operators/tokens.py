@@ -7,14 +7,19 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tablewright.functions.columns import column, constant
 from tablewright.functions.text import ascii_words, lower_ascii, matches, pad_tokens, shorten_stretches
-from tablewright.operators.joins import lookup
+from tablewright.operators.joins import join_skewed
 from tablewright.operators.ranking import with_position
 from tablewright.operators.reshaping import with_non_empty
+from tablewright.runtime.sizing import fits_broadcast
 
 WORDS = "words"
 # A word list up to this size is written into the query plan, where it costs no shuffle.
@@ -26,19 +31,39 @@ Rewrite = Callable[[Column, Column], Column]
 def rewrite_words(df: DataFrame, key: str, table: DataFrame, rewrite: Rewrite) -> DataFrame:
     """Replace each item of the `words` column by `rewrite(word, value)`, in order, dropping those that become null.
 
-    `table` has two columns, a unique term and its non-null value; `value` is null for a word that it lacks. A short
-    table is applied in place. A long one is joined to the exploded words, which are then regrouped by the unique `key`.
+    `table` has two columns, a unique term and its non-null value; `value` is null for a word that it lacks. The texts
+    are shuffled only if the table is too large to broadcast: then the exploded words are joined to it and regrouped by
+    the unique `key`.
     """
     table = table.toDF("_word", "_value")
     entries = dict(table.take(MAX_INLINE_TERMS + 1))
-    if len(entries) > MAX_INLINE_TERMS:
+    if len(entries) <= MAX_INLINE_TERMS:
+        values = constant(entries, f"map<string,{table.schema['_value'].dataType.simpleString()}>")
+        # Spark scans a map entry by entry, so a hashed membership test goes first.
+        rewritten = F.transform(WORDS, lambda word: rewrite(word, F.when(word.isin(list(entries)), values[word])))
+    elif fits_broadcast(table):
+        rewritten = F.zip_with(WORDS, _broadcast_values(table), rewrite)
+    else:
         return _rewrite_by_join(df, key, table, rewrite)
-    values = constant(entries, f"map<string,{table.schema['_value'].dataType.simpleString()}>")
-    # Spark scans a map entry by entry, so a hashed membership test goes first.
-    rewritten = F.transform(WORDS, lambda word: rewrite(word, F.when(word.isin(list(entries)), values[word])))
     return df.withColumn(WORDS, F.array_compact(rewritten))
 
 
+def _broadcast_values(table: DataFrame) -> Column:
+    """The table's value for each of the `words`, from a hash lookup on whole Arrow batches."""
+    shared = table.sparkSession.sparkContext.broadcast([values.combine_chunks() for values in table.toArrow().columns])
+
+    @F.arrow_udf(T.ArrayType(table.schema["_value"].dataType))
+    def look_up_words(lists: pa.Array) -> pa.Array:
+        terms, values = shared.value
+        words, lengths = lists.flatten(), pc.list_value_length(lists).fill_null(0)
+        # Hashing the batch's few distinct words is far cheaper than hashing the whole table for every batch.
+        is_used = pc.is_in(terms, words.unique())
+        found = values.filter(is_used).take(pc.index_in(words, terms.filter(is_used)))
+        return pa.ListArray.from_arrays(np.append(0, np.cumsum(lengths)).astype(np.int32), found, mask=lists.is_null())
+
+    return look_up_words(WORDS)
+
+
 def _rewrite_by_join(df: DataFrame, key: str, table: DataFrame, rewrite: Rewrite) -> DataFrame:
     others = [name for name in df.columns if name not in (key, WORDS)]
     rest = F.struct(F.col(WORDS).isNotNull().alias("_has_words"), *map(column, others))
@@ -48,7 +73,7 @@ def _rewrite_by_join(df: DataFrame, key: str, table: DataFrame, rewrite: Rewrite
     item = F.struct("_place", rewrite(F.col("_word"), F.col("_value")).alias("item"))
     items = F.sort_array(F.collect_list(F.when(F.col("_place").isNotNull() & item["item"].isNotNull(), item)))["item"]
     regrouped = (
-        lookup(words, table, "_word")
+        join_skewed(words, table, "_word", "left")
         .groupBy(column(key))
         .agg(F.first("_rest", ignorenulls=True).alias("_rest"), items.alias(WORDS))
     )

@@ -15,7 +15,9 @@ NUMERIC, CATEGORICAL, BOOLEAN = "numeric", "categorical", "boolean"
 
 # At the end of a column name, this declares a column of numbers to be codes. It is not part of the name.
 CATEGORICAL_MARK = ":string"
-MAX_CLASSES = 20
+# Automatic training refuses labels with more classes than the first limit. No classifier takes more than the second.
+MAX_AUTOMATIC_CLASSES = 20
+MAX_CLASSES = 100
 
 
 def require_columns(df: DataFrame, *names: str) -> None:

@@ -95,7 +95,7 @@ def claims_level_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def claim_class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each column that could be a label: its class codes, balancing weights, and whether it has few enough classes."""
+    """For each candidate label: its class codes, balancing weights, and whether it has few enough classes."""
     labels = ["started_flag", "policy_holder_type", "display_name", "division_name"]
     return class_balance(read_claims(spark, data_dir), labels).withColumnRenamed("n", "n_claims")
 

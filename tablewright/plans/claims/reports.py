@@ -144,7 +144,9 @@ def claim_outputs_merge(spark: SparkSession, data_dir: str, output_dir: str | No
 
     sole = versions.where(F.col("n_versions") == 1).withColumn("probability", finite("probability"))
     details = ["zip", "display_name", "comm_or_res", *COUNTS]
-    payable = claims.where(finite(AMOUNT) >= 0).select(KEY, MONTH, "city", "state_code", "division_name", AMOUNT, *details)
+    payable = claims.where(finite(AMOUNT) >= 0).select(
+        KEY, MONTH, "city", "state_code", "division_name", AMOUNT, *details
+    )
     outputs = {target: sole.where(F.col("target_name") == target) for target in FLAG_TARGETS}
     merged = settle(merge_predictions(payable, outputs, KEY))
     export_csv(merged, f"{output_dir}/merged")

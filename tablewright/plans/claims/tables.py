@@ -32,7 +32,21 @@ WIDE_CATEGORIES = ["city", "state_code", "zip", "division_name", "display_name",
 # Models learn from the claims before this month and are tested on the later ones.
 FIRST_TEST_MONTH = 201701
 # The edges of the twelve amount ranges that adjusters work with.
-RANGE_EDGES = [-1, 5_000, 10_000, 15_000, 20_000, 25_000, 30_000, 40_000, 50_000, 100_000, 150_000, 200_000, 1_700_000_000]
+RANGE_EDGES = [
+    -1,
+    5_000,
+    10_000,
+    15_000,
+    20_000,
+    25_000,
+    30_000,
+    40_000,
+    50_000,
+    100_000,
+    150_000,
+    200_000,
+    1_700_000_000,
+]
 DECILES = bin_letters(10)
 # Sequence models read a description's last 14 words and ignore words seen fewer than 7 times.
 SEQUENCE_LENGTH = 14
@@ -61,7 +75,7 @@ def with_description_words(claims: DataFrame, data_dir: str) -> DataFrame:
 
 
 def with_period_split(claims: DataFrame, train_share: float, seed: int) -> DataFrame:
-    """The dated claims with their month of the year, `is_test`, and a `split_name` that is random before the test period."""
+    """The dated claims with their month of the year, `is_test`, and a `split_name` that follows it."""
     split = temporal_split(is_test_period(), KEY, train_share, seed)
     added = {"loss_mo": month_of_year(MONTH), "is_test": is_test_period(), SPLIT: split}
     return claims.where(F.col(MONTH).isNotNull()).withColumns(added)

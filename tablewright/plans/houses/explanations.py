@@ -90,7 +90,9 @@ def custom_model_ablation(
     """How a black-box probability changes for each house when one of its features, or `all` of them, is set to zero."""
     houses = FunctionStep(prepare).transform(read_houses(spark, data_dir))
     groups = {name: [name] for name in features} | {"all": features}
-    ablated = ablate(spread(houses.select(KEY, *features)), KEY, FunctionModel(predict, features, is_binary=True), groups)
+    ablated = ablate(
+        spread(houses.select(KEY, *features)), KEY, FunctionModel(predict, features, is_binary=True), groups
+    )
     return ablated.select(
         KEY,
         "zeroed",

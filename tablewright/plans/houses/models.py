@@ -23,6 +23,7 @@ from tablewright.models.layers import NetworkParams
 from tablewright.models.trainer import Candidate, network_trainer
 from tablewright.operators.evaluation import rmse
 from tablewright.operators.splitting import (
+    SPLIT,
     TEST,
     TRAIN,
     VALID,
@@ -42,7 +43,7 @@ from tablewright.plans.houses.tables import (
     read_houses,
     read_split_houses,
 )
-from tablewright.runtime.reuse import side_by_side
+from tablewright.runtime.reuse import DEFAULT_PARALLEL_JOBS, side_by_side, together
 from tablewright.runtime.sizing import local_table, spread
 from tablewright.runtime.workspace import output_folder, settle
 from tablewright.sources.store import new_version, save_report
@@ -56,7 +57,7 @@ UNTUNED_FOREST = ForestShape(n_trees=10, max_features=3, max_depth=UNLIMITED)
 def network_early_stopping(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, params: NetworkParams = PRICE_NETWORK
 ) -> DataFrame:
-    """The loss history of one price network, epoch by epoch. The `model` is saved with the `restored` epoch's weights."""
+    """One price network's losses, epoch by epoch. The `model` is saved with the `restored` epoch's weights."""
     output_dir = output_folder(spark, output_dir, "network_early_stopping")
     houses = settle(read_split_houses(spark, data_dir, TRAIN, VALID).dropna(subset=PRICE))
     space = FeatureSpace.fit(houses.where(in_split(TRAIN)), Features(NUMERIC_FEATURES, CATEGORIES))
@@ -65,7 +66,10 @@ def network_early_stopping(
     with new_version(spark, f"{output_dir}/model") as path:
         fitted.network.save(spark, path)
     restored = fitted.history[-1].best_number
-    rows = [(number, scores[TRAIN].loss, scores[VALID].loss, best, number == restored) for number, scores, best in fitted.history]
+    rows = [
+        (number, scores[TRAIN].loss, scores[VALID].loss, best, number == restored)
+        for number, scores, best in fitted.history
+    ]
     return local_table(spark, rows, "epoch int, train_loss double, valid_loss double, best_epoch int, restored boolean")
 
 
@@ -87,18 +91,24 @@ def network_cross_validation(
     summary = statistics.fmean(accuracies.values()), statistics.pstdev(accuracies.values())
     return local_table(
         spark,
-        [(fold, n_total, score.n_rows, score.n_right, accuracies.get(fold), *summary) for fold, score in enumerate(scores)],
-        "fold int, n_total long, n_held_out long, n_right long, accuracy double, mean_accuracy double, stddev_accuracy double",
+        [
+            (fold, n_total, score.n_rows, score.n_right, accuracies.get(fold), *summary)
+            for fold, score in enumerate(scores)
+        ],
+        "fold int, n_total long, n_held_out long, n_right long, accuracy double, "
+        "mean_accuracy double, stddev_accuracy double",
     )
 
 
 def ridge_cross_validation(
     spark: SparkSession, data_dir: str, penalties: Sequence[float] = (1.0, 1e4, 1e5), n_folds: int = 3
 ) -> DataFrame:
-    """The cross-validated RMSE of a linear price model per ridge `penalty`, with filling and scaling fitted per fold."""
+    """The cross-validated RMSE of a price model per ridge `penalty`, with filling and scaling fitted per fold."""
     houses = read_houses(spark, data_dir).dropna(subset=PRICE)
     fold = plain_folds(houses, KEY, n_folds).alias("fold")
-    rows = settle(spread(houses.select(*(finite(name).alias(name) for name in MEASURES), F.col(PRICE).alias("label"), fold)))
+    rows = settle(
+        spread(houses.select(*(finite(name).alias(name) for name in MEASURES), F.col(PRICE).alias("label"), fold))
+    )
     ridge, metric = LinearRegression(standardization=False), Metric(rmse, larger_is_better=False)
     stages = [
         Imputer(inputCols=MEASURES, outputCols=MEASURES),
@@ -110,7 +120,10 @@ def ridge_cross_validation(
     means = dict(zip(penalties, validated.avgMetrics))
     return local_table(
         spark,
-        [(penalty, means[penalty], deviation, penalty == metric.best(means)) for penalty, deviation in zip(means, validated.stdMetrics)],
+        [
+            (penalty, means[penalty], deviation, penalty == metric.best(means))
+            for penalty, deviation in zip(means, validated.stdMetrics)
+        ],
         "penalty double, mean_rmse double, stddev_rmse double, is_best boolean",
     )
 
@@ -118,7 +131,7 @@ def ridge_cross_validation(
 def _zoning_examples(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The labelled train and test houses, with the measures as `inputs` and the zoning as a class index `label`."""
     houses = read_split_houses(spark, data_dir, TRAIN, TEST).dropna(subset=ZONING)
-    houses = settle(houses.select(KEY, "split_name", ZONING, *MEASURES))
+    houses = settle(houses.select(KEY, SPLIT, ZONING, *MEASURES))
     inputs = IndicatorInputs.fit(houses.where(in_split(TRAIN)), MEASURES)
     examples = inputs.transform(houses).withColumn("label", class_index(ZONING, check_classes(houses, ZONING)))
     examples = examples.drop(ZONING, *MEASURES)
@@ -132,15 +145,23 @@ def forest_grid_search(
     metric: Metric = MICRO_F_SCORE,
     n_folds: int = 3,
 ) -> DataFrame:
-    """Cross-validate a grid of zoning forests by any metric, and compare the best with an untuned one on the test houses."""
+    """Cross-validate a grid of zoning forests by any metric, and test the best against an untuned one."""
     train, test = _zoning_examples(spark, data_dir)
-    with fitting_rows(with_stratified_folds(train, KEY, "label", n_folds), KEY, "label", "fold") as rows:
-        cv_scores = cross_validate_forests(rows, n_folds, grid, metric)
+    dealt = with_stratified_folds(train, KEY, "label", n_folds)
+    with fitting_rows(dealt, KEY, "label", "fold", n_fits=DEFAULT_PARALLEL_JOBS) as rows:
+        cv_scores, (untuned,) = together(
+            spark,
+            lambda: cross_validate_forests(rows, n_folds, grid, metric),
+            lambda: score_forests(rows, test, [UNTUNED_FOREST], metric),
+        )
         best = metric.best(cv_scores)
-        (tuned,), (untuned,) = side_by_side(spark, lambda shape: score_forests(rows, test, [shape], metric), [best, UNTUNED_FOREST])
+        (tuned,) = score_forests(rows, test, [best], metric)
     return local_table(
         spark,
-        [(*shape, score, shape == best, tuned if shape == best else None, untuned) for shape, score in cv_scores.items()],
+        [
+            (*shape, score, shape == best, tuned if shape == best else None, untuned)
+            for shape, score in cv_scores.items()
+        ],
         "n_trees int, max_features int, max_depth int, cv_score double, is_best boolean, test_score double, "
         "untuned_test_score double",
     )
@@ -158,7 +179,7 @@ def learner_size_comparison(
     train, test = _zoning_examples(spark, data_dir)
     samples = random_subsets(train, KEY, lambda n: [max(1, n * percent // 100) for percent in percents], seed, "sample")
     is_drawn, runs = dict(zip(percents, samples)), list(itertools.product(LEARNERS, percents))
-    with fitting_rows(train, KEY, KEY, "label") as rows:
+    with fitting_rows(train, KEY, KEY, "label", n_fits=len(runs)) as rows:
 
         def run(learner_and_percent: tuple[str, int]):
             learner, percent = learner_and_percent
@@ -173,5 +194,6 @@ def learner_size_comparison(
     return local_table(
         spark,
         [(*run, *result[:5]) for run, result in results.items()],
-        "learner string, percent int, n_train long, n_test long, train_accuracy double, test_accuracy double, test_f_half double",
+        "learner string, percent int, n_train long, n_test long, "
+        "train_accuracy double, test_accuracy double, test_f_half double",
     )

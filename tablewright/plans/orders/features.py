@@ -39,7 +39,7 @@ def freight_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def freight_feature_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The encoded `features` for freight cost models, saved with the `layout` and `fill_values` that new orders need."""
+    """The encoded `features` for freight cost models, saved with the `layout` and `fill_values` for new orders."""
     output_dir = output_folder(spark, output_dir, "freight_feature_table")
     facts = settle(freight_facts(spark, data_dir))
     fills = {"shipping_days": fill_value(facts, "shipping_days", "mean")}
@@ -56,7 +56,9 @@ def freight_basket_table(spark: SparkSession, data_dir: str, output_dir: str | N
     output_dir = output_folder(spark, output_dir, "freight_basket_table")
     lines = read_table(spark, data_dir, "freight_lines").select(KEY, "product_id")
     products = read_table(spark, data_dir, "products").select(*BASKET_DIMENSIONS.values())
-    orders = read_table(spark, data_dir, "freight_orders").withColumn("req_days", days_between("order_date", "required_date"))
+    orders = read_table(spark, data_dir, "freight_orders").withColumn(
+        "req_days", days_between("order_date", "required_date")
+    )
     counts = member_counts(join_skewed(lines, products, "product_id"), KEY, BASKET_DIMENSIONS)
     baskets = settle(counts.join(orders.select(KEY, "req_days", "freight"), KEY))
 
@@ -93,7 +95,9 @@ def orders_with_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order with its customer's segment, nation and region, joined from the outermost dimension inwards."""
     regions = read_table(spark, data_dir, "region").select("r_regionkey", "r_name")
     nations = read_table(spark, data_dir, "nation").select("n_nationkey", "n_name", "n_regionkey")
-    nations = nations.join(regions, F.col("n_regionkey") == F.col("r_regionkey")).select("n_nationkey", "n_name", "r_name")
+    nations = nations.join(regions, F.col("n_regionkey") == F.col("r_regionkey")).select(
+        "n_nationkey", "n_name", "r_name"
+    )
     customers = denormalize(
         read_table(spark, data_dir, "customer").select("c_custkey", "c_nationkey", "c_mktsegment"),
         [Dimension(nations, "c_nationkey", "n_nationkey")],

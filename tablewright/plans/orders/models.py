@@ -50,7 +50,9 @@ def order_value_model(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SE
         .select(SPLIT, "value", *numeric, *categorical)
     )
     model = LinearModel.fit_regressor(orders.where(in_split(TRAIN)), "value", numeric, categorical)
-    return error_summary(model.transform(orders).withColumn("predicted", F.col(OUTPUTS)[0]), "value", "predicted", [SPLIT])
+    return error_summary(
+        model.transform(orders).withColumn("predicted", F.col(OUTPUTS)[0]), "value", "predicted", [SPLIT]
+    )
 
 
 def freight_cost_model(
@@ -72,7 +74,9 @@ def freight_cost_model(
     )
     predicted = {"network": "freight_predictions", "linear": "linear_predictions"}
     scored = network.transform(linear.transform(orders, "linear"), "network")
-    scored = settle(scored.select(KEY, SPLIT, "freight", *(F.col(model)[0].alias(name) for model, name in predicted.items())))
+    scored = settle(
+        scored.select(KEY, SPLIT, "freight", *(F.col(model)[0].alias(name) for model, name in predicted.items()))
+    )
     errors = {
         f"{model}_{measure.__name__}": measure("freight", name)
         for model, name in predicted.items()

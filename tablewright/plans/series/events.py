@@ -39,7 +39,11 @@ def _samples(spark: SparkSession, data_dir: str) -> DataFrame:
 def event_lookback_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every run of twelve values in a user's series, labelled by the event that follows it."""
     return _samples(spark, data_dir).select(
-        *SAMPLE_KEY, "lookback", F.col("event_id").alias("target_event_id"), F.col("value").alias("target_value"), "rising"
+        *SAMPLE_KEY,
+        "lookback",
+        F.col("event_id").alias("target_event_id"),
+        F.col("value").alias("target_value"),
+        "rising",
     )
 
 
@@ -47,9 +51,13 @@ def _scaled_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """The samples with one column per step, scaled to [-1, 1] by the training range. A series' last tenth is test."""
     is_test = (F.col("n_samples") - F.col("sample_no") + 1) * 10 <= F.col("n_samples")
     samples = settle(_samples(spark, data_dir).select(*SAMPLE_KEY, is_test.alias("is_test"), "rising", "lookback"))
-    low, high = samples.where(~F.col("is_test")).agg(F.min(F.array_min("lookback")), F.max(F.array_max("lookback"))).first()
+    low, high = (
+        samples.where(~F.col("is_test")).agg(F.min(F.array_min("lookback")), F.max(F.array_max("lookback"))).first()
+    )
     low, half_range = low or 0.0, (high - low) / 2 if low != high else 1.0
-    return samples.withColumns({name: (F.col("lookback")[place] - low) / half_range - 1 for place, name in enumerate(STEPS)})
+    return samples.withColumns(
+        {name: (F.col("lookback")[place] - low) / half_range - 1 for place, name in enumerate(STEPS)}
+    )
 
 
 def _fit_trend(samples: DataFrame, seed: int) -> Network:
@@ -65,11 +73,19 @@ def lookback_trend_classifier(spark: SparkSession, data_dir: str, seed: int = DE
     return (
         _fit_trend(samples, seed)
         .transform(samples)
-        .select(*SAMPLE_KEY, "is_test", "rising", probability.alias("probability"), (probability > 0.5).alias("predicted_rising"))
+        .select(
+            *SAMPLE_KEY,
+            "is_test",
+            "rising",
+            probability.alias("probability"),
+            (probability > 0.5).alias("predicted_rising"),
+        )
     )
 
 
-def lookback_explanations(spark: SparkSession, data_dir: str, n_steps_shown: int = 10, seed: int = DEFAULT_SEED) -> DataFrame:
+def lookback_explanations(
+    spark: SparkSession, data_dir: str, n_steps_shown: int = 10, seed: int = DEFAULT_SEED
+) -> DataFrame:
     """For every test sample, the past steps that weigh most on the predicted probability of a rise."""
     samples = _scaled_samples(spark, data_dir)
     network, neighbourhood = together(

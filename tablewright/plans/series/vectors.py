@@ -8,6 +8,8 @@ from tablewright.operators.scaling import principal_components
 from tablewright.sources.store import read_table
 
 
-def embedding_principal_components(spark: SparkSession, data_dir: str, size: int = 64, n_components: int = 25) -> DataFrame:
+def embedding_principal_components(
+    spark: SparkSession, data_dir: str, size: int = 64, n_components: int = 25
+) -> DataFrame:
     """Each usable embedding, scaled to unit length, in the coordinates of the leading principal components."""
     return principal_components(read_table(spark, data_dir, "embeddings"), "vec_id", "embedding", size, n_components)

@@ -68,9 +68,13 @@ def batch_score_uploads(spark: SparkSession, data_dir: str, output_dir: str | No
         return scored.withColumn("model_name", F.lit(name))
 
     unknown = uploads.where(F.col("model_name").isNull() | ~F.col("model_name").isin(names))
-    save_table(unknown.select("upload_id", "model_name", F.lit("unknown_model").alias("reason")), f"{home}/unknown_model")
+    save_table(
+        unknown.select("upload_id", "model_name", F.lit("unknown_model").alias("reason")), f"{home}/unknown_model"
+    )
     predicted = [result.model.prediction_column for result in trained]
-    return concat(side_by_side(spark, score, names)).select("upload_id", KEY, "model_name", "neighborhood", PRICE, *predicted)
+    return concat(side_by_side(spark, score, names)).select(
+        "upload_id", KEY, "model_name", "neighborhood", PRICE, *predicted
+    )
 
 
 def extra_test_files_evaluate(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

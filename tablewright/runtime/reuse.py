@@ -37,7 +37,9 @@ def as_finished(
     A single fit leaves most of a cluster idle between its short stages. Yields each item's index and result as it ends.
     """
     with ThreadPoolExecutor(parallelism) as pool:
-        running = {pool.submit(inheritable_thread_target(spark)(action), item): index for index, item in enumerate(items)}
+        running = {
+            pool.submit(inheritable_thread_target(spark)(action), item): index for index, item in enumerate(items)
+        }
         for future in as_completed(running):
             yield running[future], future.result()
 

@@ -19,6 +19,8 @@ SMALL_INPUT_BYTES_PER_CORE = 16 << 20
 # A training task gets at least and at most about this many rows.
 MIN_SHARD_ROWS = 750
 MAX_SHARD_ROWS = 250_000
+# Spark's own threshold has to allow for wrong estimates. A table that was measured may be this large.
+MEASURED_BROADCAST_BYTES = 64 << 20
 # What a row takes in a join's hash table besides its fields.
 ROW_OVERHEAD_BYTES = 32
 
@@ -65,6 +67,12 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(amount) * 1024 ** ["", "k", "m", "g", "t"].index(unit)
 
 
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether a table measures small enough to send to every executor. Never, if broadcasts are switched off."""
+    limit = broadcast_limit(table.sparkSession)
+    return limit > 0 and measured_bytes(table) <= max(limit, MEASURED_BROADCAST_BYTES)
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Deal a small input over all cores ahead of heavy per-row work. Large inputs are not shuffled."""
     cores = df.sparkSession.sparkContext.defaultParallelism
@@ -73,9 +81,9 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(cores)
 
 
-def shard_count(spark: SparkSession, n_rows: int) -> int:
-    """How many tasks an iterative fit should use: all cores if there is work for them, and more if memory needs it."""
-    busy_cores = min(spark.sparkContext.defaultParallelism, n_rows // MIN_SHARD_ROWS)
+def shard_count(spark: SparkSession, n_rows: int, n_fits: int = 1) -> int:
+    """How many tasks each of `n_fits` simultaneous fits gets: its share of the cores, or more if memory needs it."""
+    busy_cores = min(-(-spark.sparkContext.defaultParallelism // n_fits), n_rows // MIN_SHARD_ROWS)
     return max(2, busy_cores, -(-n_rows // MAX_SHARD_ROWS))
 
 

@@ -76,7 +76,11 @@ class Registry:
         """
         is_delete = F.col("request_kind") == "delete"
         stored_under = F.when(is_delete, F.col("model_name")).otherwise(F.coalesce("new_name", "model_name"))
-        changes = {"model_name": stored_under, "is_deleted": is_delete, "requested_at": F.col("requested_at").cast("timestamp_ntz")}
+        changes = {
+            "model_name": stored_under,
+            "is_deleted": is_delete,
+            "requested_at": F.col("requested_at").cast("timestamp_ntz"),
+        }
         self._merge(requests.where(request_fault().isNull()).withColumns(changes))
 
     def register(self, model_name: str, **fields: Any) -> None:

@@ -59,7 +59,7 @@ class Dialect:
 
 
 def _null_mark(n_columns: int) -> str:
-    """Null is written as nothing, except in a table of one column, where that would be a blank line that readers skip."""
+    """Null is written as nothing, except in a table of one column, where readers would skip the blank line."""
     return r"\N" if n_columns == 1 else ""
 
 
@@ -75,7 +75,9 @@ def read_export(spark: SparkSession, folder: str, schema: T.StructType) -> DataF
     """The current version of a data set made by `export_csv`. A record that doesn't fit the schema is an error."""
     # Spark keeps quoted empty text apart from an empty field only if the null mark is some other text.
     null_mark = _null_mark(len(schema)) or "\x00"
-    reader = spark.read.schema(schema).options(**Dialect().options(), lineSep="\n", nullValue=null_mark, mode="FAILFAST")
+    reader = spark.read.schema(schema).options(
+        **Dialect().options(), lineSep="\n", nullValue=null_mark, mode="FAILFAST"
+    )
     return reader.csv(current_version(spark, folder)).selectExpr(*map(quoted, schema.names))
 
 

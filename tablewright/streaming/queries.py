@@ -34,7 +34,12 @@ def append_to_table(
 
 
 def for_each_batch(
-    stream: DataFrame, output_dir: str, name: str, trigger: Trigger, action: Callable[[DataFrame], Any], mode: str = "append"
+    stream: DataFrame,
+    output_dir: str,
+    name: str,
+    trigger: Trigger,
+    action: Callable[[DataFrame], Any],
+    mode: str = "append",
 ) -> StreamingQuery:
     """Hand each batch to an action. After a stop the last batch may come again, so repeating it must be harmless."""
 

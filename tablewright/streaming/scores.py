@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tablewright.operators.confidence import band_counts, percent_right, score_fault, with_verdicts
@@ -25,7 +24,9 @@ def start_band_monitor(
     """
     verdicts = with_verdicts(scores.where(score_fault(DECILES).isNull()), DECILES).select(KEY, "band", "bin_distance")
     by_trade = verdicts.dropDuplicates([KEY]).join(claims.select(KEY, "display_name"), KEY, "left")
-    bands = band_counts(by_trade.fillna({"display_name": "unknown"}), ["display_name"]).withColumn("accuracy", percent_right())
+    bands = band_counts(by_trade.fillna({"display_name": "unknown"}), ["display_name"]).withColumn(
+        "accuracy", percent_right()
+    )
 
     def publish(all_bands: DataFrame) -> None:
         save_table(all_bands, f"{output_dir}/bands")

@@ -63,8 +63,17 @@ def test_explanations_recover_a_known_rule(planted, neighbourhood):
 def test_text_explanations_find_the_words_that_count_in_texts_of_any_length(table):
     model = WordModel(0.0, {"flood": 1.0, "minor": -0.5})
     texts = {n: ["minor", "flood", "flood", *(f"filler{k}" for k in range(n))] for n in (0, 3, 20, 1_500)}
-    explained = explain_texts(table("id int, words array<string>", [*texts.items(), (-1, []), (-2, None)]), "id", model).collect()
-    assert {n: sum(row.id == n for row in explained) for n in (*texts, -1, -2)} == {0: 2, 3: 5, 20: 6, 1_500: 6, -1: 0, -2: 0}
+    explained = explain_texts(
+        table("id int, words array<string>", [*texts.items(), (-1, []), (-2, None)]), "id", model
+    ).collect()
+    assert {n: sum(row.id == n for row in explained) for n in (*texts, -1, -2)} == {
+        0: 2,
+        3: 5,
+        20: 6,
+        1_500: 6,
+        -1: 0,
+        -2: 0,
+    }
     for row in explained:
         assert row.probability == pytest.approx(1 / (1 + np.exp(-1.5)))
         if row.position <= 2:
@@ -75,15 +84,24 @@ def test_text_explanations_find_the_words_that_count_in_texts_of_any_length(tabl
 
 def test_ablation(table):
     model = FunctionModel(lambda rows: (rows.a + 2 * rows.b) / 10, ["a", "b"], is_binary=True)
-    ablated = ablate(table("id int, a int, b int", [(1, 1, 2), (2, 0, 1)]), "id", model, {"a": ["a"], "all": ["a", "b"]})
+    ablated = ablate(
+        table("id int, a int, b int", [(1, 1, 2), (2, 0, 1)]), "id", model, {"a": ["a"], "all": ["a", "b"]}
+    )
     assert_same_rows(
         ablated.select("id", "zeroed", "outputs", F.col("ablated_outputs")[1]),
-        [(1, "a", [0.5, 0.5], 0.4), (1, "all", [0.5, 0.5], 0.0), (2, "a", [0.8, 0.2], 0.2), (2, "all", [0.8, 0.2], 0.0)],
+        [
+            (1, "a", [0.5, 0.5], 0.4),
+            (1, "all", [0.5, 0.5], 0.0),
+            (2, "a", [0.8, 0.2], 0.2),
+            (2, "all", [0.8, 0.2], 0.0),
+        ],
     )
 
 
 def test_picks_end_with_the_candidates_and_ties_go_to_the_smallest_key(table):
-    weights = table("id int, feature string, weight double", [(3, "a", -4.0), (2, "b", 0.5), (1, "b", 0.5), (0, "a", 0.0)])
+    weights = table(
+        "id int, feature string, weight double", [(3, "a", -4.0), (2, "b", 0.5), (1, "b", 0.5), (0, "a", 0.0)]
+    )
     expected = [(1, 3, 1, 2.0, 2.0), (2, 1, 1, 1.0, 3.0), (3, 0, 0, 0.0, 3.0), (4, 2, 0, 0.0, 3.0)]
     assert_same_rows(pick_representatives(weights, "id", 5), expected)
 

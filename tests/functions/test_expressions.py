@@ -52,9 +52,19 @@ def test_days_between_rounds_down(check):
 
 
 def test_strict_parsing(check):
-    check("string", values.parse_as("x", T.LongType()), [("+7", 7), ("-007", -7), (" 7", None), ("7.0", None), ("9" * 20, None)])
-    check("string", values.parse_as("x", T.DoubleType()), [(".5", 0.5), ("1e3", 1e3), ("1e999", None), ("NaN", None), ("1d", None)])
-    check("string", values.parse_as("x", T.BooleanType()), [("TRUE", True), ("false", False), ("yes", None), ("1", None)])
+    check(
+        "string",
+        values.parse_as("x", T.LongType()),
+        [("+7", 7), ("-007", -7), (" 7", None), ("7.0", None), ("9" * 20, None)],
+    )
+    check(
+        "string",
+        values.parse_as("x", T.DoubleType()),
+        [(".5", 0.5), ("1e3", 1e3), ("1e999", None), ("NaN", None), ("1d", None)],
+    )
+    check(
+        "string", values.parse_as("x", T.BooleanType()), [("TRUE", True), ("false", False), ("yes", None), ("1", None)]
+    )
 
 
 def test_recoding(check):
@@ -95,7 +105,11 @@ def test_draws_are_even_and_independent(spark):
 
 def test_words(check):
     lookalikes = "a\N{KELVIN SIGN}b\N{LATIN CAPITAL LETTER I WITH DOT ABOVE}"
-    check("string", text.ascii_words("x"), [("Lot7a don't CAFÉ", ["lot", "a", "don", "t", "caf"]), (lookalikes, ["a", "b"])])
+    check(
+        "string",
+        text.ascii_words("x"),
+        [("Lot7a don't CAFÉ", ["lot", "a", "don", "t", "caf"]), (lookalikes, ["a", "b"])],
+    )
     mixed = "A CAFÉ x_1 水漏 e\N{COMBINING ACUTE ACCENT}te"
     check("string", text.unicode_terms("x"), [(mixed, ["café", "x_1", "水漏", "te"]), ("", [])])
     check("string", text.normalize_category("x"), [("\t New  York\N{NO-BREAK SPACE} \n", "new  york"), (" ", "")])
@@ -115,10 +129,16 @@ def test_inflected_forms_share_a_stem(table):
         "need needs needed",
         "ring rings",
     ]
-    words = table("family int, word string", [(n, word) for n, family in enumerate(families) for word in family.split()])
+    words = table(
+        "family int, word string", [(n, word) for n, family in enumerate(families) for word in family.split()]
+    )
     stems = words.select("family", text.strip_suffixes("word")).distinct().collect()
     assert len(stems) == len({stem for _, stem in stems}) == len(families)
 
 
 def test_padding_keeps_the_last_tokens(check):
-    check("array<int>", text.pad_tokens("x", 3), [([], [0, 0, 0]), ([7], [0, 0, 7]), ([1, 2, 3], [1, 2, 3]), ([1, 2, 3, 4], [2, 3, 4])])
+    check(
+        "array<int>",
+        text.pad_tokens("x", 3),
+        [([], [0, 0, 0]), ([7], [0, 0, 7]), ([1, 2, 3], [1, 2, 3]), ([1, 2, 3, 4], [2, 3, 4])],
+    )

@@ -31,12 +31,16 @@ def test_gradients_equal_finite_differences(activation, n_outputs):
     def loss() -> float:
         outputs, _ = forward()
         fit = ((outputs - targets) ** 2).sum() / 2 if n_outputs == 1 else -(targets * np.log(softmax(outputs))).sum()
-        return fit + sum(params.l1 * np.abs(w).sum() + params.l2 * (w**2).sum() for w in [*layers.matrices, layers.table])
+        return fit + sum(
+            params.l1 * np.abs(w).sum() + params.l2 * (w**2).sum() for w in [*layers.matrices, layers.table]
+        )
 
     outputs, memory = forward()
     computed = np.zeros_like(weights)
     gradient = Layers(computed, sizes, n_places)
-    used, rows = layers.backward(inputs, params, memory, (softmax(outputs) if n_outputs > 1 else outputs) - targets, gradient)
+    used, rows = layers.backward(
+        inputs, params, memory, (softmax(outputs) if n_outputs > 1 else outputs) - targets, gradient
+    )
     gradient.table[used] = rows
     measured = np.zeros_like(weights)
     for place, weight in enumerate(weights.copy()):

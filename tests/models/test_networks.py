@@ -77,12 +77,16 @@ def test_a_loaded_network_predicts_the_same_without_a_shuffle(spark, planted, fi
     fits[0].network.save(spark, out)
     scored = Network.load(spark, out).transform(planted).select("id", "outputs")
     assert "Exchange" not in physical_plan(scored)
-    assert dict(scored.collect()) == dict(fits[0].network.transform(planted.repartition(3)).select("id", "outputs").collect())
+    assert dict(scored.collect()) == dict(
+        fits[0].network.transform(planted.repartition(3)).select("id", "outputs").collect()
+    )
 
 
 def test_weights_depend_on_neither_storage_nor_test_rows_nor_company(planted, space):
     changed = planted.withColumn("y", F.when(in_split(TEST), 0).otherwise(F.col("y")))
-    np.testing.assert_allclose(brief_weights(planted, space), brief_weights(changed.repartition(5), space, 3), atol=1e-5)
+    np.testing.assert_allclose(
+        brief_weights(planted, space), brief_weights(changed.repartition(5), space, 3), atol=1e-5
+    )
 
 
 def test_averaging_in_stages_and_in_waves_gives_the_same_weights(planted, space, monkeypatch):
@@ -94,16 +98,23 @@ def test_averaging_in_stages_and_in_waves_gives_the_same_weights(planted, space,
 
 def test_class_weights_raise_the_recall_of_rare_classes(planted, space):
     with network_trainer(planted, "id", "kind", space, KINDS) as trainer:
-        fitted = trainer.fit([Candidate(replace(PARAMS, max_epochs=10, balance_classes=balance)) for balance in (False, True)])
+        fitted = trainer.fit(
+            [Candidate(replace(PARAMS, max_epochs=10, balance_classes=balance)) for balance in (False, True)]
+        )
     minority = planted.where("kind != 'common'")
-    plain, balanced = (fit.network.transform(minority).where("outputs[0] < array_max(outputs)").count() for fit in fitted)
+    plain, balanced = (
+        fit.network.transform(minority).where("outputs[0] < array_max(outputs)").count() for fit in fitted
+    )
     assert balanced > 1.2 * plain
 
 
 def test_word_order_matters(table):
     rng = random.Random(0)
     sequences = [rng.sample(["a", "b", "c", "d"], 3) for _ in range(1_000)]
-    rows = table("id int, words array<string>, last string, split_name string", [(n, words, words[-1], TRAIN) for n, words in enumerate(sequences)])
+    rows = table(
+        "id int, words array<string>, last string, split_name string",
+        [(n, words, words[-1], TRAIN) for n, words in enumerate(sequences)],
+    )
     space = FeatureSpace.fit(rows, Features(sequence="words", sequence_length=4))
     with network_trainer(rows, "id", "last", space, ["a", "b", "c", "d"]) as trainer:
         assert trainer.fit([Candidate(replace(PARAMS, max_epochs=30))])[0].scores[TRAIN].accuracy > 0.95
@@ -111,7 +122,9 @@ def test_word_order_matters(table):
 
 def test_levels_beyond_the_limit_share_hashed_weights(spark):
     level = F.col("id") % 12
-    rows = spark.range(1_200).select("id", level.cast("string").alias("level"), level.alias("y"), F.lit(TRAIN).alias("split_name"))
+    rows = spark.range(1_200).select(
+        "id", level.cast("string").alias("level"), level.alias("y"), F.lit(TRAIN).alias("split_name")
+    )
     space = FeatureSpace.fit(rows, Features(categorical=["level"]), max_levels=3)
     assert len(space.levels["level"]) == 3
     with network_trainer(rows, "id", "y", space) as trainer:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tablewright.functions.classes import class_index, top_class
 from tablewright.functions.randomness import DEFAULT_SEED
 from tablewright.models.boosting import BoostedTrees, BoostingParams
-from tablewright.models.comparison import ACCURACY, LEARNERS, Metric, try_learner
+from tablewright.models.comparison import LEARNERS, MICRO_F_SCORE, Metric, try_learner
 from tablewright.models.dense_inputs import EffectInputs, IndicatorInputs, condense, fitting_rows
 from tablewright.models.elimination import eliminate, falling_sizes
 from tablewright.models.forest_grid import ForestShape, score_forests
@@ -36,7 +36,10 @@ def test_one_ensemble_gives_probabilities_for_all_classes(spark, examples, out):
     assert "Exchange" not in physical_plan(scored)
     assert all(len(row.outputs) == 3 and sum(row.outputs) == pytest.approx(1) for row in scored.collect())
     assert scored.agg(accuracy("label", top_class("outputs", range(3)))).first()[0] > 0.82
-    assert_same_rows(BoostedTrees.load(spark, out).transform(examples.where(in_split(TEST))).select("id", "outputs"), scored.select("id", "outputs"))
+    assert_same_rows(
+        BoostedTrees.load(spark, out).transform(examples.where(in_split(TEST))).select("id", "outputs"),
+        scored.select("id", "outputs"),
+    )
 
 
 def test_boosting_stops_when_the_valid_rows_gain_nothing(examples):
@@ -47,7 +50,9 @@ def test_boosting_stops_when_the_valid_rows_gain_nothing(examples):
 
 
 def test_level_effects_shrink_rare_levels_and_ignore_unseen_ones(spark, table, out):
-    train = table("x double, level string, y int", [(1.0, "many", 1)] * 79 + [(3.0, "once", 1)] + [(None, None, 0)] * 80)
+    train = table(
+        "x double, level string, y int", [(1.0, "many", 1)] * 79 + [(3.0, "once", 1)] + [(None, None, 0)] * 80
+    )
     EffectInputs.fit(train, ["x"], ["level"], "y").save(out)
     rows = table("x double, level string", [(2.0, "many"), (None, "once"), (2.0, "new")])
     assert_same_rows(
@@ -73,7 +78,7 @@ def test_elimination_keeps_the_planted_features(examples):
 def test_a_forest_read_in_full_scores_like_mllib_and_a_stump_worse(examples):
     train, test = examples.where(in_split(TRAIN)), examples.where(in_split(TEST))
     forest = RandomForestClassifier(numTrees=5, maxDepth=4, featureSubsetStrategy="3", seed=DEFAULT_SEED).fit(train)
-    whole, stump = score_forests(train, test, [ForestShape(5, 3, 4), ForestShape(1, 3, 1)], ACCURACY)
+    whole, stump = score_forests(train, test, [ForestShape(5, 3, 4), ForestShape(1, 3, 1)], MICRO_F_SCORE)
     assert stump < whole == forest.copy().transform(test).agg(accuracy("label", "prediction")).first()[0]
 
 
@@ -87,4 +92,4 @@ def test_learners_cope_with_missing_classes(examples, learner):
 
 def test_a_metric_picks_by_its_direction():
     scores = {"none": None, "low": 1, "high": 2, "also high": 2}
-    assert (ACCURACY.best(scores), Metric(mse, larger_is_better=False).best(scores)) == ("high", "low")
+    assert (MICRO_F_SCORE.best(scores), Metric(mse, larger_is_better=False).best(scores)) == ("high", "low")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tablewright.operators.joins import join_skewed, lookup, lookup_each
 from tablewright.operators.reshaping import concat, member_counts, project, widen_member_counts, with_summary
+from tablewright.runtime.sizing import MEASURED_BROADCAST_BYTES
 from tablewright.runtime.workspace import settle
 from tests.support.plans import largest_partition_share, physical_plan
 from tests.support.tables import assert_same_rows
@@ -38,7 +39,7 @@ def test_salting_splits_even_identical_rows(rows, names, as_if_large):
 def test_lookup_broadcasts_only_what_it_measured_to_be_small(spark, rows, names):
     overestimated = settle(names.join(names.select("key"), "key"))
     assert "BroadcastHashJoin" in physical_plan(lookup(rows, overestimated, "key"))
-    too_large = overestimated.withColumn("name", F.repeat("name", 2_000))
+    too_large = overestimated.withColumn("name", F.repeat("name", MEASURED_BROADCAST_BYTES // 8_000))
     assert "_salt" in physical_plan(lookup(rows, too_large, "key"))
 
 
@@ -49,7 +50,12 @@ def test_lookup_each(table, names):
 
 
 def test_project_and_concat(table):
-    first = project(table("`a.b` string, c int, d int", [("7", 1, 2), ("x", 3, 4)]), drop=["d"], rename={"a.b": "a"}, cast={"a.b": "int"})
+    first = project(
+        table("`a.b` string, c int, d int", [("7", 1, 2), ("x", 3, 4)]),
+        drop=["d"],
+        rename={"a.b": "a"},
+        cast={"a.b": "int"},
+    )
     assert_same_rows(concat([first, table("e int, a int", [(5, 6)])]), [(7, 1, None), (None, 3, None), (6, None, 5)])
 
 

@@ -31,9 +31,9 @@ def test_layout_check_names_what_differs():
 
 
 def test_twenty_classes_are_allowed_but_no_more(spark):
-    assert validation.check_classes(spark.range(20), "id") == list(range(20))
+    assert validation.check_classes(spark.range(20), "id", validation.MAX_AUTOMATIC_CLASSES) == list(range(20))
     with pytest.raises(InputError):
-        validation.check_classes(spark.range(21), "id")
+        validation.check_classes(spark.range(21), "id", validation.MAX_AUTOMATIC_CLASSES)
 
 
 def test_roles(table):
@@ -50,7 +50,10 @@ def test_only_columns_over_seventy_percent_empty_are_dropped(spark):
 
 
 def test_fill_values(table):
-    rows = table("n int, x double, s string, e string", [(-1, 1.0, "b", None), (-2, math.nan, "a", None), (None, 2.0, None, None)])
+    rows = table(
+        "n int, x double, s string, e string",
+        [(-1, 1.0, "b", None), (-2, math.nan, "a", None), (None, 2.0, None, None)],
+    )
     strategies = {"n": "mean", "x": "mean", "s": "mode", "e": "mode"}
     assert [cleaning.fill_value(rows, *choice) for choice in strategies.items()] == [-1, 1.5, "a", None]
 
@@ -70,7 +73,12 @@ def test_layout_survives_odd_names_and_ignores_unseen_levels(spark, table, out):
     encoded = layout.encode(train.union(table(schema, [(4, None, "new", "c", 11)])))
     assert_same_rows(
         encoded.select("id", "slots", "indicators"),
-        [(1, [0, 2, 4, 6], ["a_b_c", "a_b_c", "co.de_10"]), (2, [1, 3, 5], ["a_B_c", "a_b_", "co.de_9"]), (3, [], []), (4, [4], ["a_b_c"])],
+        [
+            (1, [0, 2, 4, 6], ["a_b_c", "a_b_c", "co.de_10"]),
+            (2, [1, 3, 5], ["a_B_c", "a_b_", "co.de_9"]),
+            (3, [], []),
+            (4, [4], ["a_b_c"]),
+        ],
     )
     dense, vector = encoded.where("id = 1").select(layout.dense_values(), layout.vector()).first()
     assert dense == [2.5, 0, 1, 0, 1, 0, 1] and vector == Vectors.dense(dense)
@@ -82,7 +90,11 @@ def test_layout_survives_odd_names_and_ignores_unseen_levels(spark, table, out):
 
 def test_source_column_is_the_longest_match(table):
     features = table("f string", [("garage_type_a_b",), ("garage",), ("garages",)])
-    assert [row[0] for row in features.select(source_column("f", ["garage", "garage_type"])).collect()] == ["garage_type", "garage", None]
+    assert [row[0] for row in features.select(source_column("f", ["garage", "garage_type"])).collect()] == [
+        "garage_type",
+        "garage",
+        None,
+    ]
 
 
 def test_noise_controls_are_unrelated(spark):
@@ -96,5 +108,7 @@ def test_principal_components_equal_numpy(table):
     centred = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     centred -= centred.mean(axis=0)
     components = [axis * np.sign(axis[np.abs(axis).argmax()]) for axis in np.linalg.svd(centred).Vh[:3]]
-    assert_same_rows(principal_components(rows, "id", "v", 6, 3), list(enumerate((centred @ np.transpose(components)).tolist())))
+    assert_same_rows(
+        principal_components(rows, "id", "v", 6, 3), list(enumerate((centred @ np.transpose(components)).tolist()))
+    )
     assert principal_components(rows.where("id >= 200"), "id", "v", 6, 3).isEmpty()

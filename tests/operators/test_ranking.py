@@ -22,7 +22,9 @@ pytestmark = pytest.mark.usefixtures("as_if_large")
 @pytest.fixture
 def skewed(spark):
     group = F.when(F.col("id") % 10 < 8, "hot").when(F.col("id") % 10 == 8, (F.col("id") % 7).cast("string"))
-    return spark.range(4_000).select("id", group.alias("group"), (F.xxhash64("id") % 50).alias("x"), (F.col("id") % 3).alias("w"))
+    return spark.range(4_000).select(
+        "id", group.alias("group"), (F.xxhash64("id") % 50).alias("x"), (F.col("id") % 3).alias("w")
+    )
 
 
 def test_positions_equal_a_window_but_split_the_hot_group(skewed):
@@ -60,7 +62,9 @@ def test_quantiles_equal_numpy(table):
         "zeros": [0.0] * 400 + [rng.lognormvariate(5, 3) for _ in range(600)] + [-5.0],
     }
     rows = [(name, value) for name, values in groups.items() for value in [*values, None, math.nan, math.inf]]
-    expected = [(name, step, float(np.percentile(values, step))) for name, values in groups.items() for step in range(101)]
+    expected = [
+        (name, step, float(np.percentile(values, step))) for name, values in groups.items() for step in range(101)
+    ]
     assert_same_rows(exact_quantiles(table("g string, x double", rows), "x", range(101), 100, ["g"]), expected)
 
 

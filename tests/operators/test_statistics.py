@@ -16,7 +16,10 @@ from tests.support.tables import assert_same_rows
 
 def test_correlations_survive_large_offsets_and_constant_stretches(table):
     rng = random.Random(3)
-    rows = [(1e9 + (x := rng.random()), 1e9 - 2 * x, 5.0 if n % 2 else float(n), 0.1 * n if n % 2 else None, None) for n in range(300)]
+    rows = [
+        (1e9 + (x := rng.random()), 1e9 - 2 * x, 5.0 if n % 2 else float(n), 0.1 * n if n % 2 else None, None)
+        for n in range(300)
+    ]
     pairs = table("x double, y double, mixed double, odd double, none double", rows).repartition(4)
     found = {row[:2]: row for row in distributions.pairwise_trends(pairs, pairs.columns).collect()}
     assert len(found) == 20
@@ -55,7 +58,9 @@ def test_constant_and_empty_columns(table):
 def test_empty_text_is_a_value(table):
     rows = table("s string, none string", [("", None), ("a", None), (None, None)])
     assert_same_rows(profiling.approximate_cardinality(rows, rows.columns), [("s", 2, 2), ("none", 0, 0)])
-    assert_same_rows(profiling.category_summary(rows, rows.columns), [("s", 2, 2, 2, 2, "", 1), ("none", 0, 0, 0, 0, None, 0)])
+    assert_same_rows(
+        profiling.category_summary(rows, rows.columns), [("s", 2, 2, 2, 2, "", 1), ("none", 0, 0, 0, 0, None, 0)]
+    )
 
 
 def test_auc_is_the_share_of_pairs_in_order(table, as_if_large):
@@ -69,5 +74,7 @@ def test_auc_is_the_share_of_pairs_in_order(table, as_if_large):
 
 def test_regression_measures_that_are_undefined_are_null(table):
     rows = table("split_name string, y int, p double", [("valid", -1, 0.0), ("valid", 1, 0.0), ("test", 2, 3.0)])
-    found = evaluation.regression_measures(rows, "y", "p").select("split_name", "percent_error", "r_squared", "baseline_mse")
+    found = evaluation.regression_measures(rows, "y", "p").select(
+        "split_name", "percent_error", "r_squared", "baseline_mse"
+    )
     assert_same_rows(found, [("valid", None, 0.0, None), ("test", 50.0, None, None)])

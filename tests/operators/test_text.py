@@ -27,13 +27,15 @@ def lexicon(table):
     return table(LEXICON, entries)
 
 
-@pytest.fixture(params=["inline", "joined"])
-def either_way(request, monkeypatch):
-    if request.param == "joined":
+@pytest.fixture(params=["inline", "broadcast", "joined"])
+def every_way(request, monkeypatch):
+    if request.param != "inline":
         monkeypatch.setattr(tokens, "MAX_INLINE_TERMS", 0)
+    if request.param == "joined":
+        request.getfixturevalue("as_if_large")
 
 
-def test_normalizing(table, lexicon, either_way):
+def test_normalizing(table, lexicon, every_way):
     # Deliberately garbled text, made up for the test.
     texts = ["The PIPES isn't verrrry dry_lot7a", "isn’t café", "the not 77", "", None, "pipes " * 5_000]
     rows = table("id int, text string, other int", [(n, text, n * 2 or None) for n, text in enumerate(texts)])
@@ -50,25 +52,32 @@ def test_a_short_lexicon_costs_no_shuffle_and_splits_each_text_once(spark, lexic
 
 
 def test_an_empty_lexicon_changes_nothing(table):
-    words = tokens.with_normalized_words(table("id int, text string", [(1, "The pipes")]), "id", "text", table(LEXICON, []))
+    words = tokens.with_normalized_words(
+        table("id int, text string", [(1, "The pipes")]), "id", "text", table(LEXICON, [])
+    )
     assert words.first().words == ["the", "pipes"]
 
 
-def test_token_ids_leave_zero_for_padding(table, either_way):
-    documents = table("id int, words array<string>", [(1, ["b", "a", "rare", "c", "b"]), (2, ["a", "c"]), (3, ["seldom"])])
+def test_token_ids_leave_zero_for_padding(table, every_way):
+    documents = table(
+        "id int, words array<string>", [(1, ["b", "a", "rare", "c", "b"]), (2, ["a", "c"]), (3, ["seldom"])]
+    )
     vocabulary = tokens.fit_vocabulary(documents, min_count=2)
     assert_same_rows(vocabulary, [("a", 3, 2), ("b", 1, 2), ("c", 2, 2)])
     assert_same_rows(tokens.with_token_ids(documents, "id", vocabulary, 3), [(1, 4, [3, 2, 1]), (2, 2, [0, 3, 2])])
 
 
-def test_pretrained_vectors_keep_order_and_repeats(table, lexicon, either_way):
+def test_pretrained_vectors_keep_order_and_repeats(table, lexicon, every_way):
     documents = table("id int, words array<string>", [(1, ["pipes", "pipe", "pipes"]), (2, ["odd"])])
     assert_same_rows(tokens.with_word_vectors(documents, "id", lexicon), [(1, [[1.0, 2.0]] * 2, 1), (2, [], 1)])
 
 
 def test_contexts_stay_within_the_window_and_the_document(table):
     documents = table("words array<string>", [(["a", "b", "c", "d"],), (["e"],)])
-    assert_same_rows(context_counts(documents, 2).where("term in ('a', 'd', 'e')"), [("a", ">b", 1.0), ("a", ">c", 0.5), ("d", "<c", 1.0), ("d", "<b", 0.5)])
+    assert_same_rows(
+        context_counts(documents, 2).where("term in ('a', 'd', 'e')"),
+        [("a", ">b", 1.0), ("a", ">c", 0.5), ("d", "<c", 1.0), ("d", "<b", 0.5)],
+    )
 
 
 def test_words_used_alike_get_similar_vectors(table):

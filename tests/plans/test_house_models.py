@@ -88,7 +88,11 @@ def test_class_explanations(spark, small_data):
 
 def test_real_features_beat_the_noise(spark, rough_data):
     ranking = selection.forest_importance_with_noise(spark, rough_data).toPandas().set_index("column_name")
-    assert len(ranking) == 28 and ranking.importance.sum() == pytest.approx(1) and ranking.importance["kitchen_abv_gr"] == 0
+    assert (
+        len(ranking) == 28
+        and ranking.importance.sum() == pytest.approx(1)
+        and ranking.importance["kitchen_abv_gr"] == 0
+    )
     assert ranking.position[["gr_liv_area", "overall_qual"]].max() <= 4
     controls = ranking.loc[["noise_category", "noise_flag"]]
     assert controls.importance.max() < 0.02 and not controls.beats_noise.any()
@@ -97,7 +101,9 @@ def test_real_features_beat_the_noise(spark, rough_data):
 def test_recursive_elimination(spark, rough_data, splits, out):
     n_features = 15 + int(splits["train"].dropna(subset="sale_price")[CATEGORIES].nunique().sum())
     step = -(-n_features // 100)
-    result = selection.recursive_feature_elimination(spark, rough_data, out, n_kept=n_features - 2 * step - 1).toPandas()
+    result = selection.recursive_feature_elimination(
+        spark, rough_data, out, n_kept=n_features - 2 * step - 1
+    ).toPandas()
     assert len(result) == n_features and result.dropped_round.value_counts().to_dict() == {1: step, 2: step, 3: 1}
     assert {"gr_liv_area", "overall_qual", "year_built"} < set(result.feature[result.kept])
     assert load_report(spark, f"{out}/test_error")["rmse"] < 0.8 * splits["test"].sale_price.std()

@@ -47,14 +47,19 @@ def test_flag_datasets(spark, rough_data, out):
     cells = (zip(FLAG_CATEGORIES, levels) for levels in kept[FLAG_CATEGORIES].to_numpy())
     assert list(map(list, result.indicators)) == [["_".join(cell) for cell in row if cell in known] for row in cells]
     assert (result.estimate_nonzero == (kept.estimate_total != 0)).all()
-    assert (result.split_name.eq("test") == result.is_test).all() and (result.is_test == (kept.loss_year_mo >= 201701)).all()
+    assert (
+        (result.split_name.eq("test") == result.is_test).all()
+        and (result.is_test == (kept.loss_year_mo >= 201701)).all()
+    )
     assert result.split_name.eq("train").sum() == 4 * len(earlier) // 5
     widest = load_table(spark, f"{out}/datasets").agg(F.max(F.array_max("slots"))).first()[0]
     assert widest + 1 == Layout.load(spark, f"{out}/layout").width == 5 + len(known)
 
 
 def test_random_split_is_exact_even_and_stored(spark, small_data, out):
-    result = preparation.claims_random_split(spark, small_data, out).toPandas().sort_values("claim_id", ignore_index=True)
+    result = (
+        preparation.claims_random_split(spark, small_data, out).toPandas().sort_values("claim_id", ignore_index=True)
+    )
     n = len(read_frame(small_data, "claims"))
     assert Counter(result.split_name) == {"train": 3 * n // 5, "valid": n // 5, "test": n - 3 * n // 5 - n // 5}
     shares = result.split_name.eq("train").groupby(result.index * 10 // n).mean()
@@ -85,7 +90,9 @@ def test_approximate_profiles_stay_within_their_error(spark, rough_data):
 
 
 def test_profiles_read_only_the_columns_that_they_need(spark, tiny_data):
-    assert "ReadSchema: struct<started_flag:int,estimate_total:double>" in physical_plan(profiles.claim_amount_ranges(spark, tiny_data))
+    assert "ReadSchema: struct<started_flag:int,estimate_total:double>" in physical_plan(
+        profiles.claim_amount_ranges(spark, tiny_data)
+    )
 
 
 def test_sequences_decode_with_the_written_vocabulary(spark, tiny_data, out):
@@ -108,7 +115,11 @@ def test_word_vectors_and_stems_cover_the_vocabulary(spark, small_data, out):
 
 def test_report_files(spark, tiny_data, out):
     merged = reports.claim_outputs_merge(spark, tiny_data, f"{out}/flags")
-    assert load_report(spark, f"{out}/flags/row_counts")["merged"] == merged.count() == read_csv(spark, f"{out}/flags/merged").count()
+    assert (
+        load_report(spark, f"{out}/flags/row_counts")["merged"]
+        == merged.count()
+        == read_csv(spark, f"{out}/flags/merged").count()
+    )
     conflicts = load_table(spark, f"{out}/flags/quarantine")
     assert not conflicts.isEmpty() and conflicts.join(merged, "claim_id").isEmpty()
 
@@ -122,7 +133,10 @@ def test_report_files(spark, tiny_data, out):
 def test_the_holdout_shares_no_house_with_training(spark, small_data, out):
     result = house_preparation.houses_holdout_without_copies(spark, small_data, out).toPandas()
     houses = read_frame(small_data, "houses")
-    assert len(result) == len(houses) and result.copy_group.nunique() == len(houses.drop(columns="house_id").drop_duplicates())
+    assert (
+        len(result) == len(houses)
+        and result.copy_group.nunique() == len(houses.drop(columns="house_id").drop_duplicates())
+    )
     assert abs(result.split_name.eq("test").mean() - 0.043) < 5 * math.sqrt(0.043 / len(houses))
     sets = load_table(spark, f"{out}/sets").drop("house_id")
     train, test = (sets.where(F.col("split_name") == name).drop("split_name") for name in ("train", "test"))
@@ -135,7 +149,9 @@ def test_order_and_rating_files(spark, tiny_data, out):
     assert {"employee_id:string", "ship_via:string"} < set(wide.columns) and len(wide) == baskets.order_id.nunique()
     counts = wide.filter(regex=r"_\d+$").astype(int)
     assert counts.to_numpy().sum() == baskets.n_lines.sum()
-    assert all(counts.at[str(row.order_id), f"{row.dimension}_{row.member_id}"] == row.n_lines for row in baskets.itertuples())
+    assert all(
+        counts.at[str(row.order_id), f"{row.dimension}_{row.member_id}"] == row.n_lines for row in baskets.itertuples()
+    )
 
     encoded = features.freight_feature_table(spark, tiny_data, out)
     assert len(encoded.first().indicators) == Layout.load(spark, f"{out}/layout").width
@@ -151,4 +167,7 @@ def test_principal_components_are_centred_and_uncorrelated(spark, rough_data):
     covariance = np.cov(np.stack(result.projection), rowvar=False)
     variances = covariance.diagonal().tolist()
     assert len(variances) == 25 and variances == sorted(variances, reverse=True)
-    assert abs(covariance).sum() == pytest.approx(sum(variances)) and result.projection.mean() == pytest.approx(0, abs=1e-9)
+    assert (
+        abs(covariance).sum() == pytest.approx(sum(variances))
+        and result.projection.mean() == pytest.approx(0, abs=1e-9)
+    )

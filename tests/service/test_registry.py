@@ -12,7 +12,11 @@ from tests.support.tables import assert_same_rows
 
 
 def test_late_and_repeated_requests_change_nothing(spark, table, out):
-    newer = [request(1, 5, "save", "kept"), request(2, 5, "delete", "gone"), request(3, 5, "save", "kept", new_name="Kept")]
+    newer = [
+        request(1, 5, "save", "kept"),
+        request(2, 5, "delete", "gone"),
+        request(3, 5, "save", "kept", new_name="Kept"),
+    ]
     older = [request(4, 1, "save", "kept"), request(5, 1, "save", "gone"), request(6, 1, "delete", "Kept")]
     same_time = [request(7, 9, "delete", "back"), request(8, 9, "save", "back")]
     registry = Registry(spark, out)
@@ -24,7 +28,11 @@ def test_late_and_repeated_requests_change_nothing(spark, table, out):
 
 
 def test_invalid_requests_get_a_reason_and_are_ignored(spark, table, out):
-    rows = [request(1, 1, "rename", "m"), request(2, 1, "save", "m", model_type=None), request(3, 1, "save", "m", data_source=None)]
+    rows = [
+        request(1, 1, "rename", "m"),
+        request(2, 1, "save", "m", model_type=None),
+        request(3, 1, "save", "m", data_source=None),
+    ]
     requests = table(REGISTRY_REQUESTS, [*rows, request(4, 1, "delete", "other", model_type=None)])
     reasons = [(1, "unknown_kind"), (2, "unknown_model_type"), (3, "missing_data_source")]
     assert_same_rows(invalid_requests(requests).select("request_id", "reason"), reasons)

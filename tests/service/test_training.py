@@ -53,7 +53,9 @@ def test_training_saves_logs_and_registers(spark, trained, home):
 def test_a_reloaded_model_gives_the_same_predictions_and_measures(spark, trained, home):
     model, rows = TableModel.load(spark, home, "planted"), trained.predictions
     assert_same_rows(score_table(rows.drop("y", SPLIT, "y_predictions"), model), rows.drop("y", SPLIT))
-    assert evaluate_table(rows.where(in_split(TEST)).drop(SPLIT, "y_predictions"), model) == pytest.approx(trained.measures[TEST])
+    assert evaluate_table(
+        rows.where(in_split(TEST)).drop(SPLIT, "y_predictions"), model
+    ) == pytest.approx(trained.measures[TEST])
     with pytest.raises(InputError, match="missing"):
         score_table(rows.select("id", "x1"), model)
 
@@ -109,7 +111,26 @@ def test_elimination_drops_one_feature_or_one_percent_per_step():
 
 def test_the_command_line_trains_a_classifier_and_runs_jobs(spark, planted, tiny_data, out, capsys):
     path = export_csv(planted.select("id", "x1", (F.col("x1") > 0).alias("is_high")), f"{out}/input")
-    main(["train", path, "--name", "m", "--key", "id", "--label", "is_high", "--model-type", "classify", "--trials", "1", "--home", out, "--test-csv", path])
+    main(
+        [
+            "train",
+            path,
+            "--name",
+            "m",
+            "--key",
+            "id",
+            "--label",
+            "is_high",
+            "--model-type",
+            "classify",
+            "--trials",
+            "1",
+            "--home",
+            out,
+            "--test-csv",
+            path,
+        ]
+    )
     report = json.loads(capsys.readouterr().out)
     assert report["test"]["accuracy"] > 0.95 and report[path]["n"] == 3_000
     main(["run", "claims.profiles.claims_null_profile", tiny_data, "--output", out])

@@ -11,7 +11,10 @@ from tests.support.tables import assert_same_rows
 
 
 def test_every_text_survives_an_export(spark, table, out):
-    rows = table("text string, n int", [(text, n) for n, text in enumerate([*filter(None, ODD_TEXT), None, "\r", '"', "x" * 50_000])])
+    rows = table(
+        "text string, n int",
+        [(text, n) for n, text in enumerate([*filter(None, ODD_TEXT), None, "\r", '"', "x" * 50_000])],
+    )
     export_csv(rows, out)
     assert_same_rows(read_export(spark, out, rows.schema), rows)
     assert_same_rows(read_csv(spark, out), rows)
@@ -19,10 +22,15 @@ def test_every_text_survives_an_export(spark, table, out):
 
 def test_types_are_inferred_from_all_rows(spark, tmp_path):
     path = tmp_path / "typed.csv"
-    lines = ["whole,decimal,late_text,flag,code:string,none,day", *["007,1,1,TRUE,10,,2020-01-01"] * 3_000, ",2.5,x,false,20,NaN,"]
+    lines = [
+        "whole,decimal,late_text,flag,code:string,none,day",
+        *["007,1,1,TRUE,10,,2020-01-01"] * 3_000,
+        ",2.5,x,false,20,NaN,",
+    ]
     path.write_text("\n".join(lines))
     typed = read_csv(spark, str(path))
-    assert typed.schema.simpleString() == "struct<whole:bigint,decimal:double,late_text:string,flag:boolean,code:string,none:double,day:string>"
+    assert typed.columns == ["whole", "decimal", "late_text", "flag", "code", "none", "day"]
+    assert [kind for _, kind in typed.dtypes] == ["bigint", "double", "string", "boolean", "string", "double", "string"]
     assert typed.tail(1)[0] == (None, 2.5, "x", False, "20", None, None)
 
 
@@ -40,7 +48,10 @@ def test_a_folder_becomes_views_with_kept_schemas(spark, tmp_path, out):
     (folder / "bare.csv").write_text("1;2\n")
     dialects = {"bare": Dialect(";", names=["p", "q"])}
     roles = column_roles(load_folder(spark, str(folder), dialects, out))
-    assert_same_rows(roles.where("table_name = 'shippers'"), [("shippers", "id", 1, "numeric", 2, 0), ("shippers", "name", 2, "categorical", 2, 1)])
+    assert_same_rows(
+        roles.where("table_name = 'shippers'"),
+        [("shippers", "id", 1, "numeric", 2, 0), ("shippers", "name", 2, "categorical", 2, 1)],
+    )
     assert spark.sql("SELECT p + q FROM bare").first()[0] == 3
     (folder / "bare.csv").write_text("1;oops\n")
     assert_same_rows(load_folder(spark, str(folder), dialects, out)["bare"], [(1, None)])

@@ -50,14 +50,26 @@ def test_late_claims_are_filed_and_counted_once(spark, deliver, out):
     deliver(lambda claims: start_claim_filing(claims, out), schemas.CLAIMS, first, late)
     totals = [("201801", 2, 2, 1, 4.0, 5.0), ("201201", 1, 0, 0, 0.0, 0.0), ("unknown", 1, 0, 0, None, None)]
     assert_same_rows(monthly_totals(spark, out), totals)
-    assert_same_rows(read_parquet(spark, f"{out}/claims").where("loss_month = '201801'").select("claim_id"), [(1,), (4,)])
+    assert_same_rows(
+        read_parquet(spark, f"{out}/claims").where("loss_month = '201801'").select("claim_id"), [(1,), (4,)]
+    )
 
 
 def test_a_score_delivered_again_counts_once(spark, table, deliver, out):
     claims = table(schemas.CLAIMS, [claim(1, display_name="Fire"), claim(2, display_name="Fire")])
     sure_of_a = [1.0] + [0.0] * 9
-    right, wrong, unknown, unusable = (1, "test", "a", sure_of_a), (2, "valid", "b", sure_of_a), (3, "test", "a", [0.1] * 10), (4, "test", "a", [1.0])
-    deliver(lambda scores: start_band_monitor(scores, claims, out), schemas.BIN_SCORES, [right, right, unusable], [right, wrong, unknown])
+    right, wrong, unknown, unusable = (
+        (1, "test", "a", sure_of_a),
+        (2, "valid", "b", sure_of_a),
+        (3, "test", "a", [0.1] * 10),
+        (4, "test", "a", [1.0]),
+    )
+    deliver(
+        lambda scores: start_band_monitor(scores, claims, out),
+        schemas.BIN_SCORES,
+        [right, right, unusable],
+        [right, wrong, unknown],
+    )
     assert_same_rows(monitored_bands(spark, out), [("Fire", 9, 2, 1, 50.0), ("unknown", 1, 1, 1, 100.0)])
 
 
@@ -65,17 +77,30 @@ def test_a_late_save_does_not_undo_a_newer_delete(spark, deliver, out):
     first = [request(1, 5, "delete", "gone"), request(2, 5, "save", "kept"), request(3, 5, "oops", "kept")]
     late = [request(4, 1, "save", "gone"), request(5, 1, "save", "kept"), request(6, 1, "save", "new")]
     deliver(lambda requests: start_registry_updates(requests, out), schemas.REGISTRY_REQUESTS, first, late)
-    assert_same_rows(Registry(spark, f"{out}/registry").entries().select("model_name", "request_id"), [("kept", 2), ("new", 6)])
-    assert_same_rows(read_parquet(spark, f"{out}/invalid_requests").select("request_id", "reason"), [(3, "unknown_kind")])
+    assert_same_rows(
+        Registry(spark, f"{out}/registry").entries().select("model_name", "request_id"), [("kept", 2), ("new", 6)]
+    )
+    assert_same_rows(
+        read_parquet(spark, f"{out}/invalid_requests").select("request_id", "reason"), [(3, "unknown_kind")]
+    )
 
 
 def test_streamed_scores_equal_batch_scores(spark, table, planted, deliver, out):
-    train(spark, planted.select("id", "x1", "y").where("id < 50"), TrainingRequest("m", "id", "y", "predict", n_trials=1), out)
+    train(
+        spark,
+        planted.select("id", "x1", "y").where("id < 50"),
+        TrainingRequest("m", "id", "y", "predict", n_trials=1),
+        out,
+    )
     sent = datetime.datetime(2019, 1, 1)
     first = [(1, sent, "a.csv", "m", b"id,x1\n1,0.5\n2,\n"), (2, sent, "b.csv", None, b"id,x1\n1,2\n")]
     later = [(3, sent, "c.csv", "m", b"id,x1\n1,1\n1,2\n"), (4, sent, "d.csv", "m", b"id;x1;y\n9;-1;97\n")]
     deliver(lambda uploads: start_upload_scoring(uploads, "m", out, out), schemas.UPLOADS, first, later)
-    in_one_go = score_files(spark, table(schemas.UPLOADS, first + later).where("model_name = 'm'"), "m", out, f"{out}/batch")
+    in_one_go = score_files(
+        spark, table(schemas.UPLOADS, first + later).where("model_name = 'm'"), "m", out, f"{out}/batch"
+    )
     assert in_one_go.count() == 3
     assert_same_rows(read_parquet(spark, f"{out}/predictions"), in_one_go)
-    assert_same_rows(read_parquet(spark, f"{out}/refused").select("upload_id", "reason"), [(2, "other_model"), (3, "bad_key")])
+    assert_same_rows(
+        read_parquet(spark, f"{out}/refused").select("upload_id", "reason"), [(2, "other_model"), (3, "bad_key")]
+    )
