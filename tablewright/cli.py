@@ -6,7 +6,7 @@ import argparse
 import importlib
 import inspect
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 from pyspark.sql import types as T
@@ -19,11 +19,12 @@ from tablewright.service.scoring import evaluate_table, score_files
 from tablewright.service.training import TrainingRequest, train
 from tablewright.sources import schemas
 from tablewright.sources.database import snapshot_database
-from tablewright.sources.delimited import read_csv
+from tablewright.sources.delimited import DETECT, read_csv
 from tablewright.sources.store import save_table
 
 
 def _train(spark: SparkSession, args: argparse.Namespace) -> dict:
+    """Tune, save and register a network."""
     request = TrainingRequest(
         name=args.name,
         key=args.key,
@@ -36,24 +37,28 @@ def _train(spark: SparkSession, args: argparse.Namespace) -> dict:
         data_source=args.csv,
     )
     result = train(spark, args.csv, request, args.home)
-    extra = {path: evaluate_table(read_csv(spark, path), result.model) for path in args.test_csv}
+    extra = {path: evaluate_table(read_csv(spark, path, DETECT), result.model) for path in args.test_csv}
     return {"model": result.name, **result.measures, **extra}
 
 
 def _score(spark: SparkSession, args: argparse.Namespace) -> dict:
+    """Score a folder of CSV files with a registered model."""
     return {"records": score_files(spark, args.folder, args.name, args.home, args.output).count()}
 
 
 def _clean_claims(spark: SparkSession, args: argparse.Namespace) -> dict:
-    raw = read_csv(spark, args.csv, schema=T.StructType.fromDDL(schemas.CLAIMS))
+    """Clean a raw claims export."""
+    raw = read_csv(spark, args.csv, DETECT, T.StructType.fromDDL(schemas.CLAIMS))
     return {"claims": clean_claims(raw, args.output).count()}
 
 
 def _snapshot(spark: SparkSession, args: argparse.Namespace) -> dict:
+    """Export every table of a SQL database."""
     return {name: table.count() for name, table in snapshot_database(spark, args.url, args.output).items()}
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> dict:
+    """Run one of the jobs and store its result."""
     module, _, name = args.job.rpartition(".")
     try:
         job = getattr(importlib.import_module(f"tablewright.plans.{module}"), name)
@@ -66,29 +71,35 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> dict:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tablewright", description=__doc__)
     commands = parser.add_subparsers(required=True)
-
-    def command(name: str, action, purpose: str, *required: str) -> argparse.ArgumentParser:
-        added = commands.add_parser(name, help=purpose, description=purpose)
+    model = argparse.ArgumentParser(add_help=False)
+    model.add_argument("--name", required=True, help="the model's name in the registry")
+    model.add_argument("--home", required=True, help="the folder of the registry and the models")
+    output = argparse.ArgumentParser(add_help=False)
+    output.add_argument("--output", required=True, help="the folder to write to")
+
+    def command(name: str, action: Callable, *shared: argparse.ArgumentParser) -> argparse.ArgumentParser:
+        added = commands.add_parser(name, help=action.__doc__, description=action.__doc__, parents=shared)
         added.set_defaults(action=action)
-        for argument in required:
-            added.add_argument(argument, **({"required": True} if argument.startswith("--") else {}))
         return added
 
-    training = command(
-        "train", _train, "tune, save and register a network", "csv", "--name", "--key", "--label", "--home"
-    )
-    training.add_argument("--model-type", choices=MODEL_TYPES, required=True)
-    training.add_argument("--trials", type=int, default=2)
+    training = command("train", _train, model)
+    training.add_argument("csv", help="a CSV file or a folder of them")
+    training.add_argument("--key", required=True, help="the column that identifies a row")
+    training.add_argument("--label", required=True, help="the column to predict")
+    training.add_argument("--model-type", required=True, choices=MODEL_TYPES)
+    training.add_argument("--trials", type=int, default=2, help="how many networks to try")
     training.add_argument("--ignore", nargs="*", default=[], help="columns that are no features")
     training.add_argument("--reduce-features", action="store_true", help="explain the model and drop weak features")
     training.add_argument("--new-name", help="the name to use if --name is taken; without it the old model is replaced")
     training.add_argument("--test-csv", nargs="*", default=[], help="further labelled files to evaluate on")
-    command(
-        "score", _score, "score a folder of CSV files with a registered model", "folder", "--name", "--home", "--output"
-    )
-    command("clean-claims", _clean_claims, "clean a raw claims export", "csv", "--output")
-    command("snapshot", _snapshot, "export every table of a SQL database", "url", "--output")
-    command("run", _run, "run a job such as claims.profiles.claims_null_profile", "job", "data_dir", "--output")
+
+    command("score", _score, model, output).add_argument("folder", help="the files to score")
+    command("clean-claims", _clean_claims, output).add_argument("csv", help="the raw export")
+    command("snapshot", _snapshot, output).add_argument("url", help="the database's JDBC address")
+
+    job = command("run", _run, output)
+    job.add_argument("job", help="for example claims.profiles.claims_null_profile")
+    job.add_argument("data_dir", help="the folder of the job's Parquet tables")
     return parser
 
 

@@ -8,25 +8,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.columns import column
-from tablewright.models import OUTPUTS
+from tablewright.models import OUTPUTS, Model
 
 
-def ablate(df: DataFrame, key: str, model, groups: Mapping[str, Sequence[str]]) -> DataFrame:
+def ablate(df: DataFrame, key: str, model: Model, groups: Mapping[str, Sequence[str]]) -> DataFrame:
     """Per row and named group of features: `<key>, zeroed, outputs, ablated_outputs`.
 
-    `model` is anything whose `transform` adds `outputs`. Where the group is zero already, both lists are identical.
+    Where the group is zero already, both lists are identical.
     """
     zeroed = F.col("zeroed")
     features = dict.fromkeys(name for members in groups.values() for name in members)
     is_hit = {name: zeroed.isin([group for group, members in groups.items() if name in members]) for name in features}
     changes = F.array_contains(F.array(*(hit & ~column(name).eqNullSafe(0) for name, hit in is_hit.items())), True)
+    zeroed_features = {name: F.when(hit, 0).otherwise(column(name)) for name, hit in is_hit.items()}
     variants = (
         model.transform(df)
         .withColumnRenamed(OUTPUTS, "_original")
         .withColumn("zeroed", F.explode(F.lit(list(groups))))
-        .withColumns(
-            {"_changes": changes} | {name: F.when(hit, 0).otherwise(column(name)) for name, hit in is_hit.items()}
-        )
+        .withColumn("_changes", changes)
+        .withColumns(zeroed_features)
     )
     return model.transform(variants).select(
         column(key),

@@ -1,7 +1,14 @@
-"""Fitting and tuning models on distributed rows: MLlib for trees and linear models, and a data-parallel network.
+"""Fitting and tuning models on distributed rows: MLlib for trees and linear models, and a data-parallel network."""
 
-A fitted model has `transform(df)`, which adds the list column `outputs`: one value for a regressor, or one probability
-per class. Explanations and ablation work with anything that does the same.
-"""
+from typing import Protocol
+
+from pyspark.sql import DataFrame
 
 OUTPUTS = "outputs"
+
+
+class Model(Protocol):
+    """What explanations and ablation need of a fitted model."""
+
+    def transform(self, df: DataFrame) -> DataFrame:
+        """Add the list column `outputs`: one value for a regressor, or one probability per class."""

@@ -1,28 +1,23 @@
-"""Comparing MLlib learners: by cross-validation, over a parameter grid, and at several training sizes."""
+"""Comparing MLlib's classifiers on the same rows."""
 
 from __future__ import annotations
 
+import statistics
 import time
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from collections import Counter
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.ml import Estimator
 from pyspark.ml.classification import DecisionTreeClassifier, NaiveBayes, RandomForestClassifier
-from pyspark.ml.evaluation import Evaluator
-from pyspark.ml.param import Param
-from pyspark.ml.tuning import CrossValidator, CrossValidatorModel, ParamGridBuilder
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.classes import class_index
 from tablewright.functions.randomness import DEFAULT_SEED
 from tablewright.models.dense_inputs import INPUTS, with_vector
-from tablewright.operators.evaluation import accuracy
-from tablewright.operators.reshaping import concat
 from tablewright.operators.validation import check_classes
 
-# The classifiers that `try_learner` knows by name.
 LEARNERS: dict[str, Callable[[], Estimator]] = {
     "gaussian_naive_bayes": lambda: NaiveBayes(modelType="gaussian"),
     "decision_tree": lambda: DecisionTreeClassifier(maxDepth=10, seed=DEFAULT_SEED),
@@ -30,67 +25,20 @@ LEARNERS: dict[str, Callable[[], Estimator]] = {
 }
 
 
-@dataclass(frozen=True)
-class Metric:
-    """A score of the user's choice: an aggregate of the actual and the predicted column, and which way is better."""
-
-    aggregate: Callable[[Column, Column], Column]
-    larger_is_better: bool = True
-
-    def best(self, scores: Mapping):
-        """The key with the best score, the first one on ties. A missing score never wins over a known one."""
-        known = {key: score for key, score in scores.items() if score is not None} or dict.fromkeys(scores, 0)
-        return (max if self.larger_is_better else min)(known, key=known.get)
-
-
-# With one label per row, every micro-averaged F-score is the accuracy.
-MICRO_F_SCORE = Metric(accuracy)
-
-
-class MetricEvaluator(Evaluator):
-    """A `Metric` on the columns `label` and `prediction`, for MLlib's own tuning classes."""
-
-    def __init__(self, metric: Metric):
-        super().__init__()
-        self.metric = metric
-
-    def _evaluate(self, dataset: DataFrame) -> float:
-        return dataset.agg(self.metric.aggregate(F.col("label"), F.col("prediction"))).first()[0]
-
-    def isLargerBetter(self) -> bool:
-        """Which way the metric is better."""
-        return self.metric.larger_is_better
-
-
-def cross_validate(
-    rows: DataFrame, estimator: Estimator, metric: Metric, n_folds: int, grid: Mapping[Param, Sequence] | None = None
-) -> CrossValidatorModel:
-    """Cross-validate any MLlib estimator over the rows' `fold` column, for every combination in a grid.
-
-    If the estimator chains stages, scaling included, all of them are fitted inside each fold.
-    """
-    combinations = ParamGridBuilder()
-    for param, values in (grid or {}).items():
-        combinations.addGrid(param, list(values))
-    validator = CrossValidator(
-        estimator=estimator,
-        estimatorParamMaps=combinations.build(),
-        evaluator=MetricEvaluator(metric),
-        numFolds=n_folds,
-        foldCol="fold",
-        parallelism=4,
-    )
-    return validator.fit(rows)
-
-
-class LearnerResult(NamedTuple):
-    """How a learner did. `test_f_half` is the plain mean over the classes of the test rows."""
+class Quality(NamedTuple):
+    """How well a learner did. `test_f_half` is the plain mean over the classes of the test rows."""
 
     n_train: int
     n_test: int
     train_accuracy: float | None
     test_accuracy: float | None
     test_f_half: float | None
+
+
+class LearnerResult(NamedTuple):
+    """A learner's quality, and the time that it took."""
+
+    quality: Quality
     fit_seconds: float
     predict_seconds: float
 
@@ -100,39 +48,43 @@ def _fit_classifier(learner: Estimator, train: DataFrame) -> Callable[[DataFrame
     classes = check_classes(train, "label")
     if len(classes) == 1:
         return lambda df: df.withColumn("predicted", F.lit(classes[0]))
-    model = learner.fit(with_vector(train).select("features", class_index("label", classes).alias("label")))
+    examples = with_vector(train).select("features", class_index("label", classes).alias("label"))
+    # A copy leaves the training summary behind, which would otherwise be sent along to every task.
+    model = learner.fit(examples).copy()
     predicted = F.lit(classes)[F.col("prediction").cast("int")]
     return lambda df: model.transform(with_vector(df)).withColumn("predicted", predicted)
 
 
-def _size_and_accuracy(cells: Mapping[tuple, int]) -> tuple[int, float | None]:
-    n_rows = sum(cells.values())
-    return (
-        n_rows,
-        sum(n for (actual, predicted), n in cells.items() if actual == predicted) / n_rows if n_rows else None,
-    )
+def _accuracy(confusion: Counter) -> float | None:
+    n_right = sum(n for (actual, predicted), n in confusion.items() if actual == predicted)
+    return n_right / confusion.total() if confusion else None
 
 
-def _macro_f_score(cells: Mapping[tuple, int], beta: float) -> float | None:
-    scores = []
-    for name in {actual for actual, _ in cells}:
-        weighted_total = sum(
-            n * (beta**2 * (actual == name) + (predicted == name)) for (actual, predicted), n in cells.items()
-        )
-        scores.append((1 + beta**2) * cells.get((name, name), 0) / weighted_total)
-    return sum(sorted(scores)) / len(scores) if scores else None
+def _macro_f_score(confusion: Counter, beta: float) -> float | None:
+    support, n_predicted = Counter(), Counter()
+    for (actual, predicted), n in confusion.items():
+        support[actual] += n
+        n_predicted[predicted] += n
+    scores = [(1 + beta**2) * confusion[name, name] / (beta**2 * n + n_predicted[name]) for name, n in support.items()]
+    return statistics.fmean(scores) if scores else None
 
 
 def try_learner(learner: Estimator, train: DataFrame, test: DataFrame) -> LearnerResult:
     """Fit a classifier on rows of `inputs, label`, and measure it on those rows and on the test rows in one pass."""
-    started = time.perf_counter()
+    started_at = time.perf_counter()
     predict = _fit_classifier(learner, train)
-    fitted = time.perf_counter()
-    both = concat(rows.select(INPUTS, "label", F.lit(rows is test).alias("is_test")) for rows in (train, test))
-    counts = predict(both).groupBy("is_test", "label", "predicted").count().collect()
-    on_train, on_test = (
-        {cell[1:3]: cell["count"] for cell in counts if cell.is_test == side} for side in (False, True)
+    fitted_at = time.perf_counter()
+
+    train_rows = train.select(INPUTS, "label", F.lit(False).alias("is_test"))
+    scored = predict(train_rows.union(test.select(INPUTS, "label", F.lit(True))))
+    on_train, on_test = Counter(), Counter()
+    for is_test, actual, predicted, n in scored.groupBy("is_test", "label", "predicted").count().collect():
+        (on_test if is_test else on_train)[actual, predicted] = n
+    quality = Quality(
+        n_train=on_train.total(),
+        n_test=on_test.total(),
+        train_accuracy=_accuracy(on_train),
+        test_accuracy=_accuracy(on_test),
+        test_f_half=_macro_f_score(on_test, beta=0.5),
     )
-    (n_train, train_accuracy), (n_test, test_accuracy) = _size_and_accuracy(on_train), _size_and_accuracy(on_test)
-    seconds = (fitted - started, time.perf_counter() - fitted)
-    return LearnerResult(n_train, n_test, train_accuracy, test_accuracy, _macro_f_score(on_test, 0.5), *seconds)
+    return LearnerResult(quality, fit_seconds=fitted_at - started_at, predict_seconds=time.perf_counter() - fitted_at)

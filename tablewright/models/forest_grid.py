@@ -17,16 +17,18 @@ from pyspark.sql import functions as F
 
 from tablewright.errors import LimitError
 from tablewright.functions.randomness import DEFAULT_SEED
-from tablewright.models.comparison import Metric
 from tablewright.models.dense_inputs import INPUTS, with_vector
+from tablewright.models.tuning import Metric
 from tablewright.runtime.arrays import as_lists, as_matrix
 from tablewright.runtime.reuse import side_by_side
 from tablewright.runtime.workspace import output_folder
 
 UNLIMITED = 0
-# The deepest tree that MLlib can grow, and the most nodes that a forest may have to be sent to every task.
+# The deepest tree that MLlib can grow.
 MAX_DEPTH = 30
-MAX_NODES = 10_000_000
+# A leaf holds at least this share of the rows, so that trees of unlimited depth don't grow with the data.
+MIN_LEAF_SHARE = 1 / 2_000
+MAX_NODES = 2_000_000
 
 
 class ForestShape(NamedTuple):
@@ -95,13 +97,11 @@ def score_forests(
     train: DataFrame, held_out: DataFrame, shapes: Sequence[ForestShape], metric: Metric
 ) -> list[float | None]:
     """The held-out score of shapes that share `max_features`, on rows of `inputs` and a class index `label`."""
-    n_trees = max(shape.n_trees for shape in shapes)
     forest = RandomForestClassifier(
-        numTrees=n_trees,
+        numTrees=max(shape.n_trees for shape in shapes),
         maxDepth=max(shape.depth for shape in shapes),
         featureSubsetStrategy=str(shapes[0].max_features),
-        # However many rows there are, leaves of at least this share of them keep the forest within its bound.
-        minWeightFractionPerNode=4 * n_trees / MAX_NODES,
+        minWeightFractionPerNode=MIN_LEAF_SHARE,
         cacheNodeIds=True,
         seed=DEFAULT_SEED,
     ).fit(with_vector(train).select("features", "label"))

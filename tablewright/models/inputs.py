@@ -29,7 +29,7 @@ class Inputs(NamedTuple):
     values: np.ndarray
     ids: np.ndarray
 
-    def take(self, rows) -> Inputs:
+    def take(self, rows: np.ndarray | slice) -> Inputs:
         """The chosen rows."""
         return Inputs(self.values[rows], self.ids[rows])
 

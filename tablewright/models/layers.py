@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 
@@ -59,6 +60,18 @@ class NetworkParams:
             raise InputError("a network needs at least one hidden layer, and one dropout rate for each")
 
 
+class Examples(NamedTuple):
+    """Rows to learn from. One column of `targets` means squared loss; several are one-hot rows for cross-entropy."""
+
+    inputs: Inputs
+    targets: np.ndarray
+    weights: np.ndarray
+
+    def take(self, rows: np.ndarray | slice) -> Examples:
+        """The chosen rows."""
+        return Examples(self.inputs.take(rows), self.targets[rows], self.weights[rows])
+
+
 class Layers:
     """Views into one flat weight vector: a matrix and a bias per layer, and a table with a row per level or word.
 
@@ -158,49 +171,49 @@ def direction(optimizer: str, gradient: np.ndarray, momentum: np.ndarray, square
     return heading * warm_up / (np.sqrt(square) + 1e-7)
 
 
+def _mini_batches(
+    examples: Examples, batch_size: int, epochs: range, rng: np.random.Generator
+) -> Iterator[tuple[int, Examples]]:
+    """Each epoch's rows in a new order and in batches of near-equal size, numbered on from the earlier epochs."""
+    n_rows = len(examples.targets)
+    n_batches = math.ceil(n_rows / batch_size)
+    bounds = [n_rows * batch // n_batches for batch in range(n_batches + 1)]
+    for epoch in epochs:
+        shuffled = examples.take(rng.permutation(n_rows))
+        for step, (start, stop) in enumerate(pairwise(bounds), epoch * n_batches + 1):
+            yield step, shuffled.take(slice(start, stop))
+
+
 def descend(
     state: np.ndarray,
     sizes: Sequence[int],
     params: NetworkParams,
-    inputs: Inputs,
-    targets: np.ndarray,
-    row_weights: np.ndarray,
+    examples: Examples,
     epochs: range,
     rng: np.random.Generator,
 ) -> None:
-    """Run epochs of mini-batch descent on `state`, whose rows are the weights and the optimiser's two averages.
-
-    One target column means squared loss; several mean cross-entropy against one-hot rows.
-    """
-    n_places = inputs.ids.shape[1]
+    """Run epochs of mini-batch descent on `state`, whose rows are the weights and the optimiser's two averages."""
+    n_places, optimizer = examples.inputs.ids.shape[1], params.optimizer
     layers, momentum, square = (Layers(row, sizes, n_places) for row in state)
-    gradient, rates = (Layers(np.zeros_like(layers.dense), sizes, n_places) for _ in range(2))
-    rates.dense[:] = rate = params.learning_rate or LEARNING_RATES[params.optimizer]
+    gradient = Layers(np.zeros_like(layers.dense), sizes, n_places)
+    rate = params.learning_rate or LEARNING_RATES[optimizer]
+    rates = Layers(np.full_like(layers.dense, rate), sizes, n_places)
     for matrix in rates.matrices:
         matrix *= BASE_WIDTH / max(len(matrix), BASE_WIDTH)
-    n_batches = -(-len(targets) // params.batch_size)
-    batches = [slice(*bounds) for bounds in pairwise(len(targets) * n // n_batches for n in range(n_batches + 1))]
-    for epoch in epochs:
-        order = rng.permutation(len(targets))
-        shuffled, wanted, shares = (
-            inputs.take(order),
-            targets[order],
-            row_weights[order, None] * (n_batches / len(order)),
-        )
-        for step, batch in enumerate(batches, epoch * n_batches + 1):
-            examples = shuffled.take(batch)
-            outputs, memory = layers.forward(examples, params, rng)
-            error = (softmax(outputs) if sizes[-1] > 1 else outputs) - wanted[batch]
-            error = np.minimum(np.maximum(error, -MAX_ROW_ERROR), MAX_ROW_ERROR) * shares[batch]
-            table_gradient = layers.backward(examples, params, memory, error, gradient)
-            layers.dense -= rates.dense * direction(
-                params.optimizer, gradient.dense, momentum.dense, square.dense, step
-            )
-            if table_gradient:
-                # Only the table rows that the batch used are touched.
-                used, row_gradients = table_gradient
-                averages = momentum.table[used], square.table[used]
-                layers.table[used] -= rate * direction(params.optimizer, row_gradients, *averages, step)
-                momentum.table[used], square.table[used] = averages
-        # Averages that have decayed to almost nothing would turn into subnormal numbers, which are very slow.
-        state[1:][np.abs(state[1:]) < 1e-20] = 0
+
+    for step, (inputs, targets, weights) in _mini_batches(examples, params.batch_size, epochs, rng):
+        outputs, memory = layers.forward(inputs, params, rng)
+        error = (softmax(outputs) if sizes[-1] > 1 else outputs) - targets
+        error = np.minimum(np.maximum(error, -MAX_ROW_ERROR), MAX_ROW_ERROR) * (weights[:, None] / len(weights))
+        table_gradient = layers.backward(inputs, params, memory, error, gradient)
+        layers.dense -= rates.dense * direction(optimizer, gradient.dense, momentum.dense, square.dense, step)
+        if table_gradient:
+            # Only the table rows that the batch used are touched.
+            used, row_gradients = table_gradient
+            averages = momentum.table[used], square.table[used]
+            layers.table[used] -= rate * direction(optimizer, row_gradients, *averages, step)
+            momentum.table[used], square.table[used] = averages
+        if step % 100 == 0:
+            # An average that has decayed to almost nothing would become a subnormal number, and those are very slow.
+            for average in (momentum.dense, square.dense):
+                average[np.abs(average) < 1e-20] = 0

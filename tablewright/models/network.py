@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tablewright.models import OUTPUTS
 from tablewright.models.inputs import Features, FeatureSpace, Inputs
 from tablewright.models.layers import Layers, NetworkParams, softmax
-from tablewright.operators.scaling import EXTREME_DEVIATIONS, IMPLAUSIBLE_DEVIATIONS
+from tablewright.models.moments import EXTREME_DEVIATIONS, IMPLAUSIBLE_DEVIATIONS
 from tablewright.runtime.arrays import as_lists
 from tablewright.sources.files import read_bytes, read_json, write_bytes, write_json
 
@@ -57,16 +57,14 @@ class Network:
 
     def initial_weights(self) -> np.ndarray:
         """The weights that training starts from."""
-        return Layers.initial_weights(
-            self.sizes, self.n_places, self.space.n_ids if self.n_places else 0, self.params.seed
-        )
+        n_table_rows = self.space.n_ids if self.n_places else 0
+        return Layers.initial_weights(self.sizes, self.n_places, n_table_rows, self.params.seed)
 
     def standardize(self, inputs: Inputs, precision: np.dtype) -> Inputs:
         """Encoded rows as the layers see them. Values are bounded, so no typing error makes a prediction infinite."""
-        values = (inputs.values - self.center) * self.scale
-        values = np.where(
-            np.abs(values) <= IMPLAUSIBLE_DEVIATIONS, values.clip(-EXTREME_DEVIATIONS, EXTREME_DEVIATIONS), 0
-        )
+        deviations = (inputs.values - self.center) * self.scale
+        is_plausible = np.abs(deviations) <= IMPLAUSIBLE_DEVIATIONS
+        values = np.where(is_plausible, deviations, 0).clip(-EXTREME_DEVIATIONS, EXTREME_DEVIATIONS)
         ids = inputs.ids * self.id_mask[inputs.ids]
         if self.n_places:
             return Inputs(values.astype(precision), ids)

@@ -7,37 +7,36 @@ same weights and descends on its own shard, and the results are averaged by row
 from __future__ import annotations
 
 import io
+import math
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast, SparkContext, TaskContext, cloudpickle
+from pyspark import TaskContext, cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.columns import whole_quotient
 from tablewright.models.inputs import FeatureSpace, Inputs
-from tablewright.models.layers import descend
+from tablewright.models.layers import Examples, descend
 from tablewright.models.network import Network
+from tablewright.runtime.reuse import broadcast
 from tablewright.runtime.workspace import settle
 
 # No task, and not the application either, ever receives more than this many copies of one network.
 FAN_IN = 16
-UPDATE_SCHEMA = "slot long, shard long, tallies array<double>, state binary"
-# What is summed per part of the data.
-ROWS, WEIGHT, LOSS, RIGHT = TALLIES = range(4)
+UPDATE_SCHEMA = "network long, shard long, tallies array<double>, state binary"
+SMALLEST_PROBABILITY = 1e-10
 
 
-@dataclass(frozen=True)
-class Lesson:
+class Objective(NamedTuple):
     """What stays the same while a network trains: the network without weights, its parts and its class weights."""
 
     network: Network
     train_parts: Sequence[int]
-    class_weights: np.ndarray
+    class_weights: np.ndarray | None
 
 
 class Turn(NamedTuple):
@@ -47,13 +46,29 @@ class Turn(NamedTuple):
     epochs: range
 
 
+class Tallies(NamedTuple):
+    """Sums over rows, each with one entry per part of the data."""
+
+    n_rows: np.ndarray
+    weight: np.ndarray
+    weighted_loss: np.ndarray
+    n_right: np.ndarray
+
+
 class Outcome(NamedTuple):
-    """The tallies of the state that was sent out, by kind and part, and the averaged state after training."""
+    """The tallies of the state that was sent out, and the averaged state after training."""
 
-    tallies: np.ndarray
+    tallies: Tallies
     state: np.ndarray
 
 
+class _Shard(NamedTuple):
+    number: int
+    inputs: Inputs
+    labels: np.ndarray
+    parts: np.ndarray
+
+
 def pack(rows: DataFrame, space: FeatureSpace, n_shards: int) -> DataFrame:
     """Deal rows of `draw, part, label, numbers, texts` into shards, and store them as blocks of ready matrices.
 
@@ -62,102 +77,115 @@ def pack(rows: DataFrame, space: FeatureSpace, n_shards: int) -> DataFrame:
 
     def to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            values, ids = space.encode(batch["numbers"], batch["texts"])
             block = io.BytesIO()
-            np.savez(block, *space.encode(batch["numbers"], batch["texts"]), batch["label"], batch["part"])
+            np.savez(block, values=values, ids=ids, labels=batch["label"], parts=batch["part"])
             yield pa.record_batch({"block": [block.getvalue()]})
 
     return settle(rows.repartition(n_shards, "draw").sortWithinPartitions("draw").mapInArrow(to_blocks, "block binary"))
 
 
-def _work(lesson: Lesson, turn: Turn, inputs: Inputs, labels: np.ndarray, parts: np.ndarray, n_parts: int, shard: int):
-    """One network on one shard: its tallies before training, and its state afterwards times the training rows."""
-    network, state = lesson.network, turn.state.copy()
-    inputs = network.standardize(inputs, np.float32)
-    outputs = network.outputs(inputs, state[0])
+def _unpack(blocks: Sequence[bytes]) -> _Shard:
+    loaded = [np.load(io.BytesIO(block)) for block in blocks]
+    arrays = {name: np.concatenate([block[name] for block in loaded]) for name in loaded[0]}
+    inputs = Inputs(arrays["values"], arrays["ids"])
+    return _Shard(TaskContext.get().partitionId(), inputs, arrays["labels"], arrays["parts"])
+
+
+def _examples(objective: Objective, shard: _Shard) -> Examples:
+    network = objective.network
     if network.classes:
-        actual = labels.astype(int)
-        targets, weights = np.eye(len(network.classes))[actual], lesson.class_weights[actual]
-        losses, right = -np.log(np.maximum((outputs * targets).sum(axis=1), 1e-10)), outputs.argmax(axis=1) == actual
+        targets = np.eye(len(network.classes))[shard.labels.astype(int)]
+        weights = targets @ objective.class_weights
     else:
-        targets, weights = (labels[:, None] - network.label_center) / network.label_scale, np.ones(len(labels))
-        losses, right = (outputs[:, 0] - labels) ** 2, np.zeros(len(labels))
-    tallies = [
-        np.bincount(parts, amounts, n_parts) for amounts in (np.ones(len(parts)), weights, weights * losses, right)
-    ]
+        targets = (shard.labels[:, None] - network.label_center) / network.label_scale
+        weights = np.ones(len(targets))
+    inputs = network.standardize(shard.inputs, np.float32)
+    return Examples(inputs, targets.astype(np.float32), weights.astype(np.float32))
 
-    train = np.flatnonzero(np.isin(parts, lesson.train_parts))
+
+def _measure(network: Network, weights: np.ndarray, examples: Examples, shard: _Shard, n_parts: int) -> Tallies:
+    outputs = network.outputs(examples.inputs, weights)
+    if network.classes:
+        losses = -np.log(np.maximum((outputs * examples.targets).sum(axis=1), SMALLEST_PROBABILITY))
+        is_right = outputs.argmax(axis=1) == shard.labels
+    else:
+        losses = (outputs[:, 0] - shard.labels) ** 2
+        is_right = losses == 0
+    per_row = Tallies(np.ones(len(losses)), examples.weights, examples.weights * losses, is_right)
+    return Tallies(*(np.bincount(shard.parts, amounts, n_parts) for amounts in per_row))
+
+
+def _take_turn(objective: Objective, turn: Turn, shard: _Shard, n_parts: int) -> tuple[np.ndarray, np.ndarray]:
+    """One network on one shard: its tallies before training, and its state afterwards times the training rows."""
+    network, state = objective.network, turn.state.copy()
+    examples = _examples(objective, shard)
+    tallies = _measure(network, state[0], examples, shard, n_parts)
+    train = np.flatnonzero(np.isin(shard.parts, objective.train_parts))
     if len(train):
-        rng = np.random.default_rng([network.params.seed, turn.epochs.start, shard])
-        targets, weights = targets[train].astype(np.float32), weights[train].astype(np.float32)
-        descend(state, network.sizes, network.params, inputs.take(train), targets, weights, turn.epochs, rng)
+        rng = np.random.default_rng([network.params.seed, turn.epochs.start, shard.number])
+        descend(state, network.sizes, network.params, examples.take(train), turn.epochs, rng)
     return np.concatenate(tallies), state * len(train)
 
 
-def _as_update(slot: int, shard: int, tallies: np.ndarray, state: np.ndarray) -> dict[str, list]:
-    return {"slot": [slot], "shard": [shard], "tallies": [tallies], "state": [state.tobytes()]}
+def _as_update(network: int, shard: int, tallies: np.ndarray, state: np.ndarray) -> dict[str, list]:
+    return {"network": [network], "shard": [shard], "tallies": [tallies], "state": [state.tobytes()]}
 
 
 def _add_up(updates: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """The sum of one network's updates, taken in shard order so that its rounding is repeatable."""
+    """The sum of one network's updates, taken in shard order so that its last digits are repeatable."""
     updates = updates.sort_by("shard")
     state = sum(np.frombuffer(state.as_buffer(), np.float32) for state in updates["state"])
     return np.sum(updates["tallies"].to_pylist(), axis=0), state
 
 
-def _merge(key: tuple[pa.Scalar, ...], updates: pa.Table) -> pa.Table:
-    return pa.table(_as_update(*(part.as_py() for part in key), *_add_up(updates)))
+def _merge_down(updates: DataFrame, n_shards: int) -> DataFrame:
+    """Add up neighbouring shards' updates, level by level, until at most `FAN_IN` are left per network."""
+
+    def merge(key: tuple[pa.Scalar, ...], group: pa.Table) -> pa.Table:
+        network, merged_shard = (part.as_py() for part in key)
+        return pa.table(_as_update(network, merged_shard, *_add_up(group)))
+
+    while n_shards > FAN_IN:
+        n_shards = math.ceil(n_shards / FAN_IN)
+        updates = updates.groupBy("network", whole_quotient(F.col("shard"), FAN_IN)).applyInArrow(merge, UPDATE_SCHEMA)
+    return updates
+
+
+def _average(updates: pa.Table, objective: Objective, turn: Turn) -> Outcome:
+    summed_tallies, summed_state = _add_up(updates)
+    tallies = Tallies(*np.split(summed_tallies, len(Tallies._fields)))
+    n_trained = np.float32(tallies.n_rows[objective.train_parts].sum())
+    return Outcome(tallies, summed_state.reshape(turn.state.shape) / n_trained)
 
 
 @contextmanager
 def training_passes(
-    blocks: DataFrame, n_shards: int, n_parts: int, lessons: Sequence[Lesson]
+    blocks: DataFrame, n_shards: int, n_parts: int, objectives: Sequence[Objective]
 ) -> Iterator[Callable[[Mapping[int, Turn]], dict[int, Outcome]]]:
-    """A function that gives some of the lessons, by index, one turn each in a single pass over the shards.
+    """A function that gives some of the networks, by index, one turn each in a single pass over the shards.
 
     Tasks keep nothing between passes, so a lost one is simply run again.
     """
-    context = blocks.sparkSession.sparkContext
+    spark = blocks.sparkSession
 
     def train_shard(batches: Iterator[pa.RecordBatch], turns: Mapping[int, tuple]) -> Iterator[pa.RecordBatch]:
-        stored = [np.load(io.BytesIO(block.as_py())).values() for batch in batches for block in batch["block"]]
-        if not stored:
-            return
-        values, ids, labels, parts = map(np.concatenate, zip(*stored))
-        shard = TaskContext.get().partitionId()
-        for slot, turn in turns.items():
-            result = _work(lessons[slot], Turn(*turn), Inputs(values, ids), labels, parts, n_parts, shard)
-            yield pa.record_batch(_as_update(slot, shard, *result))
+        if stored := [block for batch in batches for block in batch["block"].to_pylist()]:
+            shard = _unpack(stored)
+            for index, turn in turns.items():
+                tallies, state = _take_turn(objectives[index], Turn(*turn), shard, n_parts)
+                yield pa.record_batch(_as_update(index, shard.number, tallies, state))
 
     def advance(turns: Mapping[int, Turn]) -> dict[int, Outcome]:
-        with _shared(context, {slot: tuple(turn) for slot, turn in turns.items()}) as states:
-            updates = blocks.mapInArrow(
-                lambda batches: cloudpickle.loads(task.value)(batches, states.value), UPDATE_SCHEMA
-            )
-            collected = _merge_down(updates, n_shards).toArrow()
-        outcomes = {}
-        for slot, turn in turns.items():
-            tallies, state = _add_up(collected.filter(collected["slot"].to_numpy() == slot))
-            tallies = tallies.reshape(len(TALLIES), n_parts)
-            n_rows = np.float32(tallies[ROWS, lessons[slot].train_parts].sum())
-            outcomes[slot] = Outcome(tallies, state.reshape(turn.state.shape) / n_rows)
-        return outcomes
+        with broadcast(spark, {index: tuple(turn) for index, turn in turns.items()}) as shared_turns:
 
-    # The code and the vocabularies are sent once. Each pass sends only the weights.
-    with _shared(context, cloudpickle.dumps(train_shard)) as task:
-        yield advance
+            def run_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+                return cloudpickle.loads(shared_task.value)(batches, shared_turns.value)
 
+            updates = _merge_down(blocks.mapInArrow(run_task, UPDATE_SCHEMA), n_shards).toArrow()
+        owners = updates["network"].to_numpy()
+        return {index: _average(updates.filter(owners == index), objectives[index], turns[index]) for index in turns}
 
-def _merge_down(updates: DataFrame, n_shards: int) -> DataFrame:
-    while n_shards > FAN_IN:
-        n_shards = -(-n_shards // FAN_IN)
-        updates = updates.groupBy("slot", whole_quotient(F.col("shard"), FAN_IN)).applyInArrow(_merge, UPDATE_SCHEMA)
-    return updates
-
-
-@contextmanager
-def _shared(context: SparkContext, value) -> Iterator[Broadcast]:
-    variable = context.broadcast(value)
-    try:
-        yield variable
-    finally:
-        variable.destroy()
+    # The code and the vocabularies are sent once. Each pass sends only the weights.
+    with broadcast(spark, cloudpickle.dumps(train_shard)) as shared_task:
+        yield advance

@@ -24,9 +24,9 @@ from tablewright.functions.columns import ColumnOrName, finite
 from tablewright.functions.randomness import DEFAULT_SEED, draw
 from tablewright.models.inputs import FeatureSpace
 from tablewright.models.layers import NetworkParams
+from tablewright.models.moments import Moments, typical_moments
 from tablewright.models.network import Network
-from tablewright.models.shards import LOSS, RIGHT, ROWS, WEIGHT, Lesson, Turn, pack, training_passes
-from tablewright.operators.scaling import typical_moments
+from tablewright.models.shards import Objective, Outcome, Tallies, Turn, pack, training_passes
 from tablewright.operators.splitting import SPLIT, TRAIN, VALID
 from tablewright.runtime.reuse import cached
 from tablewright.runtime.sizing import shard_count
@@ -99,114 +99,132 @@ class EarlyStopping:
 
 
 class _Run:
-    """One candidate while it trains."""
-
-    def __init__(
-        self, candidate: Candidate, network: Network, class_weights: np.ndarray, parts: list, shard_rows: float
-    ):
-        self.network, self.parts = network, parts
-        self.stride = min(network.params.epochs_per_sync, math.ceil(ROWS_PER_SYNC / shard_rows))
-        self.lesson = Lesson(network, [parts.index(part) for part in candidate.train_on], class_weights)
-        self.stop_parts = [parts.index(part) for part in candidate.stop_on]
-        weights = network.initial_weights()
+    """One candidate while it trains, `stride` epochs per pass."""
+
+    def __init__(self, objective: Objective, parts: list, stop_parts: list[int], stride: int):
+        self.objective = objective
+        self.parts = parts
+        self.stop_parts = stop_parts
+        self.stride = stride
+        weights = objective.network.initial_weights()
         self.state = np.stack([weights, np.zeros_like(weights), np.zeros_like(weights)])
-        self.epoch, self.stopping, self.history, self.best = 0, EarlyStopping(network.params), [], None
+        self.epoch = 0
+        self.stopping = EarlyStopping(objective.network.params)
+        self.history: list[Epoch] = []
+        self.best: Fitted | None = None
 
     def turn(self) -> Turn:
-        return Turn(self.state, range(self.epoch, min(self.epoch + self.stride, self.network.params.max_epochs)))
+        last_epoch = min(self.epoch + self.stride, self.objective.network.params.max_epochs)
+        return Turn(self.state, range(self.epoch, last_epoch))
 
-    def take(self, tallies: np.ndarray, next_state: np.ndarray) -> None:
+    def take(self, outcome: Outcome) -> None:
         """The tallies measure the state that was sent out, which spares a separate pass for validation."""
         if self.epoch:
-            watched = self.stop_parts if tallies[ROWS, self.stop_parts].any() else self.lesson.train_parts
-            self.stopping.record(self.epoch, _score(tallies[:, watched].sum(axis=1)).loss)
-            scores = {part: _score(tally) for part, tally in zip(self.parts, tallies.T)}
-            self.history.append(Epoch(self.epoch, scores, self.stopping.best_epoch))
-            if self.stopping.best_epoch == self.epoch:
-                self.best = Fitted(replace(self.network, weights=self.state[0].copy()), scores, self.history)
-        self.epoch, self.state = self.turn().epochs.stop, next_state
+            self._record(outcome.tallies)
+        self.epoch = self.turn().epochs.stop
+        self.state = outcome.state
 
+    def _record(self, tallies: Tallies) -> None:
+        watched = self.stop_parts if tallies.n_rows[self.stop_parts].any() else self.objective.train_parts
+        self.stopping.record(self.epoch, _score(tallies, watched).loss)
+        scores = {part: _score(tallies, [index]) for index, part in enumerate(self.parts)}
+        self.history.append(Epoch(self.epoch, scores, self.stopping.best_epoch))
+        if self.stopping.best_epoch == self.epoch:
+            self.best = Fitted(replace(self.objective.network, weights=self.state[0].copy()), scores, self.history)
 
-def _score(tally: np.ndarray) -> Score:
-    return Score(int(tally[ROWS]), float(tally[LOSS] / tally[WEIGHT]) if tally[WEIGHT] else math.nan, int(tally[RIGHT]))
+
+def _score(tallies: Tallies, parts: Sequence[int]) -> Score:
+    n_rows, weight, weighted_loss, n_right = (float(by_part[parts].sum()) for by_part in tallies)
+    return Score(int(n_rows), weighted_loss / weight if weight else math.nan, int(n_right))
+
+
+def _class_weights(class_shares: np.ndarray, params: NetworkParams) -> np.ndarray:
+    weights = np.ones(len(class_shares))
+    if params.balance_classes:
+        is_present = class_shares > 0
+        weights[is_present] = 1 / (is_present.sum() * class_shares[is_present])
+    return weights
 
 
 @dataclass(frozen=True)
 class Trainer:
-    """Labelled rows that are ready for training. `moments` holds count, mean and variance by part and column."""
+    """Labelled rows that are ready for training, as `network_trainer` makes them."""
 
     space: FeatureSpace
     classes: Sequence | None
     parts: list
-    moments: np.ndarray
+    moments: Moments
     blocks: DataFrame
     n_shards: int
 
     def fit(self, candidates: Sequence[Candidate]) -> list[Fitted]:
         """Train all candidates, each until it stops."""
         runs = [self._start(candidate) for candidate in candidates]
-        with training_passes(self.blocks, self.n_shards, len(self.parts), [run.lesson for run in runs]) as advance:
-            while waiting := [slot for slot, run in enumerate(runs) if not run.stopping.is_over]:
-                sizes = accumulate(runs[slot].state.nbytes for slot in waiting)
-                turns = {slot: runs[slot].turn() for slot, size in zip(waiting, sizes) if size <= MAX_BROADCAST_BYTES}
-                if not turns:
-                    raise LimitError(
-                        f"a network needs more than {MAX_BROADCAST_BYTES} bytes; use fewer units or levels"
-                    )
-                for slot, outcome in advance(turns).items():
-                    runs[slot].take(*outcome)
+        with training_passes(self.blocks, self.n_shards, len(self.parts), [run.objective for run in runs]) as advance:
+            while turns := _next_turns(runs):
+                for index, outcome in advance(turns).items():
+                    runs[index].take(outcome)
         return [run.best for run in runs]
 
-    def label_mean(self, part) -> float:
+    def label_mean(self, part: str) -> float:
         """The mean label of one part of a regression table."""
-        return float(self.moments[1, self.parts.index(part), -1])
+        return float(self.moments.mean[self.parts.index(part), -1])
 
     def _start(self, candidate: Candidate) -> _Run:
-        """Scaling and class weights are pooled from the candidate's own training parts only."""
-        counts, means, variances = self.moments[:, [self.parts.index(part) for part in candidate.train_on]]
-        if not counts[:, -1].any():
+        rows_per_shard = _part_sizes(self.moments).sum() / self.n_shards
+        objective = self._objective(candidate)
+        stride = min(candidate.params.epochs_per_sync, math.ceil(ROWS_PER_SYNC / rows_per_shard))
+        return _Run(objective, self.parts, [self.parts.index(part) for part in candidate.stop_on], stride)
+
+    def _objective(self, candidate: Candidate) -> Objective:
+        """Scaling and class weights come from the candidate's own training parts only."""
+        train_parts = [self.parts.index(part) for part in candidate.train_on]
+        if not _part_sizes(self.moments)[train_parts].any():
             raise InputError("there are no labelled rows to train on")
-        shares = counts / np.maximum(counts.sum(axis=0), 1)
-        mean = np.nan_to_num((shares * means).sum(axis=0))
-        deviation = np.sqrt((shares * (variances + (means - mean) ** 2)).sum(axis=0))
-        varies = np.isfinite(deviation) & (deviation > 1e-12 * np.abs(mean))
-        deviation = np.where(varies, deviation, 1.0)
-
+        mean, deviation = self.moments.pooled(train_parts)
+        scale = np.divide(1, deviation, out=np.zeros_like(deviation), where=deviation > 0)
         n_numbers = len(self.space.features.numeric)
         is_selected, id_mask = self.space.masks(candidate.features)
-        scale = (is_selected & varies[:n_numbers]) / deviation[:n_numbers]
         network = Network(
             self.space,
             candidate.params,
             self.classes,
             label_center=float(mean[n_numbers]),
-            label_scale=float(deviation[n_numbers]),
+            label_scale=float(deviation[n_numbers]) or 1.0,
             center=mean[:n_numbers],
-            scale=scale,
+            scale=scale[:n_numbers] * is_selected,
             id_mask=id_mask,
         )
-        class_weights = _class_weights(mean[n_numbers:], candidate.params)
-        return _Run(candidate, network, class_weights, self.parts, self.moments[0, :, -1].sum() / self.n_shards)
+        class_weights = _class_weights(mean[n_numbers:], candidate.params) if self.classes else None
+        return Objective(network, train_parts, class_weights)
 
 
-def _class_weights(class_shares: np.ndarray, params: NetworkParams) -> np.ndarray:
-    weights, is_present = np.ones(len(class_shares)), class_shares > 0
-    if params.balance_classes:
-        weights[is_present] = 1 / (is_present.sum() * class_shares[is_present])
-    return weights
+def _next_turns(runs: Sequence[_Run]) -> dict[int, Turn]:
+    """A turn for as many of the unfinished runs as one broadcast can hold."""
+    waiting = [index for index, run in enumerate(runs) if not run.stopping.is_over]
+    sizes = accumulate(runs[index].state.nbytes for index in waiting)
+    turns = {index: runs[index].turn() for index, size in zip(waiting, sizes) if size <= MAX_BROADCAST_BYTES}
+    if waiting and not turns:
+        raise LimitError(f"a network needs more than {MAX_BROADCAST_BYTES} bytes; use fewer units or levels")
+    return turns
 
 
-def _moments(rows: DataFrame, n_parts: int, n_numbers: int, classes: Sequence | None) -> np.ndarray:
-    """Count, mean and variance per part: of each number, and then of each class indicator or twice of the label.
+def _moments(rows: DataFrame, n_parts: int, n_numbers: int, classes: Sequence | None) -> Moments:
+    """Per part, the moments of each number, and then of each class indicator or twice of the label.
 
     The first copy of a label is without its extremes, for scaling. The second is as it is, for reporting.
     """
     label = F.col("label")
     targets = [(label == index).cast("double") for index in range(len(classes))] if classes else [label, label]
-    values, n_trimmed = F.concat("numbers", F.array(*targets)), n_numbers if classes else n_numbers + 1
+    values = F.concat("numbers", F.array(*targets))
+    n_trimmed = n_numbers if classes else n_numbers + 1
     return typical_moments(rows, F.col("part"), values, (n_parts, n_numbers + len(targets)), n_trimmed)
 
 
+def _part_sizes(moments: Moments) -> np.ndarray:
+    return moments.count[:, -1]
+
+
 @contextmanager
 def network_trainer(
     df: DataFrame,
@@ -226,6 +244,6 @@ def network_trainer(
         space.features.texts().alias("texts"),
     ).dropna(subset=["part", "label"])
     moments = _moments(rows, len(parts), len(space.features.numeric), classes)
-    n_shards = shard_count(df.sparkSession, int(moments[0, :, -1].sum()))
+    n_shards = shard_count(df.sparkSession, int(_part_sizes(moments).sum()))
     with cached(pack(rows, space, n_shards)) as blocks:
         yield Trainer(space, classes, list(parts), moments, blocks, n_shards)

@@ -3,27 +3,21 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from statistics import NormalDist
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.columns import column, constant, finite
 from tablewright.operators.quantiles import exact_quantiles
-from tablewright.operators.reshaping import fill_grid, melt_numbers, project
+from tablewright.operators.reshaping import fill_grid, melt_numbers
 
 # A value this close to a fence is on it; the fence itself carries rounding error.
 FENCE_TOLERANCE = 1e-9
 SMALLEST_DENSITY = 1e-30
 
-PAIR_MOMENTS = (
-    "x int, y int, n long, mean_x double, mean_y double, xx double, yy double, xy double, "
-    "min_x double, max_x double, min_y double, max_y double"
-)
-
 
 def histograms(df: DataFrame, columns: Sequence[str], n_bins: int = 10) -> DataFrame:
     """Equal-width counts per column, empty bins included: `column_name, bin, lower_edge, upper_edge, n`.
@@ -116,86 +110,3 @@ def iqr_outliers(df: DataFrame, key: str, columns: Sequence[str], reach: float =
 def drop_outliers(df: DataFrame, key: str, columns: Sequence[str], reach: float = 1.5) -> DataFrame:
     """The rows that are no outlier in any of the columns."""
     return df.join(iqr_outliers(df, key, columns, reach), key, "left_anti")
-
-
-def _pair_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Central moments of every pair of columns over one partition's rows where both are finite."""
-    origin, sums, low, high = None, 0.0, np.inf, -np.inf
-    for batch in filter(len, batches):
-        values = np.column_stack([array.to_numpy(zero_copy_only=False) for array in batch.columns])
-        known = np.isfinite(values)
-        if origin is None:
-            origin = np.where(known, values, 0).sum(axis=0) / np.maximum(known.sum(axis=0), 1)
-        shifted, present = np.where(known, values - origin, 0), known.astype(float)
-        sums += np.stack([present.T @ present, shifted.T @ present, (shifted**2).T @ present, shifted.T @ shifted])
-        shared = [known & rows[:, None] for rows in known.T]
-        low = np.minimum(low, np.column_stack([values.min(0, where=both, initial=np.inf) for both in shared]))
-        high = np.maximum(high, np.column_stack([values.max(0, where=both, initial=-np.inf) for both in shared]))
-    if origin is None:
-        return
-    n, total, squares, products = sums
-    offset = total / np.maximum(n, 1)
-    mean, spread = origin[:, None] + offset, squares - total * offset
-    x, y = np.indices(n.shape, dtype=np.int32)
-    moments = {
-        "x": x, "y": y, "n": n.astype(np.int64), "mean_x": mean, "mean_y": mean.T,
-        "xx": spread, "yy": spread.T, "xy": products - total * offset.T,
-        "min_x": low, "max_x": high, "min_y": low.T, "max_y": high.T,
-    }
-    yield pa.record_batch({name: matrix[n > 0] for name, matrix in moments.items()})
-
-
-def pairwise_trends(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Pearson's r and the least-squares line for each ordered pair of columns, over the rows where both are finite.
-
-    Each task reduces its rows to one set of moments per pair with a few matrix products, and the sets are then pooled.
-    The result has `x_column, y_column, n, correlation, r_squared, slope, intercept`.
-    """
-    parts = project(df, columns, cast=dict.fromkeys(columns, "double")).mapInArrow(_pair_moments, PAIR_MOMENTS)
-    pair, n = Window.partitionBy("x", "y"), F.col("n")
-    parts = parts.withColumns(
-        {f"center_{side}": F.sum(n * F.col(f"mean_{side}")).over(pair) / F.sum(n).over(pair) for side in "xy"}
-    )
-    dx, dy = F.col("mean_x") - F.col("center_x"), F.col("mean_y") - F.col("center_y")
-    x_varies, y_varies = F.min("min_x") < F.max("max_x"), F.min("min_y") < F.max("max_y")
-    xx, yy, xy = (F.sum(F.col(name) + n * a * b) for name, a, b in (("xx", dx, dx), ("yy", dy, dy), ("xy", dx, dy)))
-    correlation = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.try_divide(xy, F.sqrt(xx) * F.sqrt(yy))))
-    slope = F.when(x_varies & y_varies, F.try_divide(xy, xx)).when(x_varies, 0.0)
-    pooled = parts.groupBy("x", "y").agg(
-        F.sum(n).alias("n"),
-        F.when(x_varies & y_varies, correlation).alias("correlation"),
-        slope.alias("slope"),
-        (F.max("center_y") - slope * F.max("center_x")).alias("intercept"),
-    )
-    names = F.lit(list(columns))
-    return (
-        df.sparkSession.range(1, numPartitions=1)
-        .select(F.posexplode(names).alias("x", "x_column"))
-        .select("*", F.posexplode(names).alias("y", "y_column"))
-        .where(F.col("x") != F.col("y"))
-        .join(pooled, ["x", "y"], "left")
-        .select(
-            "x_column",
-            "y_column",
-            F.coalesce(n, F.lit(0)).alias("n"),
-            "correlation",
-            (F.col("correlation") ** 2).alias("r_squared"),
-            "slope",
-            "intercept",
-        )
-    )
-
-
-def correlated_features(df: DataFrame, columns: Sequence[str], threshold: float = 0.8) -> DataFrame:
-    """Mark each column whose absolute correlation with any earlier one, even a dropped one, reaches the threshold."""
-    names = F.lit(list(columns))
-    place, other_place = (F.array_position(names, F.col(side)) for side in ("x_column", "y_column"))
-    strength = F.when(other_place < place, F.abs("correlation"))
-    # Correlations that differ by rounding error only are a tie, which the earlier column wins.
-    preference = F.when(strength.isNotNull(), F.struct(F.round(strength, 12), -other_place))
-    return (
-        pairwise_trends(df, columns)
-        .groupBy(F.col("x_column").alias("feature"), place.cast("int").alias("position"))
-        .agg(F.max(strength).alias("max_abs_correlation"), F.max_by("y_column", preference).alias("partner"))
-        .withColumn("dropped", F.coalesce(F.col("max_abs_correlation") >= threshold, F.lit(False)))
-    )

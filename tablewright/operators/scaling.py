@@ -1,56 +1,14 @@
-"""Scaling with statistics from the training rows, and principal components."""
+"""Scaling numeric columns with statistics from the training rows."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.functions.columns import column, constant, is_finite
+from tablewright.functions.columns import column
 from tablewright.operators.reshaping import melt_numbers
-from tablewright.runtime.arrays import as_lists, as_matrix
-
-# In standard deviations from the mean. An extreme value has no say in how a model scales its column, and an implausible
-# one is read as missing.
-EXTREME_DEVIATIONS = 8.0
-IMPLAUSIBLE_DEVIATIONS = 50.0
-MAX_TRIMMING_PASSES = 4
-
-
-def typical_moments(
-    rows: DataFrame, group: Column, values: Column, shape: tuple[int, int], n_trimmed: int
-) -> np.ndarray:
-    """The count, mean and variance of the finite entries of a list, by `group` from 0 and by place, in that `shape`.
-
-    One absurd value would inflate a variance until all ordinary values look alike. So for the first `n_trimmed` places
-    any extremes are left out in further passes, unless all the other values are equal.
-    """
-    cells = rows.select(group.alias("group"), F.posexplode(values).alias("place", "value")).where(is_finite("value"))
-    value = F.col("value")
-
-    def measure(chosen: DataFrame) -> np.ndarray:
-        aggregates, found = [F.count, F.avg, F.var_pop, F.min, F.max], np.zeros((5, *shape))
-        for row, place, *figures in chosen.groupBy("group", "place").agg(*(f(value) for f in aggregates)).collect():
-            found[:, row, place] = figures
-        return found
-
-    moments, is_distorted = measure(cells), np.arange(shape[1]) < n_trimmed
-    for _ in range(MAX_TRIMMING_PASSES):
-        _, mean, variance, low, high = moments
-        reach = EXTREME_DEVIATIONS * np.sqrt(variance)
-        has_extremes = is_distorted & (low < high) & (np.maximum(high - mean, mean - low) > reach)
-        if not has_extremes.any():
-            break
-        bounds = constant(np.dstack([mean - reach, mean + reach]).tolist(), "array<array<array<double>>>")
-        own_bounds = bounds[F.col("group")][F.col("place")]
-        _, _, trimmed_variance, low, high = trimmed = measure(cells.where(value.between(own_bounds[0], own_bounds[1])))
-        moments = np.where(has_extremes & (low < high), trimmed, moments)
-        # Extremes that made up most of the variance may have hidden lesser ones.
-        is_distorted = has_extremes & (low < high) & (trimmed_variance < variance / 2)
-    return moments[:3]
 
 
 def scaling_statistics(train: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -74,13 +32,12 @@ def scale(df: DataFrame, key: str, columns: Sequence[str], statistics: DataFrame
     A column that was constant in training scales to the lower bound. Missing values stay null.
     """
     value, low, high = F.col("value"), F.col("min_value"), F.col("max_value")
+    is_constant = (low == high) & value.isNotNull()
 
-    def scaled(origin: str, unit: Column) -> Column:
-        return F.when(low < high, F.try_divide(value - F.col(origin), unit)).when(
-            (low == high) & value.isNotNull(), 0.0
-        )
+    def scaled(origin: Column, unit: Column) -> Column:
+        return F.when(is_constant, 0.0).otherwise(F.try_divide(value - origin, unit))
 
-    unit_scaled = scaled("min_value", high - low)
+    unit_scaled = scaled(low, high - low)
     # There is one row of statistics for each name in `columns`.
     return (
         melt_numbers(df, columns, [key])
@@ -88,52 +45,9 @@ def scale(df: DataFrame, key: str, columns: Sequence[str], statistics: DataFrame
         .select(
             column(key),
             "column_name",
-            scaled("mean", F.col("stddev_sample")).alias("z_sample"),
-            scaled("mean", F.col("stddev_population")).alias("z_population"),
+            scaled(F.col("mean"), F.col("stddev_sample")).alias("z_sample"),
+            scaled(F.col("mean"), F.col("stddev_population")).alias("z_population"),
             unit_scaled.alias("unit_scaled"),
             (unit_scaled * 2 - 1).alias("signed_scaled"),
         )
     )
-
-
-def _unit_rows(vectors: pa.Array, size: int) -> np.ndarray:
-    matrix = as_matrix(vectors, size)
-    matrix = matrix / np.abs(matrix).max(axis=1, keepdims=True)
-    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
-
-
-def _unit_moments(vectors: DataFrame, size: int) -> np.ndarray:
-    """The sum of outer products of `[1, unit vector]`, which holds the count, the sums and the second moments."""
-
-    def partition_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((size + 1, size + 1))
-        for batch in batches:
-            rows = np.insert(_unit_rows(batch.column(0), size), 0, 1.0, axis=1)
-            total += rows.T @ rows
-        yield pa.record_batch({"cell": np.arange(total.size), "moment": total.ravel()})
-
-    cells = vectors.mapInArrow(partition_moments, "cell long, moment double").groupBy("cell").sum("moment")
-    return np.array(
-        [moment for _, moment in sorted(cells.collect())] or np.zeros((size + 1) ** 2)
-    ).reshape(size + 1, -1)
-
-
-def principal_components(df: DataFrame, key: str, vector: str, size: int, n_components: int) -> DataFrame:
-    """Scale vectors to length 1, centre them and give their `projection` on the leading principal components.
-
-    Vectors of another size, with a missing entry or of length 0 are left out. Each component is signed so that its
-    largest entry is positive, which makes the result the same on every run.
-    """
-    values = column(vector)
-    usable = df.where((F.size(values) == size) & F.forall(values, is_finite) & F.exists(values, lambda x: x != 0))
-    moments = _unit_moments(usable.select(values), size)
-    moments /= max(moments[0, 0], 1)
-    mean = moments[0, 1:]
-    components = np.linalg.eigh(moments[1:, 1:] - np.outer(mean, mean)).eigenvectors[:, ::-1][:, :n_components]
-    components = components * np.sign(np.take_along_axis(components, np.abs(components).argmax(0)[None], 0))
-
-    @F.arrow_udf("array<double>")
-    def coordinates(vectors: pa.Array) -> pa.Array:
-        return as_lists((_unit_rows(vectors, size) - mean) @ components)
-
-    return usable.select(column(key), coordinates(values).alias("projection"))

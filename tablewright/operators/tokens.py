@@ -116,13 +116,17 @@ def with_normalized_words(df: DataFrame, key: str, text: str, lexicon: DataFrame
     return with_non_empty(reduced, WORDS, F.col(WORDS))
 
 
+def word_counts(documents: DataFrame) -> DataFrame:
+    """Each distinct one of the `words`, as `term, n_occurrences`."""
+    return documents.select(F.explode(WORDS).alias("term")).groupBy("term").agg(F.count("*").alias("n_occurrences"))
+
+
 def fit_vocabulary(documents: DataFrame, min_count: int) -> DataFrame:
     """Number the V words seen at least `min_count` times: `term, token_id, n_occurrences`.
 
     Ids follow code point order from 0, but the first word takes id V, which leaves 0 free for padding.
     """
-    counts = documents.select(F.explode(WORDS).alias("term")).groupBy("term").agg(F.count("*").alias("n_occurrences"))
-    ranked = with_position(counts.where(F.col("n_occurrences") >= min_count), ["term"], total="size")
+    ranked = with_position(word_counts(documents).where(F.col("n_occurrences") >= min_count), ["term"], total="size")
     token_id = F.when(F.col("position") == 1, F.col("size")).otherwise(F.col("position") - 1)
     return ranked.select("term", token_id.cast("int").alias("token_id"), "n_occurrences")
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tablewright.explain.ablation import ablate
 from tablewright.explain.neighbours import bin_statistics, draw_neighbourhood, quantile_cuts
-from tablewright.explain.surrogates import explain_rows
+from tablewright.explain.rows import explain_rows
 from tablewright.functions.randomness import DEFAULT_SEED
 from tablewright.models import OUTPUTS
 from tablewright.models.custom import FunctionModel, FunctionStep

@@ -15,12 +15,13 @@ from pyspark.sql import functions as F
 from tablewright.functions.classes import class_index
 from tablewright.functions.columns import finite
 from tablewright.functions.randomness import DEFAULT_SEED
-from tablewright.models.comparison import LEARNERS, MICRO_F_SCORE, Metric, cross_validate, try_learner
+from tablewright.models.comparison import LEARNERS, LearnerResult, try_learner
 from tablewright.models.dense_inputs import IndicatorInputs, fitting_rows
 from tablewright.models.forest_grid import UNLIMITED, ForestShape, cross_validate_forests, score_forests
 from tablewright.models.inputs import Features, FeatureSpace
 from tablewright.models.layers import NetworkParams
 from tablewright.models.trainer import Candidate, network_trainer
+from tablewright.models.tuning import MICRO_F_SCORE, Metric, cross_validate
 from tablewright.operators.evaluation import rmse
 from tablewright.operators.splitting import (
     SPLIT,
@@ -178,10 +179,11 @@ def learner_size_comparison(
     output_dir = output_folder(spark, output_dir, "learner_size_comparison")
     train, test = _zoning_examples(spark, data_dir)
     samples = random_subsets(train, KEY, lambda n: [max(1, n * percent // 100) for percent in percents], seed, "sample")
-    is_drawn, runs = dict(zip(percents, samples)), list(itertools.product(LEARNERS, percents))
+    is_drawn = dict(zip(percents, samples))
+    runs = list(itertools.product(LEARNERS, percents))
     with fitting_rows(train, KEY, KEY, "label", n_fits=len(runs)) as rows:
 
-        def run(learner_and_percent: tuple[str, int]):
+        def run(learner_and_percent: tuple[str, int]) -> LearnerResult:
             learner, percent = learner_and_percent
             return try_learner(LEARNERS[learner](), rows.where(is_drawn[percent]), test)
 
@@ -193,7 +195,7 @@ def learner_size_comparison(
     save_report(spark, f"{output_dir}/seconds", seconds)
     return local_table(
         spark,
-        [(*run, *result[:5]) for run, result in results.items()],
+        [(*run, *result.quality) for run, result in results.items()],
         "learner string, percent int, n_train long, n_test long, "
         "train_accuracy double, test_accuracy double, test_f_half double",
     )

@@ -5,14 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.operators.distributions import (
-    correlated_features,
-    density_curve,
-    drop_outliers,
-    histograms,
-    iqr_outliers,
-    pairwise_trends,
-)
+from tablewright.operators.correlations import correlated_features, pairwise_trends
+from tablewright.operators.distributions import density_curve, drop_outliers, histograms, iqr_outliers
 from tablewright.operators.profiling import condition_counts
 from tablewright.plans.houses.tables import KEY, MEASURES, PRICE, read_houses
 

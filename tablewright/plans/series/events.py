@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.explain.neighbours import draw_neighbourhood
-from tablewright.explain.surrogates import explain_rows
+from tablewright.explain.rows import explain_rows
 from tablewright.functions.columns import is_finite
 from tablewright.functions.randomness import DEFAULT_SEED
 from tablewright.models import OUTPUTS

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablewright.operators.scaling import principal_components
+from tablewright.operators.components import principal_components
 from tablewright.sources.store import read_table
 
 

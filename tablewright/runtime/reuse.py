@@ -7,7 +7,7 @@ from concurrent.futures import ThreadPoolExecutor, as_completed
 from contextlib import contextmanager
 from typing import Any, TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import Broadcast, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 Item = TypeVar("Item")
@@ -26,6 +26,16 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         df.unpersist()
 
 
+@contextmanager
+def broadcast(spark: SparkSession, value: Any) -> Iterator[Broadcast]:
+    """Share a value of a known, bounded size with all executors for the length of a block."""
+    variable = spark.sparkContext.broadcast(value)
+    try:
+        yield variable
+    finally:
+        variable.destroy()
+
+
 def as_finished(
     spark: SparkSession,
     action: Callable[[Item], Result],

@@ -76,7 +76,7 @@ def fits_broadcast(table: DataFrame) -> bool:
 def spread(df: DataFrame) -> DataFrame:
     """Deal a small input over all cores ahead of heavy per-row work. Large inputs are not shuffled."""
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.isStreaming or estimated_bytes(df) > cores * SMALL_INPUT_BYTES_PER_CORE:
+    if df.isStreaming or estimated_bytes(df) > cores * SMALL_INPUT_BYTES_PER_CORE or len(df.inputFiles()) >= cores:
         return df
     return df.repartition(cores)
 

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,8 +15,10 @@ from pyspark.sql import types as T
 from tablewright.errors import InputError
 from tablewright.functions.columns import column, quoted
 from tablewright.functions.values import BOOLEAN, DECIMAL, parse_as
+from tablewright.operators.reshaping import concat
 from tablewright.operators.validation import CATEGORICAL_MARK
 from tablewright.runtime.reuse import side_by_side
+from tablewright.runtime.sizing import collect_bounded
 from tablewright.sources.files import list_names
 from tablewright.sources.store import current_version, find_version, load_report, new_version, save_report
 
@@ -27,6 +31,7 @@ WRITE_OPTIONS = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }
+MAX_DETECTED_FILES = 1_000_000
 INFINITY = r"\A[+-]?Infinity\z"
 
 # What a piece of text can be read as, one bit per type. A column's type is the first one that all its values allow.
@@ -38,13 +43,13 @@ INFERRED_TYPES = {AS_INTEGER: T.LongType(), AS_DECIMAL: T.DoubleType(), AS_BOOLE
 class Dialect:
     """How a CSV data set is written.
 
-    `names` supplies the columns of files without a header. Spark can split a single large file over tasks only if
-    `line_breaks_in_values` is switched off.
+    `names` supplies the columns of files without a header. A `separator` or `encoding` of None is detected file by
+    file. Spark can split a single large file over tasks only if `line_breaks_in_values` is switched off.
     """
 
-    separator: str = ","
-    names: Sequence[str] | None = None
-    encoding: str = "UTF-8"
+    separator: str | None = ","
+    names: Sequence[str] | None = field(default=None, hash=False)
+    encoding: str | None = "UTF-8"
     line_breaks_in_values: bool = True
 
     def options(self) -> dict[str, str | bool]:
@@ -58,6 +63,10 @@ class Dialect:
         }
 
 
+PLAIN = Dialect()
+DETECT = Dialect(separator=None, encoding=None)
+
+
 def _null_mark(n_columns: int) -> str:
     """Null is written as nothing, except in a table of one column, where readers would skip the blank line."""
     return r"\N" if n_columns == 1 else ""
@@ -75,14 +84,42 @@ def read_export(spark: SparkSession, folder: str, schema: T.StructType) -> DataF
     """The current version of a data set made by `export_csv`. A record that doesn't fit the schema is an error."""
     # Spark keeps quoted empty text apart from an empty field only if the null mark is some other text.
     null_mark = _null_mark(len(schema)) or "\x00"
-    reader = spark.read.schema(schema).options(
-        **Dialect().options(), lineSep="\n", nullValue=null_mark, mode="FAILFAST"
-    )
+    reader = spark.read.schema(schema).options(**PLAIN.options(), lineSep="\n", nullValue=null_mark, mode="FAILFAST")
     return reader.csv(current_version(spark, folder)).selectExpr(*map(quoted, schema.names))
 
 
-def read_csv_text(spark: SparkSession, path: str | list[str], dialect: Dialect = Dialect()) -> DataFrame:
+def detect_dialects(spark: SparkSession, path: str, known: Dialect = DETECT) -> dict[Dialect, list[str]]:
+    """The files of a data set by their dialect, from one pass over their lines that works for files of any size.
+
+    A file is UTF-16 if it starts with that byte order mark, else UTF-8 if all of it is valid, else ISO-8859-1. Its
+    separator is a semicolon if its first line holds one, else a comma.
+    """
+    line, first_line = F.col("value"), F.col("first_line")
+    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
+    files = (
+        spark.read.text(path)
+        .select("_metadata.file_path", line, place.alias("place"))
+        .groupBy("file_path")
+        .agg(F.min_by(line, "place").alias("first_line"), F.bool_and(F.is_valid_utf8(line)).alias("is_utf8"))
+    )
+    has_mark = F.hex(F.substring(first_line.cast("binary"), 1, 2)).isin("FFFE", "FEFF")
+    encoding = F.when(has_mark, "UTF-16").when(F.col("is_utf8"), "UTF-8").otherwise("ISO-8859-1")
+    separator = F.when(first_line.contains(";"), ";").otherwise(",")
+    by_dialect = defaultdict(list)
+    found = files.select("file_path", encoding.alias("encoding"), separator.alias("separator"))
+    for file in sorted(collect_bounded(found, MAX_DETECTED_FILES, "files of unknown dialect")):
+        dialect = replace(known, encoding=known.encoding or file.encoding, separator=known.separator or file.separator)
+        by_dialect[dialect].append(unquote(file.file_path))
+    if not by_dialect:
+        raise InputError(f"there is no data in {path}")
+    return by_dialect
+
+
+def read_csv_text(spark: SparkSession, path: str | list[str], dialect: Dialect = PLAIN) -> DataFrame:
     """A CSV data set with every value as text. Empty text and `NaN` are null."""
+    if dialect.encoding is None or dialect.separator is None:
+        groups = detect_dialects(spark, path, dialect)
+        return concat(read_csv_text(spark, files, found) for found, files in groups.items())
     reader = spark.read.options(**dialect.options())
     if dialect.names is not None:
         reader = reader.schema(T.StructType([T.StructField(name, T.StringType()) for name in dialect.names]))
@@ -122,7 +159,7 @@ def apply_schema(text: DataFrame, schema: T.StructType) -> DataFrame:
 
 
 def read_csv(
-    spark: SparkSession, path: str, dialect: Dialect = Dialect(), schema: T.StructType | None = None
+    spark: SparkSession, path: str, dialect: Dialect = PLAIN, schema: T.StructType | None = None
 ) -> DataFrame:
     """A typed table from a CSV file, a folder of them or a versioned export, on any file system that Spark reaches.
 
@@ -145,7 +182,7 @@ def load_folder(
         kept_at = f"{schema_dir}/{name}"
         is_known = schema_dir and find_version(spark, kept_at)
         schema = T.StructType.fromJson(load_report(spark, kept_at)) if is_known else None
-        table = read_csv(spark, f"{folder}/{entries[name]}", (dialects or {}).get(name, Dialect()), schema)
+        table = read_csv(spark, f"{folder}/{entries[name]}", (dialects or {}).get(name, PLAIN), schema)
         if schema_dir and not is_known:
             save_report(spark, kept_at, table.schema.jsonValue())
         table.createOrReplaceTempView(quoted(name))

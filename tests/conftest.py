@@ -28,7 +28,7 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(folder / "shared"),
         "spark.sql.warehouse.dir": str(folder / "warehouse"),
     }
-    session = build_session("tests", "local[*]", settings)
+    session = build_session("tests", "local[*,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

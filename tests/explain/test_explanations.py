@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from tablewright.explain.ablation import ablate
 from tablewright.explain.importance import importance_area, pick_representatives, rank_features
 from tablewright.explain.neighbours import draw_neighbourhood
-from tablewright.explain.surrogates import explain_rows, explain_texts, fit_surrogate
+from tablewright.explain.rows import explain_rows, fit_surrogate
+from tablewright.explain.texts import explain_texts
 from tablewright.models.custom import FunctionModel
 from tablewright.models.words import WordModel
 from tests.support.planted import NUMBERS

@@ -9,7 +9,7 @@ import pytest
 
 from tablewright.errors import InputError
 from tablewright.models.inputs import Inputs
-from tablewright.models.layers import ACTIVATIONS, LEARNING_RATES, Layers, NetworkParams, descend, softmax
+from tablewright.models.layers import ACTIVATIONS, LEARNING_RATES, Examples, Layers, NetworkParams, descend, softmax
 from tablewright.models.trainer import EarlyStopping
 
 
@@ -61,7 +61,7 @@ def test_every_optimizer_learns_at_every_width(optimizer, hidden, activation):
     params = NetworkParams(hidden, [0.25] * len(hidden), activation, optimizer, batch_size=32)
     sizes = [3, *hidden, 1]
     state = Layers.initial_weights(sizes, 0, 0, seed=0) * np.float32([[1], [0], [0]])
-    descend(state, sizes, params, inputs, targets, np.ones(640, np.float32), range(30), rng)
+    descend(state, sizes, params, Examples(inputs, targets, np.ones(640, np.float32)), range(30), rng)
     assert np.mean((Layers(state[0], sizes, 0).forward(inputs, params)[0] - targets) ** 2) < 0.3
 
 

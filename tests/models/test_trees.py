@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from tablewright.functions.classes import class_index, top_class
 from tablewright.functions.randomness import DEFAULT_SEED
 from tablewright.models.boosting import BoostedTrees, BoostingParams
-from tablewright.models.comparison import LEARNERS, MICRO_F_SCORE, Metric, try_learner
+from tablewright.models.comparison import LEARNERS, try_learner
 from tablewright.models.dense_inputs import EffectInputs, IndicatorInputs, condense, fitting_rows
 from tablewright.models.elimination import eliminate, falling_sizes
 from tablewright.models.forest_grid import ForestShape, score_forests
+from tablewright.models.tuning import MICRO_F_SCORE, Metric
 from tablewright.operators.evaluation import accuracy, mse
 from tablewright.operators.splitting import TEST, TRAIN, in_split
 from tests.support.plans import physical_plan
@@ -85,9 +86,10 @@ def test_a_forest_read_in_full_scores_like_mllib_and_a_stump_worse(examples):
 @pytest.mark.parametrize("learner", LEARNERS)
 def test_learners_cope_with_missing_classes(examples, learner):
     without_first = examples.where("label > 0")
-    assert try_learner(LEARNERS[learner](), without_first, without_first.where(in_split(TEST))).test_accuracy > 0.7
+    result = try_learner(LEARNERS[learner](), without_first, without_first.where(in_split(TEST)))
+    assert result.quality.test_accuracy > 0.7
     only_common = try_learner(LEARNERS[learner](), examples.where("label = 0"), examples)
-    assert only_common[:5] == (2_400, 3_000, 1.0, 0.8, pytest.approx(1.25 * 0.8 / 1.2 / 3))
+    assert only_common.quality == (2_400, 3_000, 1.0, 0.8, pytest.approx(1.25 * 0.8 / 1.2 / 3))
 
 
 def test_a_metric_picks_by_its_direction():

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from tablewright.errors import InputError
 from tablewright.operators import cleaning, validation
+from tablewright.operators.components import principal_components
 from tablewright.operators.encoding import Layout, source_column, with_noise_controls
-from tablewright.operators.scaling import principal_components
 from tests.support.tables import assert_same_rows
 
 

@@ -10,7 +10,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tablewright.operators import distributions, evaluation, profiling
+from tablewright.operators import correlations, distributions, evaluation, profiling
 from tests.support.tables import assert_same_rows
 
 
@@ -21,7 +21,7 @@ def test_correlations_survive_large_offsets_and_constant_stretches(table):
         for n in range(300)
     ]
     pairs = table("x double, y double, mixed double, odd double, none double", rows).repartition(4)
-    found = {row[:2]: row for row in distributions.pairwise_trends(pairs, pairs.columns).collect()}
+    found = {row[:2]: row for row in correlations.pairwise_trends(pairs, pairs.columns).collect()}
     assert len(found) == 20
     assert (found["x", "y"].correlation, found["x", "y"].slope) == pytest.approx((-1, -2), abs=1e-5)
     assert found["mixed", "odd"][2:] == (150, None, None, None, None)
@@ -34,7 +34,7 @@ def test_a_dropped_column_still_drops_later_ones(table):
     first, second, third = np.cumsum(rng.normal(size=(3, 2_000)) * [[1], [0.65], [0.75]], axis=0).tolist()
     rows = table("a double, b double, c double", zip(first, second, third))
     assert np.corrcoef(first, third)[0, 1] < 0.8
-    result = distributions.correlated_features(rows, rows.columns).select("feature", "partner", "dropped")
+    result = correlations.correlated_features(rows, rows.columns).select("feature", "partner", "dropped")
     assert_same_rows(result, [("a", None, False), ("b", "a", True), ("c", "b", True)])
 
 

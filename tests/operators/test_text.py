@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from tablewright.operators import tokens
-from tablewright.operators.corpus import context_counts, word_vectors
+from tablewright.operators.word_vectors import context_counts, word_vectors
 from tests.support.plans import physical_plan
 from tests.support.tables import assert_same_rows
 

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import itertools
+
 import pytest
 
-from tablewright.sources.delimited import Dialect, export_csv, load_folder, read_csv, read_export
+from tablewright.sources.delimited import DETECT, Dialect, export_csv, load_folder, read_csv, read_export
 from tablewright.sources.inventory import column_roles
 from tests.support.rough import ODD_TEXT
 from tests.support.tables import assert_same_rows
@@ -41,6 +43,14 @@ def test_encodings_and_separators(spark, tmp_path, encoding):
     assert_same_rows(read_csv(spark, str(path), Dialect(";", encoding=encoding)), [(1, "Zoë; Co")])
 
 
+def test_each_file_of_a_data_set_may_have_its_own_dialect(spark, tmp_path):
+    encodings = ["utf-8", "utf-8-sig", "utf-16", "iso-8859-1"]
+    for number, (encoding, separator) in enumerate(itertools.product(encodings, ",;")):
+        text = f'id{separator}name\n{number}{separator}"Zoë; Co, Ltd"\n'
+        (tmp_path / f"part {number}.csv").write_bytes(text.encode(encoding))
+    assert_same_rows(read_csv(spark, str(tmp_path), DETECT), [(number, "Zoë; Co, Ltd") for number in range(8)])
+
+
 def test_a_folder_becomes_views_with_kept_schemas(spark, tmp_path, out):
     folder = tmp_path / "data"
     folder.mkdir()
