@@ -16,6 +16,7 @@ from tablewright.functions.columns import constant, is_finite
 EXTREME_DEVIATIONS = 8.0
 IMPLAUSIBLE_DEVIATIONS = 50.0
 MAX_TRIMMING_PASSES = 4
+SIGNIFICANT_BITS = 20
 
 
 class Moments(NamedTuple):
@@ -34,7 +35,9 @@ class Moments(NamedTuple):
         overall_mean = np.nan_to_num((shares * mean).sum(axis=0))
         deviation = np.sqrt((shares * (variance + (mean - overall_mean) ** 2)).sum(axis=0))
         varies = np.isfinite(deviation) & (deviation > 1e-12 * np.abs(overall_mean))
-        return overall_mean, np.where(varies, deviation, 0.0)
+        # The order of summation shows in the last digits, and a rerun has to train on exactly the same inputs.
+        unit = np.exp2(np.floor(np.log2(np.where(varies, deviation, 1.0))) - SIGNIFICANT_BITS)
+        return np.rint(overall_mean / unit) * unit, np.where(varies, np.rint(deviation / unit) * unit, 0.0)
 
 
 def _measure(cells: DataFrame, shape: tuple[int, int]) -> Moments:

@@ -61,6 +61,14 @@ def test_explanations_recover_a_known_rule(planted, neighbourhood):
     np.testing.assert_allclose(found.model_prediction, RULE.predict(found))
 
 
+def test_a_flag_that_is_mostly_true_still_gets_its_weight(planted):
+    rows = planted.select("id", "x1", (F.col("id") % 10 > 0).alias("flag"))
+    model = FunctionModel(lambda batch: 5.0 * batch.flag, ["flag"])
+    explained = explain_rows(rows.where("id < 2"), ["id"], model, draw_neighbourhood(rows, ["x1", "flag"]))
+    weights = dict(explained.where("feature = 'flag'").select("id", "weight").collect())
+    assert weights == pytest.approx({0: -5, 1: 5}, abs=0.1)
+
+
 def test_text_explanations_find_the_words_that_count_in_texts_of_any_length(table):
     model = WordModel(0.0, {"flood": 1.0, "minor": -0.5})
     texts = {n: ["minor", "flood", "flood", *(f"filler{k}" for k in range(n))] for n in (0, 3, 20, 1_500)}

@@ -84,9 +84,7 @@ def test_a_loaded_network_predicts_the_same_without_a_shuffle(spark, planted, fi
 
 def test_weights_depend_on_neither_storage_nor_test_rows_nor_company(planted, space):
     changed = planted.withColumn("y", F.when(in_split(TEST), 0).otherwise(F.col("y")))
-    np.testing.assert_allclose(
-        brief_weights(planted, space), brief_weights(changed.repartition(5), space, 3), atol=1e-5
-    )
+    np.testing.assert_array_equal(brief_weights(planted, space), brief_weights(changed.repartition(5), space, 3))
 
 
 def test_averaging_in_stages_and_in_waves_gives_the_same_weights(planted, space, monkeypatch):
