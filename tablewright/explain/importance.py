@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from fractions import Fraction
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tablewright.functions.columns import column, constant, is_finite, quoted
@@ -71,9 +71,8 @@ def candidate_subsets(ranking: DataFrame, drop_percents: Sequence[int] = DROP_PE
     sizes = subset_sizes(ranking, drop_percents)
     sizes["zero"] = sizes["all"] - sizes["non_zero"]
     position = F.col("position")
-    is_member = F.when(F.col("subset_name") == "zero", position > sizes["non_zero"]).otherwise(
-        position <= F.col("subset_size")
-    )
+    is_leading = position <= F.col("subset_size")
+    is_member = F.when(F.col("subset_name") == "zero", position > sizes["non_zero"]).otherwise(is_leading)
     return (
         ranking.select("*", F.explode(constant(sizes, "map<string,int>")).alias("subset_name", "subset_size"))
         .where(is_member)
@@ -127,7 +126,7 @@ def pick_representatives(attributions: DataFrame, key: str, n_picks: int) -> Dat
     return local_table(attributions.sparkSession, picks, schema)
 
 
-def _best_addition(candidates: DataFrame, key: str, covered: list[str]):
+def _best_addition(candidates: DataFrame, key: str, covered: list[str]) -> Row | None:
     known = constant(covered, "array<string>")
     new = F.filter("covers", lambda cover: ~F.array_contains(known, cover.feature))
     gain = F.aggregate(new["worth"], F.lit(0.0), lambda total, worth: total + worth)

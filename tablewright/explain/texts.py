@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 from tablewright.functions.columns import column
 from tablewright.functions.randomness import DEFAULT_SEED
 from tablewright.operators.tokens import WORDS
+from tablewright.runtime.arrays import map_batches
 from tablewright.runtime.sizing import task_count
 
 N_VARIANTS = 5_000
@@ -116,4 +117,5 @@ def explain_texts(
                 yield pa.record_batch({key: batch[key].take(rows)} | fields)
 
     dealt = documents.select(column(key), WORDS).repartition(task_count(documents.sparkSession), column(key))
-    return dealt.mapInArrow(explain, T.StructType([documents.schema[key], *T.StructType.fromDDL(EXPLANATION_FIELDS)]))
+    schema = T.StructType([documents.schema[key], *T.StructType.fromDDL(EXPLANATION_FIELDS)])
+    return map_batches(dealt, explain, schema)

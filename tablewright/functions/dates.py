@@ -13,8 +13,6 @@ from tablewright.functions.columns import ColumnOrName, column
 COMPACT_DATE = r"\A *([0-9]{4})([0-9]{2})([0-9]{2})"
 SLASHED_DATE = r"\A *([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) *\z"
 
-SECONDS_PER_DAY = 86_400
-
 
 def parse_mixed_date(text: ColumnOrName) -> Column:
     """Read `20160131T000000` or `1/31/2016`. Impossible dates and all other text give null."""
@@ -35,7 +33,8 @@ def month_of_year(year_month: ColumnOrName) -> Column:
 def days_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     """Whole days of 86,400 seconds between two dates or timestamps, rounded down; null if either is."""
     elapsed = column(end).cast("timestamp_ntz") - column(start).cast("timestamp_ntz")
-    return F.floor(elapsed.cast("decimal(20,6)") / SECONDS_PER_DAY).cast("int")
+    toward_zero = F.extract(F.lit("day"), elapsed)
+    return toward_zero - (elapsed < elapsed.cast("interval day")).cast("int")
 
 
 def age_days(date: ColumnOrName, as_of: datetime.date) -> Column:

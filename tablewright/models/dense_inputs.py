@@ -96,11 +96,12 @@ class EffectInputs:
         """Learn the means and the effects from labelled rows."""
         train = train.withColumn("_label", column(label).cast("double"))
         means = column_means(train, [*numeric, "_label"])
+        mean_label = means.pop("_label")
         effects = (
             melt_levels(train, categorical, ["_label"])
             .dropna()
             .groupBy(level_key(F.col("column_name"), "level").alias("level_key"))
-            .agg((F.sum(F.col("_label") - means.pop("_label")) / (F.count("*") + PRIOR_ROWS)).alias("effect"))
+            .agg((F.sum(F.col("_label") - mean_label) / (F.count("*") + PRIOR_ROWS)).alias("effect"))
         )
         return cls(means, list(categorical), settle(effects))
 

@@ -26,17 +26,26 @@ class Uniform(NamedTuple):
     high: float
 
 
+class Evaluation(NamedTuple):
+    """What fitting a candidate gave: its loss on the valid rows, the model, and named measures for the log."""
+
+    loss: float
+    model: Any
+    measures: Mapping[str, float | None]
+
+
 class Trial(NamedTuple):
-    """One candidate's parameters, its loss on the valid rows, and what was fitted."""
+    """A numbered candidate with its `Evaluation`."""
 
     number: int
     params: dict[str, Any]
     loss: float
     model: Any
+    measures: Mapping[str, float | None]
 
 
-# Fits a wave of candidates, and yields the index, loss and model of each as soon as it is known.
-Evaluate = Callable[[list[dict[str, Any]]], Iterable[tuple[int, tuple[float, Any]]]]
+# Fits a wave of candidates, and yields the index and the evaluation of each as soon as it is known.
+Evaluate = Callable[[list[dict[str, Any]]], Iterable[tuple[int, Evaluation]]]
 Log = Callable[[Trial], None]
 
 # The networks that automatic training chooses from.
@@ -84,8 +93,9 @@ def search(
     while len(trials) < n_trials:
         first_number = len(trials) + 1
         wave = [propose(space, trials, rng) for _ in range(min(wave_size, n_trials - len(trials)))]
-        for index, (loss, model) in evaluate(wave):
-            trials.append(Trial(first_number + index, wave[index], math.inf if math.isnan(loss) else loss, model))
+        for index, (loss, model, measures) in evaluate(wave):
+            comparable_loss = math.inf if math.isnan(loss) else loss
+            trials.append(Trial(first_number + index, wave[index], comparable_loss, model, measures))
             if log:
                 log(trials[-1])
     return min(trials, key=lambda trial: (trial.loss, trial.number))
@@ -95,9 +105,10 @@ def trial_log(spark: SparkSession, folder: str) -> Log:
     """Writes each trial to its own file as it ends, so `spark.read.json(folder)` also shows an unfinished search."""
 
     def log(trial: Trial) -> None:
-        is_ok = math.isfinite(trial.loss)
-        entry = {"trial": trial.number, "params": trial.params, "loss": trial.loss if is_ok else None}
-        write_json(spark, f"{folder}/trial-{trial.number:04d}.json", entry | {"status": "ok" if is_ok else "failed"})
+        entry = {"trial": trial.number, "params": trial.params, "status": "failed"}
+        if math.isfinite(trial.loss):
+            entry |= {"status": "ok", "loss": trial.loss, **trial.measures}
+        write_json(spark, f"{folder}/trial-{trial.number:04d}.json", entry)
 
     return log
 
@@ -119,6 +130,11 @@ def valid_loss(fitted: Fitted) -> float:
     return -score.accuracy if fitted.network.classes else math.sqrt(score.loss)
 
 
+def _evaluation(fitted: Fitted) -> Evaluation:
+    loss = valid_loss(fitted)
+    return Evaluation(loss, fitted, {"valid_accuracy": -loss} if fitted.network.classes else {"valid_rmse": loss})
+
+
 def tune_network(
     trainer: Trainer,
     n_trials: int,
@@ -130,8 +146,8 @@ def tune_network(
 ) -> Fitted:
     """The best of `n_trials` networks. A wave's trials share their passes, and the winner needs no refit."""
 
-    def evaluate(wave: list[dict[str, Any]]):
+    def evaluate(wave: list[dict[str, Any]]) -> Iterable[tuple[int, Evaluation]]:
         fits = trainer.fit([Candidate(network_params(chosen, seed=seed, **settings), features) for chosen in wave])
-        return enumerate((valid_loss(fitted), fitted) for fitted in fits)
+        return enumerate(map(_evaluation, fits))
 
     return search(space, evaluate, n_trials, seed=seed, log=log).model

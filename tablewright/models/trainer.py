@@ -247,3 +247,22 @@ def network_trainer(
     n_shards = shard_count(df.sparkSession, int(_part_sizes(moments).sum()))
     with cached(pack(rows, space, n_shards)) as blocks:
         yield Trainer(space, classes, list(parts), moments, blocks, n_shards)
+
+
+def cross_validate_network(
+    df: DataFrame,
+    key: str,
+    label: str,
+    space: FeatureSpace,
+    classes: Sequence | None,
+    n_folds: int,
+    params: NetworkParams,
+) -> list[Score]:
+    """The held-out score for each `fold` of the rows. All the networks train in the same passes.
+
+    Each learns its scaling from its own folds, and stops by its training loss so that the held-out fold has no say.
+    """
+    folds = range(n_folds)
+    candidates = [Candidate(params, train_on=[other for other in folds if other != fold], stop_on=[]) for fold in folds]
+    with network_trainer(df, key, label, space, classes, part="fold", parts=folds) as trainer:
+        return [fitted.scores[fold] for fold, fitted in zip(folds, trainer.fit(candidates))]

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.columns import column, is_finite
-from tablewright.runtime.arrays import as_lists, as_matrix
+from tablewright.runtime.arrays import as_lists, as_matrix, map_batches
 
 
 def _unit_rows(vectors: pa.Array, size: int) -> np.ndarray:
@@ -30,7 +30,7 @@ def _mean_and_covariance(vectors: DataFrame, size: int) -> tuple[np.ndarray, np.
             total += rows.T @ rows
         yield pa.record_batch({"cell": np.arange(total.size), "product": total.ravel()})
 
-    cells = vectors.mapInArrow(summed_products, "cell long, product double").groupBy("cell").sum("product")
+    cells = map_batches(vectors, summed_products, "cell long, product double").groupBy("cell").sum("product")
     products = np.zeros((size + 1, size + 1))
     for cell, total in cells.collect():
         products.flat[cell] = total

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewright.operators.reshaping import project
+from tablewright.runtime.arrays import map_batches
 from tablewright.runtime.sizing import local_table
 
 # `xx`, `yy` and `xy` are sums of products of deviations from the task's own means.
@@ -77,7 +78,7 @@ def _task_moments(df: DataFrame, columns: Sequence[str]) -> DataFrame:
             sums.add(np.array([values.to_numpy(zero_copy_only=False) for values in batch.columns]).T)
         yield sums.moments()
 
-    return project(df, columns, cast=dict.fromkeys(columns, "double")).mapInArrow(reduce_partition, PAIR_MOMENTS)
+    return map_batches(project(df, columns, cast=dict.fromkeys(columns, "double")), reduce_partition, PAIR_MOMENTS)
 
 
 def _pool(moments: DataFrame) -> DataFrame:

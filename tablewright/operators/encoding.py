@@ -116,10 +116,11 @@ class Layout:
     def dense_values(self) -> Column:
         """The encoded row with all its zeros written out, for narrow layouts."""
         by_slot = F.map_from_arrays("slots", "slot_values")
-        zeros = F.array_repeat(F.lit(0.0), self.width)
-        return F.transform(
-            zeros, lambda zero, slot: F.when(F.array_contains("slots", slot), by_slot[slot]).otherwise(zero)
-        )
+
+        def value_at(zero: Column, slot: Column) -> Column:
+            return F.when(F.array_contains("slots", slot), by_slot[slot]).otherwise(zero)
+
+        return F.transform(F.array_repeat(F.lit(0.0), self.width), value_at)
 
     def vector(self) -> Column:
         """The encoded row as a sparse MLlib vector."""

@@ -18,7 +18,7 @@ MAX_SALTS = 2048
 
 def _is_hot(rows: DataFrame, key: str) -> Column:
     """A test for the frequent keys of `rows`, found in one pass with a fixed number of counters."""
-    fingerprint = f"xxhash64(cast({quoted(key)} as {rows.schema[key].dataType.simpleString()}))"
+    fingerprint = f"xxhash64(try_cast({quoted(key)} as {rows.schema[key].dataType.simpleString()}))"
     frequent = rows.selectExpr(f"{fingerprint} as key").freqItems(["key"], HOT_KEY_SHARE).first()[0]
     if not frequent:
         return F.lit(False)
@@ -93,7 +93,8 @@ class Dimension(NamedTuple):
 def denormalize(fact: DataFrame, dimensions: Sequence[Dimension]) -> DataFrame:
     """Inner-join every dimension to a fact table. For a snowflake, denormalize the outer dimensions first."""
     joined = fact
-    for table, fact_key, key in dimensions:
+    # The large dimensions go first, so that the rows are still narrow when they have to be shuffled.
+    for table, fact_key, key in sorted(dimensions, key=lambda dimension: -estimated_bytes(dimension.table)):
         joined = join_skewed(joined, table.withColumnRenamed(key, fact_key), fact_key, keys_from=fact)
     return joined
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablewright.errors import InputError
-from tablewright.functions.columns import column
+from tablewright.functions.columns import column, known_value
 
 NUMERIC, CATEGORICAL, BOOLEAN = "numeric", "categorical", "boolean"
 
@@ -65,7 +65,7 @@ def check_layout(actual: Sequence[str], expected: Sequence[str], ignore: Collect
 
 def check_classes(df: DataFrame, label: str, limit: int = MAX_CLASSES) -> list:
     """The sorted distinct labels. Having none, or more than `limit`, is an error."""
-    rows = df.select(column(label)).where(column(label).isNotNull()).distinct().take(limit + 1)
+    rows = df.select(known_value(df.schema[label]).alias("label")).dropna().distinct().take(limit + 1)
     if not 1 <= len(rows) <= limit:
         raise InputError(f"{label} must have 1 to {limit} classes")
     return sorted(row[0] for row in rows)

@@ -20,7 +20,7 @@ from tablewright.models.dense_inputs import IndicatorInputs, fitting_rows
 from tablewright.models.forest_grid import UNLIMITED, ForestShape, cross_validate_forests, score_forests
 from tablewright.models.inputs import Features, FeatureSpace
 from tablewright.models.layers import NetworkParams
-from tablewright.models.trainer import Candidate, network_trainer
+from tablewright.models.trainer import Candidate, cross_validate_network, network_trainer
 from tablewright.models.tuning import MICRO_F_SCORE, Metric, cross_validate
 from tablewright.operators.evaluation import rmse
 from tablewright.operators.splitting import (
@@ -54,6 +54,21 @@ FOLD_NETWORK = NetworkParams(hidden=[32], dropout=[0.0], epochs_per_sync=5, pati
 FOREST_GRID = [ForestShape(*shape) for shape in itertools.product([10, 20, 30], [3, 4, 5, 14], [5, 6, 7, UNLIMITED])]
 UNTUNED_FOREST = ForestShape(n_trees=10, max_features=3, max_depth=UNLIMITED)
 
+HISTORY_SCHEMA = "epoch int, train_loss double, valid_loss double, best_epoch int, restored boolean"
+FOLDS_SCHEMA = (
+    "fold int, n_total long, n_held_out long, n_right long, accuracy double, mean_accuracy double, "
+    "stddev_accuracy double"
+)
+PENALTIES_SCHEMA = "penalty double, mean_rmse double, stddev_rmse double, is_best boolean"
+GRID_SCHEMA = (
+    "n_trees int, max_features int, max_depth int, cv_score double, is_best boolean, test_score double, "
+    "untuned_test_score double"
+)
+LEARNERS_SCHEMA = (
+    "learner string, percent int, n_train long, n_test long, train_accuracy double, test_accuracy double, "
+    "test_f_half double"
+)
+
 
 def network_early_stopping(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, params: NetworkParams = PRICE_NETWORK
@@ -71,34 +86,25 @@ def network_early_stopping(
         (number, scores[TRAIN].loss, scores[VALID].loss, best, number == restored)
         for number, scores, best in fitted.history
     ]
-    return local_table(spark, rows, "epoch int, train_loss double, valid_loss double, best_epoch int, restored boolean")
+    return local_table(spark, rows, HISTORY_SCHEMA)
 
 
 def network_cross_validation(
     spark: SparkSession, data_dir: str, n_folds: int = 10, params: NetworkParams = FOLD_NETWORK
 ) -> DataFrame:
-    """The accuracy of a zoning network on each of ten stratified folds. All ten networks train in the same passes.
-
-    Each learns its scaling from its own nine folds, and stops by its training loss so that the tenth has no say.
-    """
+    """The accuracy of a zoning network on each of ten stratified folds, with their mean and spread."""
     houses = read_houses(spark, data_dir).select(KEY, ZONING, *MEASURES).dropna(subset=ZONING)
-    dealt, folds = with_stratified_folds(houses, KEY, ZONING, n_folds, params.seed), range(n_folds)
-    candidates = [Candidate(params, train_on=[other for other in folds if other != fold], stop_on=[]) for fold in folds]
-    space, classes = FeatureSpace(Features(MEASURES)), check_classes(houses, ZONING)
-    with network_trainer(dealt, KEY, ZONING, space, classes, part="fold", parts=folds) as trainer:
-        scores = [fitted.scores[fold] for fold, fitted in zip(folds, trainer.fit(candidates))]
+    dealt = with_stratified_folds(houses, KEY, ZONING, n_folds, params.seed)
+    classes = check_classes(houses, ZONING)
+    scores = cross_validate_network(dealt, KEY, ZONING, FeatureSpace(Features(MEASURES)), classes, n_folds, params)
     accuracies = {fold: score.accuracy for fold, score in enumerate(scores) if score.n_rows}
+    mean, deviation = statistics.fmean(accuracies.values()), statistics.pstdev(accuracies.values())
     n_total = sum(score.n_rows for score in scores)
-    summary = statistics.fmean(accuracies.values()), statistics.pstdev(accuracies.values())
-    return local_table(
-        spark,
-        [
-            (fold, n_total, score.n_rows, score.n_right, accuracies.get(fold), *summary)
-            for fold, score in enumerate(scores)
-        ],
-        "fold int, n_total long, n_held_out long, n_right long, accuracy double, "
-        "mean_accuracy double, stddev_accuracy double",
-    )
+    rows = [
+        (fold, n_total, score.n_rows, score.n_right, accuracies.get(fold), mean, deviation)
+        for fold, score in enumerate(scores)
+    ]
+    return local_table(spark, rows, FOLDS_SCHEMA)
 
 
 def ridge_cross_validation(
@@ -107,26 +113,23 @@ def ridge_cross_validation(
     """The cross-validated RMSE of a price model per ridge `penalty`, with filling and scaling fitted per fold."""
     houses = read_houses(spark, data_dir).dropna(subset=PRICE)
     fold = plain_folds(houses, KEY, n_folds).alias("fold")
-    rows = settle(
-        spread(houses.select(*(finite(name).alias(name) for name in MEASURES), F.col(PRICE).alias("label"), fold))
-    )
-    ridge, metric = LinearRegression(standardization=False), Metric(rmse, larger_is_better=False)
+    measures = [finite(name).alias(name) for name in MEASURES]
+    examples = settle(spread(houses.select(*measures, F.col(PRICE).alias("label"), fold)))
+    ridge = LinearRegression(standardization=False)
     stages = [
         Imputer(inputCols=MEASURES, outputCols=MEASURES),
         VectorAssembler(inputCols=MEASURES, outputCol="raw"),
         StandardScaler(inputCol="raw", outputCol="features", withMean=True),
         ridge,
     ]
-    validated = cross_validate(rows, Pipeline(stages=stages), metric, n_folds, {ridge.regParam: penalties})
-    means = dict(zip(penalties, validated.avgMetrics))
-    return local_table(
-        spark,
-        [
-            (penalty, means[penalty], deviation, penalty == metric.best(means))
-            for penalty, deviation in zip(means, validated.stdMetrics)
-        ],
-        "penalty double, mean_rmse double, stddev_rmse double, is_best boolean",
-    )
+    metric = Metric(rmse, larger_is_better=False)
+    validated = cross_validate(examples, Pipeline(stages=stages), metric, n_folds, {ridge.regParam: penalties})
+    best = metric.best(dict(zip(penalties, validated.avgMetrics)))
+    rows = [
+        (penalty, mean, deviation, penalty == best)
+        for penalty, mean, deviation in zip(penalties, validated.avgMetrics, validated.stdMetrics)
+    ]
+    return local_table(spark, rows, PENALTIES_SCHEMA)
 
 
 def _zoning_examples(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -157,15 +160,10 @@ def forest_grid_search(
         )
         best = metric.best(cv_scores)
         (tuned,) = score_forests(rows, test, [best], metric)
-    return local_table(
-        spark,
-        [
-            (*shape, score, shape == best, tuned if shape == best else None, untuned)
-            for shape, score in cv_scores.items()
-        ],
-        "n_trees int, max_features int, max_depth int, cv_score double, is_best boolean, test_score double, "
-        "untuned_test_score double",
-    )
+    results = [
+        (*shape, score, shape == best, tuned if shape == best else None, untuned) for shape, score in cv_scores.items()
+    ]
+    return local_table(spark, results, GRID_SCHEMA)
 
 
 def learner_size_comparison(
@@ -193,9 +191,4 @@ def learner_size_comparison(
         for (learner, percent), result in results.items()
     ]
     save_report(spark, f"{output_dir}/seconds", seconds)
-    return local_table(
-        spark,
-        [(*run, *result.quality) for run, result in results.items()],
-        "learner string, percent int, n_train long, n_test long, "
-        "train_accuracy double, test_accuracy double, test_f_half double",
-    )
+    return local_table(spark, [(*tried, *result.quality) for tried, result in results.items()], LEARNERS_SCHEMA)

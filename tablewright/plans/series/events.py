@@ -7,6 +7,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewright.errors import InputError
 from tablewright.explain.neighbours import draw_neighbourhood
 from tablewright.explain.rows import explain_rows
 from tablewright.functions.columns import is_finite
@@ -18,6 +19,7 @@ from tablewright.models.network import Network
 from tablewright.models.trainer import Candidate, network_trainer
 from tablewright.operators.ranking import top_k
 from tablewright.operators.series import lookback_samples
+from tablewright.operators.splitting import SPLIT, TEST, TRAIN, in_split
 from tablewright.runtime.reuse import together
 from tablewright.runtime.workspace import settle
 from tablewright.sources.store import read_table
@@ -51,36 +53,29 @@ def _scaled_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """The samples with one column per step, scaled to [-1, 1] by the training range. A series' last tenth is test."""
     is_test = (F.col("n_samples") - F.col("sample_no") + 1) * 10 <= F.col("n_samples")
     samples = settle(_samples(spark, data_dir).select(*SAMPLE_KEY, is_test.alias("is_test"), "rising", "lookback"))
-    low, high = (
-        samples.where(~F.col("is_test")).agg(F.min(F.array_min("lookback")), F.max(F.array_max("lookback"))).first()
-    )
-    low, half_range = low or 0.0, (high - low) / 2 if low != high else 1.0
-    return samples.withColumns(
-        {name: (F.col("lookback")[place] - low) / half_range - 1 for place, name in enumerate(STEPS)}
-    )
+    samples = samples.withColumn(SPLIT, F.when(F.col("is_test"), TEST).otherwise(TRAIN))
+    extremes = F.min(F.array_min("lookback")), F.max(F.array_max("lookback"))
+    low, high = samples.where(in_split(TRAIN)).agg(*extremes).first()
+    if low is None:
+        raise InputError(f"no series has more than {N_STEPS + 1} events")
+    half_range = (high - low) / 2 or 1.0
+    scaled = {name: (F.col("lookback")[place] - low) / half_range - 1 for place, name in enumerate(STEPS)}
+    return samples.withColumns(scaled)
 
 
 def _fit_trend(samples: DataFrame, seed: int) -> Network:
-    space, key = FeatureSpace(Features(STEPS)), F.struct(*SAMPLE_KEY)
-    with network_trainer(samples, key, "rising", space, [False, True], part="is_test", parts=[False]) as trainer:
-        return trainer.fit([Candidate(replace(TREND_NETWORK, seed=seed), train_on=[False], stop_on=[])])[0].network
+    space = FeatureSpace(Features(STEPS))
+    with network_trainer(samples, F.struct(*SAMPLE_KEY), "rising", space, classes=[False, True]) as trainer:
+        (fitted,) = trainer.fit([Candidate(replace(TREND_NETWORK, seed=seed))])
+    return fitted.network
 
 
 def lookback_trend_classifier(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """For every sample, one shared network's probability that the next value rises."""
     samples = _scaled_samples(spark, data_dir)
-    probability = F.col(OUTPUTS)[1]
-    return (
-        _fit_trend(samples, seed)
-        .transform(samples)
-        .select(
-            *SAMPLE_KEY,
-            "is_test",
-            "rising",
-            probability.alias("probability"),
-            (probability > 0.5).alias("predicted_rising"),
-        )
-    )
+    scored = _fit_trend(samples, seed).transform(samples).withColumn("probability", F.col(OUTPUTS)[1])
+    predicted = (F.col("probability") > 0.5).alias("predicted_rising")
+    return scored.select(*SAMPLE_KEY, "is_test", "rising", "probability", predicted)
 
 
 def lookback_explanations(
@@ -91,7 +86,7 @@ def lookback_explanations(
     network, neighbourhood = together(
         spark,
         lambda: _fit_trend(samples, seed),
-        lambda: draw_neighbourhood(samples.where(~F.col("is_test")), STEPS, n_bins=10, seed=seed),
+        lambda: draw_neighbourhood(samples.where(in_split(TRAIN)), STEPS, n_bins=10, seed=seed),
     )
     weights = explain_rows(samples.where("is_test"), SAMPLE_KEY, network, neighbourhood).where(F.col("output") == 1)
     weights = weights.select(*SAMPLE_KEY, F.col("feature").cast("int").alias("steps_back"), "weight")

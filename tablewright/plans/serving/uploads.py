@@ -17,7 +17,7 @@ from tablewright.service.scoring import check_uploads, predictions, refusals, sc
 from tablewright.service.training import fit_and_save, register
 from tablewright.sources import schemas
 from tablewright.sources.store import read_table, save_table
-from tablewright.sources.uploads import OK, field_values, ingest, parse_uploads, with_status
+from tablewright.sources.uploads import OK, field_values, ingest, parse_uploads, read_upload_folder, with_status
 
 
 def _read_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,14 +30,12 @@ def uploads_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     return files.select("upload_id", "n_records", "missing_columns", "extra_columns", "status")
 
 
-def ingest_house_files(uploads: DataFrame, output_dir: str) -> DataFrame:
-    """Write the typed `records` of uploads, and what had to be skipped to `quarantine`.
-
-    The uploads may be a table of files, or a folder of them as `read_upload_folder` gives it.
-    """
+def ingest_house_files(spark: SparkSession, files: str | DataFrame, output_dir: str) -> DataFrame:
+    """Write the typed `records` of a folder of files or a table of uploads, and what was skipped to `quarantine`."""
+    uploads = read_upload_folder(spark, files) if isinstance(files, str) else files
     records, skipped = ingest(settle(parse_uploads(uploads)), T.StructType.fromDDL(schemas.HOUSES), KEY)
     stored, _ = together(
-        uploads.sparkSession,
+        spark,
         lambda: save_table(records, f"{output_dir}/records"),
         lambda: save_table(skipped, f"{output_dir}/quarantine"),
     )
@@ -46,7 +44,8 @@ def ingest_house_files(uploads: DataFrame, output_dir: str) -> DataFrame:
 
 def uploads_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The records of all uploads as one typed table, whatever their encoding, separator and column order."""
-    records = ingest_house_files(_read_files(spark, data_dir), output_folder(spark, output_dir, "uploads_ingest"))
+    output_dir = output_folder(spark, output_dir, "uploads_ingest")
+    records = ingest_house_files(spark, _read_files(spark, data_dir), output_dir)
     shown = [KEY, BUILDING_CODE, "neighborhood", "lot_frontage", "lot_area", "central_air", SALE_DATE, PRICE]
     return records.select("upload_id", "record_no", "encoding", *shown)
 

@@ -1,9 +1,22 @@
-"""Conversions between Arrow columns and NumPy matrices inside tasks."""
+"""Working on Arrow batches and NumPy matrices inside tasks."""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import types as T
+
+Batches = Iterator[pa.RecordBatch]
+
+
+def map_batches(df: DataFrame, function: Callable[[Batches], Batches], schema: str | T.StructType) -> DataFrame:
+    """`mapInArrow` for a user's own columns, whose names may hold the points and backticks that it refuses."""
+    names = df.columns
+    plain = df.toDF(*(f"column_{index}" for index in range(len(names))))
+    return plain.mapInArrow(lambda batches: function(batch.rename_columns(names) for batch in batches), schema)
 
 
 def as_matrix(lists: pa.Array, width: int) -> np.ndarray:

@@ -19,8 +19,10 @@ def start_upload_scoring(
     The registered model is loaded once, at the start. Scoring is the batch code unchanged, and keeps no state.
     """
     model = TableModel.load(uploads.sparkSession, home, model_name)
-    status = F.when(F.col("model_name") == model_name, F.col("status")).otherwise("other_model")
-    files = check_uploads(uploads, model).withColumn("status", status)
+    is_for_model = F.col("model_name") == model_name
+    # Files for any other model are refused unread.
+    files = check_uploads(uploads.withColumn("file_bytes", F.when(is_for_model, F.col("file_bytes"))), model)
+    files = files.withColumn("status", F.when(is_for_model, F.col("status")).otherwise("other_model"))
     return [
         append_to_table(predictions(files, model), output_dir, "predictions", trigger),
         append_to_table(refusals(files), output_dir, "refused", trigger),

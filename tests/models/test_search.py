@@ -6,14 +6,14 @@ import math
 import random
 import statistics
 
-from tablewright.models.search import NETWORK_SPACE, Uniform, network_params, propose, search, trial_log
+from tablewright.models.search import NETWORK_SPACE, Evaluation, Uniform, network_params, propose, search, trial_log
 
 SPACE = {"x": Uniform(0, 10), "kind": ["good", "bad", "broken"]}
 
 
 def evaluate(wave):
     losses = [abs(chosen["x"] - 7) + {"good": 0, "bad": 5, "broken": math.nan}[chosen["kind"]] for chosen in wave]
-    return reversed(list(enumerate((loss, None) for loss in losses)))
+    return reversed(list(enumerate(Evaluation(loss, None, {"score": -loss}) for loss in losses)))
 
 
 def test_later_trials_favour_the_best_values_and_nan_loses():
@@ -29,7 +29,7 @@ def test_later_trials_favour_the_best_values_and_nan_loses():
 def test_the_log_is_a_table(spark, out):
     best = search(SPACE, evaluate, 7, log=trial_log(spark, out))
     log = spark.read.json(out)
-    assert log.count() == 7 and log.where("status = 'ok'").orderBy("loss").first().trial == best.number
+    assert log.count() == 7 and log.where("status = 'ok'").orderBy("loss").first().score == -best.loss
 
 
 def test_proposed_networks_stay_within_the_space():

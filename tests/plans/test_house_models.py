@@ -130,3 +130,9 @@ def test_subset_sweep(spark, small_data, out):
     assert sweep.n_features["drop_95"] == -(-sweep.n_features["all"] // 20)
     assert sweep.valid_rmse[sweep.is_best].item() == sweep.valid_rmse.min() < sweep.valid_rmse["drop_95"]
     assert sweep.test_rmse[sweep.is_best].item() < 0.8 * houses_by_split(small_data)["test"].sale_price.std()
+
+
+def test_subset_sweep_with_tuning_per_subset(spark, tiny_data):
+    sweep = selection.feature_subset_sweep(spark, tiny_data, n_trials_per_subset=1, drop_percents=[50]).toPandas()
+    assert list(sweep.subset_name) == ["all", "non_zero", "drop_50"]
+    assert sweep.test_rmse.max() < houses_by_split(tiny_data)["test"].sale_price.std()

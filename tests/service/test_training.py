@@ -103,6 +103,21 @@ def test_unusable_requests_are_refused(spark, source, out, changes, message):
         train(spark, source, replace(REQUEST, **changes), out)
 
 
+def test_awkward_column_names_and_types(spark, planted, out):
+    rows = planted.where("id < 600").select(
+        F.col("id").cast("string").alias("Review #"),
+        F.col("x1").cast("decimal(8,3)").alias("1st.size"),
+        F.col("noise").alias("value"),
+        F.col("zone").alias("City `Group`"),
+        F.date_add(F.lit("2020-01-01"), (F.col("x1") > 0).cast("int")).alias("due.on"),
+    )
+    request = TrainingRequest("odd", "Review #", "due.on", "classify", n_trials=1, reduce_features=True)
+    result = train(spark, rows, request, out)
+    assert result.model.network.classes == ["2020-01-01", "2020-01-02"] and result.measures[TEST]["accuracy"] > 0.9
+    assert result.model.selected[0] == "1st.size"
+    assert spark.read.json(f"{result.path}/trials").first().valid_accuracy == result.reduction.full["valid"]["accuracy"]
+
+
 def test_elimination_drops_one_feature_or_one_percent_per_step():
     assert elimination_subsets({"a": 3, "b": 2, "c": 1, "zero": 0}) == [["a", "b", "c"], ["a", "b"], ["a"]]
     sizes = [len(subset) for subset in elimination_subsets({str(n): 250 - n for n in range(250)})]
