@@ -44,10 +44,12 @@ def with_position(
     total: str | None = None,
 ) -> DataFrame:
     """Number the rows of each group from 1 in the given order; `total` also adds the group's size under that name."""
-    keys = [column(key) for key in (*by, *order)]
+    # Ties are broken by the partition that a row came from, so that even a mass of identical rows spans many ranges.
+    keys = [column(key) for key in (*by, *order, "_source")]
+    ranged = df.withColumn("_source", F.spark_partition_id()).repartitionByRange(*keys).sortWithinPartitions(*keys)
     marks = {"_group": _group_key(by), "_range": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}
     # Range bounds come from a sample, so the ranges are frozen before they are both counted and read.
-    rows = settle(df.repartitionByRange(*keys).sortWithinPartitions(*keys).withColumns(marks))
+    rows = settle(ranged.withColumns(marks).drop("_source"))
     offsets = _with_offsets(rows.groupBy(*PIECE).agg(F.count("*").alias("_size"), F.min("_row").alias("_first")))
     added = [(F.col("_offset") + F.col("_row") - F.col("_first") + 1).alias(name)]
     if total:

@@ -9,7 +9,10 @@ from pyspark.sql.streaming import StreamingQuery
 from tablewright.functions.columns import finite
 from tablewright.plans.claims.tables import AMOUNT, MONTH
 from tablewright.sources.store import load_table, save_table
-from tablewright.streaming.queries import AVAILABLE_NOW, Trigger, append_to_table, for_each_batch
+from tablewright.streaming.queries import AVAILABLE_NOW, Trigger, append_to_table, for_each_batch, state_settings
+
+# Claims are summed per month before the shuffle, so a few partitions serve any volume.
+STATE_PARTITIONS = 4
 
 
 def start_claim_filing(claims: DataFrame, output_dir: str, trigger: Trigger = AVAILABLE_NOW) -> list[StreamingQuery]:
@@ -30,10 +33,9 @@ def start_claim_filing(claims: DataFrame, output_dir: str, trigger: Trigger = AV
     def publish(all_totals: DataFrame) -> None:
         save_table(all_totals, f"{output_dir}/monthly_totals")
 
-    return [
-        append_to_table(filed, output_dir, "claims", trigger, partition_by=["loss_month"]),
-        for_each_batch(totals, output_dir, "monthly_totals", trigger, publish, mode="complete"),
-    ]
+    filing = append_to_table(filed, output_dir, "claims", trigger, partition_by=["loss_month"])
+    with state_settings(claims.sparkSession, STATE_PARTITIONS):
+        return [filing, for_each_batch(totals, output_dir, "monthly_totals", trigger, publish, mode="complete")]
 
 
 def monthly_totals(spark: SparkSession, output_dir: str) -> DataFrame:

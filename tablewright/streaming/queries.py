@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,7 @@ Trigger = Mapping[str, Any]
 
 # Work off what has arrived and stop. `{"processingTime": "1 minute"}` would keep a job running instead.
 AVAILABLE_NOW: Trigger = {"availableNow": True}
+DISK_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def read_arrivals(spark: SparkSession, folder: str, schema: str, files_per_batch: int = 1_000) -> DataFrame:
@@ -22,6 +24,28 @@ def read_arrivals(spark: SparkSession, folder: str, schema: str, files_per_batch
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
+@contextmanager
+def state_settings(spark: SparkSession, n_partitions: int | None, on_disk: bool = False) -> Iterator[None]:
+    """How the queries started in this block keep their state. A query fixes both choices at its very first start."""
+    wanted = {}
+    if n_partitions:
+        wanted["spark.sql.shuffle.partitions"] = str(n_partitions)
+    if on_disk:
+        wanted["spark.sql.streaming.stateStore.providerClass"] = DISK_STATE_STORE
+        wanted["spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"] = "true"
+    usual = {name: spark.conf.get(name, None) for name in wanted}
+    for name, value in wanted.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in usual.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def append_to_table(
     stream: DataFrame, output_dir: str, name: str, trigger: Trigger, partition_by: Sequence[str] = ()
 ) -> StreamingQuery:

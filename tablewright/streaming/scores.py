@@ -2,43 +2,47 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tablewright.operators.confidence import band_counts, percent_right, score_fault, with_verdicts
 from tablewright.plans.claims.tables import DECILES, KEY
 from tablewright.sources.store import load_table, save_table
-from tablewright.streaming.queries import AVAILABLE_NOW, Trigger, for_each_batch
+from tablewright.streaming.queries import AVAILABLE_NOW, Trigger, for_each_batch, state_settings
+
 
-STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-DISK_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+def _drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A stream's `dropDuplicates` has no partial step, so a flood of one row would all be shuffled to one task."""
+    for batch in batches:
+        yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
 
 
 def start_band_monitor(
-    scores: DataFrame, claims: DataFrame, output_dir: str, trigger: Trigger = AVAILABLE_NOW
+    scores: DataFrame,
+    claims: DataFrame,
+    output_dir: str,
+    trigger: Trigger = AVAILABLE_NOW,
+    state_partitions: int | None = None,
 ) -> list[StreamingQuery]:
     """Keep `bands` current from a stream of amount-bin scores and the fixed table of claims.
 
     A repeat must count once however late it comes, so every scored claim's id stays in the state. That state grows
-    with the claims, and is therefore kept on disk rather than on the heap.
+    with the claims, and is therefore kept on disk, in `state_partitions` parts or as many as the session shuffles into.
     """
     verdicts = with_verdicts(scores.where(score_fault(DECILES).isNull()), DECILES).select(KEY, "band", "bin_distance")
-    by_trade = verdicts.dropDuplicates([KEY]).join(claims.select(KEY, "display_name"), KEY, "left")
-    bands = band_counts(by_trade.fillna({"display_name": "unknown"}), ["display_name"]).withColumn(
-        "accuracy", percent_right()
-    )
+    new_verdicts = verdicts.mapInArrow(_drop_nearby_copies, verdicts.schema).dropDuplicates([KEY])
+    by_trade = new_verdicts.join(claims.select(KEY, "display_name"), KEY, "left")
+    counts = band_counts(by_trade.fillna({"display_name": "unknown"}), ["display_name"])
+    bands = counts.withColumn("accuracy", percent_right())
 
     def publish(all_bands: DataFrame) -> None:
         save_table(all_bands, f"{output_dir}/bands")
 
-    # A query takes a copy of the session's settings when it starts.
-    settings = scores.sparkSession.conf
-    usual_store = settings.get(STATE_STORE_SETTING)
-    settings.set(STATE_STORE_SETTING, DISK_STATE_STORE)
-    try:
+    with state_settings(scores.sparkSession, state_partitions, on_disk=True):
         return [for_each_batch(bands, output_dir, "bands", trigger, publish, mode="complete")]
-    finally:
-        settings.set(STATE_STORE_SETTING, usual_store)
 
 
 def monitored_bands(spark: SparkSession, output_dir: str) -> DataFrame:

@@ -40,6 +40,12 @@ def test_global_positions_need_no_single_partition(skewed):
     assert ranked.where(F.col("position") != 4_000 - F.col("id")).isEmpty()
 
 
+def test_identical_rows_are_split_too(spark):
+    ranked = with_position(spark.range(4_000, numPartitions=8).select((F.col("id") * 0).alias("x")), ["x"])
+    assert sorted(row.position for row in ranked.collect()) == list(range(1, 4_001))
+    assert largest_partition_share(ranked) < 0.4
+
+
 def test_running_totals_equal_a_window(skewed):
     group = Window.partitionBy("group")
     expected = skewed.select("*", F.sum("w").over(group.orderBy("id")) - F.col("w"), F.sum("w").over(group))
