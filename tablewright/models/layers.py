@@ -72,6 +72,15 @@ class Examples(NamedTuple):
         return Examples(self.inputs.take(rows), self.targets[rows], self.weights[rows])
 
 
+class Trace(NamedTuple):
+    """What a forward pass saw: each layer's input, each hidden layer's activations and mask, and the table rows."""
+
+    layer_inputs: list[np.ndarray]
+    activations: list[np.ndarray]
+    dropout_masks: list[np.ndarray | int]
+    table_rows: np.ndarray | None
+
+
 class Layers:
     """Views into one flat weight vector: a matrix and a bias per layer, and a table with a row per level or word.
 
@@ -104,46 +113,53 @@ class Layers:
         layers.gains[:] = 1
         return flat
 
-    def forward(self, inputs: Inputs, params: NetworkParams, rng: np.random.Generator | None = None):
+    def forward(
+        self, inputs: Inputs, params: NetworkParams, rng: np.random.Generator | None = None
+    ) -> tuple[np.ndarray, Trace]:
         """The raw outputs, and what `backward` needs. Dropout applies only if there is a random generator."""
         activate, _ = ACTIVATIONS[params.activation]
-        signal, rows, trace = inputs.values @ self.matrices[0] + self.biases[0], None, []
-        if inputs.ids.shape[1]:
-            rows = self.table[inputs.ids]
-            signal += np.einsum("npw,pw->nw", rows, self.gains)
+        trace = Trace([inputs.values], [], [], self.table[inputs.ids] if inputs.ids.shape[1] else None)
+        signal = inputs.values @ self.matrices[0] + self.biases[0]
+        if trace.table_rows is not None:
+            signal += np.einsum("npw,pw->nw", trace.table_rows, self.gains)
         for matrix, bias, rate in zip(self.matrices[1:], self.biases[1:], params.dropout):
-            active, kept = activate(signal), None
-            if rng and rate:
-                kept = (rng.random(active.shape, np.float32) >= rate) * np.float32(1 / (1 - rate))
-            passed = active if kept is None else active * kept
-            trace.append((active, kept, passed))
-            signal = passed @ matrix + bias
-        return signal, (rows, trace)
-
-    def backward(self, inputs: Inputs, params: NetworkParams, memory, error: np.ndarray, gradient: Layers):
+            active = activate(signal)
+            kept = (rng.random(active.shape, np.float32) >= rate) * np.float32(1 / (1 - rate)) if rng and rate else 1
+            trace.activations.append(active)
+            trace.dropout_masks.append(kept)
+            trace.layer_inputs.append(active * kept)
+            signal = trace.layer_inputs[-1] @ matrix + bias
+        return signal, trace
+
+    def backward(
+        self, inputs: Inputs, params: NetworkParams, trace: Trace, error: np.ndarray, gradient: Layers
+    ) -> tuple[np.ndarray, np.ndarray] | None:
         """Fill the dense part of `gradient`. If there are ids, return those in use and their table rows' gradients."""
         _, slope = ACTIVATIONS[params.activation]
-        rows, trace = memory
-        for layer in range(len(trace), -1, -1):
-            active, kept, passed = trace[layer - 1] if layer else (None, None, inputs.values)
-            np.dot(passed.T, error, out=gradient.matrices[layer])
+        for layer in reversed(range(len(self.matrices))):
+            np.dot(trace.layer_inputs[layer].T, error, out=gradient.matrices[layer])
             np.add.reduce(error, out=gradient.biases[layer])
             _add_penalty(gradient.matrices[layer], self.matrices[layer], params)
             if layer:
                 error = np.dot(error, self.matrices[layer].T)
-                error *= slope(active) if kept is None else kept * slope(active)
-        if rows is None:
+                error *= slope(trace.activations[layer - 1])
+                error *= trace.dropout_masks[layer - 1]
+        if trace.table_rows is None:
             return None
-        np.einsum("npw,nw->pw", rows, error, out=gradient.gains)
-        example, place = np.nonzero(inputs.ids)
-        used, slot = np.unique(inputs.ids[example, place], return_inverse=True)
-        width = error.shape[1]
-        cells = (slot[:, None] * width + np.arange(width)).ravel()
-        sums = np.bincount(cells, (error[example] * self.gains[place]).ravel(), len(used) * width)
-        row_gradients = sums.reshape(-1, width).astype(error.dtype)
+        np.einsum("npw,nw->pw", trace.table_rows, error, out=gradient.gains)
+        used, row_gradients = self._table_gradient(inputs.ids, error)
         _add_penalty(row_gradients, self.table[used], params)
         return used, row_gradients
 
+    def _table_gradient(self, ids: np.ndarray, error: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct ids of a batch, and for each the first layer's error summed over its occurrences."""
+        example, place = np.nonzero(ids)
+        used, index_in_used = np.unique(ids[example, place], return_inverse=True)
+        width = error.shape[1]
+        cells = (index_in_used[:, None] * width + np.arange(width)).ravel()
+        sums = np.bincount(cells, (error[example] * self.gains[place]).ravel(), len(used) * width)
+        return used, sums.reshape(-1, width).astype(error.dtype)
+
 
 def _add_penalty(gradient: np.ndarray, weights: np.ndarray, params: NetworkParams) -> None:
     if params.l1 or params.l2:
@@ -202,10 +218,10 @@ def descend(
         matrix *= BASE_WIDTH / max(len(matrix), BASE_WIDTH)
 
     for step, (inputs, targets, weights) in _mini_batches(examples, params.batch_size, epochs, rng):
-        outputs, memory = layers.forward(inputs, params, rng)
+        outputs, trace = layers.forward(inputs, params, rng)
         error = (softmax(outputs) if sizes[-1] > 1 else outputs) - targets
         error = np.minimum(np.maximum(error, -MAX_ROW_ERROR), MAX_ROW_ERROR) * (weights[:, None] / len(weights))
-        table_gradient = layers.backward(inputs, params, memory, error, gradient)
+        table_gradient = layers.backward(inputs, params, trace, error, gradient)
         layers.dense -= rates.dense * direction(optimizer, gradient.dense, momentum.dense, square.dense, step)
         if table_gradient:
             # Only the table rows that the batch used are touched.

@@ -25,8 +25,10 @@ from tablewright.models.network import Network
 from tablewright.runtime.reuse import broadcast
 from tablewright.runtime.workspace import settle
 
-# No task, and not the application either, ever receives more than this many copies of one network.
+# No task, and not the application either, ever receives more than this many copies of one network. Of large
+# networks it receives fewer, so that they stay within this many bytes.
 FAN_IN = 16
+MAX_RECEIVED_BYTES = 128 << 20
 UPDATE_SCHEMA = "network long, shard long, tallies array<double>, state binary"
 SMALLEST_PROBABILITY = 1e-10
 
@@ -139,16 +141,18 @@ def _add_up(updates: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return np.sum(updates["tallies"].to_pylist(), axis=0), state
 
 
-def _merge_down(updates: DataFrame, n_shards: int) -> DataFrame:
-    """Add up neighbouring shards' updates, level by level, until at most `FAN_IN` are left per network."""
+def _merge_down(updates: DataFrame, n_shards: int, bytes_per_shard: int) -> DataFrame:
+    """Add up neighbouring shards' updates, level by level, until few enough are left to be collected."""
 
     def merge(key: tuple[pa.Scalar, ...], group: pa.Table) -> pa.Table:
         network, merged_shard = (part.as_py() for part in key)
         return pa.table(_as_update(network, merged_shard, *_add_up(group)))
 
-    while n_shards > FAN_IN:
-        n_shards = math.ceil(n_shards / FAN_IN)
-        updates = updates.groupBy("network", whole_quotient(F.col("shard"), FAN_IN)).applyInArrow(merge, UPDATE_SCHEMA)
+    n_receivable = max(1, min(FAN_IN, MAX_RECEIVED_BYTES // bytes_per_shard))
+    fan_in = max(2, n_receivable)
+    while n_shards > n_receivable:
+        n_shards = math.ceil(n_shards / fan_in)
+        updates = updates.groupBy("network", whole_quotient(F.col("shard"), fan_in)).applyInArrow(merge, UPDATE_SCHEMA)
     return updates
 
 
@@ -182,7 +186,8 @@ def training_passes(
             def run_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 return cloudpickle.loads(shared_task.value)(batches, shared_turns.value)
 
-            updates = _merge_down(blocks.mapInArrow(run_task, UPDATE_SCHEMA), n_shards).toArrow()
+            bytes_per_shard = sum(turn.state.nbytes for turn in turns.values())
+            updates = _merge_down(blocks.mapInArrow(run_task, UPDATE_SCHEMA), n_shards, bytes_per_shard).toArrow()
         owners = updates["network"].to_numpy()
         return {index: _average(updates.filter(owners == index), objectives[index], turns[index]) for index in turns}
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, field
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -92,23 +92,35 @@ def detect_dialects(spark: SparkSession, path: str, known: Dialect = DETECT) ->
     """The files of a data set by their dialect, from one pass over their lines that works for files of any size.
 
     A file is UTF-16 if it starts with that byte order mark, else UTF-8 if all of it is valid, else ISO-8859-1. Its
-    separator is a semicolon if its first line holds one, else a comma.
+    separator is a semicolon if its first line holds one, else a comma. If no line ends inside quotes, it can be split.
     """
     line, first_line = F.col("value"), F.col("first_line")
     place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
+    has_mark = F.hex(F.substring(first_line.cast("binary"), 1, 2)).isin("FFFE", "FEFF")
     files = (
         spark.read.text(path)
         .select("_metadata.file_path", line, place.alias("place"))
         .groupBy("file_path")
-        .agg(F.min_by(line, "place").alias("first_line"), F.bool_and(F.is_valid_utf8(line)).alias("is_utf8"))
+        .agg(
+            F.min_by(line, "place").alias("first_line"),
+            F.bool_and(F.is_valid_utf8(line)).alias("is_utf8"),
+            F.bool_or(F.regexp_count(line, F.lit('"')) % 2 == 1).alias("has_open_quote"),
+        )
+        .select(
+            "file_path",
+            F.when(has_mark, "UTF-16").when(F.col("is_utf8"), "UTF-8").otherwise("ISO-8859-1").alias("encoding"),
+            F.when(first_line.contains(";"), ";").otherwise(",").alias("separator"),
+            (has_mark | F.col("has_open_quote")).alias("must_stay_whole"),
+        )
     )
-    has_mark = F.hex(F.substring(first_line.cast("binary"), 1, 2)).isin("FFFE", "FEFF")
-    encoding = F.when(has_mark, "UTF-16").when(F.col("is_utf8"), "UTF-8").otherwise("ISO-8859-1")
-    separator = F.when(first_line.contains(";"), ";").otherwise(",")
     by_dialect = defaultdict(list)
-    found = files.select("file_path", encoding.alias("encoding"), separator.alias("separator"))
-    for file in sorted(collect_bounded(found, MAX_DETECTED_FILES, "files of unknown dialect")):
-        dialect = replace(known, encoding=known.encoding or file.encoding, separator=known.separator or file.separator)
+    for file in sorted(collect_bounded(files, MAX_DETECTED_FILES, "files of unknown dialect")):
+        dialect = Dialect(
+            separator=known.separator or file.separator,
+            names=known.names,
+            encoding=known.encoding or file.encoding,
+            line_breaks_in_values=file.must_stay_whole,
+        )
         by_dialect[dialect].append(unquote(file.file_path))
     if not by_dialect:
         raise InputError(f"there is no data in {path}")

@@ -87,9 +87,10 @@ def test_weights_depend_on_neither_storage_nor_test_rows_nor_company(planted, sp
     np.testing.assert_array_equal(brief_weights(planted, space), brief_weights(changed.repartition(5), space, 3))
 
 
-def test_averaging_in_stages_and_in_waves_gives_the_same_weights(planted, space, monkeypatch):
+@pytest.mark.parametrize("bound", ["FAN_IN", "MAX_RECEIVED_BYTES"])
+def test_averaging_in_stages_and_in_waves_gives_the_same_weights(planted, space, monkeypatch, bound):
     at_once = brief_weights(planted, space)
-    monkeypatch.setattr(shards, "FAN_IN", 2)
+    monkeypatch.setattr(shards, bound, 2)
     monkeypatch.setattr(trainer_module, "MAX_BROADCAST_BYTES", 3 * at_once.nbytes)
     np.testing.assert_allclose(brief_weights(planted, space, 2), at_once, atol=1e-5)
 

@@ -6,7 +6,15 @@ import itertools
 
 import pytest
 
-from tablewright.sources.delimited import DETECT, Dialect, export_csv, load_folder, read_csv, read_export
+from tablewright.sources.delimited import (
+    DETECT,
+    Dialect,
+    detect_dialects,
+    export_csv,
+    load_folder,
+    read_csv,
+    read_export,
+)
 from tablewright.sources.inventory import column_roles
 from tests.support.rough import ODD_TEXT
 from tests.support.tables import assert_same_rows
@@ -51,6 +59,17 @@ def test_each_file_of_a_data_set_may_have_its_own_dialect(spark, tmp_path):
     assert_same_rows(read_csv(spark, str(tmp_path), DETECT), [(number, "Zoë; Co, Ltd") for number in range(8)])
 
 
+def test_only_files_with_line_breaks_in_values_have_to_stay_whole(spark, tmp_path):
+    (tmp_path / "flat.csv").write_text('id,text\n1,"a ""b"""\n')
+    (tmp_path / "broken.csv").write_text('id,text\n2,"a\nb"\n')
+    found = detect_dialects(spark, str(tmp_path))
+    assert {files[0].rpartition("/")[2]: dialect.line_breaks_in_values for dialect, files in found.items()} == {
+        "flat.csv": False,
+        "broken.csv": True,
+    }
+    assert_same_rows(read_csv(spark, str(tmp_path), DETECT), [(1, 'a "b"'), (2, "a\nb")])
+
+
 def test_a_folder_becomes_views_with_kept_schemas(spark, tmp_path, out):
     folder = tmp_path / "data"
     folder.mkdir()
