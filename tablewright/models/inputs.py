@@ -1,14 +1,13 @@
-"""What a network reads from a table: numbers, category levels and a sequence of words."""
+"""What a network reads from a table: numbers, category levels, and words in order or as a bag."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
@@ -17,29 +16,51 @@ from pyspark.sql import functions as F
 from tablewright.functions.columns import quoted
 from tablewright.functions.text import pad_tokens
 from tablewright.runtime.arrays import as_matrix
+from tablewright.runtime.sizing import collect_model_part
 
-# Every level has weights in the model. The most frequent levels get their own; any beyond that share hashed ones.
-MAX_LEVELS = 50_000
-SHARED_IDS = 4_096
+
+class Bags(NamedTuple):
+    """The word ids of all rows one after the other. Those of row i lie between `bounds[i]` and `bounds[i + 1]`."""
+
+    ids: np.ndarray
+    bounds: np.ndarray
+
+    @classmethod
+    def of_sizes(cls, ids: np.ndarray, sizes: np.ndarray) -> Bags:
+        """Bags with so many words each."""
+        return cls(ids, np.append(0, np.cumsum(sizes)))
+
+    def take(self, rows: np.ndarray | slice) -> Bags:
+        """The chosen rows."""
+        starts, sizes = self.bounds[:-1][rows], self.bounds[1:][rows] - self.bounds[:-1][rows]
+        places = np.arange(sizes.sum()) + np.repeat(starts + sizes - np.cumsum(sizes), sizes)
+        return Bags.of_sizes(self.ids[places], sizes)
+
+    def shares(self) -> tuple[np.ndarray, np.ndarray]:
+        """Each word's row, and its factor in that row's pooled vector: one over the root of the bag's size."""
+        sizes = np.diff(self.bounds)
+        rows = np.repeat(np.arange(len(sizes)), sizes)
+        return rows, sizes[rows, None].astype(np.float32) ** -0.5
 
 
 class Inputs(NamedTuple):
-    """Encoded rows: their numbers, NaN where missing, and one id per category and word position, 0 for none."""
+    """Encoded rows: their numbers, NaN where missing, one id per category and word position, 0 for none, and bags."""
 
     values: np.ndarray
     ids: np.ndarray
+    bags: Bags | None = None
 
     def take(self, rows: np.ndarray | slice) -> Inputs:
         """The chosen rows."""
-        return Inputs(self.values[rows], self.ids[rows])
+        return Inputs(self.values[rows], self.ids[rows], self.bags and self.bags.take(rows))
 
 
 @dataclass(frozen=True)
 class Features:
     """The columns that a model reads.
 
-    `skewed` names the numeric ones with a long tail, such as counts, which are read on a logarithmic scale.
-    Of the word list `sequence`, the last `sequence_length` words are read in order.
+    `skewed` names the numeric ones with a long tail, such as counts, which are read on a logarithmic scale. Of the word
+    list `sequence`, the last `sequence_length` words are read in order. Without a length, all are read, as a bag.
     """
 
     numeric: Sequence[str] = ()
@@ -48,6 +69,11 @@ class Features:
     sequence: str | None = None
     sequence_length: int = 0
 
+    @property
+    def has_bag(self) -> bool:
+        """Whether all words are read, without their order."""
+        return bool(self.sequence) and not self.sequence_length
+
     def numbers(self) -> Column:
         """The numeric features as one list."""
         values = [f"cast({quoted(name)} as double)" for name in self.numeric]
@@ -55,52 +81,53 @@ class Features:
         return F.expr(f"cast(array({', '.join(scaled)}) as array<double>)")
 
     def texts(self) -> Column:
-        """The levels and then the left-padded words, as one list of fixed length."""
+        """The levels and then the words, left-padded unless they are a bag, as one list."""
         levels = [f"cast({quoted(name)} as string)" for name in self.categorical]
         texts = F.expr(f"cast(array({', '.join(levels)}) as array<string>)")
         if not self.sequence:
             return texts
         words = F.expr(f"coalesce({quoted(self.sequence)}, array())")
+        if self.has_bag:
+            return F.concat(texts, words)
         return F.concat(texts, pad_tokens(words, self.sequence_length, F.lit(None).cast("string")))
 
     @property
     def text_sources(self) -> list[str]:
-        """The column behind each place of `texts`."""
+        """The column behind each fixed place of `texts`."""
         return [*self.categorical, *[self.sequence] * self.sequence_length]
 
 
 @dataclass(frozen=True)
 class FeatureSpace:
-    """Features together with the levels and words that training saw. Unseen ones are read like nulls."""
+    """Features together with the levels and words that training saw.
+
+    Each of those has weights of its own, and its name travels with them. Unseen ones are read like nulls.
+    """
 
     features: Features
     levels: dict[str, list[str]] = field(default_factory=dict)
-    n_shared_ids: int = 0
 
     @classmethod
-    def fit(
-        cls, train: DataFrame, features: Features, min_count: int = 1, max_levels: int = MAX_LEVELS
-    ) -> FeatureSpace:
-        """Learn the levels and words that occur at least `min_count` times, in one pass."""
-        levels = {source: [] for source in features.text_sources}
-        if not levels:
+    def fit(cls, train: DataFrame, features: Features, min_word_count: int = 1) -> FeatureSpace:
+        """Learn every level, and the words that occur at least `min_word_count` times, in one pass."""
+        sources, n_categories = [*features.categorical, *filter(None, [features.sequence])], len(features.categorical)
+        if not sources:
             return cls(features)
         counts = (
             train.select(F.posexplode(features.texts()).alias("place", "level"))
             .dropna()
-            .groupBy(F.least("place", F.lit(len(features.categorical))).alias("place"), "level")
+            .groupBy(F.least("place", F.lit(n_categories)).alias("place"), "level")
             .count()
-            .where(F.col("count") >= min_count)
+            .where((F.col("place") < n_categories) | (F.col("count") >= min_word_count))
         )
-        frequent = counts.orderBy(F.desc("count"), "place", "level").take(max_levels + 1)
-        for place, level, _ in sorted(frequent[:max_levels]):
-            levels[features.text_sources[place]].append(level)
-        return cls(features, levels, SHARED_IDS if len(frequent) > max_levels else 0)
+        found = collect_model_part(counts.drop("count"), "levels and words").sort_by("level")
+        levels = [found.filter(pc.field("place") == place)["level"].to_pylist() for place in range(len(sources))]
+        return cls(features, dict(zip(sources, levels)))
 
     @property
     def n_ids(self) -> int:
         """How many ids there are, 0 included."""
-        return 1 + sum(map(len, self.levels.values())) + self.n_shared_ids
+        return 1 + sum(map(len, self.levels.values()))
 
     @property
     def sources(self) -> dict[str, str]:
@@ -109,6 +136,13 @@ class FeatureSpace:
         indicators = {f"{name}_{level}": name for name in self.features.categorical for level in self.levels[name]}
         return dict(zip(numeric, numeric)) | indicators | ({sequence: sequence} if sequence else {})
 
+    def only(self, selected: Sequence[str]) -> FeatureSpace:
+        """The space of just these numbers and indicators."""
+        wanted, categorical = set(selected), self.features.categorical
+        numeric = [name for name in self.features.numeric if name in wanted]
+        levels = {name: [level for level in self.levels[name] if f"{name}_{level}" in wanted] for name in categorical}
+        return FeatureSpace(replace(self.features, numeric=numeric), self.levels | levels)
+
     def masks(self, selected: Sequence[str] | None) -> tuple[np.ndarray, np.ndarray]:
         """Which numbers and which ids belong to the `selected` encoded features; all of them if that is None."""
         wanted = set(self.sources if selected is None else selected)
@@ -117,21 +151,21 @@ class FeatureSpace:
             for name, levels in self.levels.items()
             for level in levels
         ]
-        ids = [False, *(name in wanted for name in names), *[selected is None] * self.n_shared_ids]
+        ids = [False, *(name in wanted for name in names)]
         return np.array([name in wanted for name in self.features.numeric], dtype=bool), np.array(ids)
 
     def encode(self, numbers: pa.Array, texts: pa.Array) -> Inputs:
         """Turn one batch of `Features.numbers` and `Features.texts` into matrices."""
-        sources = self.features.text_sources
-        first_ids = dict(zip(self.levels, accumulate(map(len, self.levels.values()), initial=1)))
-        known = {source: pa.array(levels, pa.string()) for source, levels in self.levels.items()}
-        ids = np.zeros((len(texts), len(sources)), np.int32)
-        for place, source in enumerate(sources):
-            cells = pc.list_element(texts, place)
-            ids[:, place] = pc.add(pc.index_in(cells, known[source]), first_ids[source]).fill_null(0)
-            if self.n_shared_ids:
-                rest = (ids[:, place] == 0) & cells.is_valid().to_numpy(zero_copy_only=False)
-                hashes = pd.util.hash_array(cells.filter(rest).to_numpy(zero_copy_only=False))
-                ids[rest, place] = self.n_ids - 1 - hashes % self.n_shared_ids
-        values = as_matrix(numbers, len(self.features.numeric))
-        return Inputs(np.where(np.isfinite(values), values, np.nan), ids)
+        features, n_places = self.features, len(self.features.text_sources)
+        cells, sizes = texts.flatten(), texts.value_lengths().to_numpy()
+        rows = np.repeat(np.arange(len(texts)), sizes)
+        places = np.arange(len(cells)) - (np.cumsum(sizes) - sizes)[rows]
+        ids, first_ids = np.zeros(len(cells), np.int32), accumulate(map(len, self.levels.values()), initial=1)
+        for source, (levels, first_id) in enumerate(zip(self.levels.values(), first_ids)):
+            own = np.minimum(places, len(features.categorical)) == source
+            ids[own] = pc.add(pc.index_in(cells.filter(own), pa.array(levels, pa.string())), first_id).fill_null(0)
+        in_bag = (places >= n_places) & (ids > 0)
+        bags = Bags.of_sizes(ids[in_bag], np.bincount(rows[in_bag], minlength=len(texts))) if features.has_bag else None
+        values = as_matrix(numbers, len(features.numeric))
+        placed = ids[places < n_places].reshape(len(texts), n_places)
+        return Inputs(np.where(np.isfinite(values), values, np.nan), placed, bags)

@@ -23,8 +23,6 @@ ACTIVATIONS = {
 LEARNING_RATES = {"sgd": 0.02, "rmsprop": 0.003, "adam": 0.005, "nadam": 0.005}
 MOMENTUM_DECAY, SQUARE_DECAY = 0.9, 0.99
 MAX_GRADIENT_NORM = 10.0
-# No row pulls harder than one whose label is off by this many standard deviations.
-MAX_ROW_ERROR = 8.0
 # Layers with more inputs than this take proportionally smaller steps, so one rate suits every width.
 BASE_WIDTH = 64
 
@@ -33,9 +31,8 @@ BASE_WIDTH = 64
 class NetworkParams:
     """The shape of a network and how it is trained.
 
-    Tasks average their weights after every epoch, which is also when the loss is checked. On small shards, where
-    starting a pass costs more than the training in it, they may run up to `epochs_per_sync` epochs first. Training ends
-    after `patience` epochs in which the loss did not fall by a share of more than `min_improvement`.
+    The network of an epoch is the average of the tasks' weights after it, and the loss of every epoch is checked. The
+    tasks go on from that average after every `epochs_per_sync` epochs. Training ends `patience` epochs after the best.
     """
 
     hidden: Sequence[int] = (64,)
@@ -49,7 +46,6 @@ class NetworkParams:
     balance_classes: bool = False
     max_epochs: int = 500
     patience: int = 10
-    min_improvement: float = 0.0
     epochs_per_sync: int = 1
     seed: int = DEFAULT_SEED
 
@@ -86,6 +82,7 @@ class Layers:
 
     A row's ids select table rows, which are scaled by a learned gain for their place and added into the first layer.
     For levels this equals a one-hot input at a cost that ignores its width; for words, the gains make order matter.
+    The rows of a bag of words are pooled without gains.
     """
 
     def __init__(self, flat: np.ndarray, sizes: Sequence[int], n_places: int):
@@ -122,6 +119,9 @@ class Layers:
         signal = inputs.values @ self.matrices[0] + self.biases[0]
         if trace.table_rows is not None:
             signal += np.einsum("npw,pw->nw", trace.table_rows, self.gains)
+        if inputs.bags:
+            rows, shares = inputs.bags.shares()
+            signal += _sum_by(rows, self.table[inputs.bags.ids] * shares, len(signal))
         for matrix, bias, rate in zip(self.matrices[1:], self.biases[1:], params.dropout):
             active = activate(signal)
             kept = (rng.random(active.shape, np.float32) >= rate) * np.float32(1 / (1 - rate)) if rng and rate else 1
@@ -144,21 +144,29 @@ class Layers:
                 error = np.dot(error, self.matrices[layer].T)
                 error *= slope(trace.activations[layer - 1])
                 error *= trace.dropout_masks[layer - 1]
-        if trace.table_rows is None:
+        if len(self.table) == 0:
             return None
-        np.einsum("npw,nw->pw", trace.table_rows, error, out=gradient.gains)
-        used, row_gradients = self._table_gradient(inputs.ids, error)
+        if trace.table_rows is not None:
+            np.einsum("npw,nw->pw", trace.table_rows, error, out=gradient.gains)
+        used, row_gradients = self._table_gradient(inputs, error)
         _add_penalty(row_gradients, self.table[used], params)
         return used, row_gradients
 
-    def _table_gradient(self, ids: np.ndarray, error: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _table_gradient(self, inputs: Inputs, error: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The distinct ids of a batch, and for each the first layer's error summed over its occurrences."""
-        example, place = np.nonzero(ids)
-        used, index_in_used = np.unique(ids[example, place], return_inverse=True)
-        width = error.shape[1]
-        cells = (index_in_used[:, None] * width + np.arange(width)).ravel()
-        sums = np.bincount(cells, (error[example] * self.gains[place]).ravel(), len(used) * width)
-        return used, sums.reshape(-1, width).astype(error.dtype)
+        example, place = np.nonzero(inputs.ids)
+        ids, errors = inputs.ids[example, place], error[example] * self.gains[place]
+        if inputs.bags:
+            rows, shares = inputs.bags.shares()
+            ids, errors = np.append(ids, inputs.bags.ids), np.vstack([errors, error[rows] * shares])
+        used, index_in_used = np.unique(ids, return_inverse=True)
+        return used, _sum_by(index_in_used, errors, len(used))
+
+
+def _sum_by(groups: np.ndarray, rows: np.ndarray, n_groups: int) -> np.ndarray:
+    width = rows.shape[1]
+    cells = (groups[:, None] * width + np.arange(width)).ravel()
+    return np.bincount(cells, rows.ravel(), n_groups * width).reshape(-1, width).astype(rows.dtype)
 
 
 def _add_penalty(gradient: np.ndarray, weights: np.ndarray, params: NetworkParams) -> None:
@@ -219,8 +227,7 @@ def descend(
 
     for step, (inputs, targets, weights) in _mini_batches(examples, params.batch_size, epochs, rng):
         outputs, trace = layers.forward(inputs, params, rng)
-        error = (softmax(outputs) if sizes[-1] > 1 else outputs) - targets
-        error = np.minimum(np.maximum(error, -MAX_ROW_ERROR), MAX_ROW_ERROR) * (weights[:, None] / len(weights))
+        error = ((softmax(outputs) if sizes[-1] > 1 else outputs) - targets) * (weights[:, None] / len(weights))
         table_gradient = layers.backward(inputs, params, trace, error, gradient)
         layers.dense -= rates.dense * direction(optimizer, gradient.dense, momentum.dense, square.dense, step)
         if table_gradient:

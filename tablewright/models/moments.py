@@ -1,4 +1,4 @@
-"""Means and variances for scaling a model's inputs, measured so that a few absurd values cannot distort them."""
+"""Means and variances for scaling a model's inputs."""
 
 from __future__ import annotations
 
@@ -9,13 +9,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.functions.columns import constant, is_finite
+from tablewright.functions.columns import is_finite
 
-# In standard deviations from the mean. An extreme value has no say in how a model scales its column, and an
-# implausible one is read as missing.
-EXTREME_DEVIATIONS = 8.0
-IMPLAUSIBLE_DEVIATIONS = 50.0
-MAX_TRIMMING_PASSES = 4
 SIGNIFICANT_BITS = 20
 
 
@@ -25,8 +20,6 @@ class Moments(NamedTuple):
     count: np.ndarray
     mean: np.ndarray
     variance: np.ndarray
-    low: np.ndarray
-    high: np.ndarray
 
     def pooled(self, groups: Sequence[int]) -> tuple[np.ndarray, np.ndarray]:
         """Each place's mean and standard deviation over some groups. The deviation of a constant is exactly 0."""
@@ -40,36 +33,11 @@ class Moments(NamedTuple):
         return np.rint(overall_mean / unit) * unit, np.where(varies, np.rint(deviation / unit) * unit, 0.0)
 
 
-def _measure(cells: DataFrame, shape: tuple[int, int]) -> Moments:
-    aggregates = [aggregate("value") for aggregate in (F.count, F.avg, F.var_pop, F.min, F.max)]
+def measure_moments(rows: DataFrame, group: Column, values: Column, shape: tuple[int, int]) -> Moments:
+    """The moments of a list column by `group`, numbered from 0. `shape` is the number of groups and of places."""
+    cells = rows.select(group.alias("group"), F.posexplode(values).alias("place", "value")).where(is_finite("value"))
+    aggregates = [aggregate("value") for aggregate in (F.count, F.avg, F.var_pop)]
     figures = np.zeros((len(aggregates), *shape))
-    for group, place, *found in cells.groupBy("group", "place").agg(*aggregates).collect():
-        figures[:, group, place] = found
+    for group_number, place, *found in cells.groupBy("group", "place").agg(*aggregates).collect():
+        figures[:, group_number, place] = found
     return Moments(*figures)
-
-
-def _own_entry(matrix: np.ndarray) -> Column:
-    return constant(matrix.tolist(), "array<array<double>>")[F.col("group")][F.col("place")]
-
-
-def typical_moments(rows: DataFrame, group: Column, values: Column, shape: tuple[int, int], n_trimmed: int) -> Moments:
-    """The moments of a list column by `group`, numbered from 0. `shape` is the number of groups and of places.
-
-    One absurd value would inflate a variance until all ordinary values look alike. So for the first `n_trimmed` places
-    any extremes are left out in further passes, unless all the other values are equal.
-    """
-    cells = rows.select(group.alias("group"), F.posexplode(values).alias("place", "value")).where(is_finite("value"))
-    moments = _measure(cells, shape)
-    is_suspect = np.arange(shape[1]) < n_trimmed
-    for _ in range(MAX_TRIMMING_PASSES):
-        reach = EXTREME_DEVIATIONS * np.sqrt(moments.variance)
-        lowest, highest = moments.mean - reach, moments.mean + reach
-        has_extremes = is_suspect & (reach > 0) & ((moments.low < lowest) | (moments.high > highest))
-        if not has_extremes.any():
-            break
-        trimmed = _measure(cells.where(F.col("value").between(_own_entry(lowest), _own_entry(highest))), shape)
-        is_replaced = has_extremes & (trimmed.low < trimmed.high)
-        # Extremes that made up most of the variance may have hidden lesser ones.
-        is_suspect = is_replaced & (trimmed.variance < moments.variance / 2)
-        moments = Moments(*np.where(is_replaced, trimmed, moments))
-    return moments

@@ -14,12 +14,13 @@ from pyspark.sql import functions as F
 from tablewright.models import OUTPUTS
 from tablewright.models.inputs import Features, FeatureSpace, Inputs
 from tablewright.models.layers import Layers, NetworkParams, softmax
-from tablewright.models.moments import EXTREME_DEVIATIONS, IMPLAUSIBLE_DEVIATIONS
 from tablewright.runtime.arrays import as_lists
 from tablewright.sources.files import read_bytes, read_json, write_bytes, write_json
 
 MAX_PLAIN_INDICATORS = 128
 ROWS_PER_PASS = 512
+# From this many standard deviations on, a squared gradient would overflow single precision.
+OVERFLOW_DEVIATIONS = 1e9
 # The last digits of a matrix product depend on a row's place in its batch. Fewer digits keep equal rows equal.
 OUTPUT_DIGITS = 10
 ARRAY_FIELDS = ("center", "scale", "id_mask", "weights")
@@ -43,31 +44,42 @@ class Network:
     id_mask: np.ndarray
     weights: np.ndarray | None = None
 
+    @property
+    def has_table(self) -> bool:
+        """Whether ids go through the layers' table. With few levels, plain indicators are faster."""
+        return self.space.n_ids > MAX_PLAIN_INDICATORS or bool(self.space.features.sequence)
+
     @property
     def n_places(self) -> int:
-        """How many ids of a row go through the layers' table. With few levels, plain indicators are faster."""
-        is_narrow = self.space.n_ids <= MAX_PLAIN_INDICATORS and not self.space.features.sequence
-        return 0 if is_narrow else len(self.space.features.text_sources)
+        """How many ids of a row have a fixed place and go through the table."""
+        return len(self.space.features.text_sources) if self.has_table else 0
 
     @property
     def sizes(self) -> list[int]:
         """The number of plain inputs, of units in each hidden layer, and of outputs."""
-        n_indicators = 0 if self.n_places else self.space.n_ids - 1
+        n_indicators = 0 if self.has_table else self.space.n_ids - 1
         return [len(self.center) + n_indicators, *self.params.hidden, len(self.classes) if self.classes else 1]
 
     def initial_weights(self) -> np.ndarray:
         """The weights that training starts from."""
-        n_table_rows = self.space.n_ids if self.n_places else 0
-        return Layers.initial_weights(self.sizes, self.n_places, n_table_rows, self.params.seed)
+        n_table_rows = self.space.n_ids if self.has_table else 0
+        weights = Layers.initial_weights(self.sizes, self.n_places, n_table_rows, self.params.seed)
+        if self.space.features.has_bag:
+            # From zero, the many words of a bag would all move alike and switch the units off before any is told apart.
+            n_weights = len(self.space.levels[self.space.features.sequence]) * self.sizes[1]
+            rng = np.random.default_rng(self.params.seed)
+            weights[len(weights) - n_weights :] = rng.uniform(-0.05, 0.05, n_weights)
+        return weights
 
     def standardize(self, inputs: Inputs, precision: np.dtype) -> Inputs:
-        """Encoded rows as the layers see them. Values are bounded, so no typing error makes a prediction infinite."""
-        deviations = (inputs.values - self.center) * self.scale
-        is_plausible = np.abs(deviations) <= IMPLAUSIBLE_DEVIATIONS
-        values = np.where(is_plausible, deviations, 0).clip(-EXTREME_DEVIATIONS, EXTREME_DEVIATIONS)
+        """Encoded rows as the layers see them."""
+        with np.errstate(over="ignore", invalid="ignore"):
+            deviations = np.nan_to_num((inputs.values - self.center) * self.scale)
+        values = deviations.clip(-OVERFLOW_DEVIATIONS, OVERFLOW_DEVIATIONS)
         ids = inputs.ids * self.id_mask[inputs.ids]
-        if self.n_places:
-            return Inputs(values.astype(precision), ids)
+        if self.has_table:
+            reads_bags = inputs.bags and self.id_mask[inputs.bags.ids].all()
+            return Inputs(values.astype(precision), ids, inputs.bags if reads_bags else None)
         indicators = np.zeros((len(ids), self.space.n_ids), precision)
         np.put_along_axis(indicators, ids, 1, axis=1)
         return Inputs(np.hstack([values, indicators[:, 1:]], dtype=precision), ids[:, :0])

@@ -31,7 +31,7 @@ class Evaluation(NamedTuple):
 
     loss: float
     model: Any
-    measures: Mapping[str, float | None]
+    measures: Mapping[str, Any]
 
 
 class Trial(NamedTuple):
@@ -41,7 +41,7 @@ class Trial(NamedTuple):
     params: dict[str, Any]
     loss: float
     model: Any
-    measures: Mapping[str, float | None]
+    measures: Mapping[str, Any]
 
 
 # Fits a wave of candidates, and yields the index and the evaluation of each as soon as it is known.
@@ -61,7 +61,7 @@ NETWORK_SPACE = {
     "patience": [10, 20, 30, 40, 50],
 }
 # How searched networks train, unless the caller says otherwise.
-NETWORK_SETTINGS = {"max_epochs": 500, "epochs_per_sync": 10, "min_improvement": 0.02}
+NETWORK_SETTINGS = {"max_epochs": 500, "epochs_per_sync": 5}
 
 
 def propose(space: Mapping[str, Sequence], earlier: Sequence[Trial], rng: random.Random) -> dict[str, Any]:
@@ -89,16 +89,18 @@ def search(
     log: Log | None = None,
 ) -> Trial:
     """Run `n_trials` in waves and return the one with the lowest loss. NaN loses, and ties go to the earlier trial."""
-    rng, trials = random.Random(seed), []
+    rng, trials, best = random.Random(seed), [], None
     while len(trials) < n_trials:
         first_number = len(trials) + 1
         wave = [propose(space, trials, rng) for _ in range(min(wave_size, n_trials - len(trials)))]
         for index, (loss, model, measures) in evaluate(wave):
             comparable_loss = math.inf if math.isnan(loss) else loss
-            trials.append(Trial(first_number + index, wave[index], comparable_loss, model, measures))
+            trial = Trial(first_number + index, wave[index], comparable_loss, model, measures)
+            best = min(best or trial, trial, key=lambda one: (one.loss, one.number))
+            trials.append(trial._replace(model=None))
             if log:
-                log(trials[-1])
-    return min(trials, key=lambda trial: (trial.loss, trial.number))
+                log(trial)
+    return best
 
 
 def trial_log(spark: SparkSession, folder: str) -> Log:

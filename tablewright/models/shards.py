@@ -1,7 +1,8 @@
 """Training rows as shuffled, encoded shards, and the one Spark job that advances networks over them.
 
 This is local descent with weight averaging (Zinkevich et al., 2010; McMahan et al., 2017): every task starts from the
-same weights and descends on its own shard, and the results are averaged by row count.
+same weights and descends on its own shard, and the results are averaged by row count. Of the weights of levels and
+words, a task works on and returns only those that occur in its shard.
 """
 
 from __future__ import annotations
@@ -19,8 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.columns import whole_quotient
-from tablewright.models.inputs import FeatureSpace, Inputs
-from tablewright.models.layers import Examples, descend
+from tablewright.models.inputs import Bags, FeatureSpace, Inputs
+from tablewright.models.layers import Examples, Layers, descend
 from tablewright.models.network import Network
 from tablewright.runtime.reuse import broadcast
 from tablewright.runtime.workspace import settle
@@ -29,7 +30,7 @@ from tablewright.runtime.workspace import settle
 # networks it receives fewer, so that they stay within this many bytes.
 FAN_IN = 16
 MAX_RECEIVED_BYTES = 128 << 20
-UPDATE_SCHEMA = "network long, shard long, tallies array<double>, state binary"
+UPDATE_SCHEMA = "network long, shard long, tallies array<double>, dense binary, ids binary, table binary"
 SMALLEST_PROBABILITY = 1e-10
 
 
@@ -42,11 +43,19 @@ class Objective(NamedTuple):
 
 
 class Turn(NamedTuple):
-    """What one pass does with a network: measure this `state` on every part, then train it for these `epochs`."""
+    """What one pass does with a network: measure the weights of its last epochs, then train it for these `epochs`.
+
+    The rows of `state` are the weights after each epoch of the pass before, and then the optimiser's two averages.
+    """
 
     state: np.ndarray
     epochs: range
 
+    @property
+    def n_bytes(self) -> int:
+        """The most that the state takes on its way out or back."""
+        return self.state[0].nbytes * max(len(self.state), len(self.epochs) + 2)
+
 
 class Tallies(NamedTuple):
     """Sums over rows, each with one entry per part of the data."""
@@ -58,12 +67,21 @@ class Tallies(NamedTuple):
 
 
 class Outcome(NamedTuple):
-    """The tallies of the state that was sent out, and the averaged state after training."""
+    """The tallies of each epoch's weights that were sent out, and the averaged state after training."""
 
-    tallies: Tallies
+    tallies: list[Tallies]
     state: np.ndarray
 
 
+class _Update(NamedTuple):
+    """Sums over shards: the tallies, and the changes of the state times the training rows, by table row for `ids`."""
+
+    tallies: np.ndarray
+    dense: np.ndarray
+    ids: np.ndarray
+    table: np.ndarray
+
+
 class _Shard(NamedTuple):
     number: int
     inputs: Inputs
@@ -79,9 +97,9 @@ def pack(rows: DataFrame, space: FeatureSpace, n_shards: int) -> DataFrame:
 
     def to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            values, ids = space.encode(batch["numbers"], batch["texts"])
-            block = io.BytesIO()
-            np.savez(block, values=values, ids=ids, labels=batch["label"], parts=batch["part"])
+            values, ids, bags = space.encode(batch["numbers"], batch["texts"])
+            block, words = io.BytesIO(), {"bag_ids": bags.ids, "bag_sizes": np.diff(bags.bounds)} if bags else {}
+            np.savez(block, values=values, ids=ids, labels=batch["label"], parts=batch["part"], **words)
             yield pa.record_batch({"block": [block.getvalue()]})
 
     return settle(rows.repartition(n_shards, "draw").sortWithinPartitions("draw").mapInArrow(to_blocks, "block binary"))
@@ -90,7 +108,8 @@ def pack(rows: DataFrame, space: FeatureSpace, n_shards: int) -> DataFrame:
 def _unpack(blocks: Sequence[bytes]) -> _Shard:
     loaded = [np.load(io.BytesIO(block)) for block in blocks]
     arrays = {name: np.concatenate([block[name] for block in loaded]) for name in loaded[0]}
-    inputs = Inputs(arrays["values"], arrays["ids"])
+    bags = Bags.of_sizes(arrays["bag_ids"], arrays["bag_sizes"]) if "bag_ids" in arrays else None
+    inputs = Inputs(arrays["values"], arrays["ids"], bags)
     return _Shard(TaskContext.get().partitionId(), inputs, arrays["labels"], arrays["parts"])
 
 
@@ -118,27 +137,56 @@ def _measure(network: Network, weights: np.ndarray, examples: Examples, shard: _
     return Tallies(*(np.bincount(shard.parts, amounts, n_parts) for amounts in per_row))
 
 
-def _take_turn(objective: Objective, turn: Turn, shard: _Shard, n_parts: int) -> tuple[np.ndarray, np.ndarray]:
-    """One network on one shard: its tallies before training, and its state afterwards times the training rows."""
-    network, state = objective.network, turn.state.copy()
-    examples = _examples(objective, shard)
-    tallies = _measure(network, state[0], examples, shard, n_parts)
-    train = np.flatnonzero(np.isin(shard.parts, objective.train_parts))
-    if len(train):
-        rng = np.random.default_rng([network.params.seed, turn.epochs.start, shard.number])
-        descend(state, network.sizes, network.params, examples.take(train), turn.epochs, rng)
-    return np.concatenate(tallies), state * len(train)
+def _renumbered(inputs: Inputs) -> tuple[Inputs, np.ndarray]:
+    """The inputs with the ids that occur in them numbered from 0, and the original id of each number."""
+    used = np.unique(np.concatenate([[0], inputs.ids.ravel(), inputs.bags.ids if inputs.bags else [0]]))
+    bags = inputs.bags and inputs.bags._replace(ids=np.searchsorted(used, inputs.bags.ids))
+    return Inputs(inputs.values, np.searchsorted(used, inputs.ids), bags), used
+
+
+def _split_state(network: Network, state: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Views of a state's dense weights by row, and of its table by id, row and unit."""
+    layers = Layers(state[0], network.sizes, network.n_places)
+    dense, table = np.split(state, [len(layers.dense)], axis=1)
+    return dense, table.reshape(len(state), *layers.table.shape).swapaxes(0, 1)
+
+
+def _take_turn(objective: Objective, turn: Turn, shard: _Shard, n_parts: int) -> _Update:
+    """Measure and train one network on one shard."""
+    network, examples = objective.network, _examples(objective, shard)
+    inputs, ids = _renumbered(examples.inputs) if network.has_table else (examples.inputs, np.zeros(0, np.int64))
+    examples = examples._replace(inputs=inputs)
+    dense, table = _split_state(network, turn.state)
+    own = np.hstack([dense, table[ids].swapaxes(0, 1).reshape(len(dense), -1)])
+    tallies = [_measure(network, weights, examples, shard, n_parts) for weights in own[:-2]]
+
+    train = examples.take(np.flatnonzero(np.isin(shard.parts, objective.train_parts)))
+    state, changes = own[-3:].copy(), np.zeros((len(turn.epochs) + 2, own.shape[1]), np.float32)
+    for row, epoch in enumerate(turn.epochs if len(train.targets) else ()):
+        rng = np.random.default_rng([network.params.seed, epoch, shard.number])
+        descend(state, network.sizes, network.params, train, range(epoch, epoch + 1), rng)
+        changes[row : row + 3] = (state - own[-3:]) * len(train.targets)
+    dense, table = _split_state(network, changes)
+    return _Update(np.ravel(tallies), dense, ids, table)
 
 
-def _as_update(network: int, shard: int, tallies: np.ndarray, state: np.ndarray) -> dict[str, list]:
-    return {"network": [network], "shard": [shard], "tallies": [tallies], "state": [state.tobytes()]}
+def _as_update(network: int, shard: int, update: _Update) -> dict[str, list]:
+    packed = {name: [getattr(update, name).tobytes()] for name in ("dense", "ids", "table")}
+    return {"network": [network], "shard": [shard], "tallies": [update.tallies], **packed}
 
 
-def _add_up(updates: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+def _add_up(updates: pa.Table) -> _Update:
     """The sum of one network's updates, taken in shard order so that its last digits are repeatable."""
     updates = updates.sort_by("shard")
-    state = sum(np.frombuffer(state.as_buffer(), np.float32) for state in updates["state"])
-    return np.sum(updates["tallies"].to_pylist(), axis=0), state
+    dense, ids, tables = (
+        [np.frombuffer(value.as_buffer(), kind) for value in updates[name]]
+        for name, kind in (("dense", np.float32), ("ids", np.int64), ("table", np.float32))
+    )
+    all_ids = np.unique(np.concatenate(ids))
+    table = np.zeros((len(all_ids), len(tables[0]) // max(1, len(ids[0]))), np.float32)
+    for own_ids, rows in zip(ids, tables):
+        table[np.searchsorted(all_ids, own_ids)] += rows.reshape(len(own_ids), table.shape[1])
+    return _Update(np.sum(updates["tallies"].to_pylist(), axis=0), sum(dense), all_ids, table)
 
 
 def _merge_down(updates: DataFrame, n_shards: int, bytes_per_shard: int) -> DataFrame:
@@ -146,7 +194,7 @@ def _merge_down(updates: DataFrame, n_shards: int, bytes_per_shard: int) -> Data
 
     def merge(key: tuple[pa.Scalar, ...], group: pa.Table) -> pa.Table:
         network, merged_shard = (part.as_py() for part in key)
-        return pa.table(_as_update(network, merged_shard, *_add_up(group)))
+        return pa.table(_as_update(network, merged_shard, _add_up(group)))
 
     n_receivable = max(1, min(FAN_IN, MAX_RECEIVED_BYTES // bytes_per_shard))
     fan_in = max(2, n_receivable)
@@ -157,10 +205,14 @@ def _merge_down(updates: DataFrame, n_shards: int, bytes_per_shard: int) -> Data
 
 
 def _average(updates: pa.Table, objective: Objective, turn: Turn) -> Outcome:
-    summed_tallies, summed_state = _add_up(updates)
-    tallies = Tallies(*np.split(summed_tallies, len(Tallies._fields)))
-    n_trained = np.float32(tallies.n_rows[objective.train_parts].sum())
-    return Outcome(tallies, summed_state.reshape(turn.state.shape) / n_trained)
+    summed = _add_up(updates)
+    tallies = [Tallies(*sums) for sums in summed.tallies.reshape(len(turn.state) - 2, len(Tallies._fields), -1)]
+    n_trained = np.float32(tallies[0].n_rows[objective.train_parts].sum())
+    state = turn.state[[-3] * len(turn.epochs) + [-2, -1]]
+    dense, table = _split_state(objective.network, state)
+    dense += summed.dense.reshape(dense.shape) / n_trained
+    table[summed.ids] += summed.table.reshape(len(summed.ids), *table.shape[1:]) / n_trained
+    return Outcome(tallies, state)
 
 
 @contextmanager
@@ -177,8 +229,8 @@ def training_passes(
         if stored := [block for batch in batches for block in batch["block"].to_pylist()]:
             shard = _unpack(stored)
             for index, turn in turns.items():
-                tallies, state = _take_turn(objectives[index], Turn(*turn), shard, n_parts)
-                yield pa.record_batch(_as_update(index, shard.number, tallies, state))
+                update = _take_turn(objectives[index], Turn(*turn), shard, n_parts)
+                yield pa.record_batch(_as_update(index, shard.number, update))
 
     def advance(turns: Mapping[int, Turn]) -> dict[int, Outcome]:
         with broadcast(spark, {index: tuple(turn) for index, turn in turns.items()}) as shared_turns:
@@ -186,7 +238,7 @@ def training_passes(
             def run_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 return cloudpickle.loads(shared_task.value)(batches, shared_turns.value)
 
-            bytes_per_shard = sum(turn.state.nbytes for turn in turns.values())
+            bytes_per_shard = sum(turn.n_bytes for turn in turns.values())
             updates = _merge_down(blocks.mapInArrow(run_task, UPDATE_SCHEMA), n_shards, bytes_per_shard).toArrow()
         owners = updates["network"].to_numpy()
         return {index: _average(updates.filter(owners == index), objectives[index], turns[index]) for index in turns}

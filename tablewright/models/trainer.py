@@ -24,17 +24,15 @@ from tablewright.functions.columns import ColumnOrName, finite
 from tablewright.functions.randomness import DEFAULT_SEED, draw
 from tablewright.models.inputs import FeatureSpace
 from tablewright.models.layers import NetworkParams
-from tablewright.models.moments import Moments, typical_moments
+from tablewright.models.moments import Moments, measure_moments
 from tablewright.models.network import Network
 from tablewright.models.shards import Objective, Outcome, Tallies, Turn, pack, training_passes
 from tablewright.operators.splitting import SPLIT, TRAIN, VALID
 from tablewright.runtime.reuse import cached
-from tablewright.runtime.sizing import shard_count
+from tablewright.runtime.sizing import MAX_MODEL_BYTES, shard_count
 
 # The weights and optimiser state that one pass may broadcast. Networks beyond that wait for the next pass.
 MAX_BROADCAST_BYTES = 512 << 20
-# A task that trains on this many rows outweighs the cost of starting it.
-ROWS_PER_SYNC = 40_000
 
 
 @dataclass(frozen=True)
@@ -85,28 +83,26 @@ class EarlyStopping:
     def __init__(self, params: NetworkParams):
         self.params = params
         self.best_epoch, self.best_loss = 0, math.inf
-        self.progress_epoch, self.progress_loss = 0, math.inf
         self.is_over = False
 
     def record(self, epoch: int, loss: float) -> None:
         """Take note of the loss after an epoch."""
         if loss < self.best_loss or not self.best_epoch:
             self.best_epoch, self.best_loss = epoch, loss
-        if loss < self.progress_loss * (1 - self.params.min_improvement):
-            self.progress_epoch, self.progress_loss = epoch, loss
-        is_stale = epoch - self.progress_epoch >= self.params.patience
+        is_stale = epoch - self.best_epoch >= self.params.patience
         self.is_over = is_stale or math.isnan(loss) or epoch >= self.params.max_epochs
 
 
 class _Run:
-    """One candidate while it trains, `stride` epochs per pass."""
+    """One candidate while it trains."""
 
-    def __init__(self, objective: Objective, parts: list, stop_parts: list[int], stride: int):
+    def __init__(self, objective: Objective, parts: list, stop_parts: list[int]):
         self.objective = objective
         self.parts = parts
         self.stop_parts = stop_parts
-        self.stride = stride
         weights = objective.network.initial_weights()
+        if weights.nbytes * (objective.network.params.epochs_per_sync + 2) > MAX_MODEL_BYTES:
+            raise LimitError(f"a network needs over {MAX_MODEL_BYTES} bytes; use fewer units or epochs per sync")
         self.state = np.stack([weights, np.zeros_like(weights), np.zeros_like(weights)])
         self.epoch = 0
         self.stopping = EarlyStopping(objective.network.params)
@@ -114,23 +110,25 @@ class _Run:
         self.best: Fitted | None = None
 
     def turn(self) -> Turn:
-        last_epoch = min(self.epoch + self.stride, self.objective.network.params.max_epochs)
-        return Turn(self.state, range(self.epoch, last_epoch))
+        params = self.objective.network.params
+        return Turn(self.state, range(self.epoch, min(self.epoch + params.epochs_per_sync, params.max_epochs)))
 
     def take(self, outcome: Outcome) -> None:
-        """The tallies measure the state that was sent out, which spares a separate pass for validation."""
-        if self.epoch:
-            self._record(outcome.tallies)
+        """The tallies measure the weights that were sent out, which spares a separate pass for validation."""
+        first_epoch = self.epoch - len(outcome.tallies) + 1
+        for epoch, (tallies, weights) in enumerate(zip(outcome.tallies, self.state), first_epoch):
+            if epoch and not self.stopping.is_over:
+                self._record(epoch, tallies, weights)
         self.epoch = self.turn().epochs.stop
         self.state = outcome.state
 
-    def _record(self, tallies: Tallies) -> None:
+    def _record(self, epoch: int, tallies: Tallies, weights: np.ndarray) -> None:
         watched = self.stop_parts if tallies.n_rows[self.stop_parts].any() else self.objective.train_parts
-        self.stopping.record(self.epoch, _score(tallies, watched).loss)
+        self.stopping.record(epoch, _score(tallies, watched).loss)
         scores = {part: _score(tallies, [index]) for index, part in enumerate(self.parts)}
-        self.history.append(Epoch(self.epoch, scores, self.stopping.best_epoch))
-        if self.stopping.best_epoch == self.epoch:
-            self.best = Fitted(replace(self.objective.network, weights=self.state[0].copy()), scores, self.history)
+        self.history.append(Epoch(epoch, scores, self.stopping.best_epoch))
+        if self.stopping.best_epoch == epoch:
+            self.best = Fitted(replace(self.objective.network, weights=weights.copy()), scores, self.history)
 
 
 def _score(tallies: Tallies, parts: Sequence[int]) -> Score:
@@ -171,10 +169,7 @@ class Trainer:
         return float(self.moments.mean[self.parts.index(part), -1])
 
     def _start(self, candidate: Candidate) -> _Run:
-        rows_per_shard = _part_sizes(self.moments).sum() / self.n_shards
-        objective = self._objective(candidate)
-        stride = min(candidate.params.epochs_per_sync, math.ceil(ROWS_PER_SYNC / rows_per_shard))
-        return _Run(objective, self.parts, [self.parts.index(part) for part in candidate.stop_on], stride)
+        return _Run(self._objective(candidate), self.parts, [self.parts.index(part) for part in candidate.stop_on])
 
     def _objective(self, candidate: Candidate) -> Objective:
         """Scaling and class weights come from the candidate's own training parts only."""
@@ -200,25 +195,18 @@ class Trainer:
 
 
 def _next_turns(runs: Sequence[_Run]) -> dict[int, Turn]:
-    """A turn for as many of the unfinished runs as one broadcast can hold."""
-    waiting = [index for index, run in enumerate(runs) if not run.stopping.is_over]
-    sizes = accumulate(runs[index].state.nbytes for index in waiting)
-    turns = {index: runs[index].turn() for index, size in zip(waiting, sizes) if size <= MAX_BROADCAST_BYTES}
-    if waiting and not turns:
-        raise LimitError(f"a network needs more than {MAX_BROADCAST_BYTES} bytes; use fewer units or levels")
-    return turns
+    """A turn for the first unfinished run, and for as many others as one broadcast can hold."""
+    waiting = [(index, run.turn()) for index, run in enumerate(runs) if not run.stopping.is_over]
+    n_fitting = sum(size <= MAX_BROADCAST_BYTES for size in accumulate(turn.n_bytes for _, turn in waiting))
+    return dict(waiting[: max(1, n_fitting)])
 
 
 def _moments(rows: DataFrame, n_parts: int, n_numbers: int, classes: Sequence | None) -> Moments:
-    """Per part, the moments of each number, and then of each class indicator or twice of the label.
-
-    The first copy of a label is without its extremes, for scaling. The second is as it is, for reporting.
-    """
+    """Per part, the moments of each number, and then of each class indicator or of the label."""
     label = F.col("label")
-    targets = [(label == index).cast("double") for index in range(len(classes))] if classes else [label, label]
+    targets = [(label == index).cast("double") for index in range(len(classes))] if classes else [label]
     values = F.concat("numbers", F.array(*targets))
-    n_trimmed = n_numbers if classes else n_numbers + 1
-    return typical_moments(rows, F.col("part"), values, (n_parts, n_numbers + len(targets)), n_trimmed)
+    return measure_moments(rows, F.col("part"), values, (n_parts, n_numbers + len(targets)))
 
 
 def _part_sizes(moments: Moments) -> np.ndarray:
@@ -244,7 +232,7 @@ def network_trainer(
         space.features.texts().alias("texts"),
     ).dropna(subset=["part", "label"])
     moments = _moments(rows, len(parts), len(space.features.numeric), classes)
-    n_shards = shard_count(df.sparkSession, int(_part_sizes(moments).sum()))
+    n_shards = shard_count(int(_part_sizes(moments).sum()))
     with cached(pack(rows, space, n_shards)) as blocks:
         yield Trainer(space, classes, list(parts), moments, blocks, n_shards)
 

@@ -50,7 +50,7 @@ class Layout:
         """Learn the non-null levels in one pass. Text sorts by code point and numbers by size; no level is dropped."""
         coded = [name for name in categorical if isinstance(df.schema[name].dataType, T.NumericType)]
         order = [
-            F.array_position(F.lit(list(categorical)), F.col("column_name")),
+            F.array_position(F.lit(list(categorical)).cast("array<string>"), F.col("column_name")),
             F.when(F.col("column_name").isin(coded), F.col("level").try_cast("double")),
             "level",
         ]

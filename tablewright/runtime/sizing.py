@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterable, Sequence
 
@@ -13,16 +14,18 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from tablewright.errors import LimitError
 from tablewright.functions.columns import column
+from tablewright.runtime.reuse import cached
 
 # Below this many bytes per core, a file scan has too few splits to keep every core busy.
 SMALL_INPUT_BYTES_PER_CORE = 16 << 20
-# A training task gets at least and at most about this many rows.
-MIN_SHARD_ROWS = 750
+# A training task gets at most about this many rows.
 MAX_SHARD_ROWS = 250_000
 # Spark's own threshold has to allow for wrong estimates. A table that was measured may be this large.
 MEASURED_BROADCAST_BYTES = 64 << 20
 # What a row takes in a join's hash table besides its fields.
 ROW_OVERHEAD_BYTES = 32
+# Every task that trains or scores holds a whole model, so no model may be larger than this.
+MAX_MODEL_BYTES = 2 << 30
 
 
 def collect_bounded(df: DataFrame, limit: int, what: str) -> list[Row]:
@@ -33,6 +36,14 @@ def collect_bounded(df: DataFrame, limit: int, what: str) -> list[Row]:
     return rows
 
 
+def collect_model_part(df: DataFrame, what: str) -> pa.Table:
+    """A table that becomes part of a model, such as the names of its inputs, after measuring that it can."""
+    with cached(df):
+        if measured_bytes(df) > MAX_MODEL_BYTES:
+            raise LimitError(f"the {what} take more than the {MAX_MODEL_BYTES} bytes that a model may have")
+        return df.toArrow()
+
+
 def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | T.StructType) -> DataFrame:
     """A few rows of parameters or metrics as a DataFrame whose exact size the optimiser knows."""
     struct = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
@@ -81,10 +92,13 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(cores)
 
 
-def shard_count(spark: SparkSession, n_rows: int, n_fits: int = 1) -> int:
-    """How many tasks each of `n_fits` simultaneous fits gets: its share of the cores, or more if memory needs it."""
-    busy_cores = min(-(-spark.sparkContext.defaultParallelism // n_fits), n_rows // MIN_SHARD_ROWS)
-    return max(2, busy_cores, -(-n_rows // MAX_SHARD_ROWS))
+def shard_count(n_rows: int, n_fits: int = 1) -> int:
+    """How many tasks each of `n_fits` simultaneous fits gets.
+
+    The shards shape a model, so their number follows the rows alone and not the cluster: by their cube root, until
+    the shards are full.
+    """
+    return max(2, math.ceil(math.cbrt(n_rows) / 4 / n_fits), -(-n_rows // MAX_SHARD_ROWS))
 
 
 def task_count(spark: SparkSession) -> int:

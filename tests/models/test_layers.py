@@ -72,7 +72,7 @@ def test_every_optimizer_learns_at_every_width(optimizer, hidden, activation):
         ([5, 3, math.nan], {}, 2),
         ([math.nan], {}, 1),
         ([5, 4, 3], {"max_epochs": 3}, 3),
-        ([100, 99.9, 99.8], {"patience": 2, "min_improvement": 0.01}, 3),
+        ([100, 99.999, 99.998, 100, 100], {"patience": 2}, 3),
     ],
 )
 def test_training_ends_exactly_at_the_last_loss(losses, settings, best):

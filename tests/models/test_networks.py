@@ -8,6 +8,7 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 from pyspark.sql import functions as F
 
 from tablewright.errors import InputError
@@ -17,6 +18,7 @@ from tablewright.models.inputs import Features, FeatureSpace
 from tablewright.models.layers import NetworkParams
 from tablewright.models.linear import LinearModel
 from tablewright.models.network import Network
+from tablewright.models.search import tune_network
 from tablewright.models.trainer import Candidate, network_trainer
 from tablewright.operators.evaluation import mse
 from tablewright.operators.splitting import TEST, TRAIN, VALID, in_split
@@ -119,15 +121,50 @@ def test_word_order_matters(table):
         assert trainer.fit([Candidate(replace(PARAMS, max_epochs=30))])[0].scores[TRAIN].accuracy > 0.95
 
 
-def test_levels_beyond_the_limit_share_hashed_weights(spark):
-    level = F.col("id") % 12
-    rows = spark.range(1_200).select(
-        "id", level.cast("string").alias("level"), level.alias("y"), F.lit(TRAIN).alias("split_name")
-    )
-    space = FeatureSpace.fit(rows, Features(categorical=["level"]), max_levels=3)
-    assert len(space.levels["level"]) == 3
+def test_each_of_many_levels_has_its_own_weights_and_an_unseen_one_counts_as_null(spark, table):
+    rows = spark.range(60_000).selectExpr("id", "string(id) as level", "id % 2 as y", "'train' as split_name")
+    space = FeatureSpace.fit(rows, Features(categorical=["level"]), min_word_count=7)
+    assert len(space.levels["level"]) == 60_000
     with network_trainer(rows, "id", "y", space) as trainer:
-        assert trainer.fit([Candidate(replace(PARAMS, max_epochs=20))])[0].scores[TRAIN].loss < 0.5
+        network = trainer.fit([Candidate(replace(BRIEF, hidden=[4], dropout=[0.0], batch_size=512))])[0].network
+    means = dict(network.transform(rows).groupBy("y").agg(F.avg(F.col("outputs")[0])).collect())
+    assert means[1] > means[0]
+    unknown = table("level string", [(None,), ("new",), ("other",)])
+    assert network.transform(unknown).select("outputs").distinct().count() == 1
+
+
+def test_a_bag_reads_the_first_of_a_hundred_words(table):
+    rng = random.Random(0)
+    texts = [[rng.choice(["wet", "dry"]), *rng.choices(["a", "b", "c", "d"], k=99)] for _ in range(1_000)]
+    rows = table("id int, words array<string>, y string", [(n, words, words[0]) for n, words in enumerate(texts)])
+    space = FeatureSpace.fit(rows, Features(sequence="words"))
+    with network_trainer(rows.withColumn("split_name", F.lit(TRAIN)), "id", "y", space, ["dry", "wet"]) as trainer:
+        (fitted,) = trainer.fit([Candidate(replace(PARAMS, max_epochs=30))])
+    assert fitted.scores[TRAIN].accuracy > 0.95
+    wordless = table("words array<string>", [(None,), ([],), (["new", None],)])
+    assert fitted.network.transform(wordless).select("outputs").distinct().count() == 1
+
+
+def test_a_searched_network_logs_every_epoch_and_stops_patience_epochs_after_the_best(planted, space):
+    with network_trainer(planted, "id", "y", space) as trainer:
+        history = tune_network(trainer, 1, hidden=[8], dropout=[0.5], patience=3).history
+    assert [epoch.number for epoch in history] == list(range(1, len(history) + 1))
+    assert min(history, key=lambda epoch: epoch.scores[VALID].loss).number == len(history) - 3
+
+
+def test_weights_do_not_depend_on_the_number_of_cores(planted, space, monkeypatch):
+    usual = brief_weights(planted, space)
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 2)
+    np.testing.assert_array_equal(brief_weights(planted, space), usual)
+
+
+def test_extreme_values_are_read_as_they_are(spark, table, planted, fits, out):
+    LinearModel.fit_regressor(table("x int, y int", [(x, 2 * x) for x in range(10)]), "y", ["x"], []).save(out)
+    scored = LinearModel.load(spark, out).transform(table("x int", [(140,), (150,), (10**6,), (None,)]))
+    assert [row.outputs[0] for row in scored.collect()] == pytest.approx([280, 300, 2e6, 9], rel=1e-4)
+    rows = planted.where("id = 0").withColumn("x1", F.explode(F.lit([10.0, 100.0, 1_000.0])))
+    low, middle, high = (row.outputs[0] for row in fits[0].network.transform(rows).collect())
+    assert high - middle > 5 * (middle - low) > 0
 
 
 def test_nothing_to_train_on(planted, space):

@@ -33,7 +33,7 @@ def test_a_bounded_collect_fails_rather_than_cuts(spark):
 def test_large_inputs_are_not_spread_and_get_enough_shards(spark):
     large = spark.range(10**12)
     assert spread(large) is large
-    assert shard_count(spark, 10**12) * MAX_SHARD_ROWS >= 10**12
+    assert shard_count(10**12) * MAX_SHARD_ROWS >= 10**12
 
 
 def test_cache_is_released(spark):
