@@ -16,12 +16,13 @@ from pyspark.sql import functions as F
 from tablewright.functions.classes import class_index
 from tablewright.functions.randomness import DEFAULT_SEED
 from tablewright.models.dense_inputs import INPUTS, with_vector
+from tablewright.models.forest_grid import MAX_DEPTH
 from tablewright.operators.validation import check_classes
 
 LEARNERS: dict[str, Callable[[], Estimator]] = {
     "gaussian_naive_bayes": lambda: NaiveBayes(modelType="gaussian"),
-    "decision_tree": lambda: DecisionTreeClassifier(maxDepth=10, seed=DEFAULT_SEED),
-    "random_forest": lambda: RandomForestClassifier(numTrees=10, maxDepth=10, seed=DEFAULT_SEED),
+    "decision_tree": lambda: DecisionTreeClassifier(maxDepth=MAX_DEPTH, seed=DEFAULT_SEED),
+    "random_forest": lambda: RandomForestClassifier(numTrees=10, maxDepth=MAX_DEPTH, seed=DEFAULT_SEED),
 }
 
 

@@ -15,16 +15,15 @@ from tablewright.functions.columns import ColumnOrName, column, constant, finite
 from tablewright.functions.randomness import DEFAULT_SEED, draw
 from tablewright.models.inputs import Features
 from tablewright.operators.encoding import level_key
-from tablewright.operators.joins import lookup, lookup_each
+from tablewright.operators.joins import lookup_each
 from tablewright.operators.reshaping import melt_levels, melt_numbers
 from tablewright.runtime.reuse import cached
-from tablewright.runtime.sizing import collect_bounded, shard_count
+from tablewright.runtime.sizing import shard_count
 from tablewright.runtime.workspace import settle
 from tablewright.sources.files import read_json, write_json
 from tablewright.sources.store import read_parquet, write_parquet
 
 INPUTS = "inputs"
-MAX_INDICATORS = 10_000
 # An effect is shrunk toward zero as if this many more rows had shown none, which keeps rare levels from overfitting.
 PRIOR_ROWS = 20.0
 
@@ -41,41 +40,25 @@ def filled_numbers(means: Mapping[str, float]) -> Column:
     return F.zip_with(Features(list(means)).numbers(), fills, lambda value, fill: F.coalesce(finite(value), fill))
 
 
+def means_filled(means: Mapping[str, float]) -> dict[str, Column]:
+    """Each of the named columns with its mean in the gaps."""
+    return {name: F.coalesce(finite(name), F.lit(mean)) for name, mean in means.items()}
+
+
 @dataclass(frozen=True)
-class IndicatorInputs:
-    """Mean-filled numbers followed by a 0/1 indicator per level, for when each level has to be judged on its own."""
+class NumberInputs:
+    """Mean-filled numbers."""
 
     means: dict[str, float]
-    levels: dict[str, list[str]]
 
     @classmethod
-    def fit(cls, train: DataFrame, numeric: Sequence[str], categorical: Sequence[str] = ()) -> IndicatorInputs:
-        """Learn the means and levels. Beyond `MAX_INDICATORS` levels, use `EffectInputs`."""
-        levels = {name: [] for name in categorical}
-        if categorical:
-            found = melt_levels(train, categorical).dropna().distinct()
-            for name, level in sorted(collect_bounded(found, MAX_INDICATORS, "levels for dense indicators")):
-                levels[name].append(level)
-        return cls(column_means(train, numeric), levels)
-
-    @property
-    def names(self) -> list[str]:
-        """The name of each input."""
-        return [*self.means, *(f"{name}_{level}" for name, levels in self.levels.items() for level in levels)]
-
-    @property
-    def sources(self) -> list[str]:
-        """The column behind each input."""
-        return [*self.means, *(name for name, levels in self.levels.items() for _ in levels)]
+    def fit(cls, train: DataFrame, numeric: Sequence[str]) -> NumberInputs:
+        """Learn the means."""
+        return cls(column_means(train, numeric))
 
     def transform(self, df: DataFrame) -> DataFrame:
         """Add the `inputs` list."""
-
-        def indicators(name: str) -> Column:
-            levels = constant(self.levels[name], "array<string>")
-            return F.transform(levels, lambda level: level.eqNullSafe(column(name).cast("string")).cast("double"))
-
-        return df.withColumn(INPUTS, F.concat(filled_numbers(self.means), *map(indicators, self.levels)))
+        return df.withColumn(INPUTS, filled_numbers(self.means))
 
 
 @dataclass(frozen=True)
@@ -128,35 +111,6 @@ class EffectInputs:
         return cls(**read_json(spark, f"{path}/inputs.json"), effects=read_parquet(spark, f"{path}/effects"))
 
 
-def condense(entries: DataFrame, key: str, labels: DataFrame, n_strongest: int) -> DataFrame:
-    """Turn a sparse matrix of `(key, feature, value)` of any width into short `inputs`, without ignoring a feature.
-
-    The features most related to the training `labels`, `(key, label)`, keep an input each. All others are summed into a
-    last one, each weighted by its own shrunk regression slope. Features that no training row has vanish.
-    """
-    centred = labels.withColumn("label", F.col("label") - (labels.agg(F.avg("label")).first()[0] or 0.0))
-    covariance, spread = F.sum(F.col("value") * F.col("label")), F.sum(F.col("value") ** 2) + PRIOR_ROWS
-    slopes = settle(
-        entries.join(centred, key)
-        .groupBy("feature")
-        .agg((covariance / spread).alias("slope"), (covariance**2 / spread).alias("strength"))
-    )
-    strongest = [row.feature for row in slopes.orderBy(F.desc("strength"), "feature").take(n_strongest)]
-    is_strong = F.col("feature").isin(strongest)
-    per_row = (
-        lookup(entries, slopes.select("feature", "slope"), "feature", "inner")
-        .groupBy(column(key))
-        .agg(
-            F.map_from_entries(F.collect_list(F.when(is_strong, F.struct("feature", "value")))).alias("own"),
-            # Rounding hides the order of summation, so that equal rows get equal inputs.
-            F.round(F.sum(F.when(is_strong, 0.0).otherwise(F.col("value") * F.col("slope"))), 9).alias("rest"),
-        )
-    )
-    names = constant(strongest + [None] * (n_strongest - len(strongest)), "array<string>")
-    own = F.transform(names, lambda name: F.coalesce(F.col("own")[name], F.lit(0.0)))
-    return per_row.select(column(key), F.array_append(own, F.col("rest")).alias(INPUTS))
-
-
 def with_vector(df: DataFrame) -> DataFrame:
     """Add `inputs` as the MLlib vector `features`, unless it is there already."""
     return df if "features" in df.columns else df.withColumn("features", array_to_vector(INPUTS))
@@ -164,7 +118,7 @@ def with_vector(df: DataFrame) -> DataFrame:
 
 @contextmanager
 def fitting_rows(df: DataFrame, key: ColumnOrName, *columns: ColumnOrName, n_fits: int = 1) -> Iterator[DataFrame]:
-    """The `inputs`, their `features` vector and the named columns, evenly dealt and cached for MLlib's many passes.
+    """Any `inputs`, the `features` vector and the named columns, evenly dealt and cached for MLlib's many passes.
 
     MLlib samples by partition and row order. Both follow the key here, so fits are repeatable. Every
     partition shuffles statistics for every tree node, so `n_fits` that run at the same time get fewer partitions each.
@@ -172,11 +126,8 @@ def fitting_rows(df: DataFrame, key: ColumnOrName, *columns: ColumnOrName, n_fit
     n_rows = df.count()
     if not n_rows:
         raise InputError("there are no labelled rows to train on")
-    rows = df.select(INPUTS, *map(column, columns), draw(key, DEFAULT_SEED, "shards").alias("_draw"))
-    dealt = (
-        rows.repartition(shard_count(df.sparkSession, n_rows, n_fits), "_draw")
-        .sortWithinPartitions("_draw")
-        .drop("_draw")
-    )
+    inputs = INPUTS if INPUTS in df.columns else "features"
+    rows = df.select(inputs, *map(column, columns), draw(key, DEFAULT_SEED, "shards").alias("_draw"))
+    dealt = rows.repartition(shard_count(n_rows, n_fits), "_draw").sortWithinPartitions("_draw").drop("_draw")
     with cached(with_vector(settle(dealt))) as ready:
         yield ready

@@ -1,34 +1,24 @@
-"""Scoring a whole grid of random forests from very few fits.
-
-A forest's first n trees are a forest of n trees, and a tree read only down to depth d is a tree grown to depth d. So
-for each number of features per split, only the largest and deepest forest of the grid is fitted.
-"""
+"""Cross-validating a grid of random forests, each of them one MLlib fit per fold."""
 
 from __future__ import annotations
 
+import itertools
+import statistics
 from collections.abc import Sequence
 from typing import NamedTuple
 
-import numpy as np
-import pyarrow as pa
-from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.classification import RandomForestClassifier
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.errors import LimitError
 from tablewright.functions.randomness import DEFAULT_SEED
-from tablewright.models.dense_inputs import INPUTS, with_vector
-from tablewright.models.tuning import Metric
-from tablewright.runtime.arrays import as_lists, as_matrix
+from tablewright.models.dense_inputs import with_vector
+from tablewright.models.tuning import Metric, MetricEvaluator
 from tablewright.runtime.reuse import side_by_side
-from tablewright.runtime.workspace import output_folder
 
 UNLIMITED = 0
 # The deepest tree that MLlib can grow.
 MAX_DEPTH = 30
-# A leaf holds at least this share of the rows, so that trees of unlimited depth don't grow with the data.
-MIN_LEAF_SHARE = 1 / 2_000
-MAX_NODES = 2_000_000
 
 
 class ForestShape(NamedTuple):
@@ -38,96 +28,35 @@ class ForestShape(NamedTuple):
     max_features: int
     max_depth: int
 
-    @property
-    def depth(self) -> int:
-        """The depth that trees are really grown to."""
-        return MAX_DEPTH if self.max_depth == UNLIMITED else self.max_depth
-
-
-class _Nodes(NamedTuple):
-    """All nodes of a forest. Both children of a leaf are the leaf itself."""
-
-    roots: np.ndarray
-    feature: np.ndarray
-    threshold: np.ndarray
-    children: np.ndarray
-    class_shares: np.ndarray
-
-
-def _read_nodes(spark: SparkSession, forest: RandomForestClassificationModel) -> _Nodes:
-    """The inner nodes' class counts are only to be had from a forest's saved form."""
-    if forest.totalNumNodes > MAX_NODES:
-        raise LimitError(f"more than {MAX_NODES} tree nodes")
-    path = output_folder(spark, None, "forest")
-    forest.save(path)
-    table = spark.read.parquet(f"{path}/data").select(
-        "treeID",
-        "nodeData.id",
-        "nodeData.impurityStats",
-        "nodeData.split.featureIndex",
-        F.array("nodeData.leftChild", "nodeData.rightChild").alias("children"),
-        F.coalesce(F.get("nodeData.split.leftCategoriesOrThreshold", 0), F.lit(0.0)).alias("threshold"),
-    )
-    nodes = table.toArrow().sort_by([("treeID", "ascending"), ("id", "ascending")]).combine_chunks().to_batches()[0]
-    place, own_id = np.arange(len(nodes)), nodes["id"].to_numpy()
-    children = as_matrix(nodes["children"], 2).astype(int)
-    counts = as_matrix(nodes["impurityStats"], forest.numClasses)
-    return _Nodes(
-        roots=place[own_id == 0],
-        feature=np.maximum(nodes["featureIndex"].to_numpy(), 0),
-        threshold=nodes["threshold"].to_numpy(),
-        children=np.where(children < 0, place[:, None], children + (place - own_id)[:, None]),
-        class_shares=counts / np.maximum(counts.sum(axis=1, keepdims=True), 1e-300),
-    )
-
-
-def _votes(nodes: _Nodes, inputs: np.ndarray, shapes: Sequence[ForestShape]) -> np.ndarray:
-    """The class that each shape predicts for each row, from walking all trees one level at a time."""
-    at, rows = np.tile(nodes.roots, (len(inputs), 1)), np.arange(len(inputs))[:, None]
-    votes = np.zeros((len(inputs), len(shapes)), np.int32)
-    for depth in range(1, max(shape.depth for shape in shapes) + 1):
-        at = nodes.children[at, (inputs[rows, nodes.feature[at]] > nodes.threshold[at]).astype(int)]
-        for index, shape in enumerate(shapes):
-            if shape.depth == depth:
-                votes[:, index] = nodes.class_shares[at[:, : shape.n_trees]].sum(axis=1).argmax(axis=1)
-    return votes
-
-
-def score_forests(
-    train: DataFrame, held_out: DataFrame, shapes: Sequence[ForestShape], metric: Metric
-) -> list[float | None]:
-    """The held-out score of shapes that share `max_features`, on rows of `inputs` and a class index `label`."""
-    forest = RandomForestClassifier(
-        numTrees=max(shape.n_trees for shape in shapes),
-        maxDepth=max(shape.depth for shape in shapes),
-        featureSubsetStrategy=str(shapes[0].max_features),
-        minWeightFractionPerNode=MIN_LEAF_SHARE,
-        cacheNodeIds=True,
-        seed=DEFAULT_SEED,
-    ).fit(with_vector(train).select("features", "label"))
-    nodes, n_inputs = _read_nodes(train.sparkSession, forest), forest.numFeatures
+    def learner(self) -> RandomForestClassifier:
+        """The estimator of this shape."""
+        return RandomForestClassifier(
+            numTrees=self.n_trees,
+            featureSubsetStrategy=str(self.max_features),
+            maxDepth=MAX_DEPTH if self.max_depth == UNLIMITED else self.max_depth,
+            seed=DEFAULT_SEED,
+        )
 
-    @F.arrow_udf("array<int>")
-    def forest_votes(inputs: pa.Array) -> pa.Array:
-        return as_lists(_votes(nodes, as_matrix(inputs, n_inputs), shapes))
 
-    predictions = held_out.select("label", F.posexplode(forest_votes(INPUTS)).alias("shape", "predicted"))
-    scores = dict(predictions.groupBy("shape").agg(metric.aggregate(F.col("label"), F.col("predicted"))).collect())
-    return [scores.get(index) for index in range(len(shapes))]
+def score_forest(train: DataFrame, held_out: DataFrame, shape: ForestShape, metric: Metric) -> float | None:
+    """A forest's held-out score, on rows of `inputs` and a class index `label`."""
+    # A copy leaves the training summary behind, which would otherwise be sent along to every task.
+    forest = shape.learner().fit(with_vector(train).select("features", "label")).copy()
+    return MetricEvaluator(metric).evaluate(forest.transform(with_vector(held_out)))
 
 
 def cross_validate_forests(
     rows: DataFrame, n_folds: int, grid: Sequence[ForestShape], metric: Metric
 ) -> dict[ForestShape, float | None]:
     """Each shape's score, averaged over the rows' `fold` column."""
-    costliest_first = sorted({shape.max_features for shape in grid}, reverse=True)
-    families = [[shape for shape in grid if shape.max_features == n] for n in costliest_first]
 
-    def run(task: tuple[int, list[ForestShape]]) -> dict[ForestShape, float | None]:
-        fold, shapes = task
+    def run(fit: tuple[ForestShape, int]) -> float | None:
+        shape, fold = fit
         is_held_out = F.col("fold") == fold
-        return dict(zip(shapes, score_forests(rows.where(~is_held_out), rows.where(is_held_out), shapes, metric)))
+        return score_forest(rows.where(~is_held_out), rows.where(is_held_out), shape, metric)
 
-    results = side_by_side(rows.sparkSession, run, [(fold, shapes) for shapes in families for fold in range(n_folds)])
-    fold_scores = {shape: [result[shape] for result in results if result.get(shape) is not None] for shape in grid}
-    return {shape: sum(scores) / len(scores) if scores else None for shape, scores in fold_scores.items()}
+    fits, fold_scores = list(itertools.product(grid, range(n_folds))), {shape: [] for shape in grid}
+    for (shape, _), score in zip(fits, side_by_side(rows.sparkSession, run, fits)):
+        if score is not None:
+            fold_scores[shape].append(score)
+    return {shape: statistics.fmean(scores) if scores else None for shape, scores in fold_scores.items()}

@@ -28,7 +28,7 @@ from tablewright.runtime.sizing import spread
 from tablewright.runtime.workspace import output_folder, settle
 from tablewright.sources.store import save_table
 
-EXPLAINED_NETWORK = NetworkParams(hidden=[64], dropout=[0.1], epochs_per_sync=5, patience=10, min_improvement=0.02)
+EXPLAINED_NETWORK = NetworkParams(hidden=[64], dropout=[0.1], epochs_per_sync=5, patience=10)
 APPEAL_FEATURES = ["gr_liv_area", "overall_qual", "garage_cars"]
 
 

@@ -16,8 +16,8 @@ from tablewright.functions.classes import class_index
 from tablewright.functions.columns import finite
 from tablewright.functions.randomness import DEFAULT_SEED
 from tablewright.models.comparison import LEARNERS, LearnerResult, try_learner
-from tablewright.models.dense_inputs import IndicatorInputs, fitting_rows
-from tablewright.models.forest_grid import UNLIMITED, ForestShape, cross_validate_forests, score_forests
+from tablewright.models.dense_inputs import NumberInputs, fitting_rows
+from tablewright.models.forest_grid import UNLIMITED, ForestShape, cross_validate_forests, score_forest
 from tablewright.models.inputs import Features, FeatureSpace
 from tablewright.models.layers import NetworkParams
 from tablewright.models.trainer import Candidate, cross_validate_network, network_trainer
@@ -50,7 +50,7 @@ from tablewright.runtime.workspace import output_folder, settle
 from tablewright.sources.store import new_version, save_report
 
 PRICE_NETWORK = NetworkParams(hidden=[64, 32], dropout=[0.25, 0.25], batch_size=64, patience=10)
-FOLD_NETWORK = NetworkParams(hidden=[32], dropout=[0.0], epochs_per_sync=5, patience=5, min_improvement=0.01)
+FOLD_NETWORK = NetworkParams(hidden=[32], dropout=[0.0], epochs_per_sync=5, patience=5)
 FOREST_GRID = [ForestShape(*shape) for shape in itertools.product([10, 20, 30], [3, 4, 5, 14], [5, 6, 7, UNLIMITED])]
 UNTUNED_FOREST = ForestShape(n_trees=10, max_features=3, max_depth=UNLIMITED)
 
@@ -136,7 +136,7 @@ def _zoning_examples(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Dat
     """The labelled train and test houses, with the measures as `inputs` and the zoning as a class index `label`."""
     houses = read_split_houses(spark, data_dir, TRAIN, TEST).dropna(subset=ZONING)
     houses = settle(houses.select(KEY, SPLIT, ZONING, *MEASURES))
-    inputs = IndicatorInputs.fit(houses.where(in_split(TRAIN)), MEASURES)
+    inputs = NumberInputs.fit(houses.where(in_split(TRAIN)), MEASURES)
     examples = inputs.transform(houses).withColumn("label", class_index(ZONING, check_classes(houses, ZONING)))
     examples = examples.drop(ZONING, *MEASURES)
     return examples.where(in_split(TRAIN)), examples.where(in_split(TEST))
@@ -153,13 +153,13 @@ def forest_grid_search(
     train, test = _zoning_examples(spark, data_dir)
     dealt = with_stratified_folds(train, KEY, "label", n_folds)
     with fitting_rows(dealt, KEY, "label", "fold", n_fits=DEFAULT_PARALLEL_JOBS) as rows:
-        cv_scores, (untuned,) = together(
+        cv_scores, untuned = together(
             spark,
             lambda: cross_validate_forests(rows, n_folds, grid, metric),
-            lambda: score_forests(rows, test, [UNTUNED_FOREST], metric),
+            lambda: score_forest(rows, test, UNTUNED_FOREST, metric),
         )
         best = metric.best(cv_scores)
-        (tuned,) = score_forests(rows, test, [best], metric)
+        tuned = score_forest(rows, test, best, metric)
     results = [
         (*shape, score, shape == best, tuned if shape == best else None, untuned) for shape, score in cv_scores.items()
     ]

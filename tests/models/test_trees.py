@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 import pytest
 from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.linalg import SparseVector
 from pyspark.sql import functions as F
 
 from tablewright.functions.classes import class_index, top_class
 from tablewright.functions.randomness import DEFAULT_SEED
-from tablewright.models.boosting import BoostedTrees, BoostingParams
+from tablewright.models.boosting import BoostedTrees, BoostingParams, patient_history
 from tablewright.models.comparison import LEARNERS, try_learner
-from tablewright.models.dense_inputs import EffectInputs, IndicatorInputs, condense, fitting_rows
-from tablewright.models.elimination import eliminate, falling_sizes
-from tablewright.models.forest_grid import ForestShape, score_forests
+from tablewright.models.dense_inputs import EffectInputs, fitting_rows
+from tablewright.models.elimination import SubsetForest, eliminate, falling_sizes
+from tablewright.models.forest_grid import UNLIMITED, ForestShape, score_forest
+from tablewright.models.sparse_inputs import IndicatorInputs, TermInputs
 from tablewright.models.tuning import MICRO_F_SCORE, Metric
-from tablewright.operators.evaluation import accuracy, mse
+from tablewright.operators.evaluation import accuracy, binary_measures, mse
 from tablewright.operators.splitting import TEST, TRAIN, in_split
 from tests.support.plans import physical_plan
 from tests.support.planted import KINDS, NUMBERS
@@ -43,11 +47,35 @@ def test_one_ensemble_gives_probabilities_for_all_classes(spark, examples, out):
     )
 
 
-def test_boosting_stops_when_the_valid_rows_gain_nothing(examples):
-    rows = examples.withColumns({"is_valid": ~in_split(TRAIN), "luck": F.xxhash64("id") % 10})
-    assert BoostedTrees.fit_regressor(rows, "luck", BoostingParams(), "is_valid").trees.getNumTrees < 5
-    fitted = BoostedTrees.fit_regressor(rows, "y", FEW_TREES, "is_valid")
-    assert fitted.transform(rows).agg(mse("y", F.col("outputs")[0]) / F.var_pop("y")).first()[0] < 0.35
+def test_boosting_goes_on_while_the_valid_rows_gain(examples):
+    rows = examples.withColumn("luck", F.xxhash64("id") % 10)
+
+    def history(label: str) -> tuple[list[float], BoostingParams]:
+        def errors(params: BoostingParams) -> list[float]:
+            trees = BoostedTrees.fit_regressor(rows.where(in_split(TRAIN)), label, params)
+            return trees.errors_by_tree(rows.where(~in_split(TRAIN)))
+
+        return patient_history(errors, replace(FEW_TREES, n_trees=12), patience=3)
+
+    errors, best = history("luck")
+    assert len(errors) == best.n_trees + 3 < 12
+    errors, best = history("y")
+    assert len(errors) == 12 and errors[best.n_trees - 1] == min(errors) < 0.6 * errors[0]
+
+
+def test_the_auc_after_each_tree_is_that_of_the_ensemble_cut_there(examples):
+    rows = examples.withColumn("label", F.least("label", F.lit(1)))
+    aucs = BoostedTrees.fit_classifier(rows, "label", 2, FEW_TREES).aucs_by_tree(rows, "label")
+    scored = BoostedTrees.fit_classifier(rows, "label", 2, replace(FEW_TREES, n_trees=2)).transform(rows)
+    cut = binary_measures(scored.withColumn("p", F.col("outputs")[1]), "label", "p").first().auc
+    assert len(aucs) == 4 and aucs[1] == pytest.approx(cut) and aucs[3] > aucs[0]
+
+
+def test_a_minimum_gain_prunes_splits(examples):
+    free, pruned = (
+        BoostedTrees.fit_classifier(examples, "label", 3, replace(FEW_TREES, min_gain=gain)).trees for gain in (0, 10)
+    )
+    assert free.totalNumNodes > pruned.totalNumNodes > pruned.getNumTrees
 
 
 def test_level_effects_shrink_rare_levels_and_ignore_unseen_ones(spark, table, out):
@@ -62,11 +90,24 @@ def test_level_effects_shrink_rare_levels_and_ignore_unseen_ones(spark, table, o
     )
 
 
-def test_condensing_ignores_no_feature(table):
-    entries = [(1, "strong", 2.0), (1, "up", 1.0), (2, "down", 1.0), (3, "up", 3.0), (3, "unseen", 9.0)]
-    labels = table("id int, label double", [(1, 1.0), (2, 0.0)])
-    inputs = condense(table("id int, feature string, value double", entries), "id", labels, n_strongest=1)
-    assert_same_rows(inputs, [(1, [2.0, 0.5 / 21]), (2, [0.0, -0.5 / 21]), (3, [0.0, 1.5 / 21])])
+def test_every_training_term_and_level_is_an_input_of_its_own(spark, table, out):
+    schema, many = "id int, words array<string>, level string", [f"w{n}" for n in range(3_000)]
+    TermInputs.fit(table(schema, [(1, many, "x"), (2, ["a"], "y")]), ["level"]).save(out)
+    rows = table(schema, [(1, many, "x"), (2, ["a", "new", "a"], "new"), (3, None, "y")])
+    encoded = TermInputs.load(spark, out).transform(rows, "id").orderBy("id")
+    wide, single, wordless = (row.features for row in encoded.collect())
+    assert wide.numNonzeros() == 3_001
+    assert (single, wordless) == (SparseVector(3_003, {2: 1.0}), SparseVector(3_003, {1: 1.0}))
+
+
+def test_a_forest_weighs_each_of_over_ten_thousand_levels(spark):
+    columns = ["id", *(f"if(id % 5 = {n}, 'usual', string(id)) as c{n}" for n in range(5)), "int(id % 5 = 3) as label"]
+    rows = spark.range(2_600).selectExpr(*columns)
+    inputs = IndicatorInputs.fit(rows, [], [f"c{n}" for n in range(5)])
+    names, _ = inputs.describe()
+    with fitting_rows(inputs.transform(rows), "id", "label") as ready:
+        forest = SubsetForest.fit(ready, range(len(names)), numTrees=1, maxDepth=1, featureSubsetStrategy="all")
+    assert len(names) == 10_405 and names[forest.strongest(1)[0]] == "c3_usual"
 
 
 def test_elimination_keeps_the_planted_features(examples):
@@ -76,10 +117,11 @@ def test_elimination_keeps_the_planted_features(examples):
     assert not {NUMBERS.index("noise"), NUMBERS.index("constant")} & set(path[1])
 
 
-def test_a_forest_read_in_full_scores_like_mllib_and_a_stump_worse(examples):
+def test_a_grid_point_is_an_uncapped_mllib_forest_and_a_stump_scores_worse(examples):
     train, test = examples.where(in_split(TRAIN)), examples.where(in_split(TEST))
     forest = RandomForestClassifier(numTrees=5, maxDepth=4, featureSubsetStrategy="3", seed=DEFAULT_SEED).fit(train)
-    whole, stump = score_forests(train, test, [ForestShape(5, 3, 4), ForestShape(1, 3, 1)], MICRO_F_SCORE)
+    whole, stump = (score_forest(train, test, ForestShape(*shape), MICRO_F_SCORE) for shape in [(5, 3, 4), (1, 3, 1)])
+    assert ForestShape(5, 3, UNLIMITED).learner().getMinWeightFractionPerNode() == 0
     assert stump < whole == forest.copy().transform(test).agg(accuracy("label", "prediction")).first()[0]
 
 

@@ -5,7 +5,6 @@ from __future__ import annotations
 import pandas as pd
 import pytest
 
-from tablewright.models.forest_grid import UNLIMITED, ForestShape
 from tablewright.plans.houses import explanations, models, selection
 from tablewright.plans.houses.tables import CATEGORIES, MEASURES
 from tablewright.sources.delimited import read_csv
@@ -54,11 +53,10 @@ def test_ridge_cross_validation(spark, rough_data, houses):
 
 
 def test_forest_grid_search(spark, small_data):
-    grid = [ForestShape(n_trees, 5, depth) for n_trees in (1, 10) for depth in (1, 5, UNLIMITED)]
-    result = models.forest_grid_search(spark, small_data, grid).toPandas()
-    assert len(result) == len(grid) and len(models.FOREST_GRID) == 48
+    result = models.forest_grid_search(spark, small_data).toPandas()
+    assert len(result) == len(result.groupby(["n_trees", "max_features", "max_depth"])) == 48
+    assert result.cv_score.between(0, 1).all() and result.untuned_test_score.nunique() == 1
     assert list(result.index[result.is_best]) == [result.cv_score.idxmax()] == list(result.test_score.dropna().index)
-    assert result.n_trees[result.is_best].item() == 10
     assert result.cv_score.max() > largest_share(houses_by_split(small_data)["train"].ms_zoning)
 
 
@@ -101,10 +99,9 @@ def test_real_features_beat_the_noise(spark, rough_data):
 def test_recursive_elimination(spark, rough_data, splits, out):
     n_features = 15 + int(splits["train"].dropna(subset="sale_price")[CATEGORIES].nunique().sum())
     step = -(-n_features // 100)
-    result = selection.recursive_feature_elimination(
-        spark, rough_data, out, n_kept=n_features - 2 * step - 1
-    ).toPandas()
-    assert len(result) == n_features and result.dropped_round.value_counts().to_dict() == {1: step, 2: step, 3: 1}
+    result = selection.recursive_feature_elimination(spark, rough_data, out).toPandas()
+    assert len(result) == n_features and result.kept.sum() == 50
+    assert sorted(result.dropped_round.dropna()) == [1 + place // step for place in range(n_features - 50)]
     assert {"gr_liv_area", "overall_qual", "year_built"} < set(result.feature[result.kept])
     assert load_report(spark, f"{out}/test_error")["rmse"] < 0.8 * splits["test"].sale_price.std()
 
@@ -118,10 +115,10 @@ def test_cross_validated_elimination(spark, rough_data, houses):
 
 
 def test_chunked_votes(spark, rough_data):
-    result = selection.chunked_elimination_votes(spark, rough_data, n_chunks=2).toPandas()
+    result = selection.chunked_elimination_votes(spark, rough_data).toPandas()
     assert list(result.votes) == list(result.groupby("feature").selected.transform("sum"))
     assert set(result.groupby("chunk").selected.sum()) <= {1, 2, 4, 5, 7, 8, 9, 11, 12}
-    assert set(result.votes[result.feature == "gr_liv_area"]) == {2}
+    assert set(result.votes[result.feature == "gr_liv_area"]) == {8}
 
 
 def test_subset_sweep(spark, small_data, out):
