@@ -3,9 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections import Counter
-from collections.abc import Callable, Iterator, Sequence
-from typing import NamedTuple
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -22,27 +20,26 @@ N_VARIANTS = 5_000
 # The ridge penalty, and the width of the closeness kernel in cosine distance.
 RIDGE = 1.0
 KERNEL_WIDTH = 0.25
-# A very long text gets fewer variants, so that its variants times its distinct words stay within this.
-MAX_VARIANT_CELLS = 2_000_000
+# The variants of a long text are worked through in blocks of about this many cells.
+BLOCK_CELLS = 2_000_000
 # Variants depend on the number of distinct words only, and are reused for texts with up to this many.
 MAX_REUSED_WORDS = 64
 
 EXPLANATION_FIELDS = "position int, term string, weight double, probability double, probability_without double"
 
-# Any model of word counts: given a text's distinct words and one row of counts per variant, a probability per row.
-Predict = Callable[[Sequence[str], np.ndarray], np.ndarray]
+# Any model of word counts: given the values of a text's distinct words and one row of counts per variant, a
+# probability per row.
+Predict = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 
-class Variants(NamedTuple):
-    """Which words each variant of a text keeps, the first keeping all, and the matrix from their scores to weights."""
-
-    keeps: np.ndarray
-    to_weights: np.ndarray
+def _blocks(length: int, width: int) -> list[slice]:
+    step = max(1, BLOCK_CELLS // width)
+    return [slice(start, min(start + step, length)) for start in range(0, length, step)]
 
 
 def _all_subsets(n_words: int, n_variants: int) -> tuple[np.ndarray, np.ndarray]:
     """Every subset once, counting as often as `_random_subsets` would draw it on average."""
-    keeps = (np.arange(2**n_words)[::-1, None] >> np.arange(n_words)) & 1
+    keeps = (np.arange(2**n_words)[::-1, None] >> np.arange(n_words)) & 1 == 1
     n_of_same_size = np.array([math.comb(n_words, n_kept) for n_kept in keeps.sum(axis=1)])
     return keeps, (n_variants - 1) / n_words / n_of_same_size
 
@@ -50,33 +47,54 @@ def _all_subsets(n_words: int, n_variants: int) -> tuple[np.ndarray, np.ndarray]
 def _random_subsets(n_words: int, n_variants: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
     """Subsets that each lack a uniformly chosen number of words, and count once."""
     rng = np.random.default_rng([seed, n_words])
-    n_drawn = max(2, min(n_variants, MAX_VARIANT_CELLS // n_words))
-    order = rng.permuted(np.tile(np.arange(n_words), (n_drawn, 1)), axis=1)
-    return order < rng.integers(0, n_words, (n_drawn, 1)), np.ones(n_drawn)
-
-
-def text_variants(n_words: int, n_variants: int, seed: int) -> Variants:
-    """The variants of any text with `n_words` distinct words, with the closeness-weighted ridge fit already solved."""
-    is_short = n_words <= math.log2(n_variants)
-    keeps, repeats = _all_subsets(n_words, n_variants) if is_short else _random_subsets(n_words, n_variants, seed)
-    keeps = keeps.astype(np.float64)
-    keeps[0] = repeats[0] = 1
-    cosine_distance = 1 - np.sqrt(keeps.mean(axis=1))
-    closeness = repeats * np.exp(-((cosine_distance / KERNEL_WIDTH) ** 2) / 2)
-    design = (keeps - np.average(keeps, axis=0, weights=closeness)) * np.sqrt(closeness)[:, None]
-    # Both forms give the same solution; the one with the smaller system is solved.
-    if n_words <= len(keeps):
-        solved = np.linalg.solve(design.T @ design + RIDGE * np.eye(n_words), design.T)
-    else:
-        solved = np.linalg.solve(design @ design.T + RIDGE * np.eye(len(keeps)), design).T
-    return Variants(keeps, solved * np.sqrt(closeness))
-
-
-def _explain_text(occurrences: Counter, variants: Variants, predict: Predict, n_terms: int) -> dict[str, np.ndarray]:
-    terms = np.array(sorted(occurrences), dtype=object)
-    counts = np.array([occurrences[term] for term in terms], dtype=np.float64)
-    scores = predict(terms, variants.keeps * counts)
-    weights = variants.to_weights @ (scores - scores[0])
+    keeps = np.arange(n_words) < rng.integers(0, n_words, (n_variants, 1))
+    return rng.permuted(keeps, axis=1, out=keeps), np.ones(n_variants)
+
+
+class Variants:
+    """The variants of any text with `n_words` distinct words, and the closeness-weighted ridge fit to their scores.
+
+    `keeps` says which words each variant keeps; the first keeps all.
+    """
+
+    def __init__(self, n_words: int, n_variants: int, seed: int):
+        is_short = n_words <= math.log2(n_variants)
+        keeps, repeats = _all_subsets(n_words, n_variants) if is_short else _random_subsets(n_words, n_variants, seed)
+        keeps[0] = repeats[0] = 1
+        cosine_distance = 1 - np.sqrt(keeps.mean(axis=1))
+        closeness = repeats * np.exp(-((cosine_distance / KERNEL_WIDTH) ** 2) / 2)
+        self.keeps, self.blocks, self._root_closeness = keeps, _blocks(*keeps.shape), np.sqrt(closeness)
+        self._centre = sum(closeness[rows] @ keeps[rows] for rows in self.blocks) / closeness.sum()
+
+        # A system by word and one by variant give the same solution; the smaller is solved.
+        self._is_by_word = n_words <= len(keeps)
+        if self._is_by_word:
+            parts = (self._design(rows, slice(None)) for rows in self.blocks)
+        else:
+            parts = (self._design(slice(None), words).T for words in _blocks(n_words, len(keeps)))
+        system = RIDGE * np.eye(min(keeps.shape))
+        for part in parts:
+            system += part.T @ part
+        self._inverse = np.linalg.inv(system)
+
+    def weights(self, changes: np.ndarray) -> np.ndarray:
+        """The weight of each word, from the change of the score in each variant."""
+        weighted = changes * self._root_closeness
+        return self._inverse @ self._by_word(weighted) if self._is_by_word else self._by_word(self._inverse @ weighted)
+
+    def _design(self, rows: slice, words: slice) -> np.ndarray:
+        return (self.keeps[rows, words] - self._centre[words]) * self._root_closeness[rows, None]
+
+    def _by_word(self, by_variant: np.ndarray) -> np.ndarray:
+        weighted = by_variant * self._root_closeness
+        return sum(weighted[rows] @ self.keeps[rows] for rows in self.blocks) - self._centre * weighted.sum()
+
+
+def _explain_text(
+    terms: np.ndarray, values: np.ndarray, counts: np.ndarray, variants: Variants, predict: Predict, n_terms: int
+) -> dict[str, np.ndarray]:
+    scores = np.concatenate([predict(values, variants.keeps[rows] * counts) for rows in variants.blocks])
+    weights = variants.weights(scores - scores[0])
     top = np.argsort(-np.abs(weights), kind="stable")[:n_terms]
     without_each = counts * (np.arange(len(terms)) != top[:, None])
     return {
@@ -84,7 +102,7 @@ def _explain_text(occurrences: Counter, variants: Variants, predict: Predict, n_
         "term": terms[top],
         "weight": weights[top],
         "probability": np.full(len(top), scores[0]),
-        "probability_without": predict(terms, without_each),
+        "probability_without": predict(values, without_each),
     }
 
 
@@ -98,20 +116,25 @@ def explain_texts(
 ) -> DataFrame:
     """The most influential of each document's `words`, as the key and the `EXPLANATION_FIELDS`.
 
+    A word is a struct of its `term` and the `value` that the model needs of it, so no task needs the vocabulary.
     `probability_without` is the model's probability with every occurrence of that word removed.
     """
 
     def explain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reused: dict[int, Variants] = {}
         for batch in batches:
-            rows, explanations = [], []
-            for row, occurrences in enumerate(map(Counter, batch[WORDS].to_pylist())):
-                if n_words := len(occurrences):
-                    variants = reused.get(n_words) or text_variants(n_words, n_variants, seed)
-                    if n_words <= MAX_REUSED_WORDS:
-                        reused[n_words] = variants
-                    rows += [row] * min(n_words, n_terms)
-                    explanations.append(_explain_text(occurrences, variants, predict, n_terms))
+            all_terms, all_values = (part.to_numpy(zero_copy_only=False) for part in batch[WORDS].flatten().flatten())
+            sizes = batch[WORDS].value_lengths().fill_null(0).to_numpy()
+            starts, rows, explanations = np.cumsum(sizes) - sizes, [], []
+            for row in np.flatnonzero(sizes):
+                own = slice(starts[row], starts[row] + sizes[row])
+                terms, firsts, counts = np.unique(all_terms[own], return_index=True, return_counts=True)
+                variants = reused.get(len(terms)) or Variants(len(terms), n_variants, seed)
+                if len(terms) <= MAX_REUSED_WORDS:
+                    reused[len(terms)] = variants
+                rows += [row] * min(len(terms), n_terms)
+                values = all_values[own][firsts]
+                explanations.append(_explain_text(terms, values, counts.astype(float), variants, predict, n_terms))
             if explanations:
                 fields = {name: np.concatenate([one[name] for one in explanations]) for name in explanations[0]}
                 yield pa.record_batch({key: batch[key].take(rows)} | fields)

@@ -2,38 +2,51 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from tablewright.explain.texts import Predict
 from tablewright.functions.columns import column
-from tablewright.models.linear import ridge_logistic
-from tablewright.operators.tokens import WORDS
+from tablewright.models.linear import ridge_logistic, with_weights
+from tablewright.models.sparse_inputs import sorted_entries, with_slots
+from tablewright.operators.encoding import sparse_vector
+from tablewright.operators.joins import lookup
+from tablewright.operators.tokens import WORDS, rewrite_words, word_counts
 from tablewright.runtime.workspace import settle
 
-# The model's size: it has a weight for this many of the most frequent words at most.
-MAX_WORDS = 1 << 18
-
 
 @dataclass(frozen=True)
 class WordModel:
-    """Logistic regression on word counts. Words without a weight have no effect."""
+    """Logistic regression on word counts, with a table of `term, weight` for every word of the training texts."""
 
     intercept: float
-    weights: dict[str, float]
-
-    def __call__(self, words: Sequence[str], counts: np.ndarray) -> np.ndarray:
-        """The probability of 1 for each row of `counts`, whose columns count the given distinct words."""
-        margins = counts @ np.array([self.weights.get(word, 0.0) for word in words]) + self.intercept
-        return 0.5 + 0.5 * np.tanh(margins / 2)
-
-
-def fit_word_model(documents: DataFrame, label: str) -> WordModel:
-    """Fit on rows of `words` and a 0/1 label."""
-    counter = CountVectorizer(inputCol=WORDS, outputCol="features", vocabSize=MAX_WORDS).fit(documents)
-    rows = settle(counter.transform(documents).select("features", column(label).alias("label")))
-    model = ridge_logistic(rows.count()).fit(rows)
-    return WordModel(model.intercept, dict(zip(counter.vocabulary, model.coefficients.toArray().tolist())))
+    weights: DataFrame
+
+    @classmethod
+    def fit(cls, documents: DataFrame, key: str, label: str) -> WordModel:
+        """Fit on rows that have `words` and a 0/1 label."""
+        slots = with_slots(word_counts(documents).select("term"))
+        words = documents.select(column(key), column(label).alias("label"), F.explode(WORDS).alias("term"))
+        counts = lookup(words, slots, "term", "inner").groupBy(column(key), "label", "slot").count()
+        texts = counts.groupBy(column(key), "label").agg(sorted_entries("count").alias("entries"))
+        vector = sparse_vector(slots.count(), F.col("entries.slot"), F.col("entries.value"))
+        rows = settle(texts.select(vector.alias("features"), "label"))
+        fitted = ridge_logistic(rows.count()).fit(rows)
+        return cls(fitted.intercept, settle(with_weights(slots, fitted.coefficients.toArray()).drop("slot")))
+
+    def annotate(self, documents: DataFrame, key: str) -> DataFrame:
+        """Replace each of the `words` by its `term` and its weight as `value`, which is 0 for an unseen word."""
+        return rewrite_words(
+            documents,
+            key,
+            self.weights,
+            lambda word, weight: F.struct(word.alias("term"), F.coalesce(weight, F.lit(0.0)).alias("value")),
+        )
+
+    def predictor(self) -> Predict:
+        """The probability of 1 from the values and counts of a text's words, as a function that tasks can run."""
+        intercept = self.intercept
+        return lambda values, counts: 0.5 + 0.5 * np.tanh((counts @ values + intercept) / 2)

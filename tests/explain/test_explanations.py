@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from tablewright.explain.ablation import ablate
 from tablewright.explain.importance import importance_area, pick_representatives, rank_features
 from tablewright.explain.neighbours import draw_neighbourhood
-from tablewright.explain.rows import explain_rows, fit_surrogate
+from tablewright.explain.rows import explain_rows, summed_weights
+from tablewright.explain.surrogates import fit_surrogate
 from tablewright.explain.texts import explain_texts
 from tablewright.models.custom import FunctionModel
 from tablewright.models.words import WordModel
@@ -37,6 +38,18 @@ def test_surrogate_equals_a_plain_weighted_ridge_fit():
     np.testing.assert_allclose(offsets, target_mean + (1 - design_mean) @ expected, atol=1e-5)
 
 
+@pytest.mark.parametrize("n_levels", [5, 300])
+def test_sparse_indicators_weigh_as_if_written_out(n_levels):
+    rng = np.random.default_rng(0)
+    differs, changes = rng.random((3, 2_000)) < 0.7, rng.normal(size=(2_000, 2))
+    levels = rng.integers(0, n_levels + 1, (2, 2_000))
+    indicators = np.where(levels > 0, levels + [[0], [n_levels]], 0)
+    written = [(indicators == number).any(axis=0) for number in range(1, indicators.max() + 1)]
+    expected = fit_surrogate(np.vstack([differs, written]), changes)
+    for found, wanted in zip(fit_surrogate(differs, changes, indicators), expected):
+        np.testing.assert_allclose(found, wanted, atol=1e-4)
+
+
 def test_neighbours_follow_the_training_rows_and_the_seed(planted, neighbourhood):
     drawn = neighbourhood.rows.to_pandas()
     assert abs(drawn.x1.mean()) < 0.1 and abs(drawn.x1.std() - 1) < 0.1 and set(drawn.constant) == {1.0}
@@ -50,6 +63,8 @@ def test_explanations_recover_a_known_rule(planted, neighbourhood):
     ranking = rank_features(explained).orderBy("position").collect()
     assert [row.feature for row in ranking[:3]] == ["x1", "x2", "zone_north"]
     assert (ranking[-1].feature, ranking[-1].importance) == ("constant", 0)
+    nonzero = [(row.feature, row.importance) for row in ranking[:-1]]
+    assert_same_rows(summed_weights(rows, ["id"], RULE, neighbourhood), nonzero)
 
     found = explained.join(rows, "id").toPandas()
     x1 = found[found.feature == "x1"]
@@ -70,11 +85,10 @@ def test_a_flag_that_is_mostly_true_still_gets_its_weight(planted):
 
 
 def test_text_explanations_find_the_words_that_count_in_texts_of_any_length(table):
-    model = WordModel(0.0, {"flood": 1.0, "minor": -0.5})
+    model = WordModel(0.0, table("term string, weight double", [("flood", 1.0), ("minor", -0.5)]))
     texts = {n: ["minor", "flood", "flood", *(f"filler{k}" for k in range(n))] for n in (0, 3, 20, 1_500)}
-    explained = explain_texts(
-        table("id int, words array<string>", [*texts.items(), (-1, []), (-2, None)]), "id", model
-    ).collect()
+    documents = table("id int, words array<string>", [*texts.items(), (-1, []), (-2, None)])
+    explained = explain_texts(model.annotate(documents, "id"), "id", model.predictor()).collect()
     assert {n: sum(row.id == n for row in explained) for n in (*texts, -1, -2)} == {
         0: 2,
         3: 5,
@@ -91,6 +105,15 @@ def test_text_explanations_find_the_words_that_count_in_texts_of_any_length(tabl
             assert np.sign(row.weight) == np.sign(row.probability - row.probability_without)
 
 
+@pytest.mark.parametrize("n_words, n_variants", [(3_000, 5_000), (1_200, 1_000)])
+def test_all_planted_words_are_found_among_thousands(table, n_words, n_variants):
+    planted_words = {f"word{n}": 0.5 * (-1) ** n for n in range(7, 1_100, 199)}
+    model = WordModel(0.0, table("term string, weight double", planted_words.items()))
+    text = table("id int, words array<string>", [(1, [f"word{n}" for n in range(n_words)])])
+    explained = explain_texts(model.annotate(text, "id"), "id", model.predictor(), n_variants=n_variants)
+    assert {row.term for row in explained.collect()} == set(planted_words)
+
+
 def test_ablation(table):
     model = FunctionModel(lambda rows: (rows.a + 2 * rows.b) / 10, ["a", "b"], is_binary=True)
     ablated = ablate(
