@@ -36,8 +36,9 @@ def concat(tables: Iterable[DataFrame]) -> DataFrame:
 
 def _melt(df: DataFrame, columns: Sequence[str], keep: Sequence[str], data_type: str, name: str) -> DataFrame:
     values = [f"cast({quoted(source)} as {data_type})" for source in columns]
-    cells = df.selectExpr(*map(quoted, keep), f"posexplode(array({', '.join(values)})) as (_column, _cell)")
-    source = F.lit(list(columns))[F.col("_column")]
+    listed = f"cast(array({', '.join(values)}) as array<{data_type}>)"
+    cells = df.selectExpr(*map(quoted, keep), f"posexplode({listed}) as (_column, _cell)")
+    source = F.lit(list(columns)).cast("array<string>")[F.col("_column")]
     return cells.select(*map(column, keep), source.alias("column_name"), F.col("_cell").alias(name))
 
 
@@ -93,19 +94,20 @@ def member_counts(lines: DataFrame, key: str, dimensions: Mapping[str, str]) ->
     )
 
 
-def widen_member_counts(parents: DataFrame, counts: DataFrame, key: str, max_columns: int = 5_000) -> DataFrame:
-    """The parents that have `member_counts`, with a `<dimension>_<member>` column for every member and 0 for absent.
+def count_cells(counts: DataFrame, key: str, n_places: int) -> DataFrame:
+    """Turn sparse rows of `(key, position, n_lines)` into `(key, cells)`: a comma and a count for every position.
 
-    With more than `max_columns` members, the same counts come as one JSON column `member_counts` without the zeros.
+    Positions run from 1 to `n_places`, and the zeros are written out only after the shuffle.
     """
-    members = sorted(counts.select("dimension", "member_id").distinct().take(max_columns + 1))
-    entry = F.struct(F.concat_ws("_", "dimension", "member_id"), "n_lines")
-    as_json = F.to_json(F.map_from_entries(F.sort_array(F.collect_list(entry))))
-    # The counts stay sparse through the shuffle and the join, and are spread over columns only afterwards.
-    sparse = parents.join(counts.groupBy(column(key)).agg(as_json.alias("member_counts")), key)
-    if not 0 < len(members) <= max_columns:
-        return sparse
-    names = [quoted(f"{dimension}_{member}") for dimension, member in members]
-    record = F.from_json("member_counts", ", ".join(f"{name} long" for name in names))
-    wide = sparse.select("*", F.inline(F.array(record)))
-    return wide.selectExpr(*map(quoted, parents.columns), *(f"coalesce({name}, 0) as {name}" for name in names))
+    entries = F.col("entries")
+
+    def zeros_between(before: Column, position: Column) -> Column:
+        return F.repeat(F.lit(",0"), (position - F.coalesce(before.position, F.lit(0)) - 1).cast("int"))
+
+    def cell(entry: Column, index: Column) -> Column:
+        return F.concat(zeros_between(F.get(entries, index - 1), entry.position), F.lit(","), entry.n_lines)
+
+    sparse = F.sort_array(F.collect_list(F.struct("position", "n_lines"))).alias("entries")
+    trailing = zeros_between(F.element_at(entries, -1), F.lit(n_places + 1))
+    cells = F.concat(F.array_join(F.transform(entries, cell), ""), trailing)
+    return counts.groupBy(column(key)).agg(sparse).select(column(key), cells.alias("cells"))

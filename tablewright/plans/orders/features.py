@@ -10,10 +10,10 @@ from tablewright.functions.dates import days_between
 from tablewright.operators.cleaning import fill_constants, fill_value
 from tablewright.operators.encoding import Layout
 from tablewright.operators.joins import Dimension, denormalize, join_skewed
-from tablewright.operators.reshaping import member_counts, project, widen_member_counts
+from tablewright.operators.reshaping import member_counts, project
 from tablewright.operators.validation import CATEGORICAL_MARK
 from tablewright.runtime.workspace import output_folder, settle
-from tablewright.sources.delimited import export_csv
+from tablewright.sources.baskets import export_member_counts
 from tablewright.sources.store import read_table, save_report, save_table
 
 KEY = "order_id"
@@ -68,7 +68,7 @@ def freight_basket_table(spark: SparkSession, data_dir: str, output_dir: str | N
         [KEY, "customer_code", *codes, "ship_city", "ship_country", "req_days", "freight"],
         rename={name: name + CATEGORICAL_MARK for name in codes},
     )
-    export_csv(widen_member_counts(facts, baskets, KEY), f"{output_dir}/training_file")
+    export_member_counts(facts, baskets, KEY, f"{output_dir}/training_file")
     return baskets
 
 

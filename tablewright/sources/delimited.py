@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field
 from urllib.parse import unquote
 
@@ -43,14 +43,14 @@ INFERRED_TYPES = {AS_INTEGER: T.LongType(), AS_DECIMAL: T.DoubleType(), AS_BOOLE
 class Dialect:
     """How a CSV data set is written.
 
-    `names` supplies the columns of files without a header. A `separator` or `encoding` of None is detected file by
-    file. Spark can split a single large file over tasks only if `line_breaks_in_values` is switched off.
+    `names` supplies the columns of files without a header. Any other setting that is None is detected file by file.
+    Spark can split a single large file over tasks only if it has no `line_breaks_in_values`.
     """
 
     separator: str | None = ","
     names: Sequence[str] | None = field(default=None, hash=False)
     encoding: str | None = "UTF-8"
-    line_breaks_in_values: bool = True
+    line_breaks_in_values: bool | None = None
 
     def options(self) -> dict[str, str | bool]:
         """The dialect as options of Spark's CSV reader."""
@@ -64,6 +64,7 @@ class Dialect:
 
 
 PLAIN = Dialect()
+EXPORTED = Dialect(line_breaks_in_values=True)
 DETECT = Dialect(separator=None, encoding=None)
 
 
@@ -80,16 +81,37 @@ def export_csv(df: DataFrame, folder: str, partition_by: Sequence[str] = (), **o
     return path
 
 
+def csv_line(fields: Column) -> Column:
+    """A list of texts as one CSV record, with null as an empty field."""
+
+    def cell(text: Column) -> Column:
+        in_quotes = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+        return F.when(text.rlike(r'[",\r\n]'), in_quotes).otherwise(text)
+
+    return F.array_join(F.transform(fields, cell), ",", "")
+
+
+def append_csv_lines(lines: DataFrame, header: Column, path: str) -> None:
+    """Add a column of ready CSV records to a folder, as files that each start with the `header` line.
+
+    Unlike Spark's writer, this needs no column per field, so a record may have any number of them.
+    """
+    starts_file = F.monotonically_increasing_id() == F.shiftleft(F.spark_partition_id().cast("long"), 33)
+    lines.toDF("line").select(F.concat_ws("\n", F.when(starts_file, header), "line")).write.mode("append").text(path)
+
+
 def read_export(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
     """The current version of a data set made by `export_csv`. A record that doesn't fit the schema is an error."""
     # Spark keeps quoted empty text apart from an empty field only if the null mark is some other text.
     null_mark = _null_mark(len(schema)) or "\x00"
-    reader = spark.read.schema(schema).options(**PLAIN.options(), lineSep="\n", nullValue=null_mark, mode="FAILFAST")
-    return reader.csv(current_version(spark, folder)).selectExpr(*map(quoted, schema.names))
+    reader = spark.read.options(**EXPORTED.options(), lineSep="\n", nullValue=null_mark, mode="FAILFAST")
+    return reader.csv(current_version(spark, folder), schema).selectExpr(*map(quoted, schema.names))
 
 
-def detect_dialects(spark: SparkSession, path: str, known: Dialect = DETECT) -> dict[Dialect, list[str]]:
-    """The files of a data set by their dialect, from one pass over their lines that works for files of any size.
+def detect_dialects(
+    spark: SparkSession, path: str | list[str], known: Dialect = DETECT
+) -> list[tuple[Dialect, list[str]]]:
+    """The files of a data set in groups of one dialect and one header, from a pass that works for files of any size.
 
     A file is UTF-16 if it starts with that byte order mark, else UTF-8 if all of it is valid, else ISO-8859-1. Its
     separator is a semicolon if its first line holds one, else a comma. If no line ends inside quotes, it can be split.
@@ -99,6 +121,7 @@ def detect_dialects(spark: SparkSession, path: str, known: Dialect = DETECT) ->
     has_mark = F.hex(F.substring(first_line.cast("binary"), 1, 2)).isin("FFFE", "FEFF")
     files = (
         spark.read.text(path)
+        .where(line != "")
         .select("_metadata.file_path", line, place.alias("place"))
         .groupBy("file_path")
         .agg(
@@ -111,6 +134,7 @@ def detect_dialects(spark: SparkSession, path: str, known: Dialect = DETECT) ->
             F.when(has_mark, "UTF-16").when(F.col("is_utf8"), "UTF-8").otherwise("ISO-8859-1").alias("encoding"),
             F.when(first_line.contains(";"), ";").otherwise(",").alias("separator"),
             (has_mark | F.col("has_open_quote")).alias("must_stay_whole"),
+            F.xxhash64(first_line if known.names is None else F.lit(0)).alias("header"),
         )
     )
     by_dialect = defaultdict(list)
@@ -119,19 +143,19 @@ def detect_dialects(spark: SparkSession, path: str, known: Dialect = DETECT) ->
             separator=known.separator or file.separator,
             names=known.names,
             encoding=known.encoding or file.encoding,
-            line_breaks_in_values=file.must_stay_whole,
+            line_breaks_in_values=bool(known.line_breaks_in_values) or file.must_stay_whole,
         )
-        by_dialect[dialect].append(unquote(file.file_path))
-    if not by_dialect:
-        raise InputError(f"there is no data in {path}")
-    return by_dialect
+        by_dialect[dialect, file.header].append(unquote(file.file_path))
+    return [(dialect, paths) for (dialect, _), paths in by_dialect.items()]
 
 
 def read_csv_text(spark: SparkSession, path: str | list[str], dialect: Dialect = PLAIN) -> DataFrame:
     """A CSV data set with every value as text. Empty text and `NaN` are null."""
-    if dialect.encoding is None or dialect.separator is None:
+    if None in (dialect.encoding, dialect.separator, dialect.line_breaks_in_values):
         groups = detect_dialects(spark, path, dialect)
-        return concat(read_csv_text(spark, files, found) for found, files in groups.items())
+        if not groups:
+            raise InputError(f"there is no data in {path}")
+        return concat(read_csv_text(spark, files if len(groups) > 1 else path, found) for found, files in groups)
     reader = spark.read.options(**dialect.options())
     if dialect.names is not None:
         reader = reader.schema(T.StructType([T.StructField(name, T.StringType()) for name in dialect.names]))
@@ -148,16 +172,17 @@ def _readings(text: Column) -> Column:
     )
 
 
-def infer_schema(text: DataFrame) -> T.StructType:
+def infer_schema(text: DataFrame, as_text: Collection[str] = ()) -> T.StructType:
     """The narrowest type that fits every value of each column, from one pass over all rows.
 
-    A column without values is a number. One whose name ends in `:string` stays text and loses that mark.
+    A column without values is a number. One that is in `as_text` stays text, and so does one whose name ends in
+    `:string`, which loses that mark.
     """
     cells = text.selectExpr(f"posexplode(array({', '.join(map(quoted, text.columns))})) as (place, cell)").dropna()
     allowed = dict(cells.groupBy("place").agg(F.bit_and(_readings(F.col("cell")))).collect())
     schema = T.StructType()
     for place, name in enumerate(text.columns):
-        readings = 0 if name.endswith(CATEGORICAL_MARK) else allowed.get(place, AS_DECIMAL)
+        readings = 0 if name in as_text or name.endswith(CATEGORICAL_MARK) else allowed.get(place, AS_DECIMAL)
         data_type = next((found for bit, found in INFERRED_TYPES.items() if readings & bit), T.StringType())
         schema.add(name.removesuffix(CATEGORICAL_MARK), data_type)
     return schema
@@ -171,14 +196,18 @@ def apply_schema(text: DataFrame, schema: T.StructType) -> DataFrame:
 
 
 def read_csv(
-    spark: SparkSession, path: str, dialect: Dialect = PLAIN, schema: T.StructType | None = None
+    spark: SparkSession,
+    path: str,
+    dialect: Dialect = PLAIN,
+    schema: T.StructType | None = None,
+    as_text: Collection[str] = (),
 ) -> DataFrame:
     """A typed table from a CSV file, a folder of them or a versioned export, on any file system that Spark reaches.
 
-    Passing the `schema` of an earlier read saves the pass that infers it.
+    Passing the `schema` of an earlier read saves the pass that infers it. Codes named in `as_text` keep their zeros.
     """
     text = read_csv_text(spark, find_version(spark, path) or path, dialect)
-    return apply_schema(text, schema or infer_schema(text))
+    return apply_schema(text, schema or infer_schema(text, as_text))
 
 
 def load_folder(

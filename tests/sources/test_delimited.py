@@ -63,7 +63,7 @@ def test_only_files_with_line_breaks_in_values_have_to_stay_whole(spark, tmp_pat
     (tmp_path / "flat.csv").write_text('id,text\n1,"a ""b"""\n')
     (tmp_path / "broken.csv").write_text('id,text\n2,"a\nb"\n')
     found = detect_dialects(spark, str(tmp_path))
-    assert {files[0].rpartition("/")[2]: dialect.line_breaks_in_values for dialect, files in found.items()} == {
+    assert {files[0].rpartition("/")[2]: dialect.line_breaks_in_values for dialect, files in found} == {
         "flat.csv": False,
         "broken.csv": True,
     }
