@@ -8,15 +8,16 @@ import inspect
 import json
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Row, SparkSession
 from pyspark.sql import types as T
 
 from tablewright.errors import InputError
 from tablewright.plans.claims.preparation import clean_claims
 from tablewright.runtime.session import build_session
+from tablewright.service.reduction import FULL, REDUCED
 from tablewright.service.registry import MODEL_TYPES
-from tablewright.service.scoring import evaluate_table, score_files
-from tablewright.service.training import TrainingRequest, train
+from tablewright.service.scoring import score_files
+from tablewright.service.training import Contest, TrainingRequest, better_on_valid_rows, train
 from tablewright.sources import schemas
 from tablewright.sources.database import snapshot_database
 from tablewright.sources.delimited import DETECT, read_csv
@@ -32,13 +33,23 @@ def _train(spark: SparkSession, args: argparse.Namespace) -> dict:
         model_type=args.model_type,
         n_trials=args.trials,
         ignore=args.ignore,
+        categorical=args.categorical,
+        skewed=args.skewed,
+        n_features=args.features,
         reduce_features=args.reduce_features,
         new_name=args.new_name,
         data_source=args.csv,
     )
-    result = train(spark, args.csv, request, args.home)
-    extra = {path: evaluate_table(read_csv(spark, path, DETECT), result.model) for path in args.test_csv}
-    return {"model": result.name, **result.measures, **extra}
+    test_sets = {}
+
+    def choose(contest: Contest) -> str | None:
+        for figures in map(Row.asDict, contest.test_sets.collect()):
+            test_sets.setdefault(figures.pop("model"), {})[figures.pop("dataset")] = figures
+        return {"better": better_on_valid_rows(contest), "neither": None}.get(args.keep, args.keep)
+
+    result = train(spark, args.csv, request, args.home, args.test_csv, choose)
+    kept = {"model": result.name, "choice": result.choice, **result.measures} if result else {"model": None}
+    return kept | {"test_sets": test_sets}
 
 
 def _score(spark: SparkSession, args: argparse.Namespace) -> dict:
@@ -89,9 +100,13 @@ def _parser() -> argparse.ArgumentParser:
     training.add_argument("--model-type", required=True, choices=MODEL_TYPES)
     training.add_argument("--trials", type=int, default=2, help="how many networks to try")
     training.add_argument("--ignore", nargs="*", default=[], help="columns that are no features")
+    training.add_argument("--categorical", nargs="*", default=[], help="columns of numbers that are codes")
+    training.add_argument("--skewed", nargs="*", default=[], help="long-tailed columns to read on a logarithmic scale")
+    training.add_argument("--features", type=int, help="how many encoded features forests leave for the network")
+    training.add_argument("--keep", default="better", choices=["better", FULL, REDUCED, "neither"], help="which model")
     training.add_argument("--reduce-features", action="store_true", help="explain the model and drop weak features")
     training.add_argument("--new-name", help="the name to use if --name is taken; without it the old model is replaced")
-    training.add_argument("--test-csv", nargs="*", default=[], help="further labelled files to evaluate on")
+    training.add_argument("--test-csv", nargs="+", help="further labelled files to evaluate on")
 
     command("score", _score, model, output).add_argument("folder", help="the files to score")
     command("clean-claims", _clean_claims, output).add_argument("csv", help="the raw export")

@@ -13,11 +13,11 @@ from tablewright.plans.houses.tables import BUILDING_CODE, KEY, PRICE, SALE_DATE
 from tablewright.plans.serving.training import PRICE_MODEL, ZONING_MODEL
 from tablewright.runtime.reuse import side_by_side, together
 from tablewright.runtime.workspace import output_folder, settle
-from tablewright.service.scoring import check_uploads, predictions, refusals, score_files
+from tablewright.service.scoring import Files, check_test_files, open_files, predictions, score_files
 from tablewright.service.training import fit_and_save, register
 from tablewright.sources import schemas
 from tablewright.sources.store import read_table, save_table
-from tablewright.sources.uploads import OK, field_values, ingest, parse_uploads, read_upload_folder, with_status
+from tablewright.sources.uploads import ingest, parse_uploads, with_status
 
 
 def _read_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,10 +30,10 @@ def uploads_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     return files.select("upload_id", "n_records", "missing_columns", "extra_columns", "status")
 
 
-def ingest_house_files(spark: SparkSession, files: str | DataFrame, output_dir: str) -> DataFrame:
+def ingest_house_files(spark: SparkSession, files: Files, output_dir: str) -> DataFrame:
     """Write the typed `records` of a folder of files or a table of uploads, and what was skipped to `quarantine`."""
-    uploads = read_upload_folder(spark, files) if isinstance(files, str) else files
-    records, skipped = ingest(settle(parse_uploads(uploads)), T.StructType.fromDDL(schemas.HOUSES), KEY)
+    parsed = open_files(spark, files)
+    records, skipped = ingest(parsed.files, parsed.records, T.StructType.fromDDL(schemas.HOUSES), KEY)
     stored, _ = together(
         spark,
         lambda: save_table(records, f"{output_dir}/records"),
@@ -84,12 +84,10 @@ def extra_test_files_evaluate(spark: SparkSession, data_dir: str, output_dir: st
     home = output_folder(spark, output_dir, "extra_test_files_evaluate")
     trained = fit_and_save(settle(read_split_houses(spark, data_dir, TRAIN, VALID, TEST)), PRICE_MODEL, home)
     model = trained.model
-    is_unpriced = (F.col("status") == OK) & (F.size(field_values(model.layout[PRICE])) == 0)
-    files = check_uploads(_read_files(spark, data_dir), model)
-    files = settle(files.withColumn("status", F.when(is_unpriced, "no_labels").otherwise(F.col("status"))))
-    save_table(refusals(files), f"{home}/refused")
+    refused, records = check_test_files(spark, _read_files(spark, data_dir), model.layout, KEY, PRICE, [PRICE])
+    save_table(refused, f"{home}/refused")
     datasets = [
-        predictions(files, model).withColumn("dataset", F.col("upload_id").cast("string")),
+        predictions(records, model).withColumn("dataset", F.col("upload_id").cast("string")),
         trained.predictions.where(in_split(TEST)).withColumn("dataset", F.lit(TEST)),
     ]
     scored = concat(dataset.select("dataset", PRICE, model.prediction_column) for dataset in datasets)

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tablewright.service.scoring import check_uploads, predictions, refusals
+from tablewright.service.scoring import predictions, refusals
 from tablewright.service.table_model import TableModel
+from tablewright.sources.uploads import OK, parse_uploads, record_rows, with_status
 from tablewright.streaming.queries import AVAILABLE_NOW, Trigger, append_to_table
 
 
@@ -21,9 +22,11 @@ def start_upload_scoring(
     model = TableModel.load(uploads.sparkSession, home, model_name)
     is_for_model = F.col("model_name") == model_name
     # Files for any other model are refused unread.
-    files = check_uploads(uploads.withColumn("file_bytes", F.when(is_for_model, F.col("file_bytes"))), model)
+    files = parse_uploads(uploads.withColumn("file_bytes", F.when(is_for_model, F.col("file_bytes"))))
+    files = with_status(files, model.layout, model.key, model.optional_columns)
     files = files.withColumn("status", F.when(is_for_model, F.col("status")).otherwise("other_model"))
+    records = record_rows(files.where(F.col("status") == OK))
     return [
-        append_to_table(predictions(files, model), output_dir, "predictions", trigger),
+        append_to_table(predictions(records, model), output_dir, "predictions", trigger),
         append_to_table(refusals(files), output_dir, "refused", trigger),
     ]

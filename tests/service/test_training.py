@@ -4,21 +4,24 @@ from __future__ import annotations
 
 import json
 from dataclasses import replace
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from tablewright.cli import main
 from tablewright.errors import InputError
+from tablewright.models.search import NETWORK_SETTINGS
 from tablewright.operators.splitting import SPLIT, TEST, in_split
 from tablewright.service import training
-from tablewright.service.reduction import elimination_subsets
+from tablewright.service.reduction import REDUCED, elimination_subsets
 from tablewright.service.registry import Registry
 from tablewright.service.scoring import evaluate_table, score_files, score_table
 from tablewright.service.table_model import TableModel
 from tablewright.service.training import TrainingRequest, train
 from tablewright.sources.delimited import export_csv, read_csv
-from tablewright.sources.store import load_table
+from tablewright.sources.store import current_version, load_table, read_parquet
+from tests.support.plans import largest_partition_share
 from tests.support.tables import assert_same_rows
 
 REQUEST = TrainingRequest(name="planted", key="id", label="y", model_type="predict", n_trials=1)
@@ -34,6 +37,12 @@ def home(tmp_path_factory):
     return str(tmp_path_factory.mktemp("home"))
 
 
+@pytest.fixture
+def brief_training(monkeypatch):
+    for name, value in {"max_epochs": 5, "hidden": [8], "dropout": [0.0]}.items():
+        monkeypatch.setitem(NETWORK_SETTINGS, name, value)
+
+
 @pytest.fixture(scope="module")
 def trained(spark, source, home):
     return train(spark, export_csv(source, f"{home}/input"), REQUEST, home)
@@ -68,12 +77,65 @@ def test_a_folder_of_files_is_scored_by_name(spark, trained, home, tmp_path, out
     (folder / "c.csv").write_text("id,x1\n1,2\n")
     for _ in range(2):
         score_files(spark, str(folder), "planted", home, out)
-    first, second = read_csv(spark, f"{out}/predictions").collect()
-    assert first.y_predictions == second.y_predictions
+    first, second = read_csv(spark, f"{out}/predictions").orderBy("id").collect()
+    assert first.y_predictions == second.y_predictions and (first.x2, second.y) == ("oops", 3)
     assert [row.reason for row in load_table(spark, f"{out}/refused").collect()] == ["wrong_columns"]
 
 
-def test_name_clashes_and_failures(spark, source, out, monkeypatch):
+def test_training_evaluation_and_scoring_read_a_file_alike(spark, tmp_path, out, brief_training):
+    lines = [f"{n},0{n % 3}00,{n % 10},{100 * (n % 3) + n % 10}" for n in range(600)]
+    path, unlabelled = tmp_path / "train.csv", tmp_path / "new.csv"
+    path.write_text("\n".join(["id,code,size,y", *lines]))
+    unlabelled.write_text("id,code,size\n1,0100,9\n2,0100,9.0\n3,0100,8.5\n4,0100,\n")
+    result = train(spark, str(path), replace(REQUEST, categorical=["code"]), out, [str(path), str(unlabelled)])
+    again = score_files(spark, str(path), "planted", out, f"{out}/again")
+    assert "code_0100" in result.model.selected
+    assert_same_rows(again.select("id", "y_predictions"), result.predictions.select("id", "y_predictions"))
+    on_file = read_parquet(spark, f"{result.path}/test_sets").where("dataset != 'test'").first()
+    assert on_file.rmse == pytest.approx(evaluate_table(again.select(*result.model.layout.names), result.model)["rmse"])
+    assert read_parquet(spark, f"{result.path}/refused_test_files").first().reason == "no_labels"
+
+    scored = score_files(spark, str(unlabelled), "planted", out, f"{out}/new").orderBy("id")
+    whole, decimal, between, missing = (row.y_predictions for row in scored.collect())
+    assert whole == decimal and len({whole, between, missing}) == 3
+    written = "".join(part.read_text() for part in Path(current_version(spark, f"{out}/new/predictions")).glob("part*"))
+    assert [",".join(line.split(",")[2:-1]) for line in written.splitlines()] == unlabelled.read_text().splitlines()
+
+
+def test_one_large_file_is_scored_by_many_tasks(spark, source, trained, home, out):
+    path = export_csv(source.orderBy("id").coalesce(1), f"{out}/large")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "32k")
+    try:
+        scored = score_files(spark, path, "planted", home, out)
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert largest_partition_share(scored) < 0.3
+    expected = trained.predictions.selectExpr("id + 1", "id", "y_predictions")
+    assert_same_rows(scored.select("record_no", "id", "y_predictions"), expected)
+
+
+def test_over_ten_thousand_levels_are_explained_and_the_user_chooses(spark, planted, out, brief_training):
+    codes = [F.concat(F.lit(f"{n}-"), "id").alias(f"code{n}") for n in range(11)]
+    split = F.when(F.col("id") < 20, "valid").when(F.col("id") < 40, "test").otherwise("train").alias(SPLIT)
+    wide = planted.where("id < 1000").select("id", "x1", *codes, "y", split)
+    result = train(spark, wide, replace(REQUEST, reduce_features=True), out, choose=lambda contest: REDUCED)
+    assert len(result.reduction.importance) == 10_561 and result.model.selected == result.reduction.kept
+    errors = dict(read_parquet(spark, f"{result.path}/test_sets").select("model", "rmse").collect())
+    assert len(errors) == 2 and Registry(spark, f"{out}/registry")["planted"].rmse == pytest.approx(errors[REDUCED])
+
+
+def test_choosing_neither_model_registers_nothing(spark, source, out, brief_training):
+    assert train(spark, source.where("id < 20"), REQUEST, out, choose=lambda contest: None) is None
+    assert "planted" not in Registry(spark, f"{out}/registry")
+
+
+def test_forests_pick_the_features_of_a_classifier(spark, planted, out, brief_training):
+    rows = planted.select("id", "x1", "zone", (F.col("zone") == "north").alias("y"))
+    result = train(spark, rows, replace(REQUEST, model_type="classify", n_features=1), out)
+    assert (result.model.selected, result.model.source_columns) == (["zone_north"], ["zone"])
+
+
+def test_name_clashes_and_failures(spark, source, out, monkeypatch, brief_training):
     few, registry = source.where("id < 20"), Registry(spark, f"{out}/registry")
     first = train(spark, few, replace(REQUEST, new_name="other"), out)
     renamed = train(spark, few, replace(REQUEST, new_name="other"), out)
@@ -147,7 +209,8 @@ def test_the_command_line_trains_a_classifier_and_runs_jobs(spark, planted, tiny
         ]
     )
     report = json.loads(capsys.readouterr().out)
-    assert report["test"]["accuracy"] > 0.95 and report[path]["n"] == 3_000
+    assert report["test"]["accuracy"] > 0.95
+    assert sorted(figures["n"] for figures in report["test_sets"]["full"].values()) == [600, 3_000]
     main(["run", "claims.profiles.claims_null_profile", tiny_data, "--output", out])
     assert json.loads(capsys.readouterr().out) == {"rows": 21} == {"rows": load_table(spark, f"{out}/result").count()}
     with pytest.raises(SystemExit):
