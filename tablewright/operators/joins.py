@@ -16,17 +16,32 @@ HOT_KEY_SHARE = 0.002
 MAX_SALTS = 2048
 
 
-def _is_hot(rows: DataFrame, key: str) -> Column:
-    """A test for the frequent keys of `rows`, found in one pass with a fixed number of counters."""
-    fingerprint = f"xxhash64(try_cast({quoted(key)} as {rows.schema[key].dataType.simpleString()}))"
-    frequent = rows.selectExpr(f"{fingerprint} as key").freqItems(["key"], HOT_KEY_SHARE).first()[0]
-    if not frequent:
-        return F.lit(False)
-    return F.expr(f"{fingerprint} in ({', '.join(f'{value}L' for value in frequent)})")
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[str, Column]:
+    """For each key column, a test for its frequent values.
+
+    One pass with a fixed number of counters finds candidates in all the columns, and a second one counts those.
+    """
+    prints = [f"xxhash64(try_cast({quoted(key)} as {rows.schema[key].dataType.simpleString()}))" for key in keys]
+    printed = rows.selectExpr(*(f"{expression} as key_{place}" for place, expression in enumerate(prints)))
+    candidates = printed.freqItems(printed.columns, HOT_KEY_SHARE).first()
+    suspects = [F.when(_is_among(name, found), F.col(name)) for name, found in zip(printed.columns, candidates)]
+    counts = printed.select(F.posexplode(F.array(*suspects))).groupBy("pos", "col").count().collect()
+    least = max(1, HOT_KEY_SHARE * sum(n for _, _, n in counts) / len(keys))
+    return {
+        key: _is_among(prints[place], [value for at, value, n in counts if at == place and value and n > least])
+        for place, key in enumerate(keys)
+    }
+
+
+def _is_among(expression: str, values: Sequence[int]) -> Column:
+    return F.expr(f"{expression} in ({', '.join(f'{value}L' for value in values)})") if values else F.lit(False)
 
 
 def _salted_join(rows: DataFrame, table: DataFrame, key: str, how: str, keys_from: DataFrame | None) -> DataFrame:
-    is_hot = _is_hot(rows if keys_from is None else keys_from, key)
+    return _join_on_salts(rows, table, key, how, hot_keys(rows if keys_from is None else keys_from, [key])[key])
+
+
+def _join_on_salts(rows: DataFrame, table: DataFrame, key: str, how: str, is_hot: Column) -> DataFrame:
     n_salts = min(task_count(rows.sparkSession), MAX_SALTS)
     # The salt follows the input partition, which splits even identical rows and is the same when a task is rerun.
     salted = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % n_salts).otherwise(0))
@@ -92,10 +107,16 @@ class Dimension(NamedTuple):
 
 def denormalize(fact: DataFrame, dimensions: Sequence[Dimension]) -> DataFrame:
     """Inner-join every dimension to a fact table. For a snowflake, denormalize the outer dimensions first."""
-    joined = fact
+    joined, limit = fact, broadcast_limit(fact.sparkSession)
+    shuffled = [dimension.fact_key for dimension in dimensions if estimated_bytes(dimension.table) > limit]
+    is_hot = hot_keys(fact, shuffled) if shuffled else {}
     # The large dimensions go first, so that the rows are still narrow when they have to be shuffled.
     for table, fact_key, key in sorted(dimensions, key=lambda dimension: -estimated_bytes(dimension.table)):
-        joined = join_skewed(joined, table.withColumnRenamed(key, fact_key), fact_key, keys_from=fact)
+        renamed = table.withColumnRenamed(key, fact_key)
+        if fact_key in is_hot:
+            joined = _join_on_salts(joined, renamed, fact_key, "inner", is_hot[fact_key])
+        else:
+            joined = joined.join(renamed, fact_key)
     return joined
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -10,6 +11,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tablewright.operators.confidence import band_counts, percent_right, score_fault, with_verdicts
 from tablewright.plans.claims.tables import DECILES, KEY
+from tablewright.runtime.sizing import task_count
+from tablewright.runtime.workspace import output_folder
 from tablewright.sources.store import load_table, save_table
 from tablewright.streaming.queries import AVAILABLE_NOW, Trigger, for_each_batch, state_settings
 
@@ -20,6 +23,15 @@ def _drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
         yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
 
 
+def bucketed_trades(claims: DataFrame, n_buckets: int | None = None) -> DataFrame:
+    """Each claim's trade, stored once in buckets of its id, so that a join shuffles only the other side."""
+    spark, name = claims.sparkSession, f"trades_{uuid.uuid4().hex}"
+    n_buckets = n_buckets or task_count(spark)
+    writer = claims.select(KEY, "display_name").repartition(n_buckets, KEY).write.bucketBy(n_buckets, KEY).sortBy(KEY)
+    writer.saveAsTable(name, "parquet", path=output_folder(spark, None, "trades"))
+    return spark.table(name)
+
+
 def start_band_monitor(
     scores: DataFrame,
     claims: DataFrame,
@@ -34,7 +46,7 @@ def start_band_monitor(
     """
     verdicts = with_verdicts(scores.where(score_fault(DECILES).isNull()), DECILES).select(KEY, "band", "bin_distance")
     new_verdicts = verdicts.mapInArrow(_drop_nearby_copies, verdicts.schema).dropDuplicates([KEY])
-    by_trade = new_verdicts.join(claims.select(KEY, "display_name"), KEY, "left")
+    by_trade = new_verdicts.join(bucketed_trades(claims, state_partitions), KEY, "left")
     counts = band_counts(by_trade.fillna({"display_name": "unknown"}), ["display_name"])
     bands = counts.withColumn("accuracy", percent_right())
 

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
-import json
+from pathlib import Path
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tablewright.operators.joins import join_skewed, lookup, lookup_each
-from tablewright.operators.reshaping import concat, member_counts, project, widen_member_counts, with_summary
+from tablewright.operators.joins import hot_keys, join_skewed, lookup, lookup_each
+from tablewright.operators.reshaping import concat, member_counts, project, with_summary
 from tablewright.runtime.sizing import MEASURED_BROADCAST_BYTES
 from tablewright.runtime.workspace import settle
+from tablewright.sources.baskets import export_member_counts
+from tablewright.sources.delimited import read_csv
 from tests.support.plans import largest_partition_share, physical_plan
 from tests.support.tables import assert_same_rows
 
@@ -36,6 +39,10 @@ def test_salting_splits_even_identical_rows(rows, names, as_if_large):
     assert largest_partition_share(join_skewed(rows, names, "key", "left")) < 0.5
 
 
+def test_only_keys_that_are_counted_as_frequent_are_hot(rows):
+    assert {row.key for row in rows.where(hot_keys(rows, ["key"])["key"]).collect()} == {0, None}
+
+
 def test_lookup_broadcasts_only_what_it_measured_to_be_small(spark, rows, names):
     overestimated = settle(names.join(names.select("key"), "key"))
     assert "BroadcastHashJoin" in physical_plan(lookup(rows, overestimated, "key"))
@@ -63,11 +70,17 @@ def test_summary_of_no_rows_keeps_its_type(table):
     assert with_summary(table("x double", []), total=F.sum("x")).dtypes == [("x", "double"), ("total", "double")]
 
 
-def test_member_counts_stay_whole_when_too_wide_for_columns(table):
-    counts = member_counts(table("id int, item int", [(1, 7), (1, 7), (2, 8), (2, None)]), "id", {"item": "item"})
-    parents = table("id int", [(1,), (2,), (3,)])
-    wide = widen_member_counts(parents, counts, "id")
-    assert wide.columns == ["id", "item_7", "item_8"]
-    assert_same_rows(wide, [(1, 2, 0), (2, 0, 1)])
-    sparse = widen_member_counts(parents, counts, "id", max_columns=1).collect()
-    assert {row.id: json.loads(row.member_counts) for row in sparse} == {1: {"item_7": 2}, 2: {"item_8": 1}}
+def test_member_counts_are_written_with_their_zeros(spark, table, out):
+    counts = member_counts(table("id int, item int", [(1, 7), (1, 7), (2, 10), (2, None)]), "id", {"item": "item"})
+    export_member_counts(table("id int, note string", [(1, 'a,"b"\n'), (2, None), (3, "x")]), counts, "id", out)
+    wide = read_csv(spark, out)
+    assert wide.columns == ["id", "note", "item_7", "item_10"]
+    assert_same_rows(wide, [(1, 'a,"b"\n', 2, 0), (2, None, 0, 1)])
+
+
+def test_thousands_of_members_each_get_a_column(spark, out):
+    counts = member_counts(spark.range(6_000).selectExpr("id % 3 as id", "id as item"), "id", {"item": "item"})
+    files = Path(export_member_counts(spark.range(3), counts, "id", out)).glob("part-*")
+    wide = pd.concat(pd.read_csv(file, index_col="id") for file in files if file.stat().st_size)
+    assert list(wide.columns) == [f"item_{n}" for n in range(6_000)]
+    assert list(wide.loc[1]) == [0, 1, 0] * 2_000

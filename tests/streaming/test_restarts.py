@@ -18,8 +18,9 @@ from tablewright.sources.store import read_parquet
 from tablewright.streaming.claims import monthly_totals, start_claim_filing
 from tablewright.streaming.queries import await_all, read_arrivals
 from tablewright.streaming.registry import start_registry_updates
-from tablewright.streaming.scores import monitored_bands, start_band_monitor
+from tablewright.streaming.scores import bucketed_trades, monitored_bands, start_band_monitor
 from tablewright.streaming.uploads import start_upload_scoring
+from tests.support.plans import physical_plan
 from tests.support.requests import request
 from tests.support.tables import assert_same_rows
 
@@ -73,6 +74,12 @@ def test_a_score_delivered_again_counts_once(spark, table, deliver, out):
     assert_same_rows(monitored_bands(spark, out), [("Fire", 9, 2, 1, 50.0), ("unknown", 1, 1, 1, 100.0)])
 
 
+def test_a_batch_meets_the_claims_without_shuffling_them(table, as_if_large):
+    trades = bucketed_trades(table(schemas.CLAIMS, [claim(1, display_name="Fire")]))
+    joined = table("claim_id long", [(1,)]).join(trades, "claim_id", "left")
+    assert physical_plan(joined).count(") Exchange") == 1 and joined.collect() == [(1, "Fire")]
+
+
 def test_a_late_save_does_not_undo_a_newer_delete(spark, deliver, out):
     first = [request(1, 5, "delete", "gone"), request(2, 5, "save", "kept"), request(3, 5, "oops", "kept")]
     late = [request(4, 1, "save", "gone"), request(5, 1, "save", "kept"), request(6, 1, "save", "new")]
