@@ -89,14 +89,15 @@ def _value_or_word(word: Column, value: Column) -> Column:
     return F.coalesce(value, word)
 
 
-def _without_stop_words(df: DataFrame, key: str, lexicon: DataFrame) -> DataFrame:
+def without_stop_words(df: DataFrame, key: str, lexicon: DataFrame) -> DataFrame:
+    """Drop the lexicon's stop words from `words`."""
     stop_words = lexicon.where("is_stop").select("term", "is_stop")
     return rewrite_words(df, key, stop_words, lambda word, is_stop: F.when(is_stop.isNull(), word))
 
 
 def with_content_words(df: DataFrame, key: str, text: str, lexicon: DataFrame) -> DataFrame:
     """Add `words`, the text's runs of ASCII letters without stop words, and keep the rows that have any."""
-    words = _without_stop_words(df.withColumn(WORDS, ascii_words(text)), key, lexicon)
+    words = without_stop_words(df.withColumn(WORDS, ascii_words(text)), key, lexicon)
     return with_non_empty(words, WORDS, F.col(WORDS))
 
 
@@ -110,7 +111,7 @@ def with_normalized_words(df: DataFrame, key: str, text: str, lexicon: DataFrame
     pieces = df.withColumn(WORDS, matches(lower_ascii(text), "[a-z']+|[^a-z']+"))
     expanded = rewrite_words(pieces, key, contractions, _value_or_word)
     without_digits = F.regexp_replace(F.array_join(WORDS, ""), "[0-9]+", "")
-    words = _without_stop_words(expanded.withColumn(WORDS, matches(without_digits, "[a-z]+")), key, lexicon)
+    words = without_stop_words(expanded.withColumn(WORDS, matches(without_digits, "[a-z]+")), key, lexicon)
     shortened = words.withColumn(WORDS, F.transform(WORDS, shorten_stretches))
     reduced = rewrite_words(shortened, key, _listed(lexicon, "base_form"), _value_or_word)
     return with_non_empty(reduced, WORDS, F.col(WORDS))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,78 +18,132 @@ from tablewright.models.inputs import Features, FeatureSpace
 from tablewright.models.layers import NetworkParams
 from tablewright.models.network import Network
 from tablewright.models.trainer import Candidate, network_trainer
-from tablewright.operators.ranking import top_k
+from tablewright.operators.evaluation import class_measures
+from tablewright.operators.ranking import top_k, with_position, with_running_total
 from tablewright.operators.series import lookback_samples
 from tablewright.operators.splitting import SPLIT, TEST, TRAIN, in_split
 from tablewright.runtime.reuse import together
-from tablewright.runtime.workspace import settle
-from tablewright.sources.store import read_table
+from tablewright.runtime.workspace import output_folder, settle
+from tablewright.sources.store import read_table, save_table
 
 N_STEPS = 12
 SAMPLE_KEY = ["user_id", "sample_no"]
-# The model's inputs from oldest to latest, named by how many steps back they lie.
-STEPS = [str(back) for back in range(N_STEPS, 0, -1)]
-TREND_NETWORK = NetworkParams(hidden=[32], dropout=[0.2], epochs_per_sync=2, patience=4, min_improvement=0.005)
+ORDER = ["ts", "event_id", "value"]
+TREND_NETWORK = NetworkParams(hidden=[32], dropout=[0.2], epochs_per_sync=2, patience=4)
 
 
-def _samples(spark: SparkSession, data_dir: str) -> DataFrame:
-    events = read_table(spark, data_dir, "events").select("user_id", "ts", "event_id", "value")
-    usable = events.where(F.col("user_id").isNotNull() & F.col("ts").isNotNull() & is_finite("value"))
-    samples = lookback_samples(usable, "user_id", ["ts", "event_id", "value"], "value", N_STEPS)
-    return samples.withColumn("rising", F.col("value") > F.element_at("lookback", -1))
+def _events(spark: SparkSession, data_dir: str) -> DataFrame:
+    events = read_table(spark, data_dir, "events").select("user_id", *ORDER)
+    return events.where(F.col("user_id").isNotNull() & F.col("ts").isNotNull() & is_finite("value"))
+
+
+def with_detrended(events: DataFrame) -> DataFrame:
+    """Add `detrended`: the value minus the mean of its user's values up to and including it."""
+    numbered = with_position(events, ORDER, ["user_id"])
+    summed = with_running_total(numbered, ["position"], "value", ["user_id"])
+    mean = (F.col("before") + F.col("value")) / F.col("position")
+    return summed.select(*numbered.columns, (F.col("value") - mean).alias("detrended"))
+
+
+def _samples(spark: SparkSession, data_dir: str, measures: Sequence[str], n_steps: int = N_STEPS) -> DataFrame:
+    """The samples, whose `lookback` holds the value and the other measures of each past step."""
+    events, order = _events(spark, data_dir), ORDER
+    if "detrended" in measures:
+        events, order = with_detrended(events), ["position"]
+    samples = lookback_samples(events, "user_id", order, F.struct(*dict.fromkeys(["value", *measures])), n_steps)
+    return samples.withColumn("rising", F.col("value") > F.element_at("lookback", -1)["value"])
 
 
 def event_lookback_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every run of twelve values in a user's series, labelled by the event that follows it."""
-    return _samples(spark, data_dir).select(
+    return _samples(spark, data_dir, ["value"]).select(
         *SAMPLE_KEY,
-        "lookback",
+        F.col("lookback.value").alias("lookback"),
         F.col("event_id").alias("target_event_id"),
         F.col("value").alias("target_value"),
         "rising",
     )
 
 
-def _scaled_samples(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The samples with one column per step, scaled to [-1, 1] by the training range. A series' last tenth is test."""
-    is_test = (F.col("n_samples") - F.col("sample_no") + 1) * 10 <= F.col("n_samples")
-    samples = settle(_samples(spark, data_dir).select(*SAMPLE_KEY, is_test.alias("is_test"), "rising", "lookback"))
-    samples = samples.withColumn(SPLIT, F.when(F.col("is_test"), TEST).otherwise(TRAIN))
-    extremes = F.min(F.array_min("lookback")), F.max(F.array_max("lookback"))
-    low, high = samples.where(in_split(TRAIN)).agg(*extremes).first()
-    if low is None:
-        raise InputError(f"no series has more than {N_STEPS + 1} events")
-    half_range = (high - low) / 2 or 1.0
-    scaled = {name: (F.col("lookback")[place] - low) / half_range - 1 for place, name in enumerate(STEPS)}
-    return samples.withColumns(scaled)
+def _inputs(measures: Sequence[str], n_steps: int = N_STEPS) -> list[str]:
+    """The model's inputs from oldest to latest, each named `<measure> <steps back>`."""
+    return [f"{measure} {back}" for measure in measures for back in range(n_steps, 0, -1)]
 
 
-def _fit_trend(samples: DataFrame, seed: int) -> Network:
-    space = FeatureSpace(Features(STEPS))
+def _scaled_samples(spark: SparkSession, data_dir: str, measures: Sequence[str], n_steps: int = N_STEPS) -> DataFrame:
+    """The samples with inputs scaled to [-1, 1] by each measure's training range. A series' last tenth is test."""
+    is_test = (F.col("n_samples") - F.col("sample_no") + 1) * 10 <= F.col("n_samples")
+    samples = _samples(spark, data_dir, measures, n_steps)
+    samples = settle(samples.select(*SAMPLE_KEY, is_test.alias("is_test"), "rising", "lookback"))
+    samples = samples.withColumn(SPLIT, F.when(F.col("is_test"), TEST).otherwise(TRAIN))
+    series = [F.col("lookback")[measure] for measure in measures]
+    extremes = [F.array(F.min(F.array_min(values)), F.max(F.array_max(values))) for values in series]
+    scaled = []
+    for values, (low, high) in zip(series, samples.where(in_split(TRAIN)).agg(*extremes).first()):
+        if low is None:
+            raise InputError(f"no series has more than {n_steps + 1} events")
+        scaled += [(values[place] - low) / ((high - low) / 2 or 1.0) - 1 for place in range(n_steps)]
+    return samples.withColumns(dict(zip(_inputs(measures, n_steps), scaled)))
+
+
+def _fit_trend(samples: DataFrame, inputs: Sequence[str], seed: int) -> Network:
+    space = FeatureSpace(Features(inputs))
     with network_trainer(samples, F.struct(*SAMPLE_KEY), "rising", space, classes=[False, True]) as trainer:
         (fitted,) = trainer.fit([Candidate(replace(TREND_NETWORK, seed=seed))])
     return fitted.network
 
 
+def _predictions(samples: DataFrame, network: Network) -> DataFrame:
+    scored = network.transform(samples).withColumn("probability", F.col(OUTPUTS)[1])
+    return scored.withColumn("predicted_rising", F.col("probability") > 0.5)
+
+
+def _strongest_inputs(samples: DataFrame, inputs: Sequence[str], n_shown: int, seed: int) -> tuple[DataFrame, Network]:
+    """Fit the classifier, and rank for every test sample the inputs by their weight on its probability of a rise."""
+    network, neighbourhood = together(
+        samples.sparkSession,
+        lambda: _fit_trend(samples, inputs, seed),
+        lambda: draw_neighbourhood(samples.where(in_split(TRAIN)), inputs, n_bins=10, seed=seed),
+    )
+    weights = explain_rows(samples.where("is_test"), SAMPLE_KEY, network, neighbourhood).where(F.col("output") == 1)
+    name = F.split("feature", " ")
+    weights = weights.select(*SAMPLE_KEY, name[0].alias("measure"), name[1].cast("int").alias("steps_back"), "weight")
+    return top_k(weights, [F.abs("weight").desc(), "steps_back", "measure"], n_shown, SAMPLE_KEY), network
+
+
 def lookback_trend_classifier(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """For every sample, one shared network's probability that the next value rises."""
-    samples = _scaled_samples(spark, data_dir)
-    scored = _fit_trend(samples, seed).transform(samples).withColumn("probability", F.col(OUTPUTS)[1])
-    predicted = (F.col("probability") > 0.5).alias("predicted_rising")
-    return scored.select(*SAMPLE_KEY, "is_test", "rising", "probability", predicted)
+    samples = _scaled_samples(spark, data_dir, ["value"])
+    scored = _predictions(samples, _fit_trend(samples, _inputs(["value"]), seed))
+    return scored.select(*SAMPLE_KEY, "is_test", "rising", "probability", "predicted_rising")
 
 
 def lookback_explanations(
     spark: SparkSession, data_dir: str, n_steps_shown: int = 10, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """For every test sample, the past steps that weigh most on the predicted probability of a rise."""
-    samples = _scaled_samples(spark, data_dir)
-    network, neighbourhood = together(
-        spark,
-        lambda: _fit_trend(samples, seed),
-        lambda: draw_neighbourhood(samples.where(in_split(TRAIN)), STEPS, n_bins=10, seed=seed),
-    )
-    weights = explain_rows(samples.where("is_test"), SAMPLE_KEY, network, neighbourhood).where(F.col("output") == 1)
-    weights = weights.select(*SAMPLE_KEY, F.col("feature").cast("int").alias("steps_back"), "weight")
-    strongest = top_k(weights, [F.abs("weight").desc(), "steps_back"], n_steps_shown, SAMPLE_KEY)
+    samples = _scaled_samples(spark, data_dir, ["value"])
+    strongest, _ = _strongest_inputs(samples, _inputs(["value"]), n_steps_shown, seed)
     return strongest.select(*SAMPLE_KEY, "position", "steps_back", "weight")
+
+
+def lookback_multi_measure_explanations(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    measures: Sequence[str] = ("value", "detrended"),
+    n_steps: int = N_STEPS,
+    n_inputs_shown: int = 10,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """For every test sample, which measure at which past step drives its prediction. Reports `test_classes`."""
+    output_dir = output_folder(spark, output_dir, "lookback_multi_measure_explanations")
+    samples = _scaled_samples(spark, data_dir, measures, n_steps)
+    strongest, network = _strongest_inputs(samples, _inputs(measures, n_steps), n_inputs_shown, seed)
+    scored = _predictions(samples.where("is_test"), network)
+    test = settle(scored.select(*SAMPLE_KEY, "lookback", "rising", "probability", "predicted_rising"))
+    save_table(class_measures(test, "rising", "predicted_rising", [False, True], []), f"{output_dir}/test_classes")
+    step = F.element_at("lookback", -F.col("steps_back"))
+    value = F.coalesce(*(F.when(F.col("measure") == name, step[name]) for name in measures)).alias("measure_value")
+    shown = ["position", "measure", "steps_back", value, "weight", "rising", "probability"]
+    return strongest.join(test, SAMPLE_KEY).select(*SAMPLE_KEY, *shown)

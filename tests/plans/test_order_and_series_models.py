@@ -7,8 +7,14 @@ import math
 import pytest
 
 from tablewright.plans.orders.models import freight_cost_model, order_value_model
-from tablewright.plans.series.events import lookback_explanations, lookback_trend_classifier
-from tablewright.sources.store import load_report
+from tablewright.plans.orders.ratings import ratings_train_with_elimination
+from tablewright.plans.series.events import (
+    lookback_explanations,
+    lookback_multi_measure_explanations,
+    lookback_trend_classifier,
+)
+from tablewright.service.registry import Registry
+from tablewright.sources.store import load_report, load_table
 from tests.support.frames import read_frame, rmse
 
 
@@ -43,3 +49,26 @@ def test_trend_explanations(spark, small_data):
     assert set(samples.size()) == {10} and samples.is_monotonic_decreasing.all()
     assert len(samples) == ((read_frame(small_data, "events").user_id.value_counts() - 13) // 10).sum()
     assert result.weight.abs().groupby(result.steps_back).sum().idxmax() == 1
+
+
+def test_explanations_over_several_measures(spark, small_data, out):
+    result = lookback_multi_measure_explanations(spark, small_data, out).toPandas()
+    events = read_frame(small_data, "events").sort_values(["ts", "event_id"])
+    events["step"] = events.groupby("user_id").cumcount() + 1
+    events["detrended"] = events.value - events.groupby("user_id").value.cumsum() / events.step
+    result["step"] = result.sample_no + 12 - result.steps_back
+    named = result.merge(events, on=["user_id", "step"])
+    expected = named.value.where(named.measure == "value", named.detrended)
+    assert len(named) == 10 * ((events.user_id.value_counts() - 13) // 10).sum() and named.measure.nunique() == 2
+    assert list(named.measure_value) == pytest.approx(list(expected))
+    assert result.weight.abs().groupby(result.steps_back).sum().idxmax() == 1
+    assert ((result.probability > 0.5) == result.rising).mean() > 0.6
+    assert load_table(spark, f"{out}/test_classes").toPandas().support.sum() == len(result) / 10
+
+
+def test_ratings_are_modelled_on_the_surviving_features(spark, tiny_data, out):
+    result = ratings_train_with_elimination(spark, tiny_data, out).toPandas()
+    features, test = list(result.features[0]), result[result.split_name == "test"]
+    assert features == sorted(features) and len(features) == 10 and len(test) == math.ceil(len(result) / 5)
+    assert result.test_rmse[0] == pytest.approx(rmse(test.stars, test.stars_predictions))
+    assert Registry(spark, f"{out}/registry")["review_stars"].rmse == result.test_rmse[0]
