@@ -86,10 +86,9 @@ def normal_fit(df: DataFrame, value: str) -> DataFrame:
     )
 
 
-def iqr_outliers(df: DataFrame, key: str, columns: Sequence[str], reach: float = 1.5) -> DataFrame:
-    """The cells more than `reach` interquartile ranges outside their column's quartiles, with the fences."""
+def _fences(df: DataFrame, columns: Sequence[str], reach: float) -> DataFrame:
     first, third = F.min_by("quantile", "step"), F.max_by("quantile", "step")
-    fences = (
+    return (
         exact_quantiles(melt_numbers(df, columns), "value", [1, 3], 4, ["column_name"])
         .groupBy("column_name")
         .agg(
@@ -97,6 +96,17 @@ def iqr_outliers(df: DataFrame, key: str, columns: Sequence[str], reach: float =
             (third + reach * (third - first)).alias("upper_fence"),
         )
     )
+
+
+def blank_outliers(df: DataFrame, train: DataFrame, columns: Sequence[str], reach: float) -> DataFrame:
+    """Turn the values more than `reach` interquartile ranges outside the quartiles of `train` into null."""
+    fences = _fences(train, columns, reach).collect()
+    return df.withColumns({name: F.when(column(name).between(low, high), column(name)) for name, low, high in fences})
+
+
+def iqr_outliers(df: DataFrame, key: str, columns: Sequence[str], reach: float = 1.5) -> DataFrame:
+    """The cells more than `reach` interquartile ranges outside their column's quartiles, with the fences."""
+    fences = _fences(df, columns, reach)
     excess = F.greatest(F.col("lower_fence") - F.col("value"), F.col("value") - F.col("upper_fence"))
     # There is one pair of fences for each name in `columns`.
     return (

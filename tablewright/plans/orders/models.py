@@ -14,6 +14,7 @@ from tablewright.models.linear import LinearModel
 from tablewright.models.network import Network
 from tablewright.models.search import tune_network
 from tablewright.models.trainer import network_trainer
+from tablewright.operators.distributions import blank_outliers
 from tablewright.operators.evaluation import error_summary, measures_by_split, percent_error, rmse
 from tablewright.operators.splitting import SPLIT, TEST, TRAIN, VALID, approximate_split, holdout_split, in_split
 from tablewright.plans.orders.features import (
@@ -56,12 +57,22 @@ def order_value_model(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SE
 
 
 def freight_cost_model(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, n_trials: int = 2, seed: int = DEFAULT_SEED
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    n_trials: int = 2,
+    outlier_reach: float | None = None,
+    seed: int = DEFAULT_SEED,
 ) -> DataFrame:
-    """Each order's freight as a tuned network and a linear baseline predict it. Reports the `errors` of both."""
+    """Each order's freight as a tuned network and a linear baseline predict it. Reports the `errors` of both.
+
+    Numbers count as they are, unless `outlier_reach` says from how many interquartile ranges out they are missing.
+    """
     output_dir = output_folder(spark, output_dir, "freight_cost_model")
     orders = settle(freight_facts(spark, data_dir).where(is_finite("freight")))
     orders = orders.withColumn(SPLIT, holdout_split(orders, KEY, seed))
+    if outlier_reach is not None:
+        orders = blank_outliers(orders, orders.where(in_split(TRAIN)), FREIGHT_NUMBERS, outlier_reach)
     train = orders.where(in_split(TRAIN))
 
     def fit_network() -> Network:

@@ -24,10 +24,13 @@ def test_order_value(spark, tiny_data):
     assert errors.n_rows.sum() == len(values) and errors.rmse.max() < 0.7 * values.std()
 
 
-def test_freight_cost(spark, rough_data, out):
-    result = freight_cost_model(spark, rough_data, out).toPandas()
-    orders = read_frame(rough_data, "freight_orders").dropna(subset="freight")
-    assert set(result.order_id) == set(orders.order_id) & set(read_frame(rough_data, "freight_lines").order_id)
+# In the rough tables one order has a third of all lines at an ordinary freight, which no untrimmed line can predict.
+@pytest.mark.parametrize("data, outlier_reach", [("small_data", None), ("rough_data", 50)])
+def test_freight_cost(spark, request, data, outlier_reach, out):
+    data_dir = request.getfixturevalue(data)
+    result = freight_cost_model(spark, data_dir, out, outlier_reach=outlier_reach).toPandas()
+    orders = read_frame(data_dir, "freight_orders").dropna(subset="freight")
+    assert set(result.order_id) == set(orders.order_id) & set(read_frame(data_dir, "freight_lines").order_id)
     train, test = (result[result.split_name == name] for name in ("train", "test"))
     assert len(test) == math.ceil(len(result) / 5) and result.notna().all(axis=None)
     reported = load_report(spark, f"{out}/errors")["test"]
