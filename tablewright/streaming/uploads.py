@@ -2,31 +2,49 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tablewright.service.scoring import predictions, refusals
+from tablewright.service.scoring import refusals
 from tablewright.service.table_model import TableModel
-from tablewright.sources.uploads import OK, parse_uploads, record_rows, with_status
+from tablewright.sources.store import read_parquet
+from tablewright.sources.uploads import OK, parse_uploads, typed_field, with_status
 from tablewright.streaming.queries import AVAILABLE_NOW, Trigger, append_to_table
 
 
 def start_upload_scoring(
     uploads: DataFrame, model_name: str, home: str, output_dir: str, trigger: Trigger = AVAILABLE_NOW
 ) -> list[StreamingQuery]:
-    """Append the scored records of accepted uploads to `predictions`, and all other uploads to `refused`.
+    """Append the scored records of accepted uploads, and a row for every other upload, to the table `outcomes`.
 
-    The registered model is loaded once, at the start. Scoring is the batch code unchanged, and keeps no state.
+    With one table for both, partitioned by status, every file is parsed once. The registered model is loaded at the
+    start, and scoring keeps no state.
     """
     model = TableModel.load(uploads.sparkSession, home, model_name)
     is_for_model = F.col("model_name") == model_name
     # Files for any other model are refused unread.
     files = parse_uploads(uploads.withColumn("file_bytes", F.when(is_for_model, F.col("file_bytes"))))
     files = with_status(files, model.layout, model.key, model.optional_columns)
-    files = files.withColumn("status", F.when(is_for_model, F.col("status")).otherwise("other_model"))
-    records = record_rows(files.where(F.col("status") == OK))
-    return [
-        append_to_table(predictions(records, model), output_dir, "predictions", trigger),
-        append_to_table(refusals(files), output_dir, "refused", trigger),
-    ]
+    files = files.withColumn("upload_status", F.when(is_for_model, F.col("status")).otherwise("other_model"))
+    accepted_records = F.when(F.col("upload_status") == OK, F.col("records"))
+    outcomes = files.select("*", F.posexplode_outer(accepted_records).alias("_index", "fields")).select(
+        "upload_status",
+        F.struct("missing_columns", "extra_columns").alias("upload_faults"),
+        "upload_id",
+        (F.col("_index") + 1).alias("record_no"),
+        *(typed_field(field).alias(field.name) for field in model.reading_layout),
+    )
+    return [append_to_table(model.predict(outcomes), output_dir, "outcomes", trigger, ["upload_status"])]
+
+
+def streamed_predictions(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The scored records of all finished batches, as a batch run returns them."""
+    outcomes = read_parquet(spark, f"{output_dir}/outcomes")
+    return outcomes.where(F.col("upload_status") == OK).drop("upload_status", "upload_faults")
+
+
+def streamed_refusals(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The refused uploads of all finished batches, with their reasons."""
+    outcomes = read_parquet(spark, f"{output_dir}/outcomes")
+    return refusals(outcomes.select("upload_id", F.col("upload_status").alias("status"), "upload_faults.*"))

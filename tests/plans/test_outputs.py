@@ -30,6 +30,18 @@ def test_cleaning_reports_every_stage(spark, small_data, out):
     assert rows_left[-1] == cleaned.count() == load_table(spark, f"{out}/cleaned").count() > 0
 
 
+def test_cleaning_reads_the_claims_twice_at_most(spark, tiny_data, out):
+    claims, n_read = read_claims(spark, tiny_data), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    preparation.clean_claims(claims.mapInArrow(counted, claims.schema), out)
+    assert n_read.value == 2 * claims.count()
+
+
 def test_a_rerun_replaces_the_extracts_and_each_stands_alone(spark, tiny_data, out):
     first = preparation.claims_export_by_period(spark, tiny_data, out).collect()
     assert_same_rows(preparation.claims_export_by_period(spark, tiny_data, out), first)

@@ -19,7 +19,7 @@ from tablewright.streaming.claims import monthly_totals, start_claim_filing
 from tablewright.streaming.queries import await_all, read_arrivals
 from tablewright.streaming.registry import start_registry_updates
 from tablewright.streaming.scores import bucketed_trades, monitored_bands, start_band_monitor
-from tablewright.streaming.uploads import start_upload_scoring
+from tablewright.streaming.uploads import start_upload_scoring, streamed_predictions, streamed_refusals
 from tests.support.plans import physical_plan
 from tests.support.requests import request
 from tests.support.tables import assert_same_rows
@@ -107,7 +107,5 @@ def test_streamed_scores_equal_batch_scores(spark, table, planted, deliver, out)
         spark, table(schemas.UPLOADS, first + later).where("model_name = 'm'"), "m", out, f"{out}/batch"
     )
     assert in_one_go.count() == 3
-    assert_same_rows(read_parquet(spark, f"{out}/predictions"), in_one_go)
-    assert_same_rows(
-        read_parquet(spark, f"{out}/refused").select("upload_id", "reason"), [(2, "other_model"), (3, "bad_key")]
-    )
+    assert_same_rows(streamed_predictions(spark, out), in_one_go)
+    assert_same_rows(streamed_refusals(spark, out).select("upload_id", "reason"), [(2, "other_model"), (3, "bad_key")])
