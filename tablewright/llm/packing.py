@@ -52,9 +52,14 @@ def pack_documents(
     such rows apart. An empty table gives no rows. The tokens are stored in a new folder inside the shared folder.
     """
     spark = docs.sparkSession
-    definition = Path(tokenizer_path).read_text(encoding="utf-8")
-    cut = id_and_text(docs, key, text).mapInArrow(lambda part: _pieces(part, definition, end_id, window), PIECE_SCHEMA)
-    pieces = store(cut, "tokens")
+    # A Python worker reads a broadcast once, so all its tasks fill and use the same dictionary of known words.
+    tokenizer = spark.sparkContext.broadcast((Path(tokenizer_path).read_text(encoding="utf-8"), {}))
+
+    def cut(batches: Batches) -> Batches:
+        return _pieces(batches, Encoder(*tokenizer.value), end_id, window)
+
+    pieces = store(id_and_text(docs, key, text).mapInArrow(cut, PIECE_SCHEMA), "tokens")
+    tokenizer.destroy()
 
     earlier = F.sum("count").over(Window.partitionBy("length").orderBy("lot")) - F.col("count")
     lots = freeze(pieces.groupBy("lot", "length").count().withColumn("earlier", earlier))
@@ -78,9 +83,8 @@ def assemble_sequences(pieces: DataFrame, window: int = 2048, pad_id: int = 0) -
     return sequences.select("sequence_id", "n_tokens", F.col("parts.length").alias("piece_lengths"), padded)
 
 
-def _pieces(batches: Batches, definition: str, end_id: int, window: int) -> Batches:
-    encoder, ending = Encoder(definition), np.array(end_id, ID_TYPE).tobytes()
-    made = np.zeros(window + 1, np.int64)
+def _pieces(batches: Batches, encoder: Encoder, end_id: int, window: int) -> Batches:
+    ending, made = np.array(end_id, ID_TYPE).tobytes(), np.zeros(window + 1, np.int64)
     for first_row, docs in numbered_slices(batches, SLICE_BYTES):
         data, bounds = byte_rows(pc.binary_join_element_wise(encoder.encode(docs["text"]), ending, b""))
         doc_tokens = np.diff(bounds) // ID_TYPE.itemsize

@@ -14,45 +14,57 @@ from tokenizers import Tokenizer
 from tablewright.llm.ragged import binary_column, bounds_of, distinct_words, list_column
 
 ID_TYPE = np.dtype("<u4")
-REMEMBERED_WORDS = 600_000
-STRINGS_AT_ONCE = 4096
+REMEMBERED_WORDS = 1_000_000
+# A call into the tokenizer costs about as much as a word, so new words are passed in lines of this many.
+WORDS_PER_LINE = 128
 # A text that comes out differently word by word if white space leaves any trace in the tokens.
-PROBE = " It's one,  Two\tand\nthree 12 345.\r\n( ) é ́x\x0b\x0cend "
+PROBE = " It's one,  Two\tand\nthree 12 345.\r\n( ) é \N{COMBINING ACUTE ACCENT}x\x0b\x0cend "
 
 
 class Encoder:
     """A tokenizer without special tokens, truncation or padding, for use within one task.
 
     If the tokenizer drops white space, a text's ids are those of its words, and each distinct word is encoded once.
+    `known` remembers them, and may be handed on from task to task.
     """
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, known: dict[str, bytes] | None = None):
         # Spark already runs a task on every core.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[str, bytes] = {}
-        whole, *words = self._encode_each([PROBE, *PROBE.split()]).to_pylist()
+        self._known = {} if known is None else known
+        whole, *words = self._encode_texts([PROBE, *PROBE.split()]).to_pylist()
         self._drops_spaces = whole == b"".join(words)
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each text, as one binary value."""
         if not self._drops_spaces:
-            return self._encode_each(texts.to_pylist())
+            return self._encode_texts(texts.to_pylist())
         dictionary, codes, bounds = distinct_words(texts)
         words = dictionary.to_numpy(zero_copy_only=False)
-        if len(self._known) > REMEMBERED_WORDS:
-            self._known.clear()
-        new = [word for word in words if word not in self._known]
-        self._known.update(zip(new, self._encode_each(new).to_numpy(zero_copy_only=False)))
-        ids = pa.array([self._known[word] for word in words], pa.binary())
-        return pc.binary_join(list_column(ids.take(codes), bounds), b"")
-
-    def _encode_each(self, strings: Sequence[str]) -> pa.Array:
-        rows = []
-        for start in range(0, len(strings), STRINGS_AT_ONCE):
-            part = strings[start : start + STRINGS_AT_ONCE]
-            rows += [found.ids for found in self._tokenizer.encode_batch_fast(part, add_special_tokens=False)]
+        ids = pa.array(map(self._known.get, words), pa.binary(), size=len(words))
+        new = words[ids.is_null().to_numpy(zero_copy_only=False)]
+        encoded = self._encode_words(new)
+        self._known.update(zip(new, encoded.to_numpy(zero_copy_only=False)))
+        # The frequent words came first, so the latest are forgotten.
+        while len(self._known) > REMEMBERED_WORDS:
+            self._known.popitem()
+        return pc.binary_join(list_column(pc.replace_with_mask(ids, ids.is_null(), encoded).take(codes), bounds), b"")
+
+    def _encode_texts(self, texts: Sequence[str]) -> pa.Array:
+        rows = [found.ids for found in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
         lengths = np.fromiter(map(len, rows), np.int64, len(rows))
         return binary_column(np.fromiter(chain.from_iterable(rows), ID_TYPE), bounds_of(lengths))
+
+    def _encode_words(self, words: Sequence[str]) -> pa.Array:
+        """Each token belongs to the word in which it starts."""
+        word_bounds = bounds_of(np.fromiter(map(len, words), np.int64, len(words)) + 1)
+        ids, starts = [], []
+        for first in range(0, len(words), WORDS_PER_LINE):
+            line = self._tokenizer.encode(" ".join(words[first : first + WORDS_PER_LINE]), add_special_tokens=False)
+            origin = int(word_bounds[first])
+            ids += line.ids
+            starts += [origin + start for start, _ in line.offsets]
+        return binary_column(np.array(ids, ID_TYPE), np.searchsorted(starts, word_bounds))
