@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.classes import class_index
 from tablewright.functions.randomness import DEFAULT_SEED
-from tablewright.models.dense_inputs import INPUTS, with_vector
+from tablewright.models.dense_inputs import with_vector
 from tablewright.models.forest_grid import MAX_DEPTH
 from tablewright.operators.validation import check_classes
 
@@ -71,13 +71,13 @@ def _macro_f_score(confusion: Counter, beta: float) -> float | None:
 
 
 def try_learner(learner: Estimator, train: DataFrame, test: DataFrame) -> LearnerResult:
-    """Fit a classifier on rows of `inputs, label`, and measure it on those rows and on the test rows in one pass."""
+    """Fit a classifier of `label`, and measure it on its training rows and on the test rows in one pass."""
     started_at = time.perf_counter()
     predict = _fit_classifier(learner, train)
     fitted_at = time.perf_counter()
 
-    train_rows = train.select(INPUTS, "label", F.lit(False).alias("is_test"))
-    scored = predict(train_rows.union(test.select(INPUTS, "label", F.lit(True))))
+    train_rows = with_vector(train).select("features", "label", F.lit(False).alias("is_test"))
+    scored = predict(train_rows.union(with_vector(test).select("features", "label", F.lit(True))))
     on_train, on_test = Counter(), Counter()
     for is_test, actual, predicted, n in scored.groupBy("is_test", "label", "predicted").count().collect():
         (on_test if is_test else on_train)[actual, predicted] = n

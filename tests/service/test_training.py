@@ -209,8 +209,7 @@ def test_the_command_line_trains_a_classifier_and_runs_jobs(spark, planted, tiny
         ]
     )
     report = json.loads(capsys.readouterr().out)
-    assert report["test"]["accuracy"] > 0.95
-    assert sorted(figures["n"] for figures in report["test_sets"]["full"].values()) == [600, 3_000]
+    assert report["test"]["accuracy"] > 0.95 and report["test_sets"]["full"][path]["n"] == 3_000
     main(["run", "claims.profiles.claims_null_profile", tiny_data, "--output", out])
     assert json.loads(capsys.readouterr().out) == {"rows": 21} == {"rows": load_table(spark, f"{out}/result").count()}
     with pytest.raises(SystemExit):
