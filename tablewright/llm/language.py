@@ -8,7 +8,7 @@ declared language, suffix, domain and host, so the corpus itself shows how far e
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -132,20 +132,26 @@ def keep_languages(
     return keep_decided(docs, decisions.withColumnRenamed("id", key), key, text)
 
 
-def _shares(weights: Column) -> Column:
-    """An array divided by its sum. Wrapping it in a one-element array makes Spark compute it once."""
+def _against_summary(values: Column, summary: Callable, combine: Callable) -> Column:
+    """Combine every value of an array with a summary of them all. As a lambda's argument, it is computed only once."""
+
+    def apply(once: Column) -> Column:
+        return F.zip_with(once, F.array_repeat(summary(once), F.size(once)), combine)
+
+    return F.transform(F.array(values), apply)[0]
 
-    def divide(values: Column) -> Column:
-        total = F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
-        return F.zip_with(values, F.array_repeat(total, F.size(values)), lambda value, divisor: value / divisor)
 
-    return F.transform(F.array(weights), divide)[0]
+def _total(values: Column) -> Column:
+    return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
+
+
+def _shares(weights: Column) -> Column:
+    return _against_summary(weights, _total, lambda weight, total: weight / total)
 
 
 def _normalised(logs: Column) -> Column:
     """Log weights as probabilities."""
-    scaled = F.transform(F.array(logs), lambda values: F.transform(values, lambda v: F.exp(v - F.array_max(values))))
-    return _shares(scaled[0])
+    return _shares(_against_summary(logs, F.array_max, lambda log, highest: F.exp(log - highest)))
 
 
 def _smoothed(votes: Column, parent: Column, smoothing: float) -> Column:
