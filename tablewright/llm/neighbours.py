@@ -1,27 +1,36 @@
 """Approximate nearest neighbours by inner product: multiprobe hashing, then exact reranking of the candidates.
 
-The vectors are dealt into shards of bounded size, each with its own hash tables, so a crowded bucket or a mass of
-equal vectors is spread like any other rows. Queries visit the shards in blocks, and only a shard's best are shuffled.
+Vectors and queries meet in tiles of bounded size, and only a tile's best matches are shuffled on. There are two ways to
+form the tiles, with the same results:
+
+- By shard. The vectors are dealt into shards, each with its own hash tables, and every block of queries visits every
+  shard. This moves the least data for few queries, but grows with the queries times the vectors.
+- By bucket. A vector goes to its bucket of each table, and a query to the buckets that it probes. This grows with the
+  queries plus the vectors. Crowded buckets are cut into shards and blocks of their own.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass, replace
 from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablewright.functions.columns import column, is_finite
+from tablewright.functions.columns import column, is_finite, whole_quotient
 from tablewright.functions.randomness import DEFAULT_SEED, draw
 from tablewright.llm.groups import freeze
 from tablewright.llm.stable_hashing import HashFamily
+from tablewright.operators.joins import lookup
 from tablewright.operators.ranking import top_k
+from tablewright.runtime.arrays import as_lists
 
 MATCH_SCHEMA = "query_row long, query_id long, row long, vec_id long, score double"
+HASHED_AT_ONCE = 256
 
 
 @dataclass(frozen=True)
@@ -77,20 +86,26 @@ class VectorIndex:
         queries, neighbours = _matrix(known["query"], dimensions)[firsts], _matrix(known["vector"], dimensions)
         return replace(index, family=family.tuned(queries, owners, neighbours, target_recall))
 
-    def search(self, queries: DataFrame) -> DataFrame:
+    def search(self, queries: DataFrame, by_bucket: bool | None = None) -> DataFrame:
         """`(query_id, rank, vec_id, score)` for the `k` nearest found, with ties to the smaller id.
 
         The score is the inner product of the original vectors in double precision. A query whose buckets hold fewer
-        than `k` rows is compared with all rows.
+        than `k` rows is compared with all rows. Unless `by_bucket` says otherwise, the tiles are formed in the way that
+        moves fewer vectors.
         """
         asked = freeze(_usable(queries, self.key, self.vector))
-        found = freeze(self._nearest(asked, self.family))
+        found = freeze(self._nearest(asked, self.family, by_bucket))
         satisfied = found.where(F.col("rank") == self.k).select("query_row")
         starved = freeze(asked.join(satisfied.toDF("row"), "row", "left_anti"))
         if not starved.isEmpty():
             found = found.join(satisfied, "query_row", "left_semi").unionByName(self._nearest(starved, None))
         return found.select("query_id", "rank", "vec_id", "score")
 
+    def moves_less_by_bucket(self, n_queries: int) -> bool:
+        """Whether tiles by bucket shuffle fewer vectors than tiles by shard, for so many queries."""
+        by_shard = self.n_rows * self._parts(n_queries) + n_queries * self._parts(self.n_rows)
+        return self._bucket_entries(n_queries) < by_shard
+
     def recall(self, queries: DataFrame) -> float:
         """The share of the queries' true `k` nearest, by brute force, that `search` finds."""
         truth = self._nearest(freeze(_usable(queries, self.key, self.vector)), None)
@@ -98,25 +113,75 @@ class VectorIndex:
         hits, total = truth.join(found, ["query_id", "vec_id"], "left").agg(F.count("hit"), F.count("*")).first()
         return hits / total if total else 1.0
 
-    def _nearest(self, queries: DataFrame, family: HashFamily | None) -> DataFrame:
+    @property
+    def _shard_rows(self) -> int:
+        return max(1, self.shard_values // self.family.dimensions)
+
+    def _parts(self, n_vectors: int) -> int:
+        return 1 + n_vectors // self._shard_rows
+
+    def _bucket_entries(self, n_queries: int) -> int:
+        return self.family.n_tables * (self.n_rows + n_queries * self.family.n_probes)
+
+    def _nearest(self, queries: DataFrame, family: HashFamily | None, by_bucket: bool | None = False) -> DataFrame:
         """The ranked best matches among the candidates of `family`, or among all rows without one."""
-        k, dimensions = self.k, self.family.dimensions
-        n_shards, n_blocks = (1 + n * dimensions // self.shard_values for n in (self.n_rows, queries.count()))
-        shards = self.rows.withColumn("shard", _one_of(n_shards)).withColumn("block", _each_of(n_blocks))
-        blocks = queries.withColumn("shard", _each_of(n_shards)).withColumn("block", _one_of(n_blocks))
-        blocks = blocks.withColumnsRenamed({"row": "query_row", "id": "query_id", "vector": "query"})
-        tiles = shards.groupBy("shard", "block").cogroup(blocks.groupBy("shard", "block"))
-        matches = tiles.applyInArrow(lambda shard, block: _match(shard, block, family, dimensions, k), MATCH_SCHEMA)
-        best = top_k(matches, [F.desc("score"), "vec_id", "row"], k, ["query_row"])
+        n_queries = queries.count()
+        if self.moves_less_by_bucket(n_queries) if by_bucket is None else by_bucket:
+            matches = self._matches_by_bucket(queries, n_queries)
+        else:
+            parts = {"cell": F.lit(0), "n_shards": F.lit(self._parts(self.n_rows))}
+            parts["n_blocks"] = F.lit(self._parts(n_queries))
+            matches = self._matches_in_tiles(self.rows.withColumns(parts), queries.withColumns(parts), family)
+        best = top_k(matches, [F.desc("score"), "vec_id", "row"], self.k, ["query_row"])
         return best.withColumnRenamed("position", "rank")
 
+    def _matches_by_bucket(self, queries: DataFrame, n_queries: int) -> DataFrame:
+        """Most buckets are tiny, so they travel in cells that fill half a tile on average."""
+        cell = F.pmod(F.xxhash64("bucket"), F.lit(2 * self._parts(self._bucket_entries(n_queries))))
+        entries, visits = (
+            rows.withColumn("bucket", F.explode(_hashed(keys, self.family.dimensions))).withColumn("cell", cell)
+            for rows, keys in ((self.rows, self.family.buckets), (queries, self.family.probes))
+        )
+        sides = entries.select("cell", F.lit(False).alias("asks")).union(visits.select("cell", F.lit(True)))
+        sizes = sides.groupBy("cell").agg(
+            (1 + whole_quotient(F.count_if(~F.col("asks")), self._shard_rows)).alias("n_shards"),
+            (1 + whole_quotient(F.count_if("asks"), self._shard_rows)).alias("n_blocks"),
+        )
+        crowded = freeze(sizes.where("n_shards > 1 or n_blocks > 1"))
+        entries, visits = (lookup(rows, crowded, "cell").fillna(1, sizes.columns[1:]) for rows in (entries, visits))
+        # Several tables may find the same row. The ranking that follows reuses this shuffle.
+        matches = self._matches_in_tiles(entries, visits, self.family).repartition("query_row")
+        return matches.dropDuplicates(["query_row", "row"])
+
+    def _matches_in_tiles(self, rows: DataFrame, queries: DataFrame, family: HashFamily | None) -> DataFrame:
+        """Within each `cell`, every one of its `n_shards` meets every one of its `n_blocks`."""
+        k, dimensions, tile = self.k, self.family.dimensions, ["cell", "shard", "block"]
+        shards = rows.withColumn("shard", _one_of("n_shards")).withColumn("block", _each_of("n_blocks"))
+        blocks = queries.withColumn("shard", _each_of("n_shards")).withColumn("block", _one_of("n_blocks"))
+        blocks = blocks.withColumnsRenamed({"row": "query_row", "id": "query_id", "vector": "query"})
+        shards, blocks = (side.drop("n_shards", "n_blocks").groupBy(*tile) for side in (shards, blocks))
+        tiles = shards.cogroup(blocks)
+        return tiles.applyInArrow(lambda shard, block: _match(shard, block, family, dimensions, k), MATCH_SCHEMA)
+
+
+def _one_of(n: str) -> Column:
+    return F.pmod(F.hash("row"), F.col(n))
+
+
+def _each_of(n: str) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.col(n) - 1))
 
-def _one_of(n: int) -> Column:
-    return F.pmod(F.hash("row"), F.lit(n))
 
+def _hashed(keys: Callable[[np.ndarray], np.ndarray], dimensions: int) -> Column:
+    """The list of bucket keys that `keys` gives for the column `vector`."""
 
-def _each_of(n: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+    @F.arrow_udf("array<long>")
+    def hash_vectors(vectors: pa.Array) -> pa.Array:
+        starts = range(0, len(vectors), HASHED_AT_ONCE)
+        parts = [keys(_matrix(vectors.slice(start, HASHED_AT_ONCE), dimensions)) for start in starts]
+        return as_lists(np.concatenate(parts).reshape(len(vectors), -1))
+
+    return hash_vectors("vector")
 
 
 def _usable(vectors: DataFrame, key: str, vector: str) -> DataFrame:
@@ -125,18 +190,33 @@ def _usable(vectors: DataFrame, key: str, vector: str) -> DataFrame:
     return rows.where(F.col("id").isNotNull() & sound).withColumn("row", F.monotonically_increasing_id())
 
 
-def _matrix(lists: pa.ChunkedArray, dimensions: int) -> np.ndarray:
+def _matrix(lists: pa.Array | pa.ChunkedArray, dimensions: int) -> np.ndarray:
     matrix = np.zeros((len(lists), dimensions))
     matrix[np.arange(dimensions) < pc.list_value_length(lists).to_numpy()[:, None]] = pc.list_flatten(lists).to_numpy()
     return matrix
 
 
+def _sharing_bucket(shard: pa.Table, block: pa.Table) -> Iterable[np.ndarray]:
+    """For each row of the block, the rows of the shard that are in the bucket that it visits."""
+    buckets, visited = shard["bucket"].to_numpy(), block["bucket"].to_numpy()
+    order = np.argsort(buckets)
+    starts, ends = (np.searchsorted(buckets, visited, side, order) for side in ("left", "right"))
+    return (order[start:end] for start, end in zip(starts, ends))
+
+
 def _match(shard: pa.Table, block: pa.Table, family: HashFamily | None, dimensions: int, k: int) -> pa.Table:
     vectors, queries = _matrix(shard["vector"], dimensions), _matrix(block["query"], dimensions)
     ids, query_ids = shard["id"].to_numpy(), block["query_id"].to_numpy()
     places, scores = np.full((len(queries), k), -1), np.zeros((len(queries), k))
-    candidates = family.candidates(vectors, queries) if family else repeat(np.arange(len(vectors)), len(queries))
+    if family is None:
+        candidates = repeat(np.arange(len(vectors)), len(queries))
+    elif "bucket" in shard.column_names:
+        candidates = _sharing_bucket(shard, block)
+    else:
+        candidates = family.candidates(vectors, queries)
     for query, rows in enumerate(candidates):
+        if len(rows) == 0:
+            continue
         rows = rows[ids[rows] != query_ids[query]]
         # Unlike a matrix product, this sums every row in the same order, so that equal vectors tie exactly.
         products = np.einsum("ij,j->i", vectors.take(rows, axis=0), queries[query])

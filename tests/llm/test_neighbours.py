@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -47,11 +48,35 @@ def test_clusters_of_unequal_lengths_are_found_among_few_candidates_over_many_sh
     assert np.mean([len(found) for found in index.family.candidates(vectors, vectors[::20])]) < 0.2 * len(vectors)
 
 
-def test_odd_rows(table):
+@pytest.mark.parametrize("large", [False, True])
+def test_tiles_by_bucket_find_the_same_as_tiles_by_shard_when_a_third_of_the_rows_crowd(table, request, large):
+    if large:
+        request.getfixturevalue("as_if_large")
+    random = np.random.default_rng(4)
+    vectors = random.standard_normal((900, 12))
+    vectors[::3] = vectors[0] + 1e-6 * random.standard_normal((300, 12))
+    rows = table(VECTORS, enumerate(vectors.tolist()))
+    index = VectorIndex.build(rows, n_tables=8, max_probes=16, shard_values=2400)
+    queries = rows.where("vec_id % 20 = 0")
+    by_bucket = index.search(queries, by_bucket=True)
+    assert sorted(by_bucket.collect()) == sorted(index.search(queries, by_bucket=False).collect())
+    assert recall_of(by_bucket, vectors, range(0, len(vectors), 20)) >= 0.9
+
+
+def test_many_queries_on_many_rows_go_by_bucket():
+    family = HashFamily(64, 1.0, n_tables=24, n_probes=128, seed=0)
+    small = VectorIndex(None, 50_000, family, "vec_id", "embedding", 20, 1 << 19)
+    large = replace(small, n_rows=10**9)
+    assert large.moves_less_by_bucket(large.n_rows // 20)
+    assert not large.moves_less_by_bucket(1000) and not small.moves_less_by_bucket(small.n_rows // 20)
+
+
+@pytest.mark.parametrize("by_bucket", [False, True])
+def test_odd_rows(table, by_bucket):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0]]
     usable = [(0, [1.0, 0.0]), (3, [2.0, 1.0]), (2, [2.0, 5.0]), (2, [2.0, 5.0]), (4, [-1.0])]
     rows = with_clashing_columns(table(VECTORS, [*usable, (None, [9.0, 9.0]), *enumerate(unusable, 20)]))
-    found = VectorIndex.build(rows).search(rows.where("vec_id % 20 = 0"))
+    found = VectorIndex.build(rows).search(rows.where("vec_id % 20 = 0"), by_bucket)
     assert_same_rows(found, [(0, 1, 2, 2.0), (0, 2, 2, 2.0), (0, 3, 3, 2.0), (0, 4, 4, -1.0)])
 
 
@@ -63,7 +88,8 @@ def test_equal_vectors_tie_by_id(table):
 
 @pytest.mark.parametrize("rows", [[], [(0, [1.0])]])
 def test_nothing_to_find(table, rows):
-    assert VectorIndex.build(table(VECTORS, rows)).search(table(VECTORS, rows)).count() == 0
+    index = VectorIndex.build(table(VECTORS, rows))
+    assert index.search(table(VECTORS, rows)).count() == index.search(table(VECTORS, rows), by_bucket=True).count() == 0
 
 
 def test_probes_are_distinct_and_earlier_ones_succeed_more_often():
