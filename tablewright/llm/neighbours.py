@@ -68,9 +68,10 @@ class VectorIndex:
 
         Bucket width, projections and probes are tuned to reach `target_recall` for a sample of at most
         `tuning_queries` rows, whose true neighbours are found among all rows. A shard, and a block of queries, holds
-        about `shard_values` numbers.
+        about `shard_values` numbers. Equal vectors tie for every query, so a mass of them is represented exactly by
+        its `k + 1` smallest ids, one of which may be the query's own.
         """
-        rows = freeze(_usable(vectors, key, vector))
+        rows = freeze(_without_outranked_copies(_usable(vectors, key, vector), k))
         length = F.aggregate("vector", F.lit(0.0), lambda total, value: F.hypot(total, value))
         n_rows, dimensions, longest = rows.agg(F.count("*"), F.max(F.size("vector")), F.max(length)).first()
         family = HashFamily(dimensions or 1, longest or 1.0, n_tables, max_probes, seed)
@@ -190,6 +191,15 @@ def _usable(vectors: DataFrame, key: str, vector: str) -> DataFrame:
     return rows.where(F.col("id").isNotNull() & sound).withColumn("row", F.monotonically_increasing_id())
 
 
+def _without_outranked_copies(rows: DataFrame, k: int) -> DataFrame:
+    """Leave out the rows that `k` equal vectors precede for every query. Both steps reduce before they shuffle."""
+    distinct = rows.groupBy("id", "vector").agg(F.least(F.count("*"), F.lit(k)).cast("int").alias("repeats"))
+    placed = distinct.withColumn("place", F.row_number().over(Window.partitionBy("vector").orderBy("id")))
+    leading = placed.where(F.col("place") <= k + 1)
+    repeated = leading.select(F.explode(F.array_repeat("id", "repeats")).alias("id"), "vector")
+    return repeated.withColumn("row", F.monotonically_increasing_id())
+
+
 def _matrix(lists: pa.Array | pa.ChunkedArray, dimensions: int) -> np.ndarray:
     matrix = np.zeros((len(lists), dimensions))
     matrix[np.arange(dimensions) < pc.list_value_length(lists).to_numpy()[:, None]] = pc.list_flatten(lists).to_numpy()

@@ -86,6 +86,16 @@ def test_equal_vectors_tie_by_id(table):
     assert [row.vec_id for row in found.orderBy("rank").collect()] == [0, 1, 3, 4, 5]
 
 
+def test_a_mass_of_equal_vectors_is_not_compared_pair_by_pair(table):
+    ids = [0] * 50 + list(range(1, 400))
+    rows = table(VECTORS, [(key, [0.5, 0.25]) for key in ids])
+    index = VectorIndex.build(rows, k=3)
+    assert sorted(row.id for row in index.rows.collect()) == [0, 0, 0, 1, 2, 3]
+    nearest = {query: [key for key in ids if key != query][:3] for query in ids}
+    expected = [(query, rank, key, 0.3125) for query in ids for rank, key in enumerate(nearest[query], 1)]
+    assert_same_rows(index.search(rows), expected)
+
+
 @pytest.mark.parametrize("rows", [[], [(0, [1.0])]])
 def test_nothing_to_find(table, rows):
     index = VectorIndex.build(table(VECTORS, rows))
