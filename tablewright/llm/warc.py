@@ -26,6 +26,7 @@ WARC_SCHEMA = (
 IDENTICAL_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 HTTP_RESPONSE = "application/http; msgtype=response"
 END_OF_HEADERS = re.compile(rb"\r?\n\r?\n")
+DIGEST_ALGORITHMS = ("md5", "sha1", "sha256", "sha512")
 FILE_INFO = b"software: tablewright\r\nformat: WARC File Format 1.1\r\n"
 
 
@@ -80,7 +81,8 @@ def write_warc(records: DataFrame, folder: str) -> str:
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
     """One row of `WARC_SCHEMA` per record of the files under a path.
 
-    `intact` says that the block has its declared length and SHA-1 digest. Broken framing is an `InputError`.
+    `intact` says that the block has its declared length, and its declared digest if that is one of `DIGEST_ALGORITHMS`,
+    in base 16, 32 or 64. Broken framing is an `InputError`.
     """
     return read_records(spark, path, "warc", _parse, WARC_SCHEMA)
 
@@ -89,6 +91,18 @@ def _digest(content: bytes) -> str:
     return "sha1:" + base64.b32encode(hashlib.sha1(content).digest()).decode()
 
 
+def _contradicts(declared: str, content: bytes) -> bool:
+    """Whether a labelled digest is not that of the content. The standard leaves the algorithm and the encoding open."""
+    label, _, value = declared.partition(":")
+    algorithm, value = label.lower().replace("-", ""), value.strip().rstrip("=")
+    if algorithm not in DIGEST_ALGORITHMS:
+        return False
+    digest = hashlib.new(algorithm, content, usedforsecurity=False).digest()
+    encoders = (base64.b16encode, base64.b32encode, base64.b64encode)
+    in_base_16, in_base_32, in_base_64 = (encode(digest).decode().rstrip("=") for encode in encoders)
+    return value != in_base_64 and value.upper() not in (in_base_16, in_base_32)
+
+
 def _uri(url: str | None) -> str | None:
     return url and re.sub(r"[\x00-\x20\x7f]", lambda found: quote(found[0]), url)
 
@@ -150,6 +164,5 @@ def _parse(file: str, stream: BinaryIO) -> Iterator[dict]:
             "truncated": "warc-truncated" in fields,
             "payload_digest": fields.get("warc-payload-digest"),
             "refers_to": fields.get("warc-refers-to"),
-            "intact": len(block) == int(fields["content-length"])
-            and (not declared.startswith("sha1:") or declared == _digest(block)),
+            "intact": len(block) == int(fields["content-length"]) and not _contradicts(declared, block),
         }

@@ -116,3 +116,20 @@ def test_a_warc_file_without_framing_is_refused(spark, tmp_path):
     (tmp_path / "a.warc").write_bytes(b"WARC/1.1\r\nWARC-Type: response\r\n\r\nno length")
     with pytest.raises(PythonException, match="WARC record with a length"):
         read_warc(spark, str(tmp_path)).collect()
+
+
+def test_the_digests_of_other_writers_are_checked(spark, tmp_path):
+    sha1, sha256 = hashlib.sha1(b"abc").digest(), hashlib.sha256(b"abc").digest()
+    digests = [
+        f"sha1:{sha1.hex()}",
+        f"SHA-1:{base64.b32encode(sha1).decode().lower()}",
+        f"sha256:{base64.b32encode(sha256).decode()}",
+        f"sha256:{base64.b64encode(sha256).decode()}",
+        f"md5:{hashlib.md5(b'abc').hexdigest()}",
+    ]
+    expected = {(digest, block): block == "abc" for digest in digests for block in ("abc", "abd")}
+    expected["unknown:0", "abc"] = True
+    record = "WARC/1.0\r\nWARC-Record-ID: {0}\r\nWARC-Block-Digest: {0}\r\nContent-Length: 3\r\n\r\n{1}\r\n\r\n"
+    (tmp_path / "other.warc").write_bytes("".join(record.format(*case) for case in expected).encode())
+    records = read_warc(spark, str(tmp_path)).collect()
+    assert {(row.record_id, row.payload.decode()): row.intact for row in records} == expected
