@@ -10,6 +10,7 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from itertools import count
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,13 +25,25 @@ COMPLETE_MARKER = "_COMPLETE"
 SCHEMA_FILE = "_schema.json"
 REPORT_FILE = "report.json"
 
+# The version of each output that this process completed last, which spares a long stream a listing in every batch.
+_last_written: dict[str, int] = {}
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The input table `<data_dir>/<name>.parquet`, which may be one file or a folder of them."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def _version_path(folder: str, number: int) -> str:
+    return f"{folder}/v{number:06d}"
+
+
 def _version_numbers(spark: SparkSession, folder: str) -> list[int]:
+    """The versions from the newest down, at least as far as one that is complete."""
+    known = _last_written.get(folder)
+    if known and exists(spark, f"{_version_path(folder, known)}/{COMPLETE_MARKER}"):
+        unused = next(number for number in count(known + 1) if not exists(spark, _version_path(folder, number)))
+        return list(reversed(range(known, unused)))
     found = (VERSION_NAME.fullmatch(name) for name in list_names(spark, folder))
     return sorted((int(match[1]) for match in found if match), reverse=True)
 
@@ -38,14 +51,16 @@ def _version_numbers(spark: SparkSession, folder: str) -> list[int]:
 @contextmanager
 def new_version(spark: SparkSession, folder: str) -> Iterator[str]:
     """An unused path to write to. It becomes the current version if the block ends without an error."""
-    path = f"{folder}/v{max(_version_numbers(spark, folder), default=0) + 1:06d}"
+    number = max(_version_numbers(spark, folder), default=0) + 1
+    path = _version_path(folder, number)
     yield path
     write_json(spark, f"{path}/{COMPLETE_MARKER}", {})
+    _last_written[folder] = number
 
 
 def find_version(spark: SparkSession, folder: str) -> str | None:
     """The path of the newest complete version, if there is one."""
-    paths = (f"{folder}/v{number:06d}" for number in _version_numbers(spark, folder))
+    paths = (_version_path(folder, number) for number in _version_numbers(spark, folder))
     return next((path for path in paths if exists(spark, f"{path}/{COMPLETE_MARKER}")), None)
 
 

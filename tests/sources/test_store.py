@@ -41,3 +41,21 @@ def test_a_finished_stage_is_not_built_again(spark, out):
 def test_missing_output(spark, out):
     with pytest.raises(InputError):
         store.load_table(spark, out)
+
+
+def test_further_versions_are_written_and_read_without_a_listing(spark, out, monkeypatch):
+    store.save_report(spark, out, 0)
+    monkeypatch.setattr(store, "list_names", lambda *_: pytest.fail("the versions were listed"))
+    for batch in range(1, 4):
+        store.save_report(spark, out, batch)
+        assert store.load_report(spark, out) == batch
+
+
+def test_the_versions_of_a_later_writer_are_seen(spark, out):
+    store.save_report(spark, out, "first")
+    # Under another spelling of the folder, the writes are as unknown as those of another process.
+    store.save_report(spark, f"{out}/", "second")
+    store.save_report(spark, f"{out}/", "third")
+    assert store.load_report(spark, out) == "third"
+    store.save_report(spark, out, "fourth")
+    assert store.current_version(spark, out).endswith("v000004")
