@@ -12,6 +12,7 @@ from tablewright.explain.importance import (
     rank_features,
     select_by_score,
     summed_importance,
+    unpack_weights,
 )
 from tablewright.functions.columns import finite, is_finite
 from tablewright.operators.encoding import source_column
@@ -43,8 +44,9 @@ def trusted_feature_importance(spark: SparkSession, data_dir: str, max_percent_o
     """The ranking from well-predicted houses only, since the explanation of a bad prediction says little."""
     price = F.col(PRICE).cast("double")
     is_close = (price != 0) & (F.abs(finite("predicted_price") - price) * (100 / max_percent_off) <= F.abs(price))
-    attributions = read_attributions(spark, data_dir).join(read_houses(spark, data_dir).select(KEY, PRICE), KEY, "left")
-    trusted = attributions.withColumn("weight", F.when(is_close, F.col("weight")))
+    prices = read_houses(spark, data_dir).select(KEY, PRICE)
+    judged = read_table(spark, data_dir, "house_scores").join(prices, KEY, "left").withColumn("is_close", is_close)
+    trusted = unpack_weights(judged, KEY, ["is_close"]).withColumn("weight", F.when(F.col("is_close"), F.col("weight")))
     return rank_features(trusted).withColumn("position", F.col("position").cast("int"))
 
 
