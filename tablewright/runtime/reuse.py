@@ -10,10 +10,13 @@ from typing import Any, TypeVar
 from pyspark import Broadcast, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from tablewright.runtime.workspace import settle
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 DEFAULT_PARALLEL_JOBS = 8
+STATES_PER_CHECKPOINT = 4
 
 
 @contextmanager
@@ -26,6 +29,37 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         df.unpersist()
 
 
+class RunningTable:
+    """The state of an iterative job, for the length of a `with` block. Each state is derived from the one before.
+
+    States are cached, and every few are checkpointed too. So a lost executor costs only the last few steps.
+    """
+
+    def __init__(self, first: DataFrame):
+        self._held, self._n_steps = [first.persist()], 0
+
+    @property
+    def current(self) -> DataFrame:
+        """The latest state."""
+        return self._held[-1]
+
+    def advance(self, following: DataFrame) -> None:
+        """Go on to the next state. Its first reader computes it, so the present one stays cached for one more step."""
+        self._n_steps += 1
+        self._held.append((following if self._n_steps % STATES_PER_CHECKPOINT else settle(following)).persist())
+        self._release(keep=2)
+
+    def _release(self, keep: int) -> None:
+        while len(self._held) > keep:
+            self._held.pop(0).unpersist()
+
+    def __enter__(self) -> RunningTable:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self._release(keep=0)
+
+
 @contextmanager
 def broadcast(spark: SparkSession, value: Any) -> Iterator[Broadcast]:
     """Share a value of a known, bounded size with all executors for the length of a block."""

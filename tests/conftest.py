@@ -64,6 +64,11 @@ def small_data():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def medium_data():
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def rough_data(small_data, tmp_path_factory):
     folder = tmp_path_factory.mktemp("rough")
