@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from tablewright.llm.ragged import byte_rows
 from tablewright.runtime.arrays import Batches, map_batches
+from tablewright.runtime.ragged import byte_rows
 from tablewright.runtime.reuse import side_by_side
 from tablewright.sources.files import list_names, rename
 from tablewright.sources.store import new_version

@@ -11,8 +11,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 
-from tablewright.llm.ragged import binary_column, bounds_of, byte_rows, list_column, text_slices
 from tablewright.runtime.arrays import Batches
+from tablewright.runtime.ragged import binary_column, bounds_of, byte_rows, list_column, text_slices
 
 BUNDLE_COLUMNS = ["bundle", "ids", "lengths", "packed"]
 BUNDLE_SCHEMA = "bundle long, ids array<long>, lengths array<long>, packed binary"
@@ -39,12 +39,6 @@ def pack(first_row: int, docs: pa.RecordBatch) -> dict[str, pa.Array]:
     }
 
 
-def each_row(batches: Batches) -> Iterator[pa.StructScalar]:
-    """The rows of batches, without turning their values into Python objects."""
-    for batch in batches:
-        yield from batch.to_struct_array()
-
-
 def unpack(bundle: pa.StructScalar) -> pa.Array:
     """The texts of a bundle."""
     bounds = bounds_of(bundle["lengths"].values.to_numpy())

@@ -14,8 +14,9 @@ from pyspark.sql import types as T
 from tablewright.functions.columns import column
 from tablewright.functions.randomness import DEFAULT_SEED, uniform
 from tablewright.llm.documents import whole_text
-from tablewright.llm.ragged import character_rows, distinct_words, row_sums, scramble, text_slices
+from tablewright.llm.ragged import character_rows, distinct_words, row_sums
 from tablewright.runtime.arrays import Batches, as_lists
+from tablewright.runtime.ragged import scramble, text_slices
 from tablewright.runtime.sizing import collect_bounded, local_table, spread
 
 UNDETERMINED = "und"

@@ -18,11 +18,12 @@ from pyspark.sql import functions as F
 from tablewright.functions.randomness import DEFAULT_SEED
 from tablewright.llm.documents import id_and_text, keep_decided, seniority
 from tablewright.llm.groups import connected_components, freeze, with_group_totals
-from tablewright.llm.ragged import binary_column, bounds_of, byte_rows, ranges, row_sums
+from tablewright.llm.ragged import row_sums
 from tablewright.llm.shingles import bundles_with_frequencies, read_frequencies
 from tablewright.llm.weighted_minhash import WeightedSampler, band_keys, weighted_jaccard
 from tablewright.operators.joins import join_skewed
 from tablewright.runtime.arrays import Batches
+from tablewright.runtime.ragged import binary_column, bounds_of, byte_rows, ranges
 
 # `hashes` and `weights` hold only the shingles that another document has too; `shared` is their part of `total`.
 PROFILE_SCHEMA = (

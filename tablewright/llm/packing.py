@@ -20,10 +20,10 @@ from tablewright.llm.bundles import numbered_slices
 from tablewright.llm.documents import id_and_text
 from tablewright.llm.groups import freeze, store
 from tablewright.llm.packing_plan import SLOT_SCHEMA, plan_slots
-from tablewright.llm.ragged import binary_column, bounds_of, byte_rows, ranges
 from tablewright.llm.token_ids import ID_TYPE, Encoder
 from tablewright.operators.joins import lookup
 from tablewright.runtime.arrays import Batches
+from tablewright.runtime.ragged import binary_column, bounds_of, byte_rows, ranges
 from tablewright.runtime.sizing import local_table
 
 # A lot is the pieces of one length that one task made, and `nth` numbers them.

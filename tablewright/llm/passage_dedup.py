@@ -17,21 +17,13 @@ from pyspark.sql import functions as F
 
 from tablewright.errors import InputError
 from tablewright.llm import suffix_arrays
-from tablewright.llm.bundles import BUNDLE_COLUMNS, BUNDLE_SCHEMA, each_row, numbered_slices, pack, unpack
+from tablewright.llm.bundles import BUNDLE_COLUMNS, BUNDLE_SCHEMA, numbered_slices, pack, unpack
 from tablewright.llm.documents import id_and_text
 from tablewright.llm.groups import freeze
-from tablewright.llm.ragged import (
-    binary_column,
-    bounds_of,
-    byte_rows,
-    list_column,
-    row_sums,
-    run_bounds,
-    true_runs,
-    whole_groups,
-)
+from tablewright.llm.ragged import row_sums, true_runs, whole_groups
 from tablewright.operators.joins import join_skewed
 from tablewright.runtime.arrays import Batches
+from tablewright.runtime.ragged import binary_column, bounds_of, byte_rows, each_row, list_column, run_bounds
 
 # Positions count within a bundle, whose texts are each followed by a separator. The windows that start from `first`
 # up to `end` have their anchor at `at`; `rank` is the place of its suffix among the anchors of the bundle's `shard`.

@@ -1,4 +1,4 @@
-"""Ragged arrays inside tasks: one flat array of values, and `bounds` such that row i is `bounds[i]:bounds[i + 1]`."""
+"""Texts as ragged arrays of characters or words, and sums and runs over such arrays."""
 
 from __future__ import annotations
 
@@ -7,19 +7,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from tablewright.runtime.arrays import Batches
-
-
-def bounds_of(lengths: np.ndarray) -> np.ndarray:
-    """The bounds of rows with these lengths."""
-    bounds = np.zeros(len(lengths) + 1, np.int64)
-    np.cumsum(lengths, out=bounds[1:])
-    return bounds
-
-
-def ranges(starts: np.ndarray | int, lengths: np.ndarray) -> np.ndarray:
-    """The integers from each start on, as many as its length says, one range after the other."""
-    bounds = bounds_of(lengths)
-    return np.arange(bounds[-1]) + np.repeat(starts - bounds[:-1], lengths)
+from tablewright.runtime.ragged import bounds_of, byte_rows, run_bounds
 
 
 def row_sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -30,51 +18,18 @@ def row_sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return sums
 
 
-def run_bounds(values: np.ndarray) -> np.ndarray:
-    """The bounds of the runs of equal neighbours."""
-    changes = np.ones(len(values) + 1, bool)
-    changes[1:-1] = values[1:] != values[:-1]
-    return np.flatnonzero(changes)
-
-
 def true_runs(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where each run of true values starts, and where it has ended."""
     edges = np.flatnonzero(np.diff(flags, prepend=False, append=False))
     return edges[::2], edges[1::2]
 
 
-def scramble(values: np.ndarray) -> np.ndarray:
-    """Spread unsigned 64-bit integers evenly, by the SplitMix64 finaliser."""
-    values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
-    values = (values ^ (values >> 27)) * np.uint64(0x94D049BB133111EB)
-    return values ^ (values >> 31)
-
-
-def byte_rows(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes and bounds of a string or binary column without nulls."""
-    column = column.cast(pa.large_binary())
-    _, offsets, data = column.buffers()
-    bounds = np.frombuffer(offsets, np.int64)[column.offset : column.offset + len(column) + 1]
-    return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
-
-
 def character_rows(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The code points and bounds of a string column without nulls."""
     characters = np.frombuffer(byte_rows(column)[0].tobytes().decode().encode("utf-32-le"), "<u4")
     return characters, bounds_of(pc.utf8_length(column).to_numpy())
 
 
-def binary_column(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    """Each row's values as their raw bytes."""
-    buffers = [None, pa.py_buffer(bounds.astype(np.int64) * values.itemsize), pa.py_buffer(values)]
-    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers).cast(pa.binary())
-
-
-def list_column(values: np.ndarray | pa.Array, bounds: np.ndarray | None = None) -> pa.Array:
-    """Each row's values as a list; without bounds, all values form one row."""
-    return pa.ListArray.from_arrays(pa.array([0, len(values)] if bounds is None else bounds, pa.int32()), values)
-
-
 def distinct_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """Split texts at ASCII white space: the distinct words, and each text as a row of indices into them."""
     split = pc.ascii_split_whitespace(texts)
@@ -84,17 +39,6 @@ def distinct_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     return coded.dictionary, coded.indices.to_numpy(), bounds_of(row_sums(filled, split.offsets.to_numpy()))
 
 
-def text_slices(batches: Batches, max_bytes: int) -> Batches:
-    """Cut batches so that each holds at most `max_bytes` in its column `text`, or else a single row."""
-    for batch in batches:
-        bounds = bounds_of(pc.binary_length(batch["text"]).to_numpy() + 1)
-        start = 0
-        while start < len(batch):
-            end = max(start + 1, int(np.searchsorted(bounds, bounds[start] + max_bytes, "right")) - 1)
-            yield batch.slice(start, end - start)
-            start = end
-
-
 def whole_groups(batches: Batches, key: str) -> Batches:
     """Recut batches that are sorted by an integer key, so that no key's rows span two of them."""
     held: list[pa.RecordBatch] = []

@@ -16,10 +16,11 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.llm.bundles import BUNDLE_SCHEMA, each_row, numbered_slices, pack, unpack
+from tablewright.llm.bundles import BUNDLE_SCHEMA, numbered_slices, pack, unpack
 from tablewright.llm.groups import freeze
-from tablewright.llm.ragged import binary_column, bounds_of, byte_rows, distinct_words, ranges, run_bounds, scramble
+from tablewright.llm.ragged import distinct_words
 from tablewright.runtime.arrays import Batches
+from tablewright.runtime.ragged import binary_column, bounds_of, byte_rows, each_row, ranges, run_bounds, scramble
 from tablewright.runtime.sizing import task_count
 
 # One range of hashes receives the shingles of about this much text.

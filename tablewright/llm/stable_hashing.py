@@ -10,7 +10,7 @@ from functools import cached_property
 import numpy as np
 import pandas as pd
 
-from tablewright.llm.ragged import ranges, run_bounds
+from tablewright.runtime.ragged import ranges, run_bounds
 
 # A bucket is this many times as wide as the typical distance between a query and its neighbours.
 WIDTH_PER_DISTANCE = 2.0

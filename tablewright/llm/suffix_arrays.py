@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from tablewright.llm.ragged import run_bounds, scramble
+from tablewright.runtime.ragged import run_bounds, scramble
 
 # Two ranks and a position fit into one 64-bit sort key if a shard has fewer than 2 ** INDEX_BITS bytes.
 INDEX_BITS = 21

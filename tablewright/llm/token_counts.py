@@ -21,8 +21,9 @@ from sentencepiece import SentencePieceProcessor
 
 from tablewright.errors import InputError
 from tablewright.llm.documents import id_and_text
-from tablewright.llm.ragged import binary_column, bounds_of, byte_rows, character_rows, row_sums, text_slices
+from tablewright.llm.ragged import character_rows, row_sums
 from tablewright.runtime.arrays import Batches
+from tablewright.runtime.ragged import binary_column, bounds_of, byte_rows, text_slices
 
 SPACE_MARK = "▁"
 NO_RANK = np.iinfo(np.int32).max

@@ -11,7 +11,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from tablewright.llm.ragged import binary_column, bounds_of, distinct_words, list_column
+from tablewright.llm.ragged import distinct_words
+from tablewright.runtime.ragged import binary_column, bounds_of, list_column
 
 ID_TYPE = np.dtype("<u4")
 REMEMBERED_WORDS = 600_000

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from tablewright.llm.ragged import scramble
+from tablewright.runtime.ragged import scramble
 
 # So many elements are sampled at a time, which keeps the working arrays in the processor's cache.
 ELEMENTS_AT_ONCE = 128

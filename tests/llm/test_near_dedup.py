@@ -13,8 +13,8 @@ import pytest
 from tablewright.llm.groups import connected_components
 from tablewright.llm.near_dedup import Likeness, drop_near_duplicates, near_duplicates
 from tablewright.llm.queries import document_near_copies
-from tablewright.llm.ragged import scramble
 from tablewright.llm.weighted_minhash import WeightedSampler
+from tablewright.runtime.ragged import scramble
 from tests.llm.texts import DOCS, edited, prose, with_clashing_columns, words
 from tests.support.frames import read_frame
 from tests.support.tables import assert_same_rows
