@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.llm.exact_dedup import exact_duplicates
+from tablewright.llm.groups import with_group_totals
 from tablewright.llm.language import document_evidence, identify_languages, page_evidence
 from tablewright.llm.language_model import LanguageModel
 from tablewright.llm.mixing import Mix, repeating_weights
@@ -15,8 +17,11 @@ from tablewright.llm.near_dedup import near_duplicates
 from tablewright.llm.neighbours import VectorIndex
 from tablewright.llm.packing import pack_documents
 from tablewright.llm.passage_dedup import remove_repeated_passages
+from tablewright.llm.prefix_trie import PrefixTrie
 from tablewright.llm.token_counts import count_tokens
+from tablewright.llm.toxicity import ToxicityModel
 from tablewright.llm.url_filter import ALLOW, BLOCK, filter_urls, rule_table
+from tablewright.llm.vector_codes import compress_vectors
 from tablewright.sources.store import read_table
 
 COUNTING_TOKENIZER = "piece_bpe_32k.model"
@@ -24,6 +29,7 @@ PACKING_TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT = 1
 SOURCE_WEIGHTS = (5, 2, 1)
 QUERY_SPACING = 20
+TOXIC_FROM = 0.3
 URL_RULES = {"net/": BLOCK, "example.net/en/": ALLOW, "example.com/de/": BLOCK, "org/fr/": ALLOW}
 
 
@@ -103,3 +109,30 @@ def document_repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def embedding_codes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every embedding as eight codes of 16 entries, with its error, that of its label, and the codebooks' digest."""
+    embeddings = read_table(spark, sf_dir, "embeddings").select("vec_id", "label", "embedding")
+    codes, quantizer, _ = compress_vectors(embeddings, n_parts=8, n_entries=16, n_rounds=6, scale=4096)
+    # Inside a struct, the null labels form a group too.
+    labelled = codes.withColumn("label", F.struct("label"))
+    digest = hashlib.sha256(",".join(map(str, quantizer.codebooks.ravel())).encode()).hexdigest()
+    return with_group_totals(labelled, "label", {"label_error": F.try_sum("error")}, "vec_id").select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256")
+    )
+
+
+def trie_nodes(turns: DataFrame) -> DataFrame:
+    """Every node of the trie of `ordered_turns`, with its totals and the digest of the conversations that end there."""
+    trie = PrefixTrie.build(turns)
+    digested = trie.nodes.join(trie.end_digests(), ["conv_id", "depth"], "left")
+    return digested.fillna({"ends_sha256": hashlib.sha256().hexdigest()})
+
+
+def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's toxicity score and decision, by a model that never sees the labels of the held-out quarter."""
+    docs, is_held_out = read_table(spark, sf_dir, "documents"), F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    scores = ToxicityModel.fit(docs, read_table(spark, sf_dir, "labels").where(~is_held_out)).score(docs)
+    predicted = (F.col("score") >= TOXIC_FROM).cast("int")
+    return scores.select("doc_id", is_held_out.alias("held_out"), "score", predicted.alias("predicted"))
