@@ -9,7 +9,8 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, GroupedData, PandasCogroupedOps
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -32,10 +33,23 @@ def in_blocks(df: DataFrame, rows_per_block: int) -> DataFrame:
     return settle(df.withColumn(BLOCK, whole_quotient(place, rows_per_block) * BLOCK_STRIDE + partition))
 
 
+def dealt(df: DataFrame, n_tasks: int) -> DataFrame:
+    """Deal the blocks to tasks in turn, unless they have been. A hash would leave some tasks idle and double others."""
+    if "_task" in df.columns:
+        return df
+    numbered = df.withColumns({BLOCK: F.col(BLOCK).cast("long"), "_task": F.pmod(BLOCK, F.lit(n_tasks)).cast("int")})
+    return numbered.repartitionById(n_tasks, "_task")
+
+
 def by_block(df: DataFrame, n_tasks: int) -> GroupedData:
-    """Group by `block`, dealing the blocks to tasks in turn. A hash would leave some tasks idle and double others."""
-    dealt = df.withColumns({BLOCK: F.col(BLOCK).cast("long"), "_task": F.pmod(BLOCK, F.lit(n_tasks)).cast("int")})
-    return dealt.repartitionById(n_tasks, "_task").groupBy("_task", BLOCK)
+    """The rows grouped by `block`."""
+    return dealt(df, n_tasks).groupBy("_task", BLOCK)
+
+
+def by_same_block(left: DataFrame, right: DataFrame, n_tasks: int) -> PandasCogroupedOps:
+    """Two tables grouped by `block`. They may stem from one, which Spark only accepts of columns named anew."""
+    left, right = (by_block(side.toDF(*side.columns), n_tasks) for side in (left, right))
+    return left.cogroup(right)
 
 
 def apply_to_blocks(
@@ -52,7 +66,13 @@ def apply_to_blocks(
     """
     n_tasks = n_tasks or task_count(blocks.sparkSession)
     needed = needs.join(model.hint("merge"), needs.drop(BLOCK).columns)
-    return by_block(blocks, n_tasks).cogroup(by_block(needed, n_tasks)).applyInArrow(function, schema)
+    return by_same_block(blocks, needed, n_tasks).applyInArrow(function, schema)
+
+
+def vectors_of(ids: pa.Array, rows: pa.Table, dtype: np.dtype, width: int) -> np.ndarray:
+    """The packed `vector` of each of the `ids` among some rows of a model, or zeros for an `id` that they lack."""
+    places = pc.index_in(ids, rows["id"].combine_chunks(), skip_nulls=True).fill_null(len(rows)).to_numpy()
+    return np.vstack([unpacked_rows(rows["vector"], dtype, width), np.zeros(width, dtype)])[places]
 
 
 def sum_vectors(parts: DataFrame, dtype: np.dtype, width: int) -> DataFrame:
@@ -65,12 +85,12 @@ def sum_vectors(parts: DataFrame, dtype: np.dtype, width: int) -> DataFrame:
         unfinished = []
         for batch in filter(len, batches):
             rows = pa.concat_batches([*unfinished, batch])
-            starts = run_bounds(rows["id"].to_numpy())[:-1]
+            starts = run_bounds(rows["id"].to_numpy(zero_copy_only=False))[:-1]
             sums = np.add.reduceat(unpacked_rows(rows["vector"], dtype, width), starts, dtype=dtype)
             summed = pa.record_batch([rows["id"].take(starts), packed_rows(sums)], batch.schema)
             unfinished = [summed.slice(len(summed) - 1)]
             yield summed.slice(0, len(summed) - 1)
         yield from unfinished
 
-    ordered = parts.repartition("id").sortWithinPartitions("id", BLOCK)
-    return ordered.select("id", "vector").mapInArrow(add_up, "id long, vector binary")
+    ordered = parts.repartition("id").sortWithinPartitions("id", BLOCK).select("id", "vector")
+    return ordered.mapInArrow(add_up, ordered.schema)
