@@ -1,31 +1,23 @@
-"""Boosted trees, forests and their inputs, on planted signals."""
+"""The inputs of trees, and the learners that come from MLlib, on planted signals."""
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 import pytest
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.linalg import SparseVector
-from pyspark.sql import functions as F
 
-from tablewright.functions.classes import class_index, top_class
+from tablewright.functions.classes import class_index
 from tablewright.functions.randomness import DEFAULT_SEED
-from tablewright.models.boosting import BoostedTrees, BoostingParams, patient_history
 from tablewright.models.comparison import LEARNERS, try_learner
 from tablewright.models.dense_inputs import EffectInputs, fitting_rows
-from tablewright.models.elimination import SubsetForest, eliminate, falling_sizes
 from tablewright.models.forest_grid import UNLIMITED, ForestShape, score_forest
 from tablewright.models.sparse_inputs import IndicatorInputs, TermInputs
 from tablewright.models.tuning import MICRO_F_SCORE, Metric
-from tablewright.operators.evaluation import accuracy, binary_measures, mse
+from tablewright.operators.evaluation import accuracy, mse
 from tablewright.operators.splitting import TEST, TRAIN, in_split
-from tests.support.plans import physical_plan
 from tests.support.planted import KINDS, NUMBERS
 from tests.support.tables import assert_same_rows
 
-FEW_TREES = BoostingParams(n_trees=4, max_depth=3, learning_rate=0.5)
-
 
 @pytest.fixture(scope="module")
 def examples(planted):
@@ -34,50 +26,6 @@ def examples(planted):
         yield ready
 
 
-def test_one_ensemble_gives_probabilities_for_all_classes(spark, examples, out):
-    trees = BoostedTrees.fit_classifier(examples.where(in_split(TRAIN)), "label", len(KINDS), FEW_TREES)
-    trees.save(spark, out)
-    scored = trees.transform(examples.where(in_split(TEST)))
-    assert "Exchange" not in physical_plan(scored)
-    assert all(len(row.outputs) == 3 and sum(row.outputs) == pytest.approx(1) for row in scored.collect())
-    assert scored.agg(accuracy("label", top_class("outputs", range(3)))).first()[0] > 0.82
-    assert_same_rows(
-        BoostedTrees.load(spark, out).transform(examples.where(in_split(TEST))).select("id", "outputs"),
-        scored.select("id", "outputs"),
-    )
-
-
-def test_boosting_goes_on_while_the_valid_rows_gain(examples):
-    rows = examples.withColumn("luck", F.xxhash64("id") % 10)
-
-    def history(label: str) -> tuple[list[float], BoostingParams]:
-        def errors(params: BoostingParams) -> list[float]:
-            trees = BoostedTrees.fit_regressor(rows.where(in_split(TRAIN)), label, params)
-            return trees.errors_by_tree(rows.where(~in_split(TRAIN)))
-
-        return patient_history(errors, replace(FEW_TREES, n_trees=12), patience=3)
-
-    errors, best = history("luck")
-    assert len(errors) == best.n_trees + 3 < 12
-    errors, best = history("y")
-    assert len(errors) == 12 and errors[best.n_trees - 1] == min(errors) < 0.6 * errors[0]
-
-
-def test_the_auc_after_each_tree_is_that_of_the_ensemble_cut_there(examples):
-    rows = examples.withColumn("label", F.least("label", F.lit(1)))
-    aucs = BoostedTrees.fit_classifier(rows, "label", 2, FEW_TREES).aucs_by_tree(rows, "label")
-    scored = BoostedTrees.fit_classifier(rows, "label", 2, replace(FEW_TREES, n_trees=2)).transform(rows)
-    cut = binary_measures(scored.withColumn("p", F.col("outputs")[1]), "label", "p").first().auc
-    assert len(aucs) == 4 and aucs[1] == pytest.approx(cut) and aucs[3] > aucs[0]
-
-
-def test_a_minimum_gain_prunes_splits(examples):
-    free, pruned = (
-        BoostedTrees.fit_classifier(examples, "label", 3, replace(FEW_TREES, min_gain=gain)).trees for gain in (0, 10)
-    )
-    assert free.totalNumNodes > pruned.totalNumNodes > pruned.getNumTrees
-
-
 def test_level_effects_shrink_rare_levels_and_ignore_unseen_ones(spark, table, out):
     train = table(
         "x double, level string, y int", [(1.0, "many", 1)] * 79 + [(3.0, "once", 1)] + [(None, None, 0)] * 80
@@ -100,23 +48,6 @@ def test_every_training_term_and_level_is_an_input_of_its_own(spark, table, out)
     assert (single, wordless) == (SparseVector(3_003, {2: 1.0}), SparseVector(3_003, {1: 1.0}))
 
 
-def test_a_forest_weighs_each_of_over_ten_thousand_levels(spark):
-    columns = ["id", *(f"if(id % 5 = {n}, 'usual', string(id)) as c{n}" for n in range(5)), "int(id % 5 = 3) as label"]
-    rows = spark.range(2_600).selectExpr(*columns)
-    inputs = IndicatorInputs.fit(rows, [], [f"c{n}" for n in range(5)])
-    names, _ = inputs.describe()
-    with fitting_rows(inputs.transform(rows), "id", "label") as ready:
-        forest = SubsetForest.fit(ready, range(len(names)), numTrees=1, maxDepth=1, featureSubsetStrategy="all")
-    assert len(names) == 10_405 and names[forest.strongest(1)[0]] == "c3_usual"
-
-
-def test_elimination_keeps_the_planted_features(examples):
-    assert falling_sizes(8, 3, 3) == [8, 5, 3] and falling_sizes(2, 1, 5) == [2]
-    path = [fitted.features for fitted in eliminate(examples.withColumn("label", F.col("y")), [8, 5, 2])]
-    assert path[2] == [NUMBERS.index("x1"), NUMBERS.index("x2")]
-    assert not {NUMBERS.index("noise"), NUMBERS.index("constant")} & set(path[1])
-
-
 def test_a_grid_point_is_an_uncapped_mllib_forest_and_a_stump_scores_worse(examples):
     train, test = examples.where(in_split(TRAIN)), examples.where(in_split(TEST))
     forest = RandomForestClassifier(numTrees=5, maxDepth=4, featureSubsetStrategy="3", seed=DEFAULT_SEED).fit(train)

@@ -69,9 +69,11 @@ def test_explanations_over_several_measures(spark, small_data, out):
     assert load_table(spark, f"{out}/test_classes").toPandas().support.sum() == len(result) / 10
 
 
-def test_ratings_are_modelled_on_the_surviving_features(spark, tiny_data, out):
-    result = ratings_train_with_elimination(spark, tiny_data, out).toPandas()
+def test_ratings_are_modelled_on_the_surviving_features(spark, small_data, out):
+    result = ratings_train_with_elimination(spark, small_data, out).toPandas()
     features, test = list(result.features[0]), result[result.split_name == "test"]
     assert features == sorted(features) and len(features) == 10 and len(test) == math.ceil(len(result) / 5)
     assert result.test_rmse[0] == pytest.approx(rmse(test.stars, test.stars_predictions))
+    assert result.test_rmse[0] < rmse(test.stars, result.stars[result.split_name == "train"].mean())
+    assert result.stars_predictions.nunique() > 5
     assert Registry(spark, f"{out}/registry")["review_stars"].rmse == result.test_rmse[0]
