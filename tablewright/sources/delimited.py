@@ -20,6 +20,7 @@ from tablewright.operators.validation import CATEGORICAL_MARK
 from tablewright.runtime.reuse import side_by_side
 from tablewright.runtime.sizing import collect_bounded
 from tablewright.sources.files import list_names
+from tablewright.sources.split_csv import ENCODINGS, SplitFiles
 from tablewright.sources.store import current_version, find_version, load_report, new_version, save_report
 
 # RFC 4180. Spark's defaults would escape quotes with a backslash and trim values.
@@ -44,7 +45,7 @@ class Dialect:
     """How a CSV data set is written.
 
     `names` supplies the columns of files without a header. Any other setting that is None is detected file by file.
-    Spark can split a single large file over tasks only if it has no `line_breaks_in_values`.
+    Spark's own reader can split a file only if it has no `line_breaks_in_values`; `SplitFiles` reads the others.
     """
 
     separator: str | None = ","
@@ -52,6 +53,12 @@ class Dialect:
     encoding: str | None = "UTF-8"
     line_breaks_in_values: bool | None = None
 
+    @property
+    def needs_split_reader(self) -> bool:
+        """Whether Spark's reader would leave a file to one task, and `SplitFiles` can read it instead."""
+        is_known = self.encoding in ENCODINGS and len(self.separator.encode()) == 1
+        return is_known and bool(self.line_breaks_in_values)
+
     def options(self) -> dict[str, str | bool]:
         """The dialect as options of Spark's CSV reader."""
         return {
@@ -114,7 +121,7 @@ def detect_dialects(
     """The files of a data set in groups of one dialect and one header, from a pass that works for files of any size.
 
     A file is UTF-16 if it starts with that byte order mark, else UTF-8 if all of it is valid, else ISO-8859-1. Its
-    separator is a semicolon if its first line holds one, else a comma. If no line ends inside quotes, it can be split.
+    separator is a semicolon if its first line holds one, else a comma.
     """
     line, first_line = F.col("value"), F.col("first_line")
     place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
@@ -149,6 +156,11 @@ def detect_dialects(
     return [(dialect, paths) for (dialect, _), paths in by_dialect.items()]
 
 
+def as_columns(records: DataFrame, names: Sequence[str]) -> DataFrame:
+    """The `fields` of each record as text columns. Missing fields are null, and further ones are dropped."""
+    return records.selectExpr(*(f"get(fields, {place}) as {quoted(name)}" for place, name in enumerate(names)))
+
+
 def read_csv_text(spark: SparkSession, path: str | list[str], dialect: Dialect = PLAIN) -> DataFrame:
     """A CSV data set with every value as text. Empty text and `NaN` are null."""
     if None in (dialect.encoding, dialect.separator, dialect.line_breaks_in_values):
@@ -160,6 +172,12 @@ def read_csv_text(spark: SparkSession, path: str | list[str], dialect: Dialect =
     if dialect.names is not None:
         reader = reader.schema(T.StructType([T.StructField(name, T.StringType()) for name in dialect.names]))
     text = reader.csv(path)
+    if dialect.needs_split_reader:
+        paths = [path] if isinstance(path, str) else path
+        split = SplitFiles(spark, paths, dialect.separator, dialect.encoding, has_header=dialect.names is None)
+        # After a stray quote, which Spark's reader takes as text, only a reader from the start knows where records end.
+        if split.files.dropna(subset="fault").isEmpty():
+            text = as_columns(split.records, text.columns)
     return text.selectExpr(*(f"nullif({quoted(name)}, 'NaN') as {quoted(name)}" for name in text.columns))
 
 
