@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tablewright.runtime.reuse import side_by_side
 from tablewright.runtime.workspace import output_folder
 from tablewright.service.registry import Registry, invalid_requests
 from tablewright.sources.store import read_table, save_table
@@ -16,3 +18,30 @@ def registry_apply_requests(spark: SparkSession, data_dir: str, output_dir: str
     save_table(invalid_requests(requests), f"{home}/quarantine")
     registry.apply(requests)
     return registry.entries()
+
+
+def registry_concurrent_sessions(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, n_sessions: int = 4, n_batches: int = 12
+) -> DataFrame:
+    """Commit the requests in batches from simultaneous sessions that share nothing but the stored `registry`.
+
+    Returns each name's saves and deletes as the registry's history has them, its deciding request, and its entry.
+    """
+    folder = f"{output_folder(spark, output_dir, 'registry_concurrent_sessions')}/registry"
+
+    def run_session(number: int) -> None:
+        session = spark.newSession()
+        requests, registry = read_table(session, data_dir, "registry_requests"), Registry(session, folder)
+        for batch in range(number, n_batches, n_sessions):
+            registry.apply(requests.where(F.pmod("request_id", F.lit(n_batches)) == batch))
+
+    side_by_side(spark, run_session, range(n_sessions), parallelism=n_sessions)
+    registry, is_delete = Registry(spark, folder), F.col("is_deleted")
+    tallies = registry.history().groupBy("model_name").agg(
+        F.count_if(~is_delete).alias("n_saves"),
+        F.count_if(is_delete).alias("n_deletes"),
+        F.max_by("request_id", F.struct("requested_at", "request_id")).alias("request_id"),
+    )
+    entries = registry.entries().select("model_name", F.lit(True).alias("is_registered"), "model_type", "target_column")
+    described = tallies.join(entries, "model_name", "left").fillna({"is_registered": False})
+    return described.withColumn("n_commits", F.lit(registry.n_commits()))

@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import datetime
 import time
+import uuid
+from bisect import bisect_left
 from dataclasses import dataclass
+from itertools import count
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -12,8 +15,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablewright.errors import InputError
+from tablewright.operators.reshaping import concat
 from tablewright.runtime.sizing import local_table
-from tablewright.sources.store import find_version, read_parquet, save_table
+from tablewright.sources.files import CLAIM_FILE, claim, exists, read_claim
 
 PREDICT, CLASSIFY = MODEL_TYPES = ("predict", "classify")
 REQUIRED_FIELDS = ["list_of_features", "target_column", "data_source", "unique_id_column"]
@@ -24,6 +28,7 @@ ENTRY_SCHEMA = (
 )
 # Every name keeps its latest change, a delete included, so that an older request that arrives late has no effect.
 STORED_SCHEMA = f"{ENTRY_SCHEMA}, model_path string, requested_at timestamp_ntz, is_deleted boolean"
+STORED_COLUMNS = STORED_SCHEMA.split()[::2]
 
 
 def request_fault() -> Column:
@@ -41,38 +46,70 @@ def invalid_requests(requests: DataFrame) -> DataFrame:
     return requests.withColumn("reason", request_fault()).dropna(subset="reason")
 
 
+def _latest_changes(changes: DataFrame) -> DataFrame:
+    """Each name's latest change. That is a partial aggregate, so even the busiest name is no bottleneck."""
+    latest = F.max_by(F.struct(*STORED_COLUMNS[1:]), F.struct("requested_at", "request_id")).alias("change")
+    return changes.groupBy("model_name").agg(latest).select("model_name", "change.*")
+
+
 @dataclass(frozen=True)
 class Registry:
-    """A registry in a folder. Every change writes a new version, so readers never see half of one."""
+    """A registry in a folder, which any number of sessions may read and change at the same time, without locks.
+
+    A session writes its `changes` and the merged state under names of its own, and then claims the next number in
+    `commits`. Nothing counts before that, so a session that stops does no harm. One that finds the number taken adds
+    the winner's changes to its list of tables and claims the next, which is right because merging ignores order.
+    """
 
     spark: SparkSession
     folder: str
 
-    def _stored(self) -> DataFrame:
-        path = find_version(self.spark, self.folder)
-        return read_parquet(self.spark, path) if path else local_table(self.spark, [], STORED_SCHEMA)
-
-    def _merge(self, changes: DataFrame) -> None:
-        """Keep each name's latest change. That is a partial aggregate, so even the busiest name is no bottleneck."""
-        stored = self._stored()
-        change = F.struct(*stored.drop("model_name").columns)
-        latest = (
-            stored.unionByName(changes, allowMissingColumns=True)
-            .groupBy("model_name")
-            .agg(F.max_by(change, F.struct("requested_at", "request_id")).alias("change"))
-        )
-        save_table(latest.select("model_name", "change.*"), self.folder)
-
-    def _change(self, **values: Any) -> None:
+    def _commit_path(self, number: int) -> str:
+        return f"{self.folder}/commits/v{number:06d}"
+
+    def n_commits(self) -> int:
+        """How many commits there have been. Their numbers have no gaps, so a binary search spares a listing."""
+
+        def is_free(number: int) -> bool:
+            return not exists(self.spark, self._commit_path(number))
+
+        return bisect_left(range(1, next(filter(is_free, (1 << bits for bits in count())))), True, key=is_free)
+
+    def _read(self, *tables: str) -> DataFrame:
+        return self.spark.read.schema(STORED_SCHEMA).parquet(*(f"{self.folder}/{table}" for table in tables))
+
+    def _stored(self, commit: int | None = None) -> DataFrame:
+        """Every name's latest change, as of a commit or of now."""
+        commit = self.n_commits() if commit is None else commit
+        if not commit:
+            return local_table(self.spark, [], STORED_SCHEMA)
+        tables = read_claim(self.spark, self._commit_path(commit))["tables"]
+        return _latest_changes(self._read(*tables)) if len(tables) > 1 else self._read(*tables)
+
+    def _commit(self, changes: DataFrame, only_after: int | None = None) -> bool:
+        """Commit changes. With `only_after`, give up if any commit has followed that one."""
+        own = uuid.uuid4().hex
+        concat([self._stored(0), changes]).select(STORED_COLUMNS).write.parquet(f"{self.folder}/changes/{own}")
+        base = self.n_commits() if only_after is None else only_after
+        merged = _latest_changes(self._stored(base).union(self._read(f"changes/{own}")))
+        merged.write.parquet(f"{self.folder}/states/{own}")
+        number, tables = base + 1, [f"states/{own}"]
+        while not claim(self.spark, self._commit_path(number), {"commit": number, "changes": own, "tables": tables}):
+            if only_after is not None:
+                return False
+            tables.append(f"changes/{read_claim(self.spark, self._commit_path(number))['changes']}")
+            number += 1
+        return True
+
+    def _change(self, **values: Any) -> DataFrame:
         now = datetime.datetime.now(datetime.UTC).replace(tzinfo=None)
         values |= {"requested_at": now, "request_id": time.time_ns()}
-        schema = T.StructType.fromDDL(STORED_SCHEMA)
-        self._merge(local_table(self.spark, [[values.get(name) for name in schema.names]], schema))
+        return local_table(self.spark, [[values.get(name) for name in STORED_COLUMNS]], STORED_SCHEMA)
 
     def apply(self, requests: DataFrame) -> None:
-        """Merge a log of saves, renames and deletes, as if by `requested_at` and then `request_id`.
+        """Commit a log of saves, renames and deletes, as if by `requested_at` and then `request_id`.
 
-        The outcome depends neither on how requests are batched nor on their arrival order, and repeats change nothing.
+        The entries depend neither on how requests are batched nor on their arrival order, and repeats change none.
         """
         is_delete = F.col("request_kind") == "delete"
         stored_under = F.when(is_delete, F.col("model_name")).otherwise(F.coalesce("new_name", "model_name"))
@@ -81,25 +118,40 @@ class Registry:
             "is_deleted": is_delete,
             "requested_at": F.col("requested_at").cast("timestamp_ntz"),
         }
-        self._merge(requests.where(request_fault().isNull()).withColumns(changes))
+        self._commit(requests.where(request_fault().isNull()).withColumns(changes))
 
-    def register(self, model_name: str, **fields: Any) -> None:
-        """Store an entry now, wholly replacing any of that name."""
+    def register(self, model_name: str, new_name: str | None = None, **fields: Any) -> str:
+        """Store an entry now, and return its name. If the name is taken, it uses `new_name` or else replaces the entry.
+
+        That is decided by the commit, so of two sessions that want one free name and would rename, just one gets it.
+        """
         if fields.get("model_type") not in MODEL_TYPES or any(fields.get(name) is None for name in REQUIRED_FIELDS):
             raise InputError(f"an entry needs a model_type of {MODEL_TYPES} and {REQUIRED_FIELDS}")
-        self._change(model_name=model_name, is_deleted=False, **fields)
+        while True:
+            seen = self.n_commits() if new_name else None
+            name = new_name if new_name and self.find(model_name, seen) else model_name
+            if self._commit(self._change(model_name=name, is_deleted=False, **fields), only_after=seen):
+                return name
 
     def delete(self, model_name: str) -> None:
         """Remove an entry now, if there is one. The model's files stay."""
-        self._change(model_name=model_name, is_deleted=True)
+        self._commit(self._change(model_name=model_name, is_deleted=True))
 
     def entries(self) -> DataFrame:
         """The current entries, with the columns of `ENTRY_SCHEMA`."""
         return self._stored().where(~F.col("is_deleted")).select(*T.StructType.fromDDL(ENTRY_SCHEMA).names)
 
-    def find(self, model_name: str) -> Row | None:
-        """The entry of exactly this name, with its `model_path`, if there is one."""
-        return self._stored().where(~F.col("is_deleted") & (F.col("model_name") == model_name)).first()
+    def history(self) -> DataFrame:
+        """Every save and delete that was committed, overtaken ones too, with the number of its `commit`."""
+        if not self.n_commits():
+            return local_table(self.spark, [], f"{STORED_SCHEMA}, commit int")
+        commits = self.spark.read.json(f"{self.folder}/commits/v*/{CLAIM_FILE}", "changes string, commit int")
+        written_as = F.split_part("_metadata.file_path", F.lit("/"), F.lit(-2))
+        return self._read("changes/*").withColumn("changes", written_as).join(commits, "changes").drop("changes")
+
+    def find(self, model_name: str, commit: int | None = None) -> Row | None:
+        """The entry of exactly this name, with its `model_path`, if there is one now or as of a `commit`."""
+        return self._stored(commit).where(~F.col("is_deleted") & (F.col("model_name") == model_name)).first()
 
     def __contains__(self, model_name: str) -> bool:
         return self.find(model_name) is not None

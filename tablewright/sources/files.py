@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import json
+import uuid
 from typing import Any
 
 from pyspark.sql import SparkSession
 
+CLAIM_FILE = "claim.json"
+
 
 def _resolve(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
@@ -63,3 +66,22 @@ def write_json(spark: SparkSession, path: str, value: Any) -> None:
 def read_json(spark: SparkSession, path: str) -> Any:
     """The content of a file made by `write_json`."""
     return json.loads(read_bytes(spark, path))
+
+
+def claim(spark: SparkSession, path: str, details: dict) -> bool:
+    """Try to be the one writer that puts its details at a path. Readers see them whole or not at all.
+
+    A prepared folder is renamed to the path. If that is taken, file systems refuse or move the folder inside it, and
+    either way the first writer's file stays. This needs folder renames to be atomic, as on HDFS and POSIX file systems.
+    """
+    writer = uuid.uuid4().hex
+    draft = f"{path.rpartition('/')[0]}/_{writer}"
+    write_json(spark, f"{draft}/{CLAIM_FILE}", details | {"writer": writer})
+    file_system, location = _resolve(spark, path)
+    file_system.rename(_resolve(spark, draft)[1], location)
+    return read_claim(spark, path)["writer"] == writer
+
+
+def read_claim(spark: SparkSession, path: str) -> dict:
+    """The details of the writer that won a `claim`."""
+    return read_json(spark, f"{path}/{CLAIM_FILE}")

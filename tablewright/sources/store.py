@@ -2,7 +2,8 @@
 
 Every output is a folder of numbered versions, `v000001`, `v000002` and so on. A version counts once its marker file
 is there, and readers take the newest one that counts. So a rerun supersedes the earlier output, a job that stops
-halfway leaves it readable, and the library never has to delete anything. Each output has one writer at a time.
+halfway leaves it readable, and the library never has to delete anything. Writers claim their numbers, so
+several may be at work at once.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql import types as T
 
 from tablewright.errors import InputError
 from tablewright.functions.columns import quoted
-from tablewright.sources.files import exists, list_names, read_json, write_json
+from tablewright.sources.files import claim, exists, list_names, read_json, write_json
 
 VERSION_NAME = re.compile(r"v(\d{6,})")
 COMPLETE_MARKER = "_COMPLETE"
@@ -38,11 +39,15 @@ def _version_path(folder: str, number: int) -> str:
     return f"{folder}/v{number:06d}"
 
 
+def _claim_path(folder: str, number: int) -> str:
+    return _version_path(f"{folder}/_claims", number)
+
+
 def _version_numbers(spark: SparkSession, folder: str) -> list[int]:
     """The versions from the newest down, at least as far as one that is complete."""
     known = _last_written.get(folder)
     if known and exists(spark, f"{_version_path(folder, known)}/{COMPLETE_MARKER}"):
-        unused = next(number for number in count(known + 1) if not exists(spark, _version_path(folder, number)))
+        unused = next(number for number in count(known + 1) if not exists(spark, _claim_path(folder, number)))
         return list(reversed(range(known, unused)))
     found = (VERSION_NAME.fullmatch(name) for name in list_names(spark, folder))
     return sorted((int(match[1]) for match in found if match), reverse=True)
@@ -51,7 +56,8 @@ def _version_numbers(spark: SparkSession, folder: str) -> list[int]:
 @contextmanager
 def new_version(spark: SparkSession, folder: str) -> Iterator[str]:
     """An unused path to write to. It becomes the current version if the block ends without an error."""
-    number = max(_version_numbers(spark, folder), default=0) + 1
+    unused = count(max(_version_numbers(spark, folder), default=0) + 1)
+    number = next(number for number in unused if claim(spark, _claim_path(folder, number), {}))
     path = _version_path(folder, number)
     yield path
     write_json(spark, f"{path}/{COMPLETE_MARKER}", {})

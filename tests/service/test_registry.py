@@ -2,9 +2,15 @@
 
 from __future__ import annotations
 
+import itertools
+import sys
+import threading
+
 import pytest
 
 from tablewright.errors import InputError
+from tablewright.runtime.reuse import side_by_side
+from tablewright.service import registry as registry_module
 from tablewright.service.registry import Registry, invalid_requests
 from tablewright.sources.schemas import REGISTRY_REQUESTS
 from tests.support.requests import request
@@ -51,3 +57,57 @@ def test_register_and_delete(spark, out):
         registry.label_of("m")
     with pytest.raises(InputError):
         registry.register("m", **fields)
+
+
+ENTRY = {"model_type": "predict", "list_of_features": "[]", "data_source": "test", "unique_id_column": "id"}
+
+
+@pytest.fixture
+def in_step(monkeypatch):
+    """Holds back the first claims of so many sessions until all have read the same state and are about to clash."""
+
+    def hold(n_sessions: int) -> None:
+        barrier, calls, claim = threading.Barrier(n_sessions, timeout=120), itertools.count(), registry_module.claim
+
+        def claim_together(*arguments) -> bool:
+            if next(calls) < n_sessions:
+                barrier.wait()
+            return claim(*arguments)
+
+        monkeypatch.setattr(registry_module, "claim", claim_together)
+
+    return hold
+
+
+def test_clashing_commits_all_take_effect_once_and_every_state_is_whole(spark, table, out, in_step):
+    batches = [[request(n, 1, "save", f"own {n}"), request(10 + n, n, "save", "shared")] for n in range(4)]
+    batches[1].append(request(20, 9, "delete", "own 2"))
+    in_step(4)
+    side_by_side(spark, lambda batch: Registry(spark, out).apply(table(REGISTRY_REQUESTS, batch)), batches)
+    registry = Registry(spark, out)
+    entries = [("own 0", 0), ("own 1", 1), ("own 3", 3), ("shared", 13)]
+    assert_same_rows(registry.entries().select("model_name", "request_id"), entries)
+    history = registry.history().toPandas()
+    assert sorted(history.request_id) == [0, 1, 2, 3, 10, 11, 12, 13, 20] and registry.n_commits() == 4
+    for commit in range(1, 5):
+        so_far = history[(history.commit <= commit) & (history.model_name == "shared")]
+        assert registry.find("shared", commit).request_id == so_far.request_id.max()
+
+
+def test_only_one_of_two_sessions_gets_a_free_name(spark, out, in_step):
+    in_step(2)
+    registry = Registry(spark, out)
+    names = side_by_side(spark, lambda own: registry.register("m", own, target_column=own, **ENTRY), ["a", "b"])
+    assert names in (["m", "b"], ["a", "m"]) and [registry.label_of(name) for name in names] == ["a", "b"]
+
+
+def test_a_session_that_stops_before_its_claim_changes_and_blocks_nothing(spark, out, monkeypatch):
+    registry = Registry(spark, out)
+    assert registry.history().isEmpty()
+    registry.register("m", target_column="first", **ENTRY)
+    with monkeypatch.context() as patched, pytest.raises(SystemExit):
+        patched.setattr(registry_module, "claim", lambda *_: sys.exit())
+        registry.delete("m")
+    registry.register("other", target_column="second", **ENTRY)
+    assert registry.label_of("m") == "first"
+    assert_same_rows(registry.history().select("model_name", "commit"), [("m", 1), ("other", 2)])

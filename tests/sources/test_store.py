@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import threading
+
 import pytest
 
 from tablewright.errors import InputError
+from tablewright.runtime.reuse import side_by_side
 from tablewright.sources import store
+from tablewright.sources.files import write_json
 from tests.support.tables import assert_same_rows
 
 
@@ -59,3 +63,17 @@ def test_the_versions_of_a_later_writer_are_seen(spark, out):
     assert store.load_report(spark, out) == "third"
     store.save_report(spark, out, "fourth")
     assert store.current_version(spark, out).endswith("v000004")
+
+
+def test_simultaneous_writers_get_versions_of_their_own(spark, out):
+    barrier = threading.Barrier(6, timeout=60)
+
+    def write(value: int) -> str:
+        barrier.wait()
+        with store.new_version(spark, out) as path:
+            barrier.wait()
+            write_json(spark, f"{path}/{store.REPORT_FILE}", value)
+        return path
+
+    paths = side_by_side(spark, write, range(6))
+    assert len(set(paths)) == 6 and store.load_report(spark, out) == paths.index(max(paths))
