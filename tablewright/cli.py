@@ -1,4 +1,4 @@
-"""The command line: train a model, score files, clean a claims export, copy a database, or run any job."""
+"""The command line: train a model, score or load files, clean a claims export, copy a database, or run any job."""
 
 from __future__ import annotations
 
@@ -21,6 +21,7 @@ from tablewright.service.training import Contest, TrainingRequest, better_on_val
 from tablewright.sources import schemas
 from tablewright.sources.database import snapshot_database
 from tablewright.sources.delimited import DETECT, read_csv
+from tablewright.sources.ingest import ingest_csv
 from tablewright.sources.store import save_table
 
 
@@ -37,6 +38,7 @@ def _train(spark: SparkSession, args: argparse.Namespace) -> dict:
         skewed=args.skewed,
         n_features=args.features,
         reduce_features=args.reduce_features,
+        levels_as_table=args.levels_as_table,
         new_name=args.new_name,
         data_source=args.csv,
     )
@@ -57,6 +59,13 @@ def _score(spark: SparkSession, args: argparse.Namespace) -> dict:
     return {"records": score_files(spark, args.folder, args.name, args.home, args.output).count()}
 
 
+def _ingest(spark: SparkSession, args: argparse.Namespace) -> dict:
+    """Load one CSV file of any size into a typed table."""
+    schema = T.StructType.fromDDL(args.schema) if args.schema else None
+    table, encoding = ingest_csv(spark, args.csv, args.key, args.output, schema)
+    return {"rows": table.count(), "encoding": encoding}
+
+
 def _clean_claims(spark: SparkSession, args: argparse.Namespace) -> dict:
     """Clean a raw claims export."""
     raw = read_csv(spark, args.csv, DETECT, T.StructType.fromDDL(schemas.CLAIMS))
@@ -105,6 +114,7 @@ def _parser() -> argparse.ArgumentParser:
     training.add_argument("--features", type=int, help="how many encoded features forests leave for the network")
     training.add_argument("--keep", default="better", choices=["better", FULL, REDUCED, "neither"], help="which model")
     training.add_argument("--reduce-features", action="store_true", help="explain the model and drop weak features")
+    training.add_argument("--levels-as-table", action="store_true", help="for more levels than one process holds")
     training.add_argument("--new-name", help="the name to use if --name is taken; without it the old model is replaced")
     training.add_argument("--test-csv", nargs="+", help="further labelled files to evaluate on")
 
@@ -112,6 +122,11 @@ def _parser() -> argparse.ArgumentParser:
     command("clean-claims", _clean_claims, output).add_argument("csv", help="the raw export")
     command("snapshot", _snapshot, output).add_argument("url", help="the database's JDBC address")
 
+    ingestion = command("ingest", _ingest, output)
+    ingestion.add_argument("csv", help="the file")
+    ingestion.add_argument("--key", required=True, help="the column that identifies a row")
+    ingestion.add_argument("--schema", help="the columns and their types, such as 'id long, zip string'")
+
     job = command("run", _run, output)
     job.add_argument("job", help="for example claims.profiles.claims_null_profile")
     job.add_argument("data_dir", help="the folder of the job's Parquet tables")

@@ -110,8 +110,8 @@ class FeatureSpace:
     @classmethod
     def fit(cls, train: DataFrame, features: Features, min_word_count: int = 1) -> FeatureSpace:
         """Learn every level, and the words that occur at least `min_word_count` times, in one pass."""
-        sources, n_categories = [*features.categorical, *filter(None, [features.sequence])], len(features.categorical)
-        if not sources:
+        n_categories = len(features.categorical)
+        if not n_categories and not features.sequence:
             return cls(features)
         counts = (
             train.select(F.posexplode(features.texts()).alias("place", "level"))
@@ -120,7 +120,12 @@ class FeatureSpace:
             .count()
             .where((F.col("place") < n_categories) | (F.col("count") >= min_word_count))
         )
-        found = collect_model_part(counts.drop("count"), "levels and words").sort_by("level")
+        return cls.of_levels(features, collect_model_part(counts.drop("count"), "levels and words").sort_by("level"))
+
+    @classmethod
+    def of_levels(cls, features: Features, found: pa.Table) -> FeatureSpace:
+        """The space of rows of `place, level`, with the levels of each place in the order given."""
+        sources = [*features.categorical, *filter(None, [features.sequence])]
         levels = [found.filter(pc.field("place") == place)["level"].to_pylist() for place in range(len(sources))]
         return cls(features, dict(zip(sources, levels)))
 

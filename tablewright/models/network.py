@@ -17,7 +17,6 @@ from tablewright.models.layers import Layers, NetworkParams, softmax
 from tablewright.runtime.arrays import as_lists
 from tablewright.sources.files import read_bytes, read_json, write_bytes, write_json
 
-MAX_PLAIN_INDICATORS = 128
 ROWS_PER_PASS = 512
 # From this many standard deviations on, a squared gradient would overflow single precision.
 OVERFLOW_DEVIATIONS = 1e9
@@ -46,19 +45,18 @@ class Network:
 
     @property
     def has_table(self) -> bool:
-        """Whether ids go through the layers' table. With few levels, plain indicators are faster."""
-        return self.space.n_ids > MAX_PLAIN_INDICATORS or bool(self.space.features.sequence)
+        """Whether the network reads any category or words, whose weights are the layers' table."""
+        return bool(self.space.levels)
 
     @property
     def n_places(self) -> int:
-        """How many ids of a row have a fixed place and go through the table."""
-        return len(self.space.features.text_sources) if self.has_table else 0
+        """How many ids of a row have a fixed place."""
+        return len(self.space.features.text_sources)
 
     @property
     def sizes(self) -> list[int]:
-        """The number of plain inputs, of units in each hidden layer, and of outputs."""
-        n_indicators = 0 if self.has_table else self.space.n_ids - 1
-        return [len(self.center) + n_indicators, *self.params.hidden, len(self.classes) if self.classes else 1]
+        """The number of numeric inputs, of units in each hidden layer, and of outputs."""
+        return [len(self.center), *self.params.hidden, len(self.classes) if self.classes else 1]
 
     def initial_weights(self) -> np.ndarray:
         """The weights that training starts from."""
@@ -77,12 +75,8 @@ class Network:
             deviations = np.nan_to_num((inputs.values - self.center) * self.scale)
         values = deviations.clip(-OVERFLOW_DEVIATIONS, OVERFLOW_DEVIATIONS)
         ids = inputs.ids * self.id_mask[inputs.ids]
-        if self.has_table:
-            reads_bags = inputs.bags and self.id_mask[inputs.bags.ids].all()
-            return Inputs(values.astype(precision), ids, inputs.bags if reads_bags else None)
-        indicators = np.zeros((len(ids), self.space.n_ids), precision)
-        np.put_along_axis(indicators, ids, 1, axis=1)
-        return Inputs(np.hstack([values, indicators[:, 1:]], dtype=precision), ids[:, :0])
+        reads_bags = inputs.bags and self.id_mask[inputs.bags.ids].all()
+        return Inputs(values.astype(precision), ids, inputs.bags if reads_bags else None)
 
     def outputs(self, standardized: Inputs, weights: np.ndarray) -> np.ndarray:
         """Class probabilities, or the label in its own units, under the given weights."""

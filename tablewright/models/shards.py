@@ -73,7 +73,7 @@ class Outcome(NamedTuple):
     state: np.ndarray
 
 
-class _Update(NamedTuple):
+class Update(NamedTuple):
     """Sums over shards: the tallies, and the changes of the state times the training rows, by table row for `ids`."""
 
     tallies: np.ndarray
@@ -82,38 +82,42 @@ class _Update(NamedTuple):
     table: np.ndarray
 
 
-class _Shard(NamedTuple):
+class Shard(NamedTuple):
     number: int
     inputs: Inputs
     labels: np.ndarray
     parts: np.ndarray
 
 
+def encode_block(batch: pa.RecordBatch, space: FeatureSpace) -> bytes:
+    """Rows of `part, label, numbers, texts` as ready matrices."""
+    values, ids, bags = space.encode(batch["numbers"], batch["texts"])
+    block, words = io.BytesIO(), {"bag_ids": bags.ids, "bag_sizes": np.diff(bags.bounds)} if bags else {}
+    np.savez(block, values=values, ids=ids, labels=batch["label"], parts=batch["part"], **words)
+    return block.getvalue()
+
+
 def pack(rows: DataFrame, space: FeatureSpace, n_shards: int) -> DataFrame:
-    """Deal rows of `draw, part, label, numbers, texts` into shards, and store them as blocks of ready matrices.
+    """Deal rows into shards, and store them as encoded blocks.
 
-    Membership and order follow the random draw, so they don't depend on how the rows were stored.
+    Membership and order follow the random `draw`, so they don't depend on how the rows were stored.
     """
 
     def to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            values, ids, bags = space.encode(batch["numbers"], batch["texts"])
-            block, words = io.BytesIO(), {"bag_ids": bags.ids, "bag_sizes": np.diff(bags.bounds)} if bags else {}
-            np.savez(block, values=values, ids=ids, labels=batch["label"], parts=batch["part"], **words)
-            yield pa.record_batch({"block": [block.getvalue()]})
+        return (pa.record_batch({"block": [encode_block(batch, space)]}) for batch in batches)
 
     return settle(rows.repartition(n_shards, "draw").sortWithinPartitions("draw").mapInArrow(to_blocks, "block binary"))
 
 
-def _unpack(blocks: Sequence[bytes]) -> _Shard:
+def unpack(blocks: Sequence[bytes], number: int) -> Shard:
+    """The shard that some encoded blocks make up."""
     loaded = [np.load(io.BytesIO(block)) for block in blocks]
     arrays = {name: np.concatenate([block[name] for block in loaded]) for name in loaded[0]}
     bags = Bags.of_sizes(arrays["bag_ids"], arrays["bag_sizes"]) if "bag_ids" in arrays else None
-    inputs = Inputs(arrays["values"], arrays["ids"], bags)
-    return _Shard(TaskContext.get().partitionId(), inputs, arrays["labels"], arrays["parts"])
+    return Shard(number, Inputs(arrays["values"], arrays["ids"], bags), arrays["labels"], arrays["parts"])
 
 
-def _examples(objective: Objective, shard: _Shard) -> Examples:
+def _examples(objective: Objective, shard: Shard) -> Examples:
     network = objective.network
     if network.classes:
         targets = np.eye(len(network.classes))[shard.labels.astype(int)]
@@ -125,7 +129,7 @@ def _examples(objective: Objective, shard: _Shard) -> Examples:
     return Examples(inputs, targets.astype(np.float32), weights.astype(np.float32))
 
 
-def _measure(network: Network, weights: np.ndarray, examples: Examples, shard: _Shard, n_parts: int) -> Tallies:
+def _measure(network: Network, weights: np.ndarray, examples: Examples, shard: Shard, n_parts: int) -> Tallies:
     outputs = network.outputs(examples.inputs, weights)
     if network.classes:
         losses = -np.log(np.maximum((outputs * examples.targets).sum(axis=1), SMALLEST_PROBABILITY))
@@ -151,7 +155,7 @@ def _split_state(network: Network, state: np.ndarray) -> tuple[np.ndarray, np.nd
     return dense, table.reshape(len(state), *layers.table.shape).swapaxes(0, 1)
 
 
-def _take_turn(objective: Objective, turn: Turn, shard: _Shard, n_parts: int) -> _Update:
+def take_turn(objective: Objective, turn: Turn, shard: Shard, n_parts: int) -> Update:
     """Measure and train one network on one shard."""
     network, examples = objective.network, _examples(objective, shard)
     inputs, ids = _renumbered(examples.inputs) if network.has_table else (examples.inputs, np.zeros(0, np.int64))
@@ -167,15 +171,16 @@ def _take_turn(objective: Objective, turn: Turn, shard: _Shard, n_parts: int) ->
         descend(state, network.sizes, network.params, train, range(epoch, epoch + 1), rng)
         changes[row : row + 3] = (state - own[-3:]) * len(train.targets)
     dense, table = _split_state(network, changes)
-    return _Update(np.ravel(tallies), dense, ids, table)
+    return Update(np.ravel(tallies), dense, ids, table)
 
 
-def _as_update(network: int, shard: int, update: _Update) -> dict[str, list]:
+def as_update(network: int, shard: int, update: Update) -> dict[str, list]:
+    """The columns of one row of `UPDATE_SCHEMA`."""
     packed = {name: [getattr(update, name).tobytes()] for name in ("dense", "ids", "table")}
     return {"network": [network], "shard": [shard], "tallies": [update.tallies], **packed}
 
 
-def _add_up(updates: pa.Table) -> _Update:
+def _add_up(updates: pa.Table) -> Update:
     """The sum of one network's updates, taken in shard order so that its last digits are repeatable."""
     updates = updates.sort_by("shard")
     dense, ids, tables = (
@@ -186,15 +191,15 @@ def _add_up(updates: pa.Table) -> _Update:
     table = np.zeros((len(all_ids), len(tables[0]) // max(1, len(ids[0]))), np.float32)
     for own_ids, rows in zip(ids, tables):
         table[np.searchsorted(all_ids, own_ids)] += rows.reshape(len(own_ids), table.shape[1])
-    return _Update(np.sum(updates["tallies"].to_pylist(), axis=0), sum(dense), all_ids, table)
+    return Update(np.sum(updates["tallies"].to_pylist(), axis=0), sum(dense), all_ids, table)
 
 
-def _merge_down(updates: DataFrame, n_shards: int, bytes_per_shard: int) -> DataFrame:
+def merge_down(updates: DataFrame, n_shards: int, bytes_per_shard: int) -> DataFrame:
     """Add up neighbouring shards' updates, level by level, until few enough are left to be collected."""
 
     def merge(key: tuple[pa.Scalar, ...], group: pa.Table) -> pa.Table:
         network, merged_shard = (part.as_py() for part in key)
-        return pa.table(_as_update(network, merged_shard, _add_up(group)))
+        return pa.table(as_update(network, merged_shard, _add_up(group)))
 
     n_receivable = max(1, min(FAN_IN, MAX_RECEIVED_BYTES // bytes_per_shard))
     fan_in = max(2, n_receivable)
@@ -204,7 +209,8 @@ def _merge_down(updates: DataFrame, n_shards: int, bytes_per_shard: int) -> Data
     return updates
 
 
-def _average(updates: pa.Table, objective: Objective, turn: Turn) -> Outcome:
+def average(updates: pa.Table, objective: Objective, turn: Turn) -> Outcome:
+    """The outcome of a turn, from the updates of all shards."""
     summed = _add_up(updates)
     tallies = [Tallies(*sums) for sums in summed.tallies.reshape(len(turn.state) - 2, len(Tallies._fields), -1)]
     n_trained = np.float32(tallies[0].n_rows[objective.train_parts].sum())
@@ -227,10 +233,10 @@ def training_passes(
 
     def train_shard(batches: Iterator[pa.RecordBatch], turns: Mapping[int, tuple]) -> Iterator[pa.RecordBatch]:
         if stored := [block for batch in batches for block in batch["block"].to_pylist()]:
-            shard = _unpack(stored)
+            shard = unpack(stored, TaskContext.get().partitionId())
             for index, turn in turns.items():
-                update = _take_turn(objectives[index], Turn(*turn), shard, n_parts)
-                yield pa.record_batch(_as_update(index, shard.number, update))
+                update = take_turn(objectives[index], Turn(*turn), shard, n_parts)
+                yield pa.record_batch(as_update(index, shard.number, update))
 
     def advance(turns: Mapping[int, Turn]) -> dict[int, Outcome]:
         with broadcast(spark, {index: tuple(turn) for index, turn in turns.items()}) as shared_turns:
@@ -239,9 +245,9 @@ def training_passes(
                 return cloudpickle.loads(shared_task.value)(batches, shared_turns.value)
 
             bytes_per_shard = sum(turn.n_bytes for turn in turns.values())
-            updates = _merge_down(blocks.mapInArrow(run_task, UPDATE_SCHEMA), n_shards, bytes_per_shard).toArrow()
+            updates = merge_down(blocks.mapInArrow(run_task, UPDATE_SCHEMA), n_shards, bytes_per_shard).toArrow()
         owners = updates["network"].to_numpy()
-        return {index: _average(updates.filter(owners == index), objectives[index], turns[index]) for index in turns}
+        return {index: average(updates.filter(owners == index), objectives[index], turns[index]) for index in turns}
 
     # The code and the vocabularies are sent once. Each pass sends only the weights.
     with broadcast(spark, cloudpickle.dumps(train_shard)) as shared_task:

@@ -22,7 +22,7 @@ from tablewright.errors import InputError, LimitError
 from tablewright.functions.classes import class_index
 from tablewright.functions.columns import ColumnOrName, finite
 from tablewright.functions.randomness import DEFAULT_SEED, draw
-from tablewright.models.inputs import FeatureSpace
+from tablewright.models.inputs import Features, FeatureSpace
 from tablewright.models.layers import NetworkParams
 from tablewright.models.moments import Moments, measure_moments
 from tablewright.models.network import Network
@@ -102,7 +102,7 @@ class _Run:
         self.stop_parts = stop_parts
         weights = objective.network.initial_weights()
         if weights.nbytes * (objective.network.params.epochs_per_sync + 2) > MAX_MODEL_BYTES:
-            raise LimitError(f"a network needs over {MAX_MODEL_BYTES} bytes; use fewer units or epochs per sync")
+            raise LimitError(f"a network needs over {MAX_MODEL_BYTES} bytes; keep its levels in a table")
         self.state = np.stack([weights, np.zeros_like(weights), np.zeros_like(weights)])
         self.epoch = 0
         self.stopping = EarlyStopping(objective.network.params)
@@ -213,6 +213,26 @@ def _part_sizes(moments: Moments) -> np.ndarray:
     return moments.count[:, -1]
 
 
+def training_rows(
+    df: DataFrame,
+    key: ColumnOrName,
+    label: ColumnOrName,
+    features: Features,
+    classes: Sequence | None,
+    part: str,
+    parts: Sequence,
+) -> tuple[DataFrame, Moments]:
+    """The labelled rows of the `parts` as `draw, part, label, numbers, texts`, and their moments."""
+    rows = df.select(
+        draw(key, DEFAULT_SEED, "shards").alias("draw"),
+        class_index(part, parts).alias("part"),
+        (class_index(label, classes).cast("double") if classes else finite(label)).alias("label"),
+        features.numbers().alias("numbers"),
+        features.texts().alias("texts"),
+    ).dropna(subset=["part", "label"])
+    return rows, _moments(rows, len(parts), len(features.numeric), classes)
+
+
 @contextmanager
 def network_trainer(
     df: DataFrame,
@@ -224,14 +244,7 @@ def network_trainer(
     parts: Sequence = (TRAIN, VALID),
 ) -> Iterator[Trainer]:
     """Encode the labelled rows whose `part` is one of `parts`, and keep them cached for any number of fits."""
-    rows = df.select(
-        draw(key, DEFAULT_SEED, "shards").alias("draw"),
-        class_index(part, parts).alias("part"),
-        (class_index(label, classes).cast("double") if classes else finite(label)).alias("label"),
-        space.features.numbers().alias("numbers"),
-        space.features.texts().alias("texts"),
-    ).dropna(subset=["part", "label"])
-    moments = _moments(rows, len(parts), len(space.features.numeric), classes)
+    rows, moments = training_rows(df, key, label, space.features, classes, part, parts)
     n_shards = shard_count(int(_part_sizes(moments).sum()))
     with cached(pack(rows, space, n_shards)) as blocks:
         yield Trainer(space, classes, list(parts), moments, blocks, n_shards)

@@ -133,6 +133,15 @@ def test_each_of_many_levels_has_its_own_weights_and_an_unseen_one_counts_as_nul
     assert network.transform(unknown).select("outputs").distinct().count() == 1
 
 
+def test_levels_that_never_occur_change_no_prediction(planted, space):
+    def predictions(n_unused: int) -> dict:
+        padded = replace(space, levels={"zone": [*space.levels["zone"], *map(str, range(n_unused))]})
+        with network_trainer(planted, "id", "y", padded) as trainer:
+            return dict(trainer.fit([Candidate(BRIEF)])[0].network.transform(planted).select("id", "outputs").collect())
+
+    assert predictions(0) == predictions(1) == predictions(500)
+
+
 def test_a_bag_reads_the_first_of_a_hundred_words(table):
     rng = random.Random(0)
     texts = [[rng.choice(["wet", "dry"]), *rng.choices(["a", "b", "c", "d"], k=99)] for _ in range(1_000)]
