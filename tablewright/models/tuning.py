@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
+import statistics
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from typing import TypeVar
+from typing import Any, TypeVar
 
-from pyspark.ml import Estimator
+from pyspark.ml import Estimator, Model
 from pyspark.ml.evaluation import Evaluator
 from pyspark.ml.param import Param
 from pyspark.ml.tuning import CrossValidator, CrossValidatorModel, ParamGridBuilder
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablewright.functions.columns import column
 from tablewright.operators.evaluation import accuracy
-from tablewright.runtime.reuse import DEFAULT_PARALLEL_JOBS
+from tablewright.operators.reshaping import concat
+from tablewright.runtime.reuse import DEFAULT_PARALLEL_JOBS, side_by_side
+from tablewright.runtime.workspace import settle
 
 Key = TypeVar("Key")
 
@@ -71,3 +75,42 @@ def cross_validate(
         parallelism=DEFAULT_PARALLEL_JOBS,
     )
     return validator.fit(rows)
+
+
+@dataclass(frozen=True)
+class Selection:
+    """Each row's `key, fold` and `held_out` prediction by candidate, the fold scores by candidate, and the winner."""
+
+    predictions: DataFrame
+    fold_scores: list[list[float]]
+    best: int
+    model: Model
+
+
+def select_model(
+    rows: DataFrame,
+    key: str,
+    label: str,
+    estimator: Estimator,
+    candidates: Sequence[Mapping[Param, Any]],
+    metric: Metric,
+    n_folds: int,
+) -> Selection:
+    """Cross-validate candidates over the rows' `fold` column, and refit the first of the best on all rows.
+
+    The scores are those of `cross_validate`. But the folds are fitted side by side, and their predictions are kept.
+    """
+
+    def predict_fold(fold: int) -> DataFrame:
+        held_out = rows.where(F.col("fold") == fold).withColumn("held_out", F.array())
+        for _, model in sorted(estimator.fitMultiple(rows.where(F.col("fold") != fold), candidates)):
+            appended = F.concat("held_out", F.array("prediction"))
+            held_out = model.transform(held_out).withColumn("held_out", appended).select(*map(column, held_out.columns))
+        return settle(held_out.select(column(key), column(label), "fold", "held_out"))
+
+    predictions, places = concat(side_by_side(rows.sparkSession, predict_fold, range(n_folds))), range(len(candidates))
+    scores = F.array(*(metric.aggregate(column(label), F.col("held_out")[place]) for place in places))
+    by_fold = [own for _, own in sorted(predictions.groupBy("fold").agg(scores).collect())]
+    fold_scores = [list(own) for own in zip(*by_fold)]
+    best = metric.best({place: statistics.fmean(fold_scores[place]) for place in places})
+    return Selection(predictions.drop(label), fold_scores, best, estimator.fit(rows, candidates[best]))
