@@ -65,6 +65,14 @@ class Layout:
         sizes = dict(slots.groupBy("source_column").count().collect())
         return cls(list(numeric), {name: sizes.get(name, 0) for name in categorical}, slots)
 
+    def only(self, kept: DataFrame) -> Layout:
+        """The layout of just the slots that `kept` lists, numbered anew in the same order."""
+        chosen = with_position(self.slots.join(kept.select("slot"), "slot", "left_semi"), ["slot"])
+        slots = settle(chosen.withColumn("slot", (F.col("position") - 1).cast("int")).drop("position"))
+        sizes = dict(slots.groupBy("source_column").count().collect())
+        numeric = [name for name in self.numeric if name in sizes]
+        return Layout(numeric, {name: sizes.get(name, 0) for name in self.n_levels}, slots)
+
     def save(self, folder: str) -> Layout:
         """Store the layout and return it as stored."""
         spark = self.slots.sparkSession
