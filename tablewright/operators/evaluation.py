@@ -146,15 +146,16 @@ def with_class_averages(per_class: DataFrame, by: Sequence[str]) -> DataFrame:
     return per_class.groupBy(*by).agg(F.concat(classes, averages).alias("rows")).select(*by, F.inline("rows"))
 
 
-def binary_measures(df: DataFrame, actual: str, probability: str, by: Sequence[str] = ()) -> DataFrame:
+def binary_measures(
+    df: DataFrame, actual: str, probability: str, by: Sequence[str] = (), weight: str | None = None
+) -> DataFrame:
     """Per group: `n_positive, n_negative`, the exact `auc` with ties counting half, and the accuracy at 0.5.
 
-    `accuracy_inclusive` predicts 1 from 0.5 on and `accuracy_strict` only above it.
+    `accuracy_inclusive` predicts 1 from 0.5 on and `accuracy_strict` only above it. A row counts `weight` times.
     """
     positives, negatives, score = F.col("positives"), F.col("negatives"), F.col("score")
-    per_score = df.groupBy(*by, column(probability).alias("score")).agg(
-        F.count_if(column(actual) == 1).alias("positives"), F.count_if(column(actual) == 0).alias("negatives")
-    )
+    counts = [F.sum(F.when(column(actual) == label, column(weight or F.lit(1))).otherwise(0)) for label in (1, 0)]
+    per_score = df.groupBy(*by, column(probability)).agg(*counts).toDF(*by, "score", "positives", "negatives")
 
     def right_share(inclusive: bool) -> Column:
         n_right = F.when(decide(score, inclusive=inclusive) == 1, positives).otherwise(negatives)
