@@ -47,34 +47,40 @@ def read_arc(spark: SparkSession, path: str) -> DataFrame:
     Records are framed by their declared lengths, so a payload may be empty, of any size, or look like a header. HTTP
     and DNS captures are `response` records, other captures `resource` records, and a file's version block is
     `metadata`. A record that the end of the file cuts short is `truncated`. Lines that are no header are kept as a
-    `damaged` metadata record, and reading goes on at the next header. An impossible date becomes `UNKNOWN_DATE`.
+    `damaged` metadata record, and reading goes on at the next header. A gzip member that is cut off or corrupt leaves
+    an empty record that is both, and reading goes on at the next member. An impossible date becomes `UNKNOWN_DATE`.
     """
     return read_records(spark, path, "arc", _parse, ARC_SCHEMA)
 
 
-def _parse(file: str, stream: BinaryIO) -> Iterator[dict]:
+def _parse(file: str, stretches: Iterator[BinaryIO]) -> Iterator[dict]:
     version, offset, junk = 1, 0, bytearray()
 
     def placed(start: int, fields: dict) -> dict:
         return fields | {"file": file, "offset": start, "version": version, "record_id": record_id(f"{file}#{start}")}
 
-    for line in stream:
-        text = _decode(line)
-        if text.startswith("filedesc:"):
-            version = 2 if HEADER_LINES[2].fullmatch(text) else 1
-        header = HEADER_LINES[version].fullmatch(text)
-        if junk and (header or len(junk) >= BATCH_BYTES):
+    for number, stream in enumerate(stretches):
+        if number:
+            yield placed(offset, _damage(junk) | {"truncated": True})
+            offset += 1
+        for line in stream:
+            text = _decode(line)
+            if text.startswith("filedesc:"):
+                version = 2 if HEADER_LINES[2].fullmatch(text) else 1
+            header = HEADER_LINES[version].fullmatch(text)
+            if junk and (header or len(junk) >= BATCH_BYTES):
+                yield placed(offset - len(junk), _damage(junk))
+                junk.clear()
+            if header:
+                block = read_declared(stream, int(header["length"]))
+                yield placed(offset, _capture(header, block))
+                offset += len(block)
+            elif junk or line.strip():
+                junk += line
+            offset += len(line)
+        if junk:
             yield placed(offset - len(junk), _damage(junk))
             junk.clear()
-        if header:
-            block = read_declared(stream, int(header["length"]))
-            yield placed(offset, _capture(header, block))
-            offset += len(block)
-        elif junk or line.strip():
-            junk += line
-        offset += len(line)
-    if junk:
-        yield placed(offset - len(junk), _damage(junk))
 
 
 def _decode(line: bytes) -> str:

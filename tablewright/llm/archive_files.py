@@ -7,7 +7,9 @@ from __future__ import annotations
 
 import gzip
 import io
-from collections.abc import Callable, Iterable, Iterator
+import re
+import zlib
+from collections.abc import Callable, Generator, Iterable, Iterator
 from itertools import groupby
 from operator import itemgetter
 from typing import BinaryIO
@@ -26,28 +28,35 @@ from tablewright.sources.files import list_names, rename
 from tablewright.sources.store import new_version
 
 BATCH_BYTES = 2 << 20
+MAX_LOADED_GZIP_BYTES = 256 << 20
+INFLATED_AT_ONCE = 1 << 14
+MEMBER_START = re.compile(b"\x1f\x8b\x08")
 
+# Finds the rows in a file, which comes as the stretches between the places where its compression is damaged.
+Parse = Callable[[str, Iterator[BinaryIO]], Iterator[dict]]
 
-def read_records(
-    spark: SparkSession, path: str, extension: str, parse: Callable[[str, BinaryIO], Iterator[dict]], schema: str
-) -> DataFrame:
-    """The rows that `parse(file, stream)` finds in the `*.<extension>` and `*.<extension>.gz` files under a path.
 
-    One task reads each file. Compressed files are streamed and may have any size; plain ones are loaded whole, which
-    Spark allows up to 2 GB.
+def read_records(spark: SparkSession, path: str, extension: str, parse: Parse, schema: str) -> DataFrame:
+    """The rows that `parse` finds in the `*.<extension>` and `*.<extension>.gz` files under a path.
+
+    One task loads each file, which Spark allows up to 2 GB, and inflates it member by member. A compressed file of
+    over `MAX_LOADED_GZIP_BYTES` is streamed instead. It may have any size, but damage to it ends the job.
     """
 
     def files(kind: str, pattern: str) -> DataFrame:
         return spark.read.load(path, kind, pathGlobFilter=pattern, recursiveFileLookup=True, lineSep="\n")
 
-    name = F.col("_metadata.file_path").alias("file")
-    lines = files("text", f"*.{extension}.gz").select(name, F.concat(F.col("value").cast("binary"), F.lit(b"\n")))
-    chunks = files("binaryFile", f"*.{extension}").select(name, "content").union(lines)
+    name, is_packed = F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_name").endswith(".gz")
+    is_streamed = is_packed & (F.col("_metadata.file_size") > MAX_LOADED_GZIP_BYTES)
+    loaded = files("binaryFile", f"*.{{{extension},{extension}.gz}}").where(~is_streamed)
+    lines = files("text", f"*.{extension}.gz").where(is_streamed)
+    chunks = loaded.select(name, F.when(is_packed, "gzip").otherwise("plain").alias("form"), "content")
+    chunks = chunks.union(lines.select(name, F.lit("lines"), F.concat(F.lit(b"\n"), F.col("value").cast("binary"))))
     arrow_schema = to_arrow_schema(T.StructType.fromDDL(schema))
 
     def records(batches: Batches) -> Iterator[dict]:
-        for file, parts in groupby(_file_parts(batches), itemgetter(0)):
-            yield from parse(file, io.BufferedReader(_Joined(map(itemgetter(1), parts))))
+        for (file, form), parts in groupby(_file_parts(batches), itemgetter(0, 1)):
+            yield from parse(file, _stretches(form, map(itemgetter(2), parts)))
 
     return chunks.mapInArrow(lambda batches: _batched(records(batches), arrow_schema), schema)
 
@@ -105,13 +114,54 @@ def _batched(rows: Iterable[dict], schema: pa.Schema) -> Batches:
         yield pa.RecordBatch.from_pylist(held, schema)
 
 
-def _file_parts(batches: Batches) -> Iterator[tuple[str, memoryview]]:
+def _file_parts(batches: Batches) -> Iterator[tuple[str, str, memoryview]]:
     for batch in batches:
         files = pc.run_end_encode(batch["file"])
         data, bounds = byte_rows(batch["content"])
         ends = files.run_ends.to_pylist()
         for file, start, end in zip(files.values.to_pylist(), [0, *ends], ends):
-            yield file, data[bounds[start] : bounds[end]].data
+            yield file, batch["form"][start].as_py(), data[bounds[start] : bounds[end]].data
+
+
+def _stretches(form: str, parts: Iterator[memoryview]) -> Iterator[BinaryIO]:
+    if form == "gzip":
+        members = _Members(next(parts))
+        while not members.are_over:
+            yield io.BufferedReader(_Joined(members.until_damage()))
+        return
+    stream = io.BufferedReader(_Joined(parts))
+    # A line comes after its line feed, so that none is made up at the end. The first line had none.
+    stream.read(int(form == "lines"))
+    yield stream
+
+
+class _Members:
+    """The members of a gzip file. After one that is cut off or corrupt, the next is found by its signature."""
+
+    def __init__(self, content: memoryview):
+        self._content, self._position, self.are_over = content, 0, False
+
+    def until_damage(self) -> Iterator[bytes]:
+        while (start := self._position) < len(self._content):
+            if not (yield from self._inflate_one()):
+                following = MEMBER_START.search(self._content, start + 1)
+                self._position = following.start() if following else len(self._content)
+                return
+        self.are_over = True
+
+    def _inflate_one(self) -> Generator[bytes, None, bool]:
+        """Returns whether the member is whole. Its end is held back until its checksum agrees or the file ends."""
+        member, held = zlib.decompressobj(zlib.MAX_WBITS | 16), b""
+        while not member.eof and (piece := self._content[self._position : self._position + INFLATED_AT_ONCE]):
+            try:
+                held += member.decompress(piece)
+            except zlib.error:
+                return False
+            self._position += len(piece) - len(member.unused_data)
+            yield held[:-INFLATED_AT_ONCE]
+            held = held[-INFLATED_AT_ONCE:]
+        yield held
+        return member.eof
 
 
 class _Joined(io.RawIOBase):

@@ -6,7 +6,7 @@ import base64
 import hashlib
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from typing import BinaryIO
 from urllib.parse import quote
 
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tablewright.errors import InputError
 from tablewright.llm.archive_files import read_declared, read_records, write_records
 from tablewright.llm.groups import freeze, with_group_totals
-from tablewright.operators.joins import lookup
+from tablewright.operators.joins import join_skewed, lookup
 
 WARC_SCHEMA = (
     "file string, record_id string, record_type string, url string, ip_address string, date string, "
@@ -58,15 +58,18 @@ def mark_revisits(records: DataFrame, precedence: Column | None = None, min_byte
     totals = {"first": F.min("rank"), "n": F.count("*")}
     repeated = with_group_totals(index, "digest", totals, "record_id", having=F.col("n") > 1)
     originals = repeated.select("record_id", F.col("first.capture").alias("original"))
-    return lookup(records, freeze(originals.where("record_id != original.record_id")), "record_id", keys_from=index)
+    revisits = freeze(originals.where("record_id != original.record_id"))
+    return lookup(records.drop("original"), revisits, "record_id", keys_from=index)
 
 
 def write_warc(records: DataFrame, folder: str) -> str:
     """Write records as the new version of `folder`, and return its path. Each file opens with a warcinfo record.
 
     Records have the columns of `WARC_SCHEMA` from `record_id` to `truncated`, and perhaps those of `mark_revisits`.
-    Null fields are left out of the header, and a null payload is empty.
+    Null fields are left out of the header, and a null payload is empty. Other columns are ignored.
     """
+    if not dict(records.dtypes).get("original", "").startswith("struct<record_id"):
+        records = records.drop("original")
 
     def render(rows: Iterator[dict]) -> Iterator[bytes]:
         for place, row in enumerate(rows):
@@ -82,11 +85,25 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
     """One row of `WARC_SCHEMA` per record of the files under a path.
 
     `intact` says that the block has its declared length, and its declared digest if that is one of `DIGEST_ALGORITHMS`,
-    in base 16, 32 or 64. Broken framing is an `InputError`.
+    in base 16, 32 or 64. Broken framing or compression is an `InputError`.
     """
     return read_records(spark, path, "warc", _parse, WARC_SCHEMA)
 
 
+def resolve_revisits(records: DataFrame, own: Sequence[Column], of_response: Sequence[Column]) -> DataFrame:
+    """A row for each response and revisit of `read_warc`: its `own` columns, and those of the response that it means.
+
+    Only these columns are shuffled, and any number of revisits may mean one response. Where that response is not among
+    the records, its columns are null.
+    """
+    captures, is_response = records.where("record_type in ('response', 'revisit')"), F.col("record_type") == "response"
+    holder = F.when(is_response, F.col("record_id")).otherwise(F.col("refers_to"))
+    rows = captures.select(holder, F.struct(*own), F.when(is_response, F.struct(*of_response)))
+    rows = freeze(rows.toDF("holder", "own", "response"))
+    responses = rows.dropna(subset="response").drop("own").dropDuplicates(["holder"])
+    return join_skewed(rows.drop("response"), responses, "holder", "left").select("own.*", "response.*")
+
+
 def _digest(content: bytes) -> str:
     return "sha1:" + base64.b32encode(hashlib.sha1(content).digest()).decode()
 
@@ -142,7 +159,8 @@ def _read_fields(stream: BinaryIO) -> dict[str, str]:
     return fields
 
 
-def _parse(file: str, stream: BinaryIO) -> Iterator[dict]:
+def _parse(file: str, stretches: Iterator[BinaryIO]) -> Iterator[dict]:
+    stream = next(stretches)
     for line in filter(bytes.strip, stream):
         fields = _read_fields(stream)
         if not line.startswith(b"WARC/") or not fields.get("content-length", "").isdecimal():
@@ -166,3 +184,5 @@ def _parse(file: str, stream: BinaryIO) -> Iterator[dict]:
             "refers_to": fields.get("warc-refers-to"),
             "intact": len(block) == int(fields["content-length"]) and not _contradicts(declared, block),
         }
+    if next(stretches, None):
+        raise InputError(f"{file} has a gzip member that is cut off or corrupt")

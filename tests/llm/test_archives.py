@@ -6,14 +6,19 @@ import base64
 import gzip
 import hashlib
 import zlib
+from collections import defaultdict
+from itertools import accumulate
 from pathlib import Path
 
 import pytest
 from pyspark.errors import PythonException
+from pyspark.sql import functions as F
 
+from tablewright.llm import archive_files
 from tablewright.llm.arc import UNKNOWN_DATE, convert_archives, read_arc
-from tablewright.llm.warc import WARC_SCHEMA, read_warc, write_warc
-from tests.llm.texts import with_clashing_columns
+from tablewright.llm.warc import WARC_SCHEMA, mark_revisits, read_warc, resolve_revisits, write_warc
+from tests.llm.texts import unreliable, with_clashing_columns
+from tests.support.tables import assert_same_rows
 
 HTTP = b"HTTP/1.0 200 OK\r\nContent-Type: text/html\r\n\r\n"
 ALL_BYTES = bytes(range(256)) * 4
@@ -86,6 +91,53 @@ def test_damage_is_kept_and_reading_goes_on(spark, tmp_path):
     assert (found["news:cut"].payload, found["news:cut"].truncated) == (b"123", True)
 
 
+def test_a_compressed_file_cut_at_any_byte_keeps_its_whole_records_and_marks_the_damage(spark, tmp_path):
+    payloads = {f"news:{n}": payload for n, payload in enumerate([b"12345", b"ends a line\n", b"last"])}
+    members = [gzip.compress(capture(1, url, payload), 0) for url, payload in payloads.items()]
+    content, ends = b"".join(members), list(accumulate(map(len, members)))
+    for size in range(1, len(content) + 1):
+        (tmp_path / f"{size}.arc.gz").write_bytes(content[:size])
+    by_size = defaultdict(list)
+    for record in read_arc(spark, str(tmp_path)).collect():
+        by_size[int(Path(record.file).name.partition(".")[0])].append(record)
+    assert len(by_size) == len(content)
+    for size, records in by_size.items():
+        captures = [record for record in records if not record.damaged]
+        assert all(payloads[record.url].startswith(record.payload) for record in captures)
+        assert all(record.truncated == (record.payload != payloads[record.url]) for record in captures)
+        assert sum(not record.truncated for record in captures) >= sum(end <= size for end in ends)
+        assert any(record.damaged for record in records) == (size not in ends)
+
+
+def test_a_corrupt_member_is_never_taken_as_whole_and_later_ones_are_read(spark, tmp_path):
+    blocks = {"news:before": b"a", "news:small": b"FLIP", "news:large": b"FLIP" + b"x" * 99_000, "news:after": b"b"}
+    members = [gzip.compress(capture(1, url, block), 0).replace(b"FLIP", b"flip") for url, block in blocks.items()]
+    (tmp_path / "a.arc.gz").write_bytes(b"".join(members))
+    found = read_arc(spark, str(tmp_path)).orderBy("offset").select("url", "truncated").collect()
+    assert found == [("news:before", False), (None, True), ("news:large", True), (None, True), ("news:after", False)]
+
+
+def test_a_streamed_file_gains_no_byte(spark, tmp_path, monkeypatch):
+    write_arc(tmp_path / "a.arc.gz", 1, [capture(1, "news:all", ALL_BYTES), capture(1, "news:cut", b"12345")[:-2]])
+    loaded = read_arc(spark, str(tmp_path)).collect()
+    monkeypatch.setattr(archive_files, "MAX_LOADED_GZIP_BYTES", 0)
+    assert read_arc(spark, str(tmp_path)).collect() == loaded
+    assert [(record.payload, record.truncated) for record in loaded[1:]] == [(ALL_BYTES, False), (b"1234", True)]
+
+
+def test_revisits_lead_back_to_every_payload_although_a_writing_task_is_lost(spark, tmp_path, out, as_if_large):
+    pages = dict(enumerate([b"", b"x" * 999, ALL_BYTES, b"y" * 1_000, ALL_BYTES] * 12 + [b"z" * 5_000]))
+    for version in (1, 2):
+        own = [capture(version, f"http://a/{n}", HTTP + html) for n, html in pages.items() if n % 2 == version - 1]
+        write_arc(tmp_path / "in" / f"{version}.arc.gz", version, own)
+    number = F.substring_index("url", "/", -1).try_cast("int")
+    captures = read_arc(spark, str(tmp_path / "in")).withColumn("original", F.lit("clash"))
+    records = read_warc(spark, write_warc(unreliable(mark_revisits(captures, -number)), out))
+    resolved = resolve_revisits(records, [number.alias("own")], [number.alias("held_by"), F.col("payload")])
+    last_with = {html: n for n, html in pages.items()}
+    assert_same_rows(resolved, [(n, last_with[html] if len(html) >= 1_000 else n, html) for n, html in pages.items()])
+
+
 def test_every_record_is_a_gzip_member_even_a_huge_one(spark, tmp_path):
     huge = b"0123456789abcdef" * (1 << 20) + b"end"
     write_arc(tmp_path / "in" / "a.arc.gz", 1, [capture(1, "news:huge", huge), capture(1, "news:next", b"next")])
@@ -100,7 +152,8 @@ def test_every_record_is_a_gzip_member_even_a_huge_one(spark, tmp_path):
 
 def test_null_fields_and_further_columns_are_left_out(spark, table, out):
     record = [None, "<urn:x:1>", "resource", None, None, UNKNOWN_DATE] + [None] * 7
-    path = write_warc(with_clashing_columns(table(WARC_SCHEMA, [record, record])), out)
+    records = with_clashing_columns(table(WARC_SCHEMA, [record, record]))
+    path = write_warc(records.withColumn("original", F.lit("text")), out)
     resources = read_warc(spark, path).where("record_type = 'resource'")
     assert resources.select("url", "payload").collect() == [(None, b"")] * 2
 

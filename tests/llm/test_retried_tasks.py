@@ -3,17 +3,19 @@
 from __future__ import annotations
 
 import pytest
-from pyspark import TaskContext
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.llm.exact_dedup import exact_duplicates
 from tablewright.llm.near_dedup import near_duplicates
 from tablewright.llm.passage_dedup import remove_repeated_passages
-from tablewright.llm.queries import training_mix, training_pieces
-from tests.llm.texts import edited, prose
+from tablewright.llm.prefix_trie import ordered_turns
+from tablewright.llm.queries import training_mix, training_pieces, trie_nodes
+from tablewright.llm.vector_codes import compress_vectors
+from tests.llm.texts import edited, prose, unreliable
 from tests.support.tables import assert_same_rows
 
+AS_VECTOR = "array(length(text), ascii(text)) as embedding"
+AS_TURNS = ["doc_id div 3 as conv_id", "doc_id as turn", "source as role", "text"]
 JOBS = {
     "copies": exact_duplicates,
     "near copies": near_duplicates,
@@ -21,20 +23,11 @@ JOBS = {
     "mix": lambda docs: training_mix(docs).decisions(),
     # Pieces of equal length may trade places, so only the layout of the sequences is fixed.
     "packing": lambda docs: training_pieces(docs).select("sequence_id", "offset", "length"),
+    "vector codes": lambda docs: compress_vectors(docs.selectExpr("doc_id", AS_VECTOR), 2, 4, 2).codes,
+    "prefix trie": lambda docs: trie_nodes(ordered_turns(docs.selectExpr(*AS_TURNS))),
 }
 
 
-def unreliable(docs: DataFrame) -> DataFrame:
-    """The rows on other partitions, one of whose tasks dies on its first attempt after it has delivered them."""
-
-    def die_once(batches):
-        yield from batches
-        if TaskContext.get().attemptNumber() == 0 and TaskContext.get().partitionId() == 1:
-            raise RuntimeError("this task is lost on purpose")
-
-    return docs.repartition(5).mapInArrow(die_once, docs.schema)
-
-
 @pytest.mark.parametrize("job", JOBS)
 def test_a_lost_task_changes_nothing(table, job):
     texts = [prose(seed % 30, 200) for seed in range(45)] + [edited(prose(seed, 200), 1, 1) for seed in range(15)]
