@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import threading
+from collections import Counter
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.runtime.sizing import task_count
@@ -14,16 +17,32 @@ SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # With several salts per task, the parts of a hot group even out over the tasks.
 SALTS_PER_TASK = 4
 
+_cleanup_lock = threading.Lock()
+_n_cleaning: Counter[SparkSession] = Counter()
+_setting_before: dict[SparkSession, str] = {}
+
+
+@contextmanager
+def _shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
+    """The setting is the whole session's, so it is on from the first thread that needs it until the last is done."""
+    with _cleanup_lock:
+        _setting_before.setdefault(spark, spark.conf.get(SHUFFLE_CLEANUP))
+        spark.conf.set(SHUFFLE_CLEANUP, "true")
+        _n_cleaning[spark] += 1
+    try:
+        yield
+    finally:
+        with _cleanup_lock:
+            _n_cleaning[spark] -= 1
+            if not _n_cleaning[spark]:
+                del _n_cleaning[spark]
+                spark.conf.set(SHUFFLE_CLEANUP, _setting_before.pop(spark))
+
 
 def freeze(df: DataFrame) -> DataFrame:
     """Checkpoint a table in the shared folder, and let Spark release the shuffle files that led to it at once."""
-    conf = df.sparkSession.conf
-    before = conf.get(SHUFFLE_CLEANUP)
-    conf.set(SHUFFLE_CLEANUP, "true")
-    try:
+    with _shuffle_cleanup(df.sparkSession):
         return settle(df.select("*"))
-    finally:
-        conf.set(SHUFFLE_CLEANUP, before)
 
 
 def store(df: DataFrame, name: str) -> DataFrame:

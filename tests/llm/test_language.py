@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import random
+
+import numpy as np
 import pytest
 
 from tablewright.llm.language import document_evidence, identify_languages, keep_languages, page_evidence
 from tablewright.llm.language_model import UNDETERMINED, LanguageModel
 from tablewright.llm.queries import corpus_languages
-from tests.llm.texts import prose, with_clashing_columns
+from tests.llm.texts import prose, unreliable, with_clashing_columns
 from tests.support.frames import read_frame
 from tests.support.tables import assert_same_rows
 
@@ -36,6 +39,34 @@ def test_held_out_documents_are_identified(spark, small_data):
     assert len(result) == held_out.count() and (result.language == truth).mean() > 0.97 and result.kept.mean() > 0.97
 
 
+def test_posteriors_equal_a_plain_version_where_the_clues_conflict(table, model):
+    rng, hosts = random.Random(0), ["a.one.de", "b.one.de", "c.two.at", "d.three.fr", "e.four.com", None]
+    texts = [GERMAN[:9], FRENCH[:9], EITHER, "a zzz", "g zzz", "123"]
+    rows = [(n, rng.choice(texts), rng.choice(["de", "fr", "xx", None]), rng.choice(hosts)) for n in range(90)]
+    evidence = table("id long, text string, declared string, host string", rows)
+    logs = np.array([row.log_likelihoods for row in sorted(model.score(evidence).collect())])
+    likelihoods = np.exp(logs) / np.exp(logs).sum(axis=1, keepdims=True)
+    votes = likelihoods * [[text != "123"] for _, text, _, _ in rows]
+    overall = (1 + votes.sum(axis=0)) / (1 + votes.sum(axis=0)).sum()
+    clues = [(declared, host and host.split(".")[-1], host and host[2:], host) for _, _, declared, host in rows]
+
+    def given(n: int, clue: int, parent: np.ndarray) -> np.ndarray:
+        peers = [m for m, own in enumerate(clues) if m != n and own[clue] and own[clue] == clues[n][clue]]
+        return (votes[peers].sum(axis=0) + 10 * parent) / (votes[peers].sum() + 10)
+
+    def expected_from(code: str | None) -> np.ndarray:
+        return 0.8 * (np.array(model.languages) == code) + 0.2 * overall if code in model.languages else overall
+
+    expected = []
+    for n, (declared, suffix, _, _) in enumerate(clues):
+        stated = given(n, 0, expected_from(declared)) * given(n, 1, expected_from({"at": "de"}.get(suffix, suffix)))
+        posterior = likelihoods[n] * stated / overall**2 * given(n, 3, given(n, 2, overall))
+        expected.append((n, model.languages[posterior.argmax()], float(posterior.max() / posterior.sum())))
+    result = identify_languages(unreliable(evidence), model)
+    assert_same_rows(result.select("id", "language", "confidence"), expected)
+    assert result.where("language != text_language").count() > 3
+
+
 def test_the_job_covers_every_page_and_document(spark, small_data):
     result = corpus_languages(spark, small_data).toPandas()
     assert sorted(result.doc_id.dropna()) == sorted(read_frame(small_data, "documents").doc_id)
