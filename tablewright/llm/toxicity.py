@@ -111,7 +111,8 @@ class ToxicityModel:
         for _ in range(learner.n_epochs if n_examples else 0):
             run_epoch = partial(_run_epoch, learner, state, values, offset, n_shards)
             pages = _summed_pages(coded, run_epoch, np.float64, 3).toArrow().sort_by("id")
-            state = state + byte_rows(pages["vector"])[0].view(np.float64).reshape(-1, 3)[: len(state)] / n_shards
+            changes = unpacked_rows(pages["vector"], np.float64, 3 * PAGE_BUCKETS).reshape(len(pages), -1, 3)
+            state = state + changes.swapaxes(0, 1).reshape(-1, 3)[: len(state)] / n_shards
         *weights, shift = (learner.weights(state) * values).tolist()
         return cls(features, offset + shift, buckets[np.flatnonzero(weights)].tolist(), list(filter(None, weights)))
 
@@ -162,13 +163,17 @@ def _examples(
     return freeze(dealt.sortWithinPartitions(draw("id", seed, "order")).drop("id")), n_shards
 
 
+def _n_pages(n_rows: int) -> int:
+    return math.ceil(n_rows / PAGE_BUCKETS)
+
+
 def _summed_pages(shards: DataFrame, figures_of: Callable[[Batches], np.ndarray], dtype: type, width: int) -> DataFrame:
-    """The sum of the matrices that the shards give, as rows `id, vector` of `PAGE_BUCKETS` of its rows each."""
+    """The sum of the matrices that the shards give, as pages `id, vector` to which its rows are dealt in turn."""
 
     def paged(batches: Batches) -> Batches:
         figures, shard = figures_of(batches), TaskContext.get().partitionId()
-        for page, start in enumerate(range(0, len(figures), PAGE_BUCKETS)):
-            rows = figures[start : start + PAGE_BUCKETS].ravel()
+        for page in range(n_pages := _n_pages(len(figures))):
+            rows = figures[page::n_pages].ravel()
             vector = packed_rows(np.pad(rows, (0, PAGE_BUCKETS * width - len(rows)))[None])
             yield pa.record_batch({"id": [page], "block": [shard], "vector": vector})
 
@@ -190,7 +195,7 @@ def _candidates(examples: DataFrame, features: WordFeatures, share: float, learn
             pages = unpacked_rows(batch["vector"], np.int32, 2 * PAGE_BUCKETS)
             for page, counts in zip(batch["id"].to_pylist(), pages):
                 clean, toxic = counts.reshape(-1, 2).T
-                buckets = page * PAGE_BUCKETS + np.arange(PAGE_BUCKETS)
+                buckets = page + np.arange(PAGE_BUCKETS) * _n_pages(features.n_buckets)
                 values = np.abs(np.log((toxic / share + PRIOR_ROWS) / (clean / (1 - share) + PRIOR_ROWS)))
                 values[buckets >> features.word_bits > 0] *= PATTERN_VALUE
                 is_strong = np.abs(toxic - share * (toxic + clean)) * values * learner.n_epochs > learner.l1

@@ -11,10 +11,11 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from tablewright.llm import toxicity
 from tablewright.llm.queries import document_toxicity
 from tablewright.llm.toxicity import USUAL_TOXIC_SHARE, Ftrl, ToxicityModel
 from tablewright.llm.word_features import WordFeatures
-from tests.llm.texts import prose
+from tests.llm.texts import prose, unreliable
 from tests.support.frames import auc, read_frame
 from tests.support.tables import assert_same_rows
 
@@ -82,6 +83,14 @@ def test_without_examples_every_text_scores_the_usual_share(table):
     assert model.score(table(DOCS, [])).isEmpty()
 
 
+def test_the_weights_depend_on_neither_pages_nor_lost_tasks(spark, small_data, monkeypatch):
+    docs, labels = (spark.read.parquet(f"{small_data}/{name}.parquet") for name in ("documents", "labels"))
+    settings = {"max_examples": 300, "features": WordFeatures(word_bits=12, pattern_bits=8), "learner": Ftrl(l1=1)}
+    usual = ToxicityModel.fit(docs, labels, **settings)
+    monkeypatch.setattr(toxicity, "PAGE_BUCKETS", 50)
+    assert ToxicityModel.fit(unreliable(docs), labels, **settings) == usual and len(usual.weights) > 100
+
+
 def test_held_out_accuracy(spark, medium_data):
     result = document_toxicity(spark, medium_data).toPandas()
     assert sorted(result.doc_id) == sorted(read_frame(medium_data, "documents").doc_id)
@@ -97,4 +106,5 @@ def test_held_out_labels_and_other_columns_change_no_score(spark, tiny_data, tmp
     is_held_out = labels.doc_id.map(lambda doc_id: zlib.crc32(str(doc_id).encode()) % 4 == 2)
     labels.assign(toxic=labels.toxic.mask(is_held_out, 1 - labels.toxic)).to_parquet(tmp_path / "labels.parquet")
     docs.assign(lang="xx", source="other")[::-1].to_parquet(tmp_path / "documents.parquet", index=False)
-    assert_same_rows(document_toxicity(spark, str(tmp_path)), document_toxicity(spark, tiny_data))
+    usual = document_toxicity(spark, tiny_data).collect()
+    assert_same_rows(document_toxicity(spark, str(tmp_path)), usual)
