@@ -1,4 +1,4 @@
-"""Fitting and tuning models on distributed rows: MLlib for trees and linear models, and a data-parallel network."""
+"""Fitting and tuning models on distributed rows: trees on sparse rows, data-parallel networks and MLlib's learners."""
 
 from typing import Protocol
 

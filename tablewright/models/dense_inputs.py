@@ -1,4 +1,4 @@
-"""Short dense feature lists for MLlib's trees, which store every row densely and have no notion of a missing value."""
+"""Short dense feature lists for trees, which have no notion of a missing value."""
 
 from __future__ import annotations
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.columns import column, is_finite
 from tablewright.runtime.arrays import as_lists, as_matrix, map_batches
+from tablewright.runtime.sizing import check_dense_width
 
 
 def _unit_rows(vectors: pa.Array, size: int) -> np.ndarray:
@@ -45,6 +46,7 @@ def principal_components(df: DataFrame, key: str, vector: str, size: int, n_comp
     Vectors of another size, with a missing entry or of length 0 are left out. Each component is signed so that its
     largest entry is positive, which makes the result the same on every run.
     """
+    check_dense_width(size, "SparseComponents")
     values = column(vector)
     usable = df.where((F.size(values) == size) & F.forall(values, is_finite) & F.exists(values, lambda x: x != 0))
     mean, covariance = _mean_and_covariance(usable.select(values), size)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tablewright.operators.reshaping import project
 from tablewright.runtime.arrays import map_batches
-from tablewright.runtime.sizing import local_table
+from tablewright.runtime.sizing import check_dense_width, local_table
 
 # `xx`, `yy` and `xy` are sums of products of deviations from the task's own means.
 PAIR_MOMENTS = (
@@ -106,6 +106,7 @@ def pairwise_trends(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     The result has `x_column, y_column, n, correlation, r_squared, slope, intercept`.
     """
+    check_dense_width(len(columns), "strong_pairs on their categories")
     pairs = [(*first, *second) for first, second in permutations(enumerate(columns), 2)]
     both_vary = F.col("x_varies") & F.col("y_varies")
     ratio = F.try_divide("xy", F.sqrt("xx") * F.sqrt("yy"))

@@ -26,6 +26,8 @@ MEASURED_BROADCAST_BYTES = 64 << 20
 ROW_OVERHEAD_BYTES = 32
 # Every task that trains or scores holds a whole model, so no model may be larger than this.
 MAX_MODEL_BYTES = 2 << 30
+# Figures for every pair of columns are held in one process only up to this width.
+MAX_DENSE_WIDTH = 2_048
 
 
 def collect_bounded(df: DataFrame, limit: int, what: str) -> list[Row]:
@@ -36,6 +38,12 @@ def collect_bounded(df: DataFrame, limit: int, what: str) -> list[Row]:
     return rows
 
 
+def check_dense_width(width: int, instead: str) -> None:
+    """Refuse a width whose square would not fit into one process, and name what to use for it."""
+    if width > MAX_DENSE_WIDTH:
+        raise LimitError(f"all pairs of {width} columns do not fit into one process; use {instead}")
+
+
 def collect_model_part(df: DataFrame, what: str) -> pa.Table:
     """A table that becomes part of a model, such as the names of its inputs, after measuring that it can."""
     with cached(df):

@@ -140,7 +140,7 @@ def detect_dialects(
             "file_path",
             F.when(has_mark, "UTF-16").when(F.col("is_utf8"), "UTF-8").otherwise("ISO-8859-1").alias("encoding"),
             F.when(first_line.contains(";"), ";").otherwise(",").alias("separator"),
-            (has_mark | F.col("has_open_quote")).alias("must_stay_whole"),
+            (has_mark | F.col("has_open_quote")).alias("has_line_breaks"),
             F.xxhash64(first_line if known.names is None else F.lit(0)).alias("header"),
         )
     )
@@ -150,7 +150,7 @@ def detect_dialects(
             separator=known.separator or file.separator,
             names=known.names,
             encoding=known.encoding or file.encoding,
-            line_breaks_in_values=bool(known.line_breaks_in_values) or file.must_stay_whole,
+            line_breaks_in_values=bool(known.line_breaks_in_values) or file.has_line_breaks,
         )
         by_dialect[dialect, file.header].append(unquote(file.file_path))
     return [(dialect, paths) for (dialect, _), paths in by_dialect.items()]

@@ -13,6 +13,7 @@ from tablewright.cli import main
 from tablewright.errors import InputError
 from tablewright.models.search import NETWORK_SETTINGS
 from tablewright.operators.splitting import SPLIT, TEST, in_split
+from tablewright.runtime.reuse import side_by_side
 from tablewright.service import training
 from tablewright.service.reduction import REDUCED, elimination_subsets
 from tablewright.service.registry import Registry
@@ -20,7 +21,7 @@ from tablewright.service.scoring import evaluate_table, score_files, score_table
 from tablewright.service.table_model import TableModel
 from tablewright.service.training import TrainingRequest, train
 from tablewright.sources.delimited import export_csv, read_csv
-from tablewright.sources.store import current_version, load_table, read_parquet
+from tablewright.sources.store import current_version, find_version, load_table, read_parquet
 from tests.support.plans import largest_partition_share
 from tests.support.tables import assert_same_rows
 
@@ -126,7 +127,14 @@ def test_over_ten_thousand_levels_are_explained_and_the_user_chooses(spark, plan
 
 def test_choosing_neither_model_registers_nothing(spark, source, out, brief_training):
     assert train(spark, source.where("id < 20"), REQUEST, out, choose=lambda contest: None) is None
-    assert "planted" not in Registry(spark, f"{out}/registry")
+    assert "planted" not in Registry(spark, f"{out}/registry") and not find_version(spark, f"{out}/models/planted")
+
+
+def test_two_trainings_of_one_name_at_once_both_end_up_registered(spark, source, out, brief_training):
+    request = replace(REQUEST, new_name="other")
+    results = side_by_side(spark, lambda n: train(spark, source.where(F.col("id") < n), request, out), [20, 30])
+    assert {result.name for result in results} == {"planted", "other"} and results[0].path != results[1].path
+    assert all(Registry(spark, f"{out}/registry")[result.name].model_path == result.path for result in results)
 
 
 def test_forests_pick_the_features_of_a_classifier(spark, planted, out, brief_training):

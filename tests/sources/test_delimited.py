@@ -59,7 +59,7 @@ def test_each_file_of_a_data_set_may_have_its_own_dialect(spark, tmp_path):
     assert_same_rows(read_csv(spark, str(tmp_path), DETECT), [(number, "Zoë; Co, Ltd") for number in range(8)])
 
 
-def test_only_files_with_line_breaks_in_values_have_to_stay_whole(spark, tmp_path):
+def test_files_with_line_breaks_in_values_are_told_apart(spark, tmp_path):
     (tmp_path / "flat.csv").write_text('id,text\n1,"a ""b"""\n')
     (tmp_path / "broken.csv").write_text('id,text\n2,"a\nb"\n')
     found = detect_dialects(spark, str(tmp_path))
