@@ -8,8 +8,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewright.llm.documents import whole_text
 from tablewright.llm.exact_dedup import exact_duplicates
-from tablewright.llm.groups import with_group_totals
+from tablewright.llm.groups import freeze, with_group_totals
 from tablewright.llm.language import document_evidence, identify_languages, page_evidence
 from tablewright.llm.language_model import LanguageModel
 from tablewright.llm.mixing import Mix, repeating_weights
@@ -22,6 +23,8 @@ from tablewright.llm.token_counts import count_tokens
 from tablewright.llm.toxicity import ToxicityModel
 from tablewright.llm.url_filter import ALLOW, BLOCK, filter_urls, rule_table
 from tablewright.llm.vector_codes import compress_vectors
+from tablewright.llm.word_passages import count_repeated_words
+from tablewright.operators.joins import lookup
 from tablewright.sources.store import read_table
 
 COUNTING_TOKENIZER = "piece_bpe_32k.model"
@@ -100,14 +103,23 @@ def document_near_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def document_repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """How much of every document lies in passages of 400 bytes that occur twice, and the digest of what remains."""
-    cleaned = remove_repeated_passages(read_table(spark, sf_dir, "documents"), window=400)
-    return cleaned.select(
+    """How much of every document lies in passages of 400 bytes that occur twice, their `spans`, and what remains.
+
+    In `kept_text`, what a cut leaves of a character is U+FFFD; the digest is that of the raw bytes. A passage of over
+    50 words may be shorter than 400 bytes, so `n_repeated_words` reports those as well, by id and without a cut.
+    """
+    docs = read_table(spark, sf_dir, "documents")
+    cleaned, by_words = remove_repeated_passages(docs, window=400), count_repeated_words(docs, min_words=51)
+    by_words = by_words.where("n_repeated_words > 0").groupBy("doc_id").agg(F.max("n_repeated_words").alias("n"))
+    return lookup(cleaned, freeze(by_words), "doc_id", keys_from=docs).select(
         "doc_id",
         "n_bytes",
         (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        F.coalesce("n", F.lit(0)).alias("n_repeated_words"),
+        "spans",
+        whole_text("kept").alias("kept_text"),
     )
 
 

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-import hashlib
 import os
 import random
 from collections import Counter
+from hashlib import sha256
 
 import numpy as np
 import pytest
@@ -16,7 +16,8 @@ from tablewright.llm.passage_dedup import remove_repeated_passages
 from tablewright.llm.queries import document_repeated_passages
 from tablewright.llm.ragged import true_runs
 from tablewright.llm.suffix_arrays import common_prefixes, suffix_array
-from tests.llm.texts import DOCS, prose, with_clashing_columns
+from tablewright.llm.word_passages import count_repeated_words
+from tests.llm.texts import DOCS, prose, with_clashing_columns, words
 from tests.support.frames import read_frame
 from tests.support.tables import assert_same_rows
 
@@ -37,6 +38,14 @@ def brute_force(rows, window: int) -> list[tuple]:
     return expected
 
 
+def repeated_words(rows) -> list[tuple]:
+    texts = [(key, (text or "").encode().split()) for key, text in rows]
+    passages = [(key, [tuple(own[n : n + 51]) for n in range(len(own) - 50)]) for key, own in texts]
+    counts = Counter(passage for _, own in passages for passage in own)
+    starts = [(key, [n for n, passage in enumerate(own) if counts[passage] > 1]) for key, own in passages]
+    return [(key, len({n + step for n in own for step in range(51)})) for key, own in starts]
+
+
 def patchwork(seed: int, window: int) -> list[tuple[int, str]]:
     """Texts from random stretches of a few sources, some a little shorter and some longer than the window."""
     draws = random.Random(seed)
@@ -52,13 +61,27 @@ def patchwork(seed: int, window: int) -> list[tuple[int, str]]:
 
 def test_the_job_removes_every_repeated_window(spark, tiny_data):
     docs = read_frame(tiny_data, "documents")
+    rows = list(zip(docs.doc_id, docs.text))
     expected = [
-        (key, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
-        for key, size, spans, kept in brute_force(zip(docs.doc_id, docs.text), 400)
+        (key, size, size - len(kept), len(spans), sha256(kept).hexdigest(), n, spans, str(kept, errors="replace"))
+        for (key, size, spans, kept), (_, n) in zip(brute_force(rows, 400), repeated_words(rows))
     ]
     assert_same_rows(document_repeated_passages(spark, tiny_data), expected)
 
 
+def test_passages_of_over_fifty_short_words_are_found_and_those_of_fifty_are_not(table):
+    def short(seed: int, n: int) -> str:
+        return " ".join(word[:3] for word in words(seed, n))
+
+    over, at, joined = short(1, 51), short(2, 50), short(3, 100).split()
+    shared = [over, over.replace(" ", "\n\t"), at, at, *map(" ".join, (joined, joined[:52], joined[49:]))]
+    rows = [(n, f"{prose(10 + n, 80)} {passage} {prose(20 + n, 80)}") for n, passage in enumerate(shared)]
+    rows += [(7, None), (7, ""), (8, "two words"), (None, "a " * 52), (9, "b " * 51)]
+    expected = repeated_words(rows)
+    assert len(over) < 250 and [n for _, n in expected] == [51, 51, 0, 0, 100, 52, 51, 0, 0, 0, 52, 0]
+    assert_same_rows(count_repeated_words(with_clashing_columns(table(DOCS, rows))), expected)
+
+
 @pytest.mark.parametrize(
     ("window", "shard_bytes", "crowd"), [(2, 9, 1000), (12, 100, 1000), (50, 300, 3), (50, 300, 1), (400, 3000, 20)]
 )
