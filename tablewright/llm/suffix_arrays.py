@@ -9,16 +9,26 @@ from tablewright.runtime.ragged import run_bounds, scramble
 # Two ranks and a position fit into one 64-bit sort key if a shard has fewer than 2 ** INDEX_BITS bytes.
 INDEX_BITS = 21
 INDEX_MASK = (1 << INDEX_BITS) - 1
-FIRST_BYTES = 5
-# Each of these is the smallest 64-bit word with one leading zero byte fewer than the one before.
-BYTE_STEPS = np.uint64(1) << np.arange(0, 64, 8, dtype=np.uint64)
 HASH_BASE = 0x9E3779B97F4A7C15
 
 
 def _words(text: np.ndarray, padding: int) -> np.ndarray:
-    """The eight bytes from each position on as a big-endian integer, with zeros after the end."""
+    """The eight bytes from each position on as a little-endian integer, with zeros after the end."""
     padded = np.concatenate([text, np.zeros(padding + 8, np.uint8)])
-    return np.ndarray(len(text) + padding, ">u8", padded, strides=(1,)).astype(np.uint64)
+    return np.ndarray(len(text) + padding, "<u8", padded, strides=(1,)).astype(np.uint64)
+
+
+def _first_keys(text: np.ndarray) -> tuple[np.ndarray, int]:
+    """Each suffix's first bytes as one number, and how many those are. The fewer kinds of byte, the more fit."""
+    digits = np.cumsum(np.bincount(text, minlength=256) > 0)
+    base = int(digits[-1]) + 1
+    n_bytes = max(n for n in range(64) if base**n <= 1 << 63 - INDEX_BITS)
+    padded = np.pad(digits.take(text), (0, n_bytes))
+    keys = padded[: len(text)].copy()
+    for step in range(1, n_bytes):
+        keys *= base
+        keys += padded[step : step + len(text)]
+    return keys, n_bytes
 
 
 def suffix_array(text: np.ndarray, depth: int) -> np.ndarray:
@@ -28,9 +38,9 @@ def suffix_array(text: np.ndarray, depth: int) -> np.ndarray:
     the groups that still have several members, by the rank found twice as far into the suffix.
     """
     places = np.arange(len(text), dtype=np.int32)
-    keys = (_words(text, 0) >> 8 * (8 - FIRST_BYTES)).view(np.int64) << INDEX_BITS | places
+    keys, sorted_bytes = _first_keys(text)
+    keys = keys << INDEX_BITS | places
     order, rank = np.empty(len(text), np.int32), np.zeros(len(text) + 1, np.int32)
-    sorted_bytes = FIRST_BYTES
     while len(places):
         keys.sort()
         positions = keys & INDEX_MASK
@@ -69,7 +79,7 @@ def common_prefixes(text: np.ndarray, order: np.ndarray, depth: int) -> tuple[np
     active, own, theirs = np.arange(len(ends)), ends, before[ends].astype(np.int64)
     for done in range(0, depth, 8):
         difference = words[done:][own] ^ words[done:][theirs]
-        matched[active] = done + 8 - sum((difference >= step).view(np.int8) for step in BYTE_STEPS).astype(np.int32)
+        matched[active] = np.int32(done) + (np.bitwise_count(~difference & difference - 1) >> 3)
         equal = np.flatnonzero(difference == 0)
         active, own, theirs = active[equal], own[equal], theirs[equal]
     matched = np.minimum(matched, size - np.maximum(ends, before[ends]))
