@@ -31,6 +31,7 @@ def exact_duplicates(
 
     A null text is empty, and texts of any length are hashed whole. A null id loses against every other id. Rows that
     are repeated all count, and exactly one row of each group is kept. An empty table gives no rows.
+    Other columns are ignored, whatever their names.
     """
     rows = freeze(_digests(id_and_text(docs, key, text)))
     last_lane, most_rows = rows.groupBy("lane").count().agg(F.max("lane"), F.max("count")).first()

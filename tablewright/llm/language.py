@@ -81,6 +81,7 @@ def identify_languages(
     Null clues carry no evidence. A null, empty or letterless text is judged by the other clues and never kept. A text
     unlike all known languages is `UNDETERMINED`. Texts are read whole, ties go to the first language in the alphabet,
     repeated rows each vote, and ids may be null. An empty table gives no rows.
+    Other columns are ignored, whatever their names.
     """
     languages = model.languages
     scored = model.score(evidence.select("id", "text", "declared", "host", F.xxhash64("text").alias("text_hash")))

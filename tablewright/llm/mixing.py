@@ -56,7 +56,8 @@ class Mix:
 
     A null text has size 0, the null source is a source like any other, and ids may be null. Rows that agree in id and
     text are taken equally often and count as one document in the bound above. A source without words or without a
-    positive weight gets nothing. An empty table gives no rows.
+    positive weight gets nothing. A text of any length is counted and taken whole, other columns may have any name,
+    and an empty table gives no rows.
     """
 
     def __init__(

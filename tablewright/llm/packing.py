@@ -50,6 +50,7 @@ def pack_documents(
 
     A null or empty text is the end id alone. Every row is packed, also with a null or repeated id; `doc_row` tells
     such rows apart. An empty table gives no rows. The tokens are stored in a new folder inside the shared folder.
+    Other columns are ignored, whatever their names.
     """
     spark = docs.sparkSession
     # A Python worker reads a broadcast once, so all its tasks fill and use the same dictionary of known words.
@@ -74,7 +75,11 @@ def pack_documents(
 
 
 def assemble_sequences(pieces: DataFrame, window: int = 2048, pad_id: int = 0) -> DataFrame:
-    """`(sequence_id, n_tokens, piece_lengths, token_ids)`, padded to the window unless the length is a power of two."""
+    """`(sequence_id, n_tokens, piece_lengths, token_ids)`, padded to the window unless the length is a power of two.
+
+    The pieces are those of `pack_documents`, where only ids can be null. A null or empty text is its end token, other
+    columns are ignored, and no pieces give no sequences.
+    """
     parts = F.sort_array(F.collect_list(F.struct("offset", "length", "token_ids")))
     sequences = pieces.groupBy("sequence_id").agg(F.sum("length").alias("n_tokens"), parts.alias("parts"))
     ids = F.aggregate("parts.token_ids", F.lit(b""), lambda joined, part: F.concat(joined, part))

@@ -50,6 +50,7 @@ def remove_repeated_passages(
 
     A null text is empty, and a text longer than a shard spans several. Rows are told apart by their place, so ids may
     be null or repeated, and repeated rows remove each other. An empty table gives no rows.
+    Other columns are ignored, whatever their names.
     """
     if window < 2 or not 0 < shard_bytes < suffix_arrays.INDEX_MASK - 2 * window:
         raise InputError(f"the window needs 2 bytes, and a shard with two windows under {suffix_arrays.INDEX_MASK}")

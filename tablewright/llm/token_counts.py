@@ -45,6 +45,7 @@ def count_tokens(
 
     The model file is read here and travels with the tasks. A null or empty text has no tokens, long texts are counted
     whole, and strings such as `<s>` are ordinary text. Rows are independent, so ids may be null or repeated.
+    Other columns are ignored, whatever their names, and an empty table gives no rows.
     """
     vocabulary = load_vocabulary(model_path)
 
