@@ -23,12 +23,14 @@ from tablewright.models.trees.growth import GrowingTree, find_splits
 from tablewright.models.trees.histograms import Histogram, Rules, uniforms
 from tablewright.models.trees.nodes import SparseRows, Tree
 from tablewright.runtime.arrays import Batches
+from tablewright.runtime.blocks import BLOCK, by_block
 from tablewright.runtime.ragged import binary_column, bounds_of, byte_rows, each_row
 from tablewright.runtime.sizing import task_count
 
 # The chance that a bootstrap sample holds a row at most 0, 1, 2 and so on times.
 DRAW_CHANCES = np.cumsum([1 / math.e / math.factorial(times) for times in range(12)])
-DEALT_SCHEMA = "tree long, node long, piece long, id long, label double, n_drawn long, slots binary, bins binary"
+# A row on its way to the subtree of one node of one tree, which together make its block.
+DEALT_SCHEMA = f"{BLOCK} long, piece long, id long, label double, n_drawn long, slots binary, bins binary"
 # A gain by slot, or under a negative slot for each output, one tree's share of the error on the held-out row `id`.
 FINDING_SCHEMA = "forest long, slot long, id long, amount double"
 
@@ -159,18 +161,18 @@ def _finish_subtrees(
                 entries = planting.rules.visible(shard.rows)
                 bounds = bounds_of(np.bincount(entries.owners, minlength=entries.n_rows))
                 lists = [binary_column(values, bounds) for values in (entries.slots.astype(np.int32), entries.values)]
-                place = np.full(len(leaves), number), leaves, is_finished * shard.ids[0]
+                place = leaves * len(tops) + number, is_finished * shard.ids[0]
                 dealt = pa.record_batch([*place, shard.ids, shard.labels, n_drawn, *lists], _names(DEALT_SCHEMA))
                 yield dealt.filter(travels & ~(is_finished & (n_drawn > 0)))
 
-    def finish(key: tuple[pa.Scalar, ...], dealt: pa.Table) -> pa.Table:
-        number, node, _ = (part.as_py() for part in key)
+    def finish(dealt: pa.Table) -> pa.Table:
+        node, number = divmod(dealt[BLOCK][0].as_py(), len(tops))
         return _finish_subtree(plantings[number], tops[number], node, dealt)
 
-    spark, group = rows.shards.sparkSession, ["tree", "node", "piece"]
-    dealt = rows.shards.mapInArrow(deal, DEALT_SCHEMA).repartition(task_count(spark), *group)
+    spark = rows.shards.sparkSession
+    subtrees = by_block(rows.shards.mapInArrow(deal, DEALT_SCHEMA), task_count(spark), "piece")
     above = pa.concat_tables(_gains(planting.forest, top) for planting, top in zip(plantings, tops))
-    return dealt.groupBy(*group).applyInArrow(finish, FINDING_SCHEMA).union(spark.createDataFrame(above).coalesce(1))
+    return subtrees.applyInArrow(finish, FINDING_SCHEMA).union(spark.createDataFrame(above).coalesce(1))
 
 
 def _finish_subtree(planting: _Planting, top: Tree, node: int, dealt: pa.Table) -> pa.Table:

@@ -41,9 +41,9 @@ def dealt(df: DataFrame, n_tasks: int) -> DataFrame:
     return numbered.repartitionById(n_tasks, "_task")
 
 
-def by_block(df: DataFrame, n_tasks: int) -> GroupedData:
-    """The rows grouped by `block`."""
-    return dealt(df, n_tasks).groupBy("_task", BLOCK)
+def by_block(df: DataFrame, n_tasks: int, *keys: str) -> GroupedData:
+    """The rows grouped by `block` and by any further keys."""
+    return dealt(df, n_tasks).groupBy("_task", BLOCK, *keys)
 
 
 def by_same_block(left: DataFrame, right: DataFrame, n_tasks: int) -> PandasCogroupedOps:
