@@ -3,6 +3,9 @@
 A bucket is never expanded into its pairs. Its members are first verified against one leader, which settles a crowd of
 near copies in linear time. Members that this leaves outside the leader's class are then verified against all others
 of the bucket, in tiles of bounded size. So every two documents that share a bucket and are similar end in one class.
+
+Pages on one template crowd a bucket without being near copies. Such a crowd is first thinned by an exact filter on
+each member's rarest shingles, which leaves only those that could still have a link.
 """
 
 from __future__ import annotations
@@ -20,16 +23,18 @@ from tablewright.llm.documents import id_and_text, keep_decided, seniority
 from tablewright.llm.groups import connected_components, freeze, with_group_totals
 from tablewright.llm.ragged import row_sums
 from tablewright.llm.shingles import bundles_with_frequencies, read_frequencies
-from tablewright.llm.weighted_minhash import WeightedSampler, band_keys, weighted_jaccard
-from tablewright.operators.joins import join_skewed
+from tablewright.llm.weighted_minhash import WeightedSampler, band_keys, rarest_prefix, weighted_jaccard
+from tablewright.operators.joins import join_skewed, lookup
+from tablewright.operators.reshaping import concat
 from tablewright.runtime.arrays import Batches
 from tablewright.runtime.ragged import binary_column, bounds_of, byte_rows, ranges
 
 # `hashes` and `weights` hold only the shingles that another document has too; `shared` is their part of `total`.
 PROFILE_SCHEMA = (
     "row long, id long, text string, total double, shared double, hashes binary, weights binary, "
-    "content binary, bands array<long>"
+    "content binary, bands array<long>, prefix struct<shingles: array<long>, n_leading: int>"
 )
+PREFIX_TYPE = pa.struct({"shingles": pa.list_(pa.int64()), "n_leading": pa.int32()})
 VECTOR = ["total", "shared", "hashes", "weights"]
 # A similarity that is at the threshold must not fall below it by rounding.
 ROUNDING = 1e-9
@@ -52,6 +57,7 @@ class Likeness:
     seed: int = DEFAULT_SEED
     bundle_bytes: int = 4 << 20
     tile_shingles: int = 500_000
+    crowd: int = 32
 
 
 def near_duplicates(
@@ -63,18 +69,21 @@ def near_duplicates(
     Words are what lies between ASCII white space, in lower case, and texts are read whole. A text shorter than a
     shingle is one shingle, so it only matches the same words; null and empty texts form one class. A null id loses
     against every other id. Repeated rows all count, and one row per class is kept. An empty table gives no rows.
+    Other columns are ignored, whatever their names.
     """
     profiles = _profiles(id_and_text(docs, key, text), likeness)
     rows = profiles.select("row", "id", "text_hash", "content")
     # Documents with the same shingles are one node, so exact copies never crowd a bucket.
-    sized = profiles.withColumn("size", F.length("hashes") / 8).drop("hashes", "weights")
+    sized = profiles.withColumn("size", F.length("hashes") / 8).drop("hashes", "weights", "prefix")
     linkable = sized.where("content is not null")
     nodes = freeze(with_group_totals(linkable, "content", {"node": F.min("row")}, "row"))
     vectors = profiles.where("content is not null").select(F.col("row").alias("node"), *VECTOR)
 
     members = _bucket_members(nodes.where("row = node"))
     led = connected_components(_links_to_leaders(members, vectors, likeness))
-    bridged = connected_components(_links_between_classes(_relabelled(members, led, "node"), vectors, likeness))
+    prefixes = profiles.where("content is not null").select(F.col("row").alias("node"), "prefix.*")
+    unsettled = _without_crowds(_with_strays(_relabelled(members, led, "node")), prefixes, likeness.crowd)
+    bridged = connected_components(_links_between_classes(unsettled, vectors, likeness))
     labelled = _relabelled(_relabelled(nodes.select("row", "id", "text_hash", "node"), led, "node"), bridged, "label")
 
     totals = {"first": F.min(seniority("id", "row")), "class_size": F.count("*")}
@@ -106,12 +115,14 @@ def _profiles(docs: DataFrame, likeness: Likeness) -> DataFrame:
             weights = (counts * (1 + np.log(n_docs / frequencies)) ** likeness.idf_power).astype(np.float32)
             total, shared = row_sums(weights, bounds), row_sums(weights * (frequencies > 1), bounds)
             linkable = shared >= (likeness.threshold - ROUNDING) * total
-            contents, bands = [None] * len(texts), {None: None}
+            contents, bands, prefixes = [None] * len(texts), {None: None}, {None: None}
             for doc in np.flatnonzero(linkable):
                 own = slice(bounds[doc], bounds[doc + 1])
                 contents[doc] = xxhash.xxh3_128_digest(hashes[own].tobytes() + counts[own].tobytes())
                 if contents[doc] not in bands:
                     bands[contents[doc]] = band_keys(sampler.sample(hashes[own], weights[own]), likeness.n_bands)
+                    weighted = hashes[own].view(np.int64), weights[own], frequencies[own]
+                    prefixes[contents[doc]] = rarest_prefix(*weighted, likeness.threshold - 2 * ROUNDING)
             needed = (frequencies > 1) & np.repeat(linkable, np.diff(bounds))
             needed_bounds = bounds_of(row_sums(needed, bounds))
             yield pa.record_batch(
@@ -125,6 +136,7 @@ def _profiles(docs: DataFrame, likeness: Likeness) -> DataFrame:
                     "weights": binary_column(weights[needed], needed_bounds),
                     "content": pa.array(contents, pa.binary()),
                     "bands": pa.array([bands[content] for content in contents], pa.list_(pa.int64())),
+                    "prefix": pa.array([prefixes[content] for content in contents], PREFIX_TYPE),
                 }
             )
 
@@ -172,12 +184,46 @@ def _links_to_leaders(members: DataFrame, vectors: DataFrame, likeness: Likeness
     return both.mapInArrow(verify, "node long, leader long")
 
 
-def _links_between_classes(members: DataFrame, vectors: DataFrame, likeness: Likeness) -> DataFrame:
-    """Links between the labels of a bucket's members, where a stray is a member outside the class of its leader."""
-    crowded = freeze(members.where("n_nodes > 2"))
-    leading = {"leading": F.max(F.when(F.col("node") == F.col("leader"), F.col("label")))}
-    others = with_group_totals(crowded, "bucket", leading, "node").where("node != leader")
-    marked = freeze(others.select("bucket", "node", "label", "size", F.expr("label != leading").alias("stray")))
+def _with_strays(members: DataFrame) -> DataFrame:
+    """The other members of the buckets that their leader has not settled. A `stray` is outside the leader's class."""
+    several = freeze(members.where("n_nodes > 2"))
+    leading = F.max(F.when(F.col("node") == F.col("leader"), F.col("label")))
+    totals = {"leading": leading, "is_mixed": F.min("label") < F.max("label")}
+    others = with_group_totals(several, "bucket", totals, "node", F.col("is_mixed")).where("node != leader")
+    return freeze(others.select("bucket", "node", "label", "size", F.expr("label != leading").alias("stray")))
+
+
+def _without_crowds(marked: DataFrame, prefixes: DataFrame, crowd: int) -> DataFrame:
+    """Replace the buckets with over `crowd` strays by cheaper ones, in which every similar pair still has a stray.
+
+    Such a pair meets in a shingle of `rarest_prefix` that leads for one of the two. The members with one rare shingle
+    form a small bucket of their own. Only those with a common one stay, and those for which it leads may be the strays.
+    """
+    crowds = freeze(marked.groupBy("bucket").agg(F.count_if("stray").alias("n")).where(F.col("n") > crowd).drop("n"))
+    if crowds.isEmpty():
+        return marked
+    crowded, calm = (lookup(marked, crowds, "bucket", how) for how in ("left_semi", "left_anti"))
+    entries = crowded.select("node", "label", "size").distinct().join(prefixes, "node")
+    entries = entries.select("*", F.posexplode("shingles").alias("place", "bucket"))
+    entries = freeze(entries.withColumn("stray", F.expr("place < n_leading")).select(marked.columns))
+    totals = {
+        "is_common": F.count("*") > crowd,
+        "may_link": F.bool_or("stray") & (F.min("label") < F.max("label")),
+        "membership": F.bit_xor(F.xxhash64("node", "stray")),
+    }
+    sharing = freeze(with_group_totals(entries, "bucket", totals, "node", F.col("may_link")))
+    # The shingles of one passage have the same members, and make one bucket.
+    small = sharing.where("not is_common").withColumn("bucket", F.col("membership")).select(marked.columns).distinct()
+
+    leads = sharing.where("is_common").groupBy("node").agg(F.bool_or("stray").alias("leads"))
+    fewer_lead = {"fewer_lead": F.count_if("leads") < F.count_if("stray")}
+    staying = with_group_totals(freeze(crowded.join(leads, "node")), "bucket", fewer_lead, "node")
+    staying = staying.withColumn("stray", F.expr("if(fewer_lead, leads, stray)")).select(marked.columns)
+    return freeze(concat([calm, small, staying]))
+
+
+def _links_between_classes(marked: DataFrame, vectors: DataFrame, likeness: Likeness) -> DataFrame:
+    """Links between the labels of a bucket's members, from verifying its strays against all of them."""
 
     def blocks_for(chosen: Column) -> Column:
         size = F.sum(F.when(chosen, F.col("size")).otherwise(0))

@@ -54,3 +54,17 @@ def band_keys(samples: np.ndarray, n_bands: int) -> np.ndarray:
 def weighted_jaccard(overlap: np.ndarray, total: np.ndarray, other_total: np.ndarray) -> np.ndarray:
     """The sum of the smaller weights over the sum of the larger ones, from the former and the two sets' totals."""
     return overlap / (total + other_total - overlap)
+
+
+def rarest_prefix(
+    elements: np.ndarray, weights: np.ndarray, frequencies: np.ndarray, threshold: float
+) -> tuple[np.ndarray, int]:
+    """The rarest shared elements of a sorted set, and how many of them lead (Xiao et al., 2008).
+
+    Two sets overlap by at most their weight from their rarest common element on. So if they reach the threshold, that
+    element is in both prefixes, and it leads in the lighter set.
+    """
+    order = np.argsort(frequencies, kind="stable")
+    rest = np.cumsum(weights[order][::-1], dtype=float)[::-1]
+    shares = rest / rest[0] * (frequencies[order] > 1)
+    return elements[order[shares >= threshold]], int((shares >= 2 * threshold / (1 + threshold)).sum())

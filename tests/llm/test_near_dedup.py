@@ -9,7 +9,9 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from tablewright.llm import near_dedup
 from tablewright.llm.groups import connected_components
 from tablewright.llm.near_dedup import Likeness, drop_near_duplicates, near_duplicates
 from tablewright.llm.queries import document_near_copies
@@ -49,11 +51,28 @@ def test_crowds_chains_and_links_that_miss_the_leader(table, as_if_large, idf_po
     chain = [" ".join(words(2, 900)[start : start + 200]) for start in range(0, 700, 14)]
     pairs = [edited(f"{prose(3, 160)} {prose(100 + n // 2, 40)}", n, 1) for n in range(60)]
     texts = dict(enumerate([*crowd, *chain, *pairs, *(prose(200 + n, 60) for n in range(50))]))
-    likeness = Likeness(idf_power=idf_power, bundle_bytes=10_000, tile_shingles=2500)
+    likeness = Likeness(idf_power=idf_power, bundle_bytes=10_000, tile_shingles=2500, crowd=int(6 * idf_power))
     result = near_duplicates(table(DOCS, texts.items()), likeness).drop("text_hash")
     assert_same_rows(result, brute_force(texts, idf_power))
 
 
+def test_pages_on_one_template_are_not_verified_pair_by_pair(table, monkeypatch):
+    """Each page shares a phrase with one other, too little for a link. Every 50th also has a true near copy."""
+    n_pairs, verify = [], near_dedup._links_between_classes
+
+    def counting(marked, *others):
+        n_pairs.append(marked.groupBy("bucket").agg(F.expr("count_if(stray) * count(*) as n")).toPandas().n.sum())
+        return verify(marked, *others)
+
+    monkeypatch.setattr(near_dedup, "_links_between_classes", counting)
+    for n_pages in (200, 800):
+        pages = {n: f"{prose(0, 300)} {prose(1 + n // 2, 10)} {prose(9_000 + n, 19)}" for n in range(n_pages)}
+        copies = {n_pages + n: f"{pages[n]} more" for n in range(0, n_pages, 50)}
+        result = near_duplicates(table(DOCS, (pages | copies).items())).select("doc_id", "class_id")
+        assert_same_rows(result, [(n, n % n_pages) for n in pages | copies])
+    assert 0 < n_pairs[1] <= min(5 * n_pairs[0], 20 * 800)
+
+
 def test_odd_rows(table):
     long, other_ending = prose(1, 200_000), prose(1, 100_000) + " " + prose(2, 100_000)
     kept = [(0, None), (3, "Two words"), (5, "two"), (6, long), (8, other_ending), (9, prose(3, 50)), (9, prose(4, 50))]
