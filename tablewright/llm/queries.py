@@ -21,7 +21,7 @@ from tablewright.llm.passage_dedup import remove_repeated_passages
 from tablewright.llm.prefix_trie import PrefixTrie
 from tablewright.llm.token_counts import count_tokens
 from tablewright.llm.toxicity import ToxicityModel
-from tablewright.llm.url_filter import ALLOW, BLOCK, filter_urls, rule_table
+from tablewright.llm.url_filter import ALLOW, BLOCK, UrlModel, filter_urls, page_labels, rule_table
 from tablewright.llm.vector_codes import compress_vectors
 from tablewright.llm.word_passages import count_repeated_words
 from tablewright.operators.joins import lookup
@@ -93,8 +93,9 @@ def corpus_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def page_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Allow or block every page's address: by `URL_RULES`, or else by trees trained on the addresses they label."""
-    return filter_urls(read_table(spark, sf_dir, "pages"), rule_table(spark, URL_RULES))
+    """Allow or block every page's address: by `URL_RULES`, or else by trees trained on the `page_labels`."""
+    pages, rules = read_table(spark, sf_dir, "pages"), rule_table(spark, URL_RULES)
+    return filter_urls(pages, rules, UrlModel.fit(page_labels(pages, rules)))
 
 
 def document_near_copies(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ import math
 import re
 from collections.abc import Mapping
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.feature import VectorAssembler
@@ -16,10 +17,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions.columns import column, constant
-from tablewright.functions.randomness import DEFAULT_SEED, draw
+from tablewright.functions.randomness import DEFAULT_SEED, choice, draw
 from tablewright.llm.addresses import host_of, path_of, suffix_of
 from tablewright.llm.documents import whole_text
 from tablewright.llm.groups import freeze
+from tablewright.llm.language import MARKUP
+from tablewright.operators.evaluation import binary_measures
 from tablewright.operators.joins import lookup
 
 ALLOW, BLOCK = "allow", "block"
@@ -40,6 +43,9 @@ FEATURES = [
 ]
 # A suffix's block rate is smoothed toward the overall rate by this many pseudo-addresses.
 SUFFIX_SMOOTHING = 20
+N_FOLDS = 5
+# A page with fewer words outside its markup is little more than its menu and its footer.
+MIN_PAGE_WORDS = 100
 
 
 def rule_table(spark: SparkSession, verdicts: Mapping[str, str]) -> DataFrame:
@@ -64,6 +70,23 @@ def apply_rules(pages: DataFrame, rules: DataFrame, key: str = "page_id", url: s
     return matched.select("id", "url", "host", "path", "winner.rule", "winner.verdict")
 
 
+def page_labels(pages: DataFrame, rules: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
+    """`(url, blocked)` for crawled pages: the rule's verdict, or else whether the page has under `MIN_PAGE_WORDS`."""
+    is_thin = _count(F.regexp_replace(whole_text(html), MARKUP, " "), r"\p{L}++") < MIN_PAGE_WORDS
+    ruled = apply_rules(pages.select(is_thin.alias("is_thin"), column(url).alias("url")), rules, key="is_thin")
+    return ruled.select("url", F.coalesce(F.col("verdict") == BLOCK, "id").alias("blocked"))
+
+
+def held_out_aucs(labelled: DataFrame, seed: int = DEFAULT_SEED, **settings: Any) -> dict[str, float | None]:
+    """The AUC of the `trees`, and of the `suffix` block rate alone, on the third of the hosts that they did not see."""
+    known = _known(labelled)
+    is_held_out = choice(host_of(F.col("url")), 3, seed, "held-out hosts") == 0
+    model = UrlModel.fit(known.where(~is_held_out).toDF("url", "blocked"), seed=seed, **settings)
+    scores = "stack(2, 'trees', block_probability, 'suffix', suffix_block_rate) as (model, score)"
+    scored = freeze(model.explain(known.where(is_held_out)).selectExpr("label", scores))
+    return dict(binary_measures(scored, "label", "score", ["model"]).select("model", "auc").collect())
+
+
 def filter_urls(
     pages: DataFrame, rules: DataFrame, model: UrlModel | None = None, key: str = "page_id", url: str = "url"
 ) -> DataFrame:
@@ -72,6 +95,7 @@ def filter_urls(
     Without a model, one is trained on the addresses that the rules label, and carries the rules over to the others.
     It blocks above a probability of one half. A null address, or one without `://`, has an empty host and path. Rows
     are judged one by one and whole, so ids may be null or repeated. An empty table gives no rows.
+    Other columns are ignored, whatever their names.
     """
     ruled = apply_rules(pages, rules, key, url)
     model = model or UrlModel.fit(ruled.select("url", (F.col("verdict") == BLOCK).alias("blocked")))
@@ -99,31 +123,51 @@ class UrlModel:
     ) -> UrlModel:
         """Learn from rows of `(url, blocked)`; those with a null label are left out.
 
-        Suffix statistics cover all rows, and the trees a hash sample of at most `max_rows` distinct ones. With one kind
-        of label the model always gives it, and with none it gives one half.
+        Suffix statistics cover all rows, and the trees a hash sample of at most `max_rows` distinct ones. An address
+        trains with the statistics of the other folds of hosts, so they don't give its own label away. With one kind of
+        label the model always gives it, and with none it gives one half.
         """
-        known = labelled.select(whole_text("url").alias("url"), F.col("blocked").cast("double").alias("label")).dropna()
-        by_suffix = known.groupBy(suffix_of(host_of(F.col("url"))).alias("suffix"))
+        known = freeze(_known(labelled).withColumn("fold", choice(host_of(F.col("url")), N_FOLDS, seed, "folds")))
+        by_suffix = known.groupBy(suffix_of(host_of(F.col("url"))).alias("suffix"), "fold")
         counts = freeze(by_suffix.agg(F.count("*").alias("n"), F.sum("label").alias("n_blocked")))
         n, n_blocked = (total or 0 for total in counts.agg(F.sum("n"), F.sum("n_blocked")).first())
         rate = (n_blocked + 1) / (n + 2)
-        smoothed = (F.col("n_blocked") + SUFFIX_SMOOTHING * rate) / (F.col("n") + SUFFIX_SMOOTHING)
-        suffixes = counts.select("suffix", smoothed.alias("suffix_block_rate"), (F.col("n") / n).alias("suffix_share"))
+
+        def block_rate(is_counted: Column) -> Column:
+            blocked, seen = (F.sum(F.col(name) * is_counted.cast("int")) for name in ("n_blocked", "n"))
+            return (blocked + SUFFIX_SMOOTHING * rate) / (seen + SUFFIX_SMOOTHING)
+
+        suffixes = counts.groupBy("suffix").agg(
+            block_rate(F.lit(True)).alias("suffix_block_rate"),
+            (F.sum("n") / n).alias("suffix_share"),
+            F.array(*(block_rate(F.col("fold") != fold) for fold in range(N_FOLDS))).alias("out_of_fold"),
+        )
+        suffixes = freeze(suffixes)
         if n_blocked in (0, n):
             return cls(f"{math.log(rate / (1 - rate))}D", suffixes, rate)
 
         sample = known.distinct().orderBy(draw("url", seed, "addresses"), "url", "label").limit(max_rows)
         assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
-        training = assembler.transform(with_features(sample, suffixes, rate))
+        featured = with_features(sample, suffixes, rate).withColumn("suffix_block_rate", F.expr("out_of_fold[fold]"))
+        training = assembler.transform(featured)
         trainer = GBTClassifier(maxIter=n_trees, maxDepth=max_depth, stepSize=learning_rate, seed=seed)
         ordered = training.select("features", "label", "url").coalesce(1).sortWithinPartitions("url", "label")
         return cls(log_odds_sql(trainer.fit(freeze(ordered))), suffixes, rate)
 
-    def score(self, rows: DataFrame) -> DataFrame:
-        """Add the features and `block_probability` to rows with a non-null `url`."""
-        featured = with_features(rows, self.suffixes, self.block_rate)
+    def explain(self, rows: DataFrame) -> DataFrame:
+        """Add the `FEATURES` and the `block_probability` to rows with a non-null `url`, replacing such columns."""
+        featured = with_features(rows, self.suffixes.drop("out_of_fold"), self.block_rate)
         return featured.withColumn("block_probability", 1 / (1 + F.exp(-F.expr(self.log_odds))))
 
+    def score(self, rows: DataFrame) -> DataFrame:
+        """Add the `block_probability` of each `url`, with null as empty. Other columns of any name stay."""
+        own = F.struct(*map(column, rows.drop("block_probability").columns)).alias("own")
+        return self.explain(rows.select(own, whole_text("url").alias("url"))).select("own.*", "block_probability")
+
+
+def _known(labelled: DataFrame) -> DataFrame:
+    return labelled.select(whole_text("url").alias("url"), F.col("blocked").cast("double").alias("label")).dropna()
+
 
 def with_features(rows: DataFrame, suffixes: DataFrame, block_rate: float) -> DataFrame:
     """Add `FEATURES` for the column `url`. An unseen suffix has the overall block rate."""

@@ -9,7 +9,16 @@ from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 
 from tablewright.llm.queries import URL_RULES, page_verdicts
-from tablewright.llm.url_filter import FEATURES, UrlModel, apply_rules, filter_urls, log_odds_sql, rule_table
+from tablewright.llm.url_filter import (
+    FEATURES,
+    UrlModel,
+    apply_rules,
+    filter_urls,
+    held_out_aucs,
+    log_odds_sql,
+    page_labels,
+    rule_table,
+)
 from tests.llm.texts import prose, with_clashing_columns
 from tests.support.frames import read_frame
 from tests.support.plans import physical_plan
@@ -81,15 +90,32 @@ def test_the_trees_judge_held_out_addresses(table, model):
     assert ((result.block_probability > 0.5) == result.blocked).mean() > 0.97
 
 
+def test_the_trees_beat_the_suffix_alone_on_held_out_hosts(table):
+    aucs = held_out_aucs(table(LABELLED, labelled_urls(4)), n_trees=4)
+    assert aucs["trees"] > 0.97 and 0.6 < aucs["suffix"] < 0.75
+
+
+def test_pages_are_labelled_by_their_rule_or_else_by_their_words(spark, table):
+    full, thin = f"<p>{prose(1, 100)}</p>", f"<script>{prose(1, 500)}</script><p>{prose(1, 99)}</p>"
+    pages = [("http://a.net/", full), ("http://a.org/fr/", thin), ("http://a.com/1", full), ("http://a.com/2", thin)]
+    labels = page_labels(table("url string, html string", [*pages, (None, None)]), rule_table(spark, URL_RULES))
+    assert dict(labels.collect()) == {"": True} | dict(zip(dict(pages), [True, False, False, True]))
+
+
+def test_scoring_leaves_columns_with_the_names_of_features_alone(table, model):
+    rows = table("url string, length string, suffix int, own int", [(None, "long", 1, 2)])
+    assert model.score(rows).drop("block_probability").collect() == rows.collect()
+
+
 def test_features_by_hand(table, model):
-    first, second = model.score(table("url string", [("http://a-1.x.zz/b/c%20d/?e=1&f=2#g?h",), ("aabc",)])).collect()
+    first, second = model.explain(table("url string", zip(["http://a-1.x.zz/b/c%20d/?e=1&f=2#g?h", "aabc"]))).collect()
     counts = (first.host_depth, first.path_depth, first.host_hyphens, first.n_parameters, first.n_escapes)
     assert counts == (3, 2, 1, 2, 1) and first.digit_ratio == 5 / first.length
     assert (second.entropy, first.suffix_block_rate, first.suffix_share) == (1.5, model.block_rate, 0)
 
 
 def test_the_expression_scores_as_the_ensemble_does(table, model):
-    featured = model.score(table(LABELLED, labelled_urls(3))).selectExpr(*FEATURES, "double(blocked) as label")
+    featured = model.explain(table(LABELLED, labelled_urls(3))).selectExpr(*FEATURES, "double(blocked) as label")
     rows = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(featured)
     ensemble = GBTClassifier(maxIter=3, maxDepth=2).fit(rows)
     by_sql = f"1 / (1 + exp(-({log_odds_sql(ensemble)})))"
