@@ -1,7 +1,7 @@
 """Approximate nearest neighbours by inner product: multiprobe hashing, then exact reranking of the candidates.
 
-Vectors and queries meet in tiles of bounded size, and only a tile's best matches are shuffled on. There are two ways to
-form the tiles, with the same results:
+Each vector is hashed once, when the index is built. Vectors and queries meet in tiles of bounded size, and only a
+tile's best matches are shuffled on. There are two ways to form the tiles, with the same results:
 
 - By shard. The vectors are dealt into shards, each with its own hash tables, and every block of queries visits every
   shard. This moves the least data for few queries, but grows with the queries times the vectors.
@@ -35,11 +35,12 @@ HASHED_AT_ONCE = 256
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """Every usable vector of a table, and the hash functions tuned for it.
+    """Every usable vector of a table with its buckets, and the hash functions tuned for it.
 
     Rows take no part if their id is null, or their vector is null, zero, or holds a null or non-finite component.
     Shorter vectors count as padded with zeros. Repeated rows are separate queries and separate candidates, but a query
     never finds a row with its own id. Without usable rows or queries, a search gives no rows.
+    Other columns are ignored, whatever their names.
     """
 
     rows: DataFrame
@@ -81,11 +82,16 @@ class VectorIndex:
         sample = freeze(_usable(drawn, "id", "vector"))
         truth = index._nearest(sample, None).join(sample.selectExpr("row as query_row", "vector as query"), "query_row")
         known = rows.join(F.broadcast(truth), "row").select("query_row", "query", "vector").toArrow()
-        if len(known) == 0:
-            return index
-        _, firsts, owners = np.unique(known["query_row"].to_numpy(), return_index=True, return_inverse=True)
-        queries, neighbours = _matrix(known["query"], dimensions)[firsts], _matrix(known["vector"], dimensions)
-        return replace(index, family=family.tuned(queries, owners, neighbours, target_recall))
+        if len(known):
+            _, firsts, owners = np.unique(known["query_row"].to_numpy(), return_index=True, return_inverse=True)
+            queries, neighbours = _matrix(known["query"], dimensions)[firsts], _matrix(known["vector"], dimensions)
+            family = family.tuned(queries, owners, neighbours, target_recall)
+        return index.hashed_by(family)
+
+    def hashed_by(self, family: HashFamily) -> VectorIndex:
+        """The same vectors in the tables of other hash functions."""
+        rows = self.rows.withColumn("buckets", _hashed(family.buckets, family.dimensions))
+        return replace(self, rows=freeze(rows), family=family)
 
     def search(self, queries: DataFrame, by_bucket: bool | None = None) -> DataFrame:
         """`(query_id, rank, vec_id, score)` for the `k` nearest found, with ties to the smaller id.
@@ -140,8 +146,8 @@ class VectorIndex:
         """Most buckets are tiny, so they travel in cells that fill half a tile on average."""
         cell = F.pmod(F.xxhash64("bucket"), F.lit(2 * self._parts(self._bucket_entries(n_queries))))
         entries, visits = (
-            rows.withColumn("bucket", F.explode(_hashed(keys, self.family.dimensions))).withColumn("cell", cell)
-            for rows, keys in ((self.rows, self.family.buckets), (queries, self.family.probes))
+            rows.withColumn("bucket", F.explode(keys)).drop("buckets").withColumn("cell", cell)
+            for rows, keys in ((self.rows, "buckets"), (queries, _hashed(self.family.probes, self.family.dimensions)))
         )
         sides = entries.select("cell", F.lit(False).alias("asks")).union(visits.select("cell", F.lit(True)))
         sizes = sides.groupBy("cell").agg(
@@ -223,7 +229,7 @@ def _match(shard: pa.Table, block: pa.Table, family: HashFamily | None, dimensio
     elif "bucket" in shard.column_names:
         candidates = _sharing_bucket(shard, block)
     else:
-        candidates = family.candidates(vectors, queries)
+        candidates = family.candidates(pc.list_flatten(shard["buckets"]).to_numpy(), queries)
     for query, rows in enumerate(candidates):
         if len(rows) == 0:
             continue

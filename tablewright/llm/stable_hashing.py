@@ -82,9 +82,9 @@ class HashFamily:
         steps = np.take_along_axis(np.concatenate([-factors, factors], axis=1)[None], nearest_first, axis=2)
         return own[:, :, None] + (steps.astype(float) @ self.perturbations.T).astype(np.int64)
 
-    def candidates(self, vectors: np.ndarray, queries: np.ndarray) -> Iterator[np.ndarray]:
-        """Index the vectors, and give for each query the distinct rows in the buckets that it visits."""
-        keys = self.buckets(vectors).ravel()
+    def candidates(self, buckets: np.ndarray, queries: np.ndarray) -> Iterator[np.ndarray]:
+        """For each query, the distinct rows that it visits, of rows with these `buckets`."""
+        keys = buckets.ravel()
         order = np.argsort(keys)
         bounds, rows = run_bounds(keys[order]), order // self.n_tables
         directory, sizes = pd.Index(keys[order[bounds[:-1]]]), np.diff(bounds)
@@ -92,7 +92,7 @@ class HashFamily:
             for probes in self.probes(queries[start : start + QUERIES_AT_ONCE]):
                 visited = directory.get_indexer(probes.ravel())
                 visited = visited[visited >= 0]
-                found = np.zeros(len(vectors), bool)
+                found = np.zeros(len(keys) // self.n_tables, bool)
                 found[rows[ranges(bounds[visited], sizes[visited])]] = True
                 yield np.flatnonzero(found)
 

@@ -45,7 +45,9 @@ def test_clusters_of_unequal_lengths_are_found_among_few_candidates_over_many_sh
     index, queries = VectorIndex.build(rows, shard_values=3000), rows.where("vec_id % 20 = 0")
     recall = recall_of(index.search(queries), vectors, range(0, len(vectors), 20))
     assert recall >= 0.9 and index.recall(queries) == pytest.approx(recall)
-    assert np.mean([len(found) for found in index.family.candidates(vectors, vectors[::20])]) < 0.2 * len(vectors)
+    stored = np.array([row.buckets for row in sorted(index.rows.collect())])
+    assert (stored == index.family.buckets(vectors)).all()
+    assert np.mean([len(found) for found in index.family.candidates(stored, vectors[::20])]) < 0.2 * len(vectors)
 
 
 @pytest.mark.parametrize("large", [False, True])

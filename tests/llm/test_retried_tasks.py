@@ -7,14 +7,19 @@ from pyspark.sql import functions as F
 
 from tablewright.llm.exact_dedup import exact_duplicates
 from tablewright.llm.near_dedup import near_duplicates
+from tablewright.llm.neighbours import VectorIndex
 from tablewright.llm.passage_dedup import remove_repeated_passages
 from tablewright.llm.prefix_trie import ordered_turns
-from tablewright.llm.queries import training_mix, training_pieces, trie_nodes
+from tablewright.llm.queries import COUNTING_TOKENIZER, tokenizer_file, training_mix, training_pieces, trie_nodes
+from tablewright.llm.token_counts import count_tokens
+from tablewright.llm.url_filter import filter_urls, rule_table
 from tablewright.llm.vector_codes import compress_vectors
 from tests.llm.texts import edited, prose, unreliable
 from tests.support.tables import assert_same_rows
 
-AS_VECTOR = "array(length(text), ascii(text)) as embedding"
+RULES = {"a/": "block", "b/": "allow"}
+AS_PAGES = ["doc_id as page_id", "concat('http://x.', source, '/', doc_id) as url"]
+AS_POINTS = ["doc_id as vec_id", "array(length(text), ascii(text)) as embedding"]
 AS_TURNS = ["doc_id div 3 as conv_id", "doc_id as turn", "source as role", "text"]
 JOBS = {
     "copies": exact_duplicates,
@@ -23,7 +28,10 @@ JOBS = {
     "mix": lambda docs: training_mix(docs).decisions(),
     # Pieces of equal length may trade places, so only the layout of the sequences is fixed.
     "packing": lambda docs: training_pieces(docs).select("sequence_id", "offset", "length"),
-    "vector codes": lambda docs: compress_vectors(docs.selectExpr("doc_id", AS_VECTOR), 2, 4, 2).codes,
+    "token counts": lambda docs: count_tokens(docs, tokenizer_file(COUNTING_TOKENIZER)),
+    "addresses": lambda docs: filter_urls(docs.selectExpr(*AS_PAGES), rule_table(docs.sparkSession, RULES)),
+    "neighbours": lambda docs: VectorIndex.build(docs.selectExpr(*AS_POINTS), k=2).search(docs.selectExpr(*AS_POINTS)),
+    "vector codes": lambda docs: compress_vectors(docs.selectExpr(*AS_POINTS), 2, 4, 2).codes,
     "prefix trie": lambda docs: trie_nodes(ordered_turns(docs.selectExpr(*AS_TURNS))),
 }
 
