@@ -7,6 +7,7 @@ columns of any name pass through.
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,9 +21,11 @@ from tablewright.runtime.workspace import output_folder
 from tablewright.sources.store import read_table, resume_table
 
 
-def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that are clearly in one of the languages that the labelled documents of `sf_dir` show."""
-    return keep_languages(docs, LanguageModel.fit(read_table(spark, sf_dir, "documents")))
+def known_languages(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, wanted: Collection[str] | None = None
+) -> DataFrame:
+    """Keep the documents that are clearly in a `wanted` language, by default any that the labels of `sf_dir` show."""
+    return keep_languages(docs, LanguageModel.fit(read_table(spark, sf_dir, "documents")), wanted)
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,14 +57,17 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+def run(
+    spark: SparkSession, sf_dir: str, output_dir: str | None = None, wanted: Collection[str] | None = None
+) -> DataFrame:
     """Apply the stages to the documents of `sf_dir`, and return the pieces of the training sequences.
 
     Each stage is written as Parquet to `<output_dir>/<stage>` and read back by the next. Run again with the same
-    folder, the pipeline resumes after the last stage that was completed.
+    folder, the pipeline resumes after the last stage that was completed. `wanted` names the languages to keep.
     """
     folder = output_folder(spark, output_dir, "corpus")
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = resume_table(spark, f"{folder}/{name}", partial(stage, spark, docs, sf_dir))
+        options = {"wanted": wanted} if stage is known_languages else {}
+        docs = resume_table(spark, f"{folder}/{name}", partial(stage, spark, docs, sf_dir, **options))
     return docs
