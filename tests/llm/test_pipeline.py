@@ -48,6 +48,12 @@ def test_the_given_documents_lose_copies_and_are_mixed(spark, small_data, out):
     assert set(identified) > set(distinct) > set(unlike) > set(mixed) and packed == mixed
 
 
+def test_only_the_wanted_languages_are_kept(spark, tiny_data, out, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", corpus_pipeline.STAGES[:1])
+    kept = corpus_pipeline.run(spark, tiny_data, out, wanted=["de"]).toPandas()
+    assert len(kept) > 10 and (kept.lang == "de").mean() > 0.95
+
+
 @pytest.mark.parametrize("stage", [stage for _, stage in corpus_pipeline.STAGES])
 def test_a_stage_passes_an_empty_table_on(spark, table, tiny_data, stage):
     assert stage(spark, table(DOCUMENTS, []), tiny_data).count() == 0
