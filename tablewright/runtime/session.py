@@ -17,6 +17,8 @@ SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Tree ensembles shuffle many small statistics objects, which Java serialisation handles slowly.
     "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
+    # Iterative jobs repeat more plans than the default cache of 100 generated classes holds.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every expression dominates the planning time of wide tables.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
