@@ -9,6 +9,8 @@ There the runs are merged by binary search, and common prefixes in both directio
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
@@ -41,12 +43,14 @@ def remove_repeated_passages(
     text: str = "text",
     shard_bytes: int = 1 << 19,
     crowd: int = 20_000,
+    rewrite: Callable[[Batches], Batches] = iter,
 ) -> DataFrame:
     """`(key, n_bytes, spans, kept)` for every row: the removed runs of UTF-8 bytes, and the bytes that remain.
 
     A byte is removed if it lies in a string of `window` bytes that also starts anywhere else in the input, be it in the
     same document or overlapping. No occurrence stays, and a cut may split a character. Matches never cross documents.
     An anchor with more than `crowd` occurrences is not merged in one task; its windows are counted one by one instead.
+    `rewrite` may first turn batches of `id, text` into other texts, in the tasks that index them.
 
     A null text is empty, and a text longer than a shard spans several. Rows are told apart by their place, so ids may
     be null or repeated, and repeated rows remove each other. An empty table gives no rows.
@@ -55,7 +59,7 @@ def remove_repeated_passages(
     if window < 2 or not 0 < shard_bytes < suffix_arrays.INDEX_MASK - 2 * window:
         raise InputError(f"the window needs 2 bytes, and a shard with two windows under {suffix_arrays.INDEX_MASK}")
     rows = id_and_text(docs, key, text)
-    index = freeze(rows.mapInArrow(lambda batches: _index_bundles(batches, window, shard_bytes), INDEX_SCHEMA))
+    index = freeze(rows.mapInArrow(lambda texts: _index_bundles(rewrite(texts), window, shard_bytes), INDEX_SCHEMA))
 
     anchors = index.select("bundle", F.inline("anchors"))
     counts = anchors.groupBy("hash").count().where("count > 1")
@@ -148,37 +152,49 @@ def _cut_excerpts(batches: Batches, window: int) -> Batches:
 
 
 def _merge(batches: Batches, window: int) -> Batches:
-    """The runs of windows that two excerpts have in common.
+    """The runs of windows that two excerpts have in common. Of equal excerpts, only the first is merged."""
+    for batch in whole_groups(batches, "hash"):
+        rows = batch.sort_by([("bundle", "ascending"), ("shard", "ascending"), ("rank", "ascending")])
+        content = rows["excerpt"].dictionary_encode().indices.to_numpy().astype(np.int64)
+        names = content << 32 | rows["end"].to_numpy() - rows["first"].to_numpy()
+        _, firsts, name, counts = np.unique(names, return_index=True, return_inverse=True, return_counts=True)
+        copies = rows.select(["bundle", "first", "end"]).filter(counts[name] > 1)
+        yield copies.append_column("sign", pa.repeat(pa.scalar(1, pa.int32()), len(copies)))
+        anchors = rows["hash"].to_numpy()[firsts]
+        if len(undecided := firsts[np.isin(anchors, anchors[counts == 1])]):
+            yield _common_windows(rows.take(np.sort(undecided)), window)
+
+
+def _common_windows(rows: pa.RecordBatch, window: int) -> pa.RecordBatch:
+    """The runs of windows that different excerpts, in the order of their shards, have in common.
 
     The windows that start `back` bytes before two anchors are equal if the anchors' suffixes share `window - back`
     bytes and the reversed bytes before them share `back`. Either holds for a stretch of rows in the respective order.
     """
-    for batch in whole_groups(batches, "hash"):
-        rows = batch.sort_by([("bundle", "ascending"), ("shard", "ascending"), ("rank", "ascending")])
-        bundle, shard, at, first, end = (rows[name].to_numpy() for name in ("bundle", "shard", "at", "first", "end"))
-        data, bounds = byte_rows(rows["excerpt"])
-        stretches, lead = sliding_window_view(np.pad(data, window), window), at - first
-        suffixes = stretches[bounds[:-1] + lead + window] * (np.arange(window) < (np.diff(bounds) - lead)[:, None])
-        prefixes = stretches[bounds[:-1] + lead][:, ::-1] * (np.arange(window) < lead[:, None])
-
-        shards = np.cumsum((np.diff(bundle, prepend=-1) != 0) | (np.diff(shard, prepend=-1) != 0))
-        forward = suffix_arrays.merge_runs(suffixes.view(f"S{window}").ravel(), shards)
-        backward = np.argsort(prefixes.view(f"S{window}").ravel())
-        ahead = suffix_arrays.neighbour_prefixes(suffixes[forward])
-        behind = suffix_arrays.neighbour_prefixes(prefixes[backward])
-
-        # One column stays false, so that no run of windows continues into the next row.
-        repeated, stretch_behind = np.zeros((len(rows), window + 1), bool), np.empty(len(rows), np.int64)
-        nearest, furthest = (at - end + 1)[forward], lead[forward]
-        for back in range(nearest.min(), furthest.max() + 1):
-            stretch_behind[backward] = np.cumsum(behind < back)
-            having = np.flatnonzero((nearest <= back) & (back <= furthest))
-            names = np.cumsum(ahead < window - back)[having] << 32 | stretch_behind[forward[having]]
-            _, name, counts = np.unique(names, return_inverse=True, return_counts=True)
-            repeated[forward[having[counts[name] > 1]], back] = True
-        (row, low), (_, high) = (np.divmod(edge, window + 1) for edge in true_runs(repeated.ravel()))
-        runs = _structs(first=at[row] - high + 1, end=at[row] - low + 1, sign=np.ones(len(row), int))
-        yield pa.RecordBatch.from_struct_array(runs).add_column(0, "bundle", rows["bundle"].take(row))
+    bundle, shard, at, first, end = (rows[name].to_numpy() for name in ("bundle", "shard", "at", "first", "end"))
+    data, bounds = byte_rows(rows["excerpt"])
+    stretches, lead = sliding_window_view(np.pad(data, window), window), at - first
+    suffixes = stretches[bounds[:-1] + lead + window] * (np.arange(window) < (np.diff(bounds) - lead)[:, None])
+    prefixes = stretches[bounds[:-1] + lead][:, ::-1] * (np.arange(window) < lead[:, None])
+
+    shards = np.cumsum((np.diff(bundle, prepend=-1) != 0) | (np.diff(shard, prepend=-1) != 0))
+    forward = suffix_arrays.merge_runs(suffixes.view(f"S{window}").ravel(), shards)
+    backward = np.argsort(prefixes.view(f"S{window}").ravel())
+    ahead = suffix_arrays.neighbour_prefixes(suffixes[forward])
+    behind = suffix_arrays.neighbour_prefixes(prefixes[backward])
+
+    # One column stays false, so that no run of windows continues into the next row.
+    repeated, stretch_behind = np.zeros((len(rows), window + 1), bool), np.empty(len(rows), np.int64)
+    nearest, furthest = (at - end + 1)[forward], lead[forward]
+    for back in range(nearest.min(), furthest.max() + 1):
+        stretch_behind[backward] = np.cumsum(behind < back)
+        having = np.flatnonzero((nearest <= back) & (back <= furthest))
+        names = np.cumsum(ahead < window - back)[having] << 32 | stretch_behind[forward[having]]
+        _, name, counts = np.unique(names, return_inverse=True, return_counts=True)
+        repeated[forward[having[counts[name] > 1]], back] = True
+    (row, low), (_, high) = (np.divmod(edge, window + 1) for edge in true_runs(repeated.ravel()))
+    runs = _structs(first=at[row] - high + 1, end=at[row] - low + 1, sign=np.ones(len(row), int))
+    return pa.RecordBatch.from_struct_array(runs).add_column(0, "bundle", rows["bundle"].take(row))
 
 
 def _count_windows(excerpts: DataFrame, window: int) -> DataFrame:

@@ -4,20 +4,19 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.errors import InputError
-from tablewright.llm.documents import id_and_text
 from tablewright.llm.passage_dedup import remove_repeated_passages
-from tablewright.llm.ragged import distinct_words
+from tablewright.llm.ragged import true_runs
 from tablewright.runtime.arrays import Batches
-from tablewright.runtime.ragged import binary_column, bounds_of, ranges, scramble, text_slices
+from tablewright.runtime.ragged import binary_column, bounds_of, byte_rows, ranges, scramble, text_slices
 
 # Every run of so many words becomes two ASCII characters.
 RUN_WORDS = 5
 SLICE_BYTES = 4 << 20
+FIRST_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 
 
 def count_repeated_words(docs: DataFrame, min_words: int = 51, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -31,22 +30,34 @@ def count_repeated_words(docs: DataFrame, min_words: int = 51, key: str = "doc_i
     """
     if min_words < 2 * RUN_WORDS:
         raise InputError(f"a passage needs at least {2 * RUN_WORDS} words")
-    coded = id_and_text(docs, key, text).mapInArrow(_hash_runs, "id long, text string")
-    spans = remove_repeated_passages(coded, 2 * (min_words - RUN_WORDS + 1), "id")
+    window = 2 * (min_words - RUN_WORDS + 1)
+    spans = remove_repeated_passages(docs, window, key, text, rewrite=_hash_runs).withColumnRenamed(key, "id")
     words = f"transform(spans, s -> struct((s.start + 1) div 2 as first, s.end div 2 + {RUN_WORDS - 1} as end))"
     new_words = F.expr("transform(words, (own, n) -> own.end - greatest(own.first, get(words, n - 1).end))")
     n_words = F.aggregate(new_words, F.lit(0).cast("long"), lambda total, more: total + more)
     return spans.withColumn("words", F.expr(words)).select(F.col("id").alias(key), n_words.alias("n_repeated_words"))
 
 
+def _hash_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash for every word, taken in steps of eight bytes, and the bounds of each text's words."""
+    data, bounds = byte_rows(texts)
+    line = np.pad(np.insert(data, bounds[1:], ord(" ")), (0, 8), constant_values=ord(" "))
+    starts, ends = true_runs((line != ord(" ")) & ((line < ord("\t")) | (line > ord("\r"))))
+    eights = np.ndarray(len(line) - 7, "<u8", line, strides=(1,))
+    lengths = ends - starts
+    hashes = scramble(eights[starts] & FIRST_BYTES.take(lengths, mode="clip")) + lengths.view(np.uint64)
+    longer, done = np.arange(len(starts)), 8
+    while len(longer := longer[lengths[longer] > done]):
+        more = eights[starts[longer] + done] & FIRST_BYTES.take(lengths[longer] - done, mode="clip")
+        hashes[longer], done = scramble(hashes[longer] + more), done + 8
+    return hashes, np.searchsorted(starts, bounds + np.arange(len(bounds)))
+
+
 def _hash_runs(batches: Batches) -> Batches:
     for docs in text_slices(batches, SLICE_BYTES):
-        words, codes, bounds = distinct_words(docs["text"])
-        spellings = words.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64)[codes]
-        n_runs = np.maximum(0, np.diff(bounds) - RUN_WORDS + 1)
-        starts, folded = ranges(bounds[:-1], n_runs), np.uint64(0)
-        for step in range(RUN_WORDS):
-            folded = folded * np.uint64(0x9E3779B97F4A7C15) + hashes[starts + step]
-        characters = (scramble(folded) & 0x7F7F).astype(np.uint16)
+        hashes, bounds = _hash_words(docs["text"])
+        folded, n_runs = hashes, np.maximum(0, np.diff(bounds) - RUN_WORDS + 1)
+        for step in range(1, RUN_WORDS):
+            folded = folded[:-1] * np.uint64(0x9E3779B97F4A7C15) + hashes[step:]
+        characters = (scramble(folded) & 0x7F7F).astype(np.uint16)[ranges(bounds[:-1], n_runs)]
         yield pa.record_batch({"id": docs["id"], "text": binary_column(characters, bounds_of(n_runs)).view(pa.utf8())})
