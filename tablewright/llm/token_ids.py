@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Sequence
-from itertools import chain
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -12,12 +12,14 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from tablewright.llm.ragged import distinct_words
-from tablewright.runtime.ragged import binary_column, bounds_of, list_column
+from tablewright.runtime.ragged import binary_column, bounds_of, byte_rows, list_column
 
 ID_TYPE = np.dtype("<u4")
 REMEMBERED_WORDS = 600_000
 # A call into the tokenizer costs about as much as a word, so new words are passed in lines of this many.
 WORDS_PER_LINE = 128
+# Most words are Latin letters, perhaps before one mark. A tokenizer that marks word ends marks the end of either part.
+PLAIN_WORD = "^[A-Za-zÀ-ÖØ-öø-ÿ]+[.,!?]?$"
 # A text that comes out differently word by word if white space leaves any trace in the tokens.
 PROBE = " It's one,  Two\tand\nthree 12 345.\r\n( ) é \N{COMBINING ACUTE ACCENT}x\x0b\x0cend "
 
@@ -38,6 +40,9 @@ class Encoder:
         self._known = {} if known is None else known
         whole, *words = self._encode_texts([PROBE, *PROBE.split()]).to_pylist()
         self._drops_spaces = whole == b"".join(words)
+        suffix, ids = getattr(self._tokenizer.model, "end_of_word_suffix", None), self._tokenizer.get_vocab()
+        self._ends_part = np.zeros(max(ids.values()) + 1, bool)
+        self._ends_part[[number for token, number in ids.items() if suffix and token.endswith(suffix)]] = True
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each text, as one binary value."""
@@ -48,10 +53,9 @@ class Encoder:
         ids = pa.array(map(self._known.get, words), pa.binary(), size=len(words))
         new = words[ids.is_null().to_numpy(zero_copy_only=False)]
         encoded = self._encode_words(new)
-        self._known.update(zip(new, encoded.to_numpy(zero_copy_only=False)))
-        # The frequent words came first, so the latest are forgotten.
-        while len(self._known) > REMEMBERED_WORDS:
-            self._known.popitem()
+        # The frequent words come first, so there is little use in making room for later ones.
+        if room := REMEMBERED_WORDS - len(self._known):
+            self._known.update(islice(zip(new, encoded.to_numpy(zero_copy_only=False)), max(0, room)))
         return pc.binary_join(list_column(pc.replace_with_mask(ids, ids.is_null(), encoded).take(codes), bounds), b"")
 
     def _encode_texts(self, texts: Sequence[str]) -> pa.Array:
@@ -59,7 +63,20 @@ class Encoder:
         lengths = np.fromiter(map(len, rows), np.int64, len(rows))
         return binary_column(np.fromiter(chain.from_iterable(rows), ID_TYPE), bounds_of(lengths))
 
-    def _encode_words(self, words: Sequence[str]) -> pa.Array:
+    def _encode_words(self, words: np.ndarray) -> pa.Array:
+        """Offsets cost a third of the time, so plain words are told apart by their end marks if those add up."""
+        listed = pa.array(words, pa.string())
+        is_plain = pc.match_substring_regex(listed, PLAIN_WORD).to_numpy(zero_copy_only=False)
+        plain, n_parts = words[is_plain], 2 - pc.utf8_is_alpha(listed).to_numpy(zero_copy_only=False)[is_plain]
+        lines = [" ".join(plain[first : first + WORDS_PER_LINE]) for first in range(0, len(plain), WORDS_PER_LINE)]
+        ids = byte_rows(self._encode_texts(lines if self._ends_part.any() else []))[0].view(ID_TYPE)
+        part_bounds = np.append(0, np.flatnonzero(self._ends_part[ids]) + 1)
+        if len(part_bounds) != n_parts.sum() + 1:
+            return self._encode_by_offsets(words)
+        both = [binary_column(ids, part_bounds[bounds_of(n_parts)]), self._encode_by_offsets(words[~is_plain])]
+        return pa.concat_arrays(both).take(np.argsort(np.argsort(~is_plain, kind="stable"), kind="stable"))
+
+    def _encode_by_offsets(self, words: Sequence[str]) -> pa.Array:
         """Each token belongs to the word in which it starts."""
         word_bounds = bounds_of(np.fromiter(map(len, words), np.int64, len(words)) + 1)
         ids, starts = [], []
