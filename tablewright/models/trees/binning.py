@@ -9,6 +9,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -42,6 +43,12 @@ def input_lists(df: DataFrame) -> tuple[Column, Column]:
     return slots.alias("slots"), vector["values"].alias("values")
 
 
+def nonzero_entries(rows: DataFrame, *kept: str) -> DataFrame:
+    """A row of `slot, value` and the `kept` columns for every finite, non-zero value of some `input_lists`."""
+    entries = rows.select(*kept, F.inline(F.arrays_zip("slots", "values")).alias("slot", "value"))
+    return entries.where(is_finite("value") & (F.col("value") != 0))
+
+
 def targets_of(labels: np.ndarray, n_classes: int | None) -> np.ndarray:
     """Numbers as one column, or classes as an indicator column each."""
     return labels[:, None] if n_classes is None else np.eye(n_classes)[labels.astype(int)]
@@ -90,11 +97,13 @@ class BinnedRows:
         weight: ColumnOrName | None = None,
         part: ColumnOrName | None = None,
         max_bins: int = 64,
+        scores: Column | None = None,
     ) -> BinnedRows:
         """Bin the `inputs` or `features` of the rows that have a label, which is a number or the index of a class.
 
         A bin holds about one in `max_bins` of all rows, so a rare term has one bin and no input is ever left out.
-        Rows whose `part` is negative are only to be tested on, and have no say in the bins.
+        Rows whose `part` is negative are only to be tested on, and have no say in the bins. `scores` are those of
+        earlier trees, which knew other bins and therefore have to be applied to the raw values.
         """
         if not 1 < max_bins < ZERO_BIN - 1:
             raise InputError(f"max_bins must be from 2 to {ZERO_BIN - 2}")
@@ -104,12 +113,13 @@ class BinnedRows:
             "parts": F.lit(0) if part is None else column(part).cast("int"),
             "labels": finite(label),
             "weights": F.lit(1.0) if weight is None else column(weight).cast("double"),
+            "scores": F.array().cast("array<double>") if scores is None else scores,
         }
         rows = df.select(*(value.alias(name) for name, value in by_row.items()), *input_lists(df))
-        rows = settle(rows.dropna(subset=list(by_row)))
+        rows = settle(rows.dropna(subset=list(ROW_ARRAYS)))
         learning = rows.where(F.col("parts") >= 0)
         n_rows, n_entries, center, units = _summary(rows, n_classes)
-        bins = settle(_fit_bins(_entries(learning), n_rows, max_bins))
+        bins = settle(_fit_bins(nonzero_entries(learning), n_rows, max_bins))
 
         n_cores = df.sparkSession.sparkContext.defaultParallelism
         n_worthwhile = min(n_cores, n_entries * len(center) // MIN_SHARD_ENTRIES)
@@ -130,27 +140,23 @@ def _summary(rows: DataFrame, n_classes: int | None) -> tuple[int, int, np.ndarr
     """The number of rows to learn from and of all entries, the `center` and the `units`."""
     label, weight = F.col("labels"), F.when(F.col("parts") >= 0, F.col("weights"))
     targets = [label] if n_classes is None else [(label == index).cast("double") for index in range(n_classes)]
-    n_rows, n_entries, total, deviation, *sums = rows.agg(
+    n_rows, n_entries, total, deviation, error, *sums = rows.agg(
         F.count(weight),
         F.count("*") + F.sum(F.greatest(F.size("slots"), F.lit(0))),
         F.sum(weight),
         F.stddev_pop(F.when(weight > 0, label)),
+        F.sqrt(F.avg((label - F.get("scores", 0)) ** 2)),
         *(F.sum(weight * target) for target in targets),
     ).first()
     if not total:
         raise InputError("there are no labelled rows to train on")
     # The order of summation shows in the last digits, and a rerun has to start from exactly the same point.
     center = (np.array(sums) / total).astype(np.float32).astype(float)
-    reach = 1.0 if n_classes else deviation + abs(sums[0] / total - center[0]) or 1.0
+    reach = 1.0 if n_classes else error or deviation + abs(sums[0] / total - center[0]) or 1.0
     units = tuple(2.0 ** (math.ceil(math.log2(total * size)) - TOTAL_BITS) for size in (1, reach))
     return n_rows, n_entries, center, units
 
 
-def _entries(rows: DataFrame) -> DataFrame:
-    entries = rows.select("ids", F.inline(F.arrays_zip("slots", "values")).alias("slot", "value"))
-    return entries.where(is_finite("value") & (F.col("value") != 0))
-
-
 def _fit_bins(entries: DataFrame, n_rows: int, max_bins: int) -> DataFrame:
     """Right-closed bins that cover all numbers, from exact running counts of each slot's non-zero values."""
     counts = with_running_total(entries.groupBy("slot", "value").count(), ["value"], "count", ["slot"])
@@ -172,10 +178,11 @@ def _in_shards(rows: DataFrame, bins: DataFrame, n_shards: int) -> DataFrame:
         keys = np.searchsorted(own["ids"], entries["ids"]) << 32 | entries["slot"].to_numpy()
         order = np.argsort(keys)
         arrays = [*(own[name].to_numpy() for name in ROW_ARRAYS), keys[order], entries["bin"].to_numpy()[order]]
-        return pa.table({name: [array.tobytes()] for name, array in zip(SHARD_ARRAYS, arrays)})
+        packed = {name: [array.tobytes()] for name, array in zip(SHARD_ARRAYS, arrays)}
+        return pa.table(packed | {"scores": [pc.list_flatten(own["scores"]).to_numpy().tobytes()]})
 
-    binned = lookup(_entries(rows), bins, "slot", "inner").where("low < value and value <= high")
+    binned = lookup(nonzero_entries(rows, "ids"), bins, "slot", "inner").where("low < value and value <= high")
     shard = F.pmod(F.xxhash64("ids"), F.lit(n_shards)).alias(BLOCK)
-    sides = rows.select(shard, *ROW_ARRAYS), binned.select(shard, "ids", "slot", F.col("bin").cast("short"))
-    schema = ", ".join(f"{name} binary" for name in SHARD_ARRAYS)
+    sides = rows.select(shard, *ROW_ARRAYS, "scores"), binned.select(shard, "ids", "slot", F.col("bin").cast("short"))
+    schema = ", ".join(f"{name} binary" for name in (*SHARD_ARRAYS, "scores"))
     return settle(by_same_block(*sides, n_shards).applyInArrow(pack, schema))

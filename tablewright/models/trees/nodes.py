@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -69,14 +70,21 @@ class Tree(NamedTuple):
         zeros = np.zeros(len(depth), np.int64)
         return cls(zeros - 1, zeros * 0.0, zeros, zeros * 0.0, depth, value)
 
+    def steps(self, rows: SparseRows, start: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Level by level from each row's `start`: the rows that move, the nodes they leave and those they reach."""
+        moving = np.flatnonzero(self.left[start])
+        at = start[moving]
+        while len(moving):
+            reached = self.left[at] + (rows.at(moving, self.slot[at]) > self.threshold[at])
+            yield moving, at, reached
+            goes_on = self.left[reached] > 0
+            moving, at = moving[goes_on], reached[goes_on]
+
     def leaves(self, rows: SparseRows, start: np.ndarray | None = None) -> np.ndarray:
         """The leaf of every row, from the root or from the nodes where the rows are known to be."""
         nodes = np.zeros(rows.n_rows, np.int64) if start is None else start.copy()
-        moving = np.flatnonzero(self.left[nodes])
-        while len(moving):
-            at = nodes[moving]
-            nodes[moving] = at = self.left[at] + (rows.at(moving, self.slot[at]) > self.threshold[at])
-            moving = moving[self.left[at] > 0]
+        for moving, _, reached in self.steps(rows, nodes):
+            nodes[moving] = reached
         return nodes
 
     def predict(self, rows: SparseRows) -> np.ndarray:
