@@ -174,8 +174,8 @@ def read_csv_text(spark: SparkSession, path: str | list[str], dialect: Dialect =
     text = reader.csv(path)
     if dialect.needs_split_reader:
         paths = [path] if isinstance(path, str) else path
-        split = SplitFiles(spark, paths, dialect.separator, dialect.encoding, has_header=dialect.names is None)
-        # After a stray quote, which Spark's reader takes as text, only a reader from the start knows where records end.
+        split = SplitFiles(spark, paths, dialect.separator, dialect.encoding, dialect.names is None, lenient=True)
+        # Spark's reader makes what it can of undecodable bytes and of a quote that is never closed.
         if split.files.dropna(subset="fault").isEmpty():
             text = as_columns(split.records, text.columns)
     return text.selectExpr(*(f"nullif({quoted(name)}, 'NaN') as {quoted(name)}" for name in text.columns))

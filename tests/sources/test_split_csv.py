@@ -6,6 +6,7 @@ import csv
 import gzip
 import io
 import random
+import re
 
 import pytest
 from hypothesis import given, settings
@@ -14,7 +15,7 @@ from pyspark.sql import types as T
 
 from tablewright.errors import InputError
 from tablewright.sources import split_csv
-from tablewright.sources.delimited import DETECT, read_csv
+from tablewright.sources.delimited import DETECT, EXPORTED, read_csv
 from tablewright.sources.folders import ParsedFolder
 from tablewright.sources.ingest import ingest_csv
 from tablewright.sources.split_csv import BROKEN_QUOTING, UNDECODABLE, SplitFiles, split_records
@@ -34,6 +35,17 @@ def as_csv(rows, **dialect) -> str:
     return text.getvalue()
 
 
+def read_leniently(text: str) -> list[list] | None:
+    """The records, field by field from the start; None if a quote is never closed."""
+    quoted, records, text = r'"(?:[^"]|"")*+"', [[]], text + "\n"
+    while text := text if records[-1] else re.sub(r"\A(\r?\n)+", "", text):
+        if not (match := re.match(rf'((?:{quoted}|(?!"))[^,\n]*?)(,|\r?\n)', text)):
+            return None
+        records[-1].append((match[1][1:-1].replace('""', '"') if re.fullmatch(quoted, match[1]) else match[1]) or None)
+        records, text = records + [[]] * (match[2] != ","), text[match.end() :]
+    return records[:-1]
+
+
 @pytest.fixture
 def split_bytes(spark):
     yield lambda size: spark.conf.set("spark.sql.files.maxPartitionBytes", size)
@@ -48,6 +60,39 @@ def test_records_are_those_that_were_written(rows, has_last_line_end):
     assert records.to_pylist() == [[field or None for field in row] for row in rows if row]
 
 
+@settings(max_examples=1_000, deadline=None, database=None)
+@given(st.text('a,"\r\n', max_size=16))
+def test_lenient_records_are_those_of_a_reader_from_the_start(text):
+    if (expected := read_leniently(text)) is None:
+        with pytest.raises(ValueError, match="never closed"):
+            split_records(text, ",", lenient=True)
+    else:
+        assert split_records(text, ",", lenient=True).to_pylist() == expected
+
+
+def test_no_cut_confuses_stray_quotes_with_real_ones(spark, tmp_path, split_bytes, monkeypatch):
+    fields = ['5" pipe', '上"', 'ਅ"', '"a,\nb"', '"\n"', '"big" leak', 'x""', '"""\n"""', '"上"', "", '\N{BOM}"']
+    rng = random.Random(1)
+    text = '"first\nfield",b\n' + "\n".join(",".join(rng.choices(fields, k=2)) for _ in range(60))
+    encodings = ["utf-8", "utf-16-le", "utf-16-be"]
+    for encoding in encodings:
+        (tmp_path / encoding).write_bytes(f"\N{BOM}{text}".encode(encoding))
+    split_bytes(997)
+    monkeypatch.setattr(split_csv, "CHUNK_BYTES", 9)
+    split = SplitFiles(spark, [str(tmp_path)], ",", has_header=False, lenient=True)
+    assert [row.fault for row in split.files.collect()] == [None] * len(encodings)
+    assert [row[-1] for row in sorted(rows_of(split.records))] == read_leniently(text) * len(encodings)
+
+
+def test_a_file_with_stray_quotes_spans_many_tasks(spark, tmp_path, split_bytes):
+    path = tmp_path / "parts.csv"
+    path.write_text("id,part,note\n" + "".join(f'{n},{n % 7}" pipe,"wet,\nthen ""dry"""\n' for n in range(801)))
+    split_bytes(path.stat().st_size // 8)
+    parts = read_csv(spark, str(path), schema=T.StructType.fromDDL("id string, part string, note string"))
+    assert largest_partition_share(parts) < 0.2
+    assert_same_rows(parts, spark.read.options(**EXPORTED.options()).csv(str(path)))
+
+
 def test_no_cut_loses_doubles_or_changes_a_record(spark, tmp_path, split_bytes, monkeypatch):
     rng = random.Random(0)
     rows = [[str(n), "".join(rng.choices(TRICKY, k=3)) or None, rng.choice(TRICKY) or None] for n in range(40)]
