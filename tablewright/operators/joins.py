@@ -8,7 +8,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.functions.columns import column, quoted
+from tablewright.functions.columns import ColumnOrName, column, quoted
+from tablewright.operators.ranking import fill_forward
 from tablewright.runtime.sizing import broadcast_limit, estimated_bytes, fits_broadcast, task_count
 
 # A key with more than this share of the rows is hot, so there are at most 1 / share of them.
@@ -97,6 +98,24 @@ def lookup_each(rows: DataFrame, table: DataFrame, keys: Mapping[str, Column]) -
     return found
 
 
+def join_as_of(
+    rows: DataFrame, changes: DataFrame, key: str, at: ColumnOrName, changed_at: ColumnOrName, name: str
+) -> DataFrame:
+    """Add to each row, as the struct `name`, the last of its key's `changes` that came before it; null if none did.
+
+    Times may be of any ordered type, and should tell a key's changes apart. Null keys and times match nothing. Both
+    sides are sorted into one sequence of ranges, so no pairs are formed and the busiest key spans many tasks.
+    """
+
+    def side(df: DataFrame, time: ColumnOrName, is_change: bool) -> DataFrame:
+        whole = F.struct(*map(column, df.columns)).alias("change" if is_change else "row")
+        return df.select(column(key).alias("key"), column(time).alias("time"), F.lit(is_change).alias("side"), whole)
+
+    events = side(changes, changed_at, True).dropna().unionByName(side(rows, at, False), allowMissingColumns=True)
+    filled = fill_forward(events, "change", ["time", "side"], by=["key"])
+    return filled.where(~F.col("side")).select("row.*", F.col("change").alias(name))
+
+
 class Dimension(NamedTuple):
     """A table that a fact refers to: `fact_key` in the fact equals `key` in the table."""
 

@@ -1,4 +1,4 @@
-"""Positions and running totals over groups of any size.
+"""Positions, running totals and forward fills over groups of any size.
 
 A window function sorts each group in one task. Here rows are range-partitioned instead, so a huge group spans many
 tasks. Each range is numbered on its own and then shifted by what lies before it, and the window that works out those
@@ -83,6 +83,19 @@ def with_running_total(
     )
 
 
+def fill_forward(df: DataFrame, name: str, order: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """Replace each null in a column by the last value before it in its group, in the rising order of other columns."""
+    value, keys = column(name), list(map(column, order))
+    ranged = df.withColumn("_source", F.spark_partition_id()).repartitionByRange(*map(column, by), *keys, "_source")
+    rows = settle(ranged.withColumns({"_group": _group_key(by), "_range": F.spark_partition_id()}))
+    lasts = rows.groupBy(*PIECE).agg(F.max_by(value, F.when(value.isNotNull(), F.struct(*keys))).alias("_last"))
+    earlier = Window.partitionBy("_group").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    carried = lasts.select(*PIECE, F.last("_last", ignorenulls=True).over(earlier).alias("_carried"))
+    so_far = Window.partitionBy(*PIECE).orderBy(*keys).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    filled = F.coalesce(F.last(value, ignorenulls=True).over(so_far), "_carried")
+    return _join_offsets(rows, carried, by).withColumn(name, filled).select(*map(column, df.columns))
+
+
 def top_k(df: DataFrame, order: Sequence[ColumnOrName], k: int, by: Sequence[str] = ()) -> DataFrame:
     """The first `k` rows of each group with their `position`. Spark cuts every partition to `k` before it shuffles."""
     window = Window.partitionBy(*map(column, by)).orderBy(*map(column, order))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tablewright.runtime.reuse import side_by_side
 from tablewright.runtime.workspace import output_folder
-from tablewright.service.registry import Registry, invalid_requests
+from tablewright.service.registry import Registry, invalid_requests, request_fault
 from tablewright.sources.store import read_table, save_table
 
 
@@ -20,6 +20,33 @@ def registry_apply_requests(spark: SparkSession, data_dir: str, output_dir: str
     return registry.entries()
 
 
+def registry_as_of(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Every request with the entry that its name had just before, and its `outcome` for that name.
+
+    `changes_target` marks a save that replaced the model of another label, so that whoever scores by that name gets
+    other predictions from then on.
+    """
+    requests = read_table(spark, data_dir, "registry_requests")
+    registry = Registry(spark, f"{output_folder(spark, output_dir, 'registry_as_of')}/registry")
+    registry.apply(requests)
+    asked = ["request_id", "requested_at", "model_name"]
+    narrow = requests.select(*asked, "request_kind", "new_name", "target_column", request_fault().alias("fault"))
+    has_entry = F.col("entry").isNotNull()
+    outcome = (
+        F.when(F.col("fault").isNotNull(), "invalid")
+        .when(F.col("request_kind") == "delete", F.when(has_entry, "deleted").otherwise("nothing_to_delete"))
+        .when(F.col("new_name") != F.col("model_name"), "renamed")
+        .otherwise(F.when(has_entry, "replaced").otherwise("created"))
+    )
+    return registry.as_of(narrow, "requested_at", before_request="request_id").select(
+        *asked,
+        F.col("entry.request_id").alias("entry_request_id"),
+        F.col("entry.target_column").alias("entry_target_column"),
+        outcome.alias("outcome"),
+        ((outcome == "replaced") & (F.col("target_column") != F.col("entry.target_column"))).alias("changes_target"),
+    )
+
+
 def registry_concurrent_sessions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, n_sessions: int = 4, n_batches: int = 12
 ) -> DataFrame:

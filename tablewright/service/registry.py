@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablewright.errors import InputError
+from tablewright.functions.columns import ColumnOrName, column
+from tablewright.operators.joins import join_as_of
 from tablewright.operators.reshaping import concat
 from tablewright.runtime.sizing import local_table
 from tablewright.sources.files import CLAIM_FILE, claim, exists, read_claim
@@ -29,6 +31,7 @@ ENTRY_SCHEMA = (
 # Every name keeps its latest change, a delete included, so that an older request that arrives late has no effect.
 STORED_SCHEMA = f"{ENTRY_SCHEMA}, model_path string, requested_at timestamp_ntz, is_deleted boolean"
 STORED_COLUMNS = STORED_SCHEMA.split()[::2]
+LAST_REQUEST = 2**63 - 1
 
 
 def request_fault() -> Column:
@@ -137,9 +140,9 @@ class Registry:
         """Remove an entry now, if there is one. The model's files stay."""
         self._commit(self._change(model_name=model_name, is_deleted=True))
 
-    def entries(self) -> DataFrame:
-        """The current entries, with the columns of `ENTRY_SCHEMA`."""
-        return self._stored().where(~F.col("is_deleted")).select(*T.StructType.fromDDL(ENTRY_SCHEMA).names)
+    def entries(self, commit: int | None = None) -> DataFrame:
+        """The entries now or as of a `commit`, with the columns of `ENTRY_SCHEMA`."""
+        return self._stored(commit).where(~F.col("is_deleted")).select(*T.StructType.fromDDL(ENTRY_SCHEMA).names)
 
     def history(self) -> DataFrame:
         """Every save and delete that was committed, overtaken ones too, with the number of its `commit`."""
@@ -149,6 +152,18 @@ class Registry:
         written_as = F.split_part("_metadata.file_path", F.lit("/"), F.lit(-2))
         return self._read("changes/*").withColumn("changes", written_as).join(commits, "changes").drop("changes")
 
+    def as_of(self, rows: DataFrame, at: ColumnOrName, before_request: ColumnOrName | None = None) -> DataFrame:
+        """Add to each row the `entry` that its `model_name` had at the time `at`; null if it had none.
+
+        Changes of that very time count, or with `before_request` only those of them with a smaller id.
+        """
+        requested_at = column(at).cast("timestamp_ntz")
+        request_id = F.lit(LAST_REQUEST) if before_request is None else column(before_request).cast("long")
+        moment = F.struct(requested_at.alias("requested_at"), request_id.alias("request_id"))
+        times = F.when(requested_at.isNotNull(), moment), F.struct("requested_at", "request_id")
+        joined = join_as_of(rows, self.history().drop("commit"), "model_name", *times, name="entry")
+        return joined.withColumn("entry", F.when(~F.col("entry.is_deleted"), F.col("entry").dropFields("is_deleted")))
+
     def find(self, model_name: str, commit: int | None = None) -> Row | None:
         """The entry of exactly this name, with its `model_path`, if there is one now or as of a `commit`."""
         return self._stored(commit).where(~F.col("is_deleted") & (F.col("model_name") == model_name)).first()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import itertools
 import sys
 import threading
@@ -46,6 +47,17 @@ def test_invalid_requests_get_a_reason_and_are_ignored(spark, table, out):
     assert Registry(spark, out).entries().isEmpty()
 
 
+def test_entries_as_of_a_time_include_late_requests_and_as_of_a_commit_do_not(spark, table, out):
+    registry = Registry(spark, out)
+    registry.apply(table(REGISTRY_REQUESTS, [request(1, 2, "save", "m"), request(2, 6, "save", "m")]))
+    registry.apply(table(REGISTRY_REQUESTS, [request(3, 4, "delete", "m"), request(4, 6, "save", "m")]))
+    uses = [("m", minute, minute and datetime.datetime(2019, 1, 1, 0, minute)) for minute in (None, 1, 2, 3, 5, 6)]
+    found = registry.as_of(table("model_name string, minute int, sent_at timestamp_ntz", uses), "sent_at")
+    expected = [(None, None), (1, None), (2, 1), (3, 1), (5, None), (6, 4)]
+    assert_same_rows(found.select("minute", "entry.request_id"), expected)
+    assert [registry.entries(commit).first().request_id for commit in (1, 2)] == [2, 4]
+
+
 def test_register_and_delete(spark, out):
     registry = Registry(spark, out)
     fields = {"model_type": "classify", "list_of_features": "[]", "data_source": "test", "unique_id_column": "id"}
