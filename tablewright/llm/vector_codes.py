@@ -53,9 +53,32 @@ class Quantizer:
 
     def encode(self, vectors: DataFrame, vector: str = "embedding") -> DataFrame:
         """Replace further vectors by their `code` and `error`, leaving out rows as `compress_vectors` does."""
-        n_parts, _, part_size = self.codebooks.shape
-        rows = _usable(vectors, vector, self.scale).where(F.size("vector") == n_parts * part_size)
-        return _coded(_in_blocks(rows, self.scale), self.codebooks[None])
+        return _coded(self._blocks(vectors, vector), self.codebooks[None])
+
+    def refine(self, vectors: DataFrame, n_rounds: int, vector: str = "embedding") -> Compression:
+        """Go on from these codebooks for more rounds, as `compress_vectors` does, on the same vectors or on newer ones.
+
+        Entries keep their numbers, and those that no part uses stay. Rounds end early once no entry moves, which
+        changes no result. Vectors of another length are left out, and codebooks without entries code nothing.
+        """
+        if not 0 <= n_rounds < MAX_ROUNDS:
+            raise InputError(f"codebooks take from 0 to {MAX_ROUNDS - 1} rounds at a time")
+        history, effort = self.codebooks[None], []
+        with RunningTable(freeze(self._blocks(vectors, vector))) as blocks:
+            for _ in range(n_rounds):
+                blocks.advance(blocks.current.mapInArrow(partial(_assign_blocks, history), blocks.current.schema))
+                if not (totals := _summed_tallies(blocks.current)):
+                    break
+                codebooks, spent = _moved(history[-1], totals)
+                history, effort = np.concatenate([history, codebooks[None]]), [*effort, spent]
+                if np.array_equal(*history[-2:]):
+                    break
+            return Compression(freeze(_coded(blocks.current, history)), Quantizer(history[-1], self.scale), effort)
+
+    def _blocks(self, vectors: DataFrame, vector: str) -> DataFrame:
+        n_parts, n_entries, part_size = self.codebooks.shape
+        fits = (F.size("vector") == n_parts * part_size) & F.lit(n_entries > 0)
+        return _in_blocks(_usable(vectors, vector, self.scale).where(fits), self.scale)
 
     def decode(self, code: str = "code") -> Column:
         """The vector that a code stands for."""
@@ -114,14 +137,8 @@ def compress_vectors(
     rows = rows.where(F.size("vector") == size)
     first = rows.orderBy(F.col("row")[key].asc_nulls_last(), "vector").select("vector").take(n_entries)
     seeds = _as_integers(np.array([row.vector for row in first]), scale)
-    history, effort = seeds.reshape(1, len(first), n_parts, size // n_parts).swapaxes(1, 2), []
-
-    with RunningTable(freeze(_in_blocks(rows, scale))) as blocks:
-        for _ in range(n_rounds if first else 0):
-            blocks.advance(blocks.current.mapInArrow(partial(_assign_blocks, history), blocks.current.schema))
-            codebooks, spent = _moved(history[-1], blocks.current)
-            history, effort = np.concatenate([history, codebooks[None]]), [*effort, spent]
-        return Compression(freeze(_coded(blocks.current, history)), Quantizer(history[-1], scale), effort)
+    codebooks = seeds.reshape(len(first), n_parts, size // n_parts).swapaxes(0, 1)
+    return Quantizer(codebooks, scale).refine(vectors, n_rounds, vector)
 
 
 def _usable(vectors: DataFrame, vector: str, scale: int) -> DataFrame:
@@ -208,10 +225,15 @@ def _assign_blocks(history: np.ndarray, batches: Batches) -> Batches:
         yield pa.record_batch([block["rows"], block["points"], [bounds.tobytes()], tallies], block.schema.names)
 
 
-def _moved(codebooks: np.ndarray, blocks: DataFrame) -> tuple[np.ndarray, Effort]:
-    """Each entry at the floored mean of its parts. What is collected is only as large as the codebooks."""
+def _summed_tallies(blocks: DataFrame) -> list[int]:
+    """What is collected is only as large as the codebooks, and nothing without blocks."""
     totals = blocks.select(F.posexplode("tallies")).groupBy("pos").agg(F.sum(F.col("col").cast("decimal(38, 0)")))
-    *tallies, n_parts, n_tightened, n_rescanned = (int(total) for _, total in sorted(totals.collect()))
+    return [int(total) for _, total in sorted(totals.collect())]
+
+
+def _moved(codebooks: np.ndarray, totals: list[int]) -> tuple[np.ndarray, Effort]:
+    """Each entry at the floored mean of its parts."""
+    *tallies, n_parts, n_tightened, n_rescanned = totals
     sums, counts = np.split(np.array(tallies, object).reshape(*codebooks.shape[:2], -1), [-1], axis=2)
     means = np.where(counts > 0, sums // np.maximum(counts, 1), codebooks)
     return means.astype(np.int64), Effort(n_parts, n_tightened, n_rescanned)

@@ -81,6 +81,18 @@ def test_bounds_spare_most_rescans_and_saved_codebooks_code_alike(spark, table,
     assert np.abs(decoded - vectors).max() < 0.3
 
 
+def test_refined_codebooks_are_those_of_one_long_fit_and_rounds_end_when_nothing_moves(table):
+    vectors = np.random.default_rng(2).normal(size=(40, 4)).tolist()
+    rows, (codes, errors, codebooks) = table(SCHEMA, enumerate(vectors)), brute_force(vectors, 2, 3, 31)
+    early = compress_vectors(rows, n_parts=2, n_entries=3, n_rounds=1).quantizer
+    refined = early.refine(rows, n_rounds=30)
+    assert refined.quantizer.codebooks.tolist() == codebooks.tolist() != early.codebooks.tolist()
+    assert_same_rows(refined.codes, list(zip(range(len(vectors)), codes, errors)))
+    assert len(refined.effort) < 15
+    unused = early.refine(table(SCHEMA, [(0, [1.0, 2.0])]), n_rounds=3)
+    assert unused.codes.isEmpty() and unused.quantizer.codebooks.tolist() == early.codebooks.tolist()
+
+
 def test_odd_rows_and_clashing_columns(table):
     odd = [None, [], [1.0, None], [math.nan, 0.0], [0.0, -math.inf], [1e30, 0.0], [1.0], [1.0] * 4]
     rows = [(None, [5.0, 5.0]), (7, [2.0, 2.0]), (7, [0.0, 0.0]), (7, [0.0, 0.0]), *((1, vector) for vector in odd)]
@@ -94,5 +106,6 @@ def test_odd_rows_and_clashing_columns(table):
 def test_no_rows_and_unusable_settings(table):
     codes, quantizer, effort = compress_vectors(table(SCHEMA, []))
     assert codes.isEmpty() and quantizer.codebooks.size == 0 and effort == []
+    assert quantizer.encode(table(SCHEMA, [(0, [1.0] * 8)])).isEmpty()
     with pytest.raises(InputError):
         compress_vectors(table(SCHEMA, []), n_entries=257)
