@@ -66,7 +66,8 @@ class PrefixTrie:
 
     `nodes` also has `parent_conv_id`, the numbers of members `n_convs`, of `n_children` and of `n_leaves` in its
     subtree, and the `saved_tokens` of that subtree: each turn's tokens for all its members but one. `paths` says, for
-    every `member` and `depth`, the `conv_id` of the node that it passes, and whether it `ends` there.
+    every `member` and `depth`, the `conv_id` of the node that it passes, that node's `n_tokens` and whether it
+    `is_leaf`, and whether the member `ends` there.
     """
 
     nodes: DataFrame
@@ -92,9 +93,28 @@ class PrefixTrie:
         totals = SubtreeTotals(list(own), queue_capacity).of(nodes)
         return cls(
             totals.select("conv_id", "node.depth", "parent_conv_id", "n_convs", "n_children", *own),
-            visits.select("member", "node.depth", "conv_id", "ends"),
+            visits.select("member", "node.depth", "conv_id", "n_tokens", "is_leaf", "ends"),
         )
 
+    def reuse(self) -> DataFrame:
+        """For each `conv_id`, its `n_turns` and `n_tokens`, and what a conversation with a smaller id has of them.
+
+        Its first `shared_turns`, with their `shared_tokens`, are those of `shared_with`, which is null if there are
+        none. Over all conversations these tokens add up to the root's `saved_tokens`. One `is_covered` if another
+        goes on from its end, or equals it and has a smaller id; without all those, the trie keeps every node.
+        """
+        is_shared = (F.col("conv_id") < F.col("member")) & (F.col("depth") > 0)
+        shared_depth = F.when(is_shared, F.col("depth"))
+        by_member = self.paths.groupBy("member").agg(
+            F.max("depth").alias("n_turns"),
+            F.sum("n_tokens").alias("n_tokens"),
+            F.count(shared_depth).alias("shared_turns"),
+            F.sum(F.when(is_shared, F.col("n_tokens")).otherwise(0)).alias("shared_tokens"),
+            F.max_by("conv_id", shared_depth).alias("shared_with"),
+            F.bool_and(~F.col("is_leaf") | (F.col("conv_id") < F.col("member"))).alias("is_covered"),
+        )
+        return by_member.withColumnRenamed("member", "conv_id")
+
     def end_digests(self) -> DataFrame:
         """`conv_id, depth, ends_sha256` for the nodes where members end: the digest of their ids, joined by commas.
 

@@ -18,11 +18,28 @@ from tests.support.tables import assert_same_rows, rows_of
 SCHEMA = "conv_id long, turn long, role string, text string"
 
 
-def brute_force(rows: list[tuple]) -> list[tuple]:
-    said, members = defaultdict(tuple), defaultdict(list)
+def turns_by_conversation(rows: list[tuple]) -> dict[int, tuple]:
+    said = defaultdict(tuple)
     filled = [(conv, turn is not None, turn or 0, role or "", text or "") for conv, turn, role, text in rows]
     for conv, _, _, *turn in sorted(row for row in filled if row[0] is not None):
         said[conv] += (tuple(turn),)
+    return said
+
+
+def reuse_by_pairs(rows: list[tuple]) -> list[tuple]:
+    said, found = turns_by_conversation(rows), []
+    for conv, turns in said.items():
+        depths, sizes = range(1, len(turns) + 1), [len(text) for _, text in turns]
+        shared = [(n, other) for other in said for n in depths if other < conv and said[other][:n] == turns[:n]]
+        depth, source = max(shared, key=lambda pair: pair[0], default=(0, None))
+        covers = [other for other in said if said[other][: len(turns)] == turns]
+        is_covered = any(other < conv or said[other] != turns for other in covers)
+        found.append((conv, len(turns), sum(sizes), depth, sum(sizes[:depth]), source, is_covered))
+    return found
+
+
+def brute_force(rows: list[tuple]) -> list[tuple]:
+    said, members = turns_by_conversation(rows), defaultdict(list)
     for conv, turns in said.items():
         for depth in range(len(turns) + 1):
             members[turns[:depth]].append(conv)
@@ -72,6 +89,16 @@ def test_tiny_shards_and_spilling_queues_give_the_same_totals(table, as_if_large
     assert_same_rows(trie.nodes, [node[:-1] for node in brute_force(rows)])
 
 
+def test_what_each_conversation_reuses_adds_up_to_the_savings(table):
+    rows = [*branching_conversations(16), (500_000, None, None, None), (500_001, 0, "", "")]
+    trie = PrefixTrie.build(ordered_turns(table(SCHEMA, rows)))
+    reused = trie.reuse().collect()
+    assert_same_rows(reused, reuse_by_pairs(rows))
+    root = trie.nodes.where("depth = 0").first()
+    assert sum(row.shared_tokens for row in reused) == root.saved_tokens > 0
+    assert sum(not row.is_covered for row in reused) == root.n_leaves < len(reused)
+
+
 def test_neither_a_common_opening_nor_a_long_conversation_fills_a_shard(spark):
     common = spark.range(3_000).selectExpr("id div 3 as conv_id", "id % 3 as turn", "string(id * (id % 3)) as text")
     long = spark.range(1_500).selectExpr("-1", "id", "'again'")
