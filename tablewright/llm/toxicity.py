@@ -21,13 +21,15 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewright.errors import InputError
 from tablewright.functions.columns import column
 from tablewright.functions.randomness import DEFAULT_SEED, choice, draw, uniform
-from tablewright.llm.documents import id_and_text
+from tablewright.llm.documents import id_and_text, whole_text
 from tablewright.llm.groups import freeze
 from tablewright.llm.ragged import row_sums
 from tablewright.llm.word_features import WordFeatures
 from tablewright.operators.joins import lookup
+from tablewright.operators.ranking import with_running_total
 from tablewright.runtime.arrays import Batches
 from tablewright.runtime.blocks import PART_SCHEMA, sum_vectors
 from tablewright.runtime.ragged import binary_column, byte_rows, packed_rows, text_slices, unpacked_rows
@@ -122,9 +124,48 @@ class ToxicityModel:
         A null text is empty, and an empty one scores by the intercept. A pattern counts once however often a text
         repeats it. Ids may be null or repeated, other columns are ignored, and an empty table gives no rows.
         """
+        scorer = self._scorer(docs.sparkSession)
+        return id_and_text(docs, key, text).mapInArrow(scorer, "id long, score double").toDF(key, "score")
+
+    def threshold(
+        self,
+        docs: DataFrame,
+        labels: DataFrame,
+        max_false_alarms: float = 0.01,
+        key: str = "doc_id",
+        text: str = "text",
+        label: str = "toxic",
+    ) -> float:
+        """The lowest score from which at most a share of `max_false_alarms` of the clean documents is flagged.
+
+        It is exact over all rows whose id is labelled 0, so those should be ones that `fit` has not seen. Labels are
+        read as there, and equal scores stay on one side. Without a clean document, the threshold flags nothing.
+        """
+        if not 0 <= max_false_alarms < 1:
+            raise InputError("the share of false alarms must be from 0 to below 1")
+        clean_ids = freeze(_known_labels(labels, key, label).where("label = 0").select("id"))
+        clean = self.score(lookup(id_and_text(docs, key, text), clean_ids, "id", "left_semi"), "id")
+        ranked = with_running_total(freeze(clean.groupBy("score").count()), [F.desc("score")], "count")
+        has_to_pass = F.col("before") + F.col("count") > max_false_alarms * F.col("total")
+        highest = ranked.where(has_to_pass).agg(F.coalesce(F.max("score"), F.lit(1.0))).first()[0]
+        return math.nextafter(highest, math.inf)
+
+    def keep_clean(self, docs: DataFrame, threshold: float, text: str = "text") -> DataFrame:
+        """The rows that `score` below the threshold, with all their columns of any name, and without a shuffle."""
+        scorer = self._scorer(docs.sparkSession)
+
+        @F.arrow_udf("double")
+        def toxicity(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            batches = (pa.record_batch({"id": pa.nulls(len(own)), "text": own}) for own in texts)
+            return (batch["score"] for batch in scorer(batches))
+
+        return docs.where(toxicity(whole_text(text)) < threshold)
+
+    def _scorer(self, spark: SparkSession) -> Callable[[Batches], Batches]:
+        """Turns batches of `id, text` into batches of `id, score`."""
         features, intercept = self.features, self.intercept
         # There is at most a weight per bucket, whatever the size of the corpus.
-        shared = docs.sparkSession.sparkContext.broadcast((np.array(self.buckets, np.int32), np.array(self.weights)))
+        shared = spark.sparkContext.broadcast((np.array(self.buckets, np.int32), np.array(self.weights)))
 
         def score_batches(batches: Batches) -> Batches:
             buckets, weights = shared.value
@@ -132,7 +173,7 @@ class ToxicityModel:
                 log_odds = intercept + row_sums(weights[places], bounds)
                 yield pa.record_batch({"id": part["id"], "score": _logistic(log_odds)})
 
-        return id_and_text(docs, key, text).mapInArrow(score_batches, "id long, score double").toDF(key, "score")
+        return score_batches
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the model into a folder."""
@@ -149,12 +190,16 @@ def _logistic(log_odds: np.ndarray | float) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(log_odds / 2)
 
 
+def _known_labels(labels: DataFrame, key: str, label: str) -> DataFrame:
+    known = labels.select(column(key).cast("long").alias("id"), column(label).try_cast("double").alias("label"))
+    return known.dropna().where("label in (0, 1)").groupBy("id").agg(F.max("label").cast("int").alias("label"))
+
+
 def _examples(
     texts: DataFrame, labels: DataFrame, key: str, label: str, limit: int, seed: int
 ) -> tuple[DataFrame, int]:
     """The sampled `label, text`, in shards and in an order that follow the ids alone, and the number of shards."""
-    known = labels.select(column(key).cast("long").alias("id"), column(label).try_cast("double").alias("label"))
-    known = known.dropna().where("label in (0, 1)").groupBy("id").agg(F.max("label").cast("int").alias("label"))
+    known = _known_labels(labels, key, label)
     n_known = known.count()
     chosen = freeze(known.where(uniform("id", seed, "examples") < limit / max(n_known, 1)))
     examples = lookup(texts, chosen, "id", "inner").groupBy("id", "label").agg(F.min("text").alias("text"))

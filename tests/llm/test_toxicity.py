@@ -15,8 +15,9 @@ from tablewright.llm import toxicity
 from tablewright.llm.queries import document_toxicity
 from tablewright.llm.toxicity import USUAL_TOXIC_SHARE, Ftrl, ToxicityModel
 from tablewright.llm.word_features import WordFeatures
-from tests.llm.texts import prose, unreliable
+from tests.llm.texts import prose, unreliable, with_clashing_columns
 from tests.support.frames import auc, read_frame
+from tests.support.plans import physical_plan
 from tests.support.tables import assert_same_rows
 
 DOCS, LABELS = "doc_id long, text string", "doc_id long, toxic int"
@@ -77,6 +78,23 @@ def test_a_skip_gram_is_learned_with_few_weights_and_found_at_the_end_of_a_long_
     assert_same_rows(decisions, [(1, True), (2, False), (3, False), (3, False), (None, True)])
 
 
+def test_a_threshold_flags_no_more_clean_documents_than_allowed_and_filtering_keeps_all_columns(table, monkeypatch):
+    monkeypatch.setattr(toxicity, "SLICE_BYTES", 10)
+    weights = sorted(zip((min(own) for own in buckets_of("turnip", "swede")), (1.0, 3.0)))
+    model = ToxicityModel(WordFeatures(), -2.0, *map(list, zip(*weights)))
+    clean = list(enumerate(["swede", "turnip", "turnip", None, "", *["fine"] * 5]))
+    rows = [*clean, (10, f"{prose(1, 30_000)} swede turnip"), (None, "turnip"), (None, "turnip")]
+    docs = with_clashing_columns(table(DOCS, rows))
+    labels = table(LABELS, [*((doc_id, 0) for doc_id in range(12)), (10, 1), (None, 0)])
+    # Two of the ten clean documents may be flagged, but the second and the third tie.
+    threshold = model.threshold(docs, labels, max_false_alarms=0.2)
+    assert threshold == pytest.approx(1 / (1 + math.e))
+    kept = model.keep_clean(docs, threshold)
+    assert kept.columns == docs.columns and "Exchange" not in physical_plan(kept)
+    assert_same_rows(kept.select("doc_id", "text"), [row for row in rows if "swede" not in (row[1] or "")])
+    assert model.threshold(docs, table(LABELS, [])) > 1 and model.keep_clean(table(DOCS, []), 0.5).isEmpty()
+
+
 def test_without_examples_every_text_scores_the_usual_share(table):
     model = ToxicityModel.fit(table(DOCS, []), table(LABELS, [(1, 1)]), features=FEW_BUCKETS, learner=Ftrl(n_epochs=1))
     assert_same_rows(model.score(table(DOCS, [(1, "any text")])), [(1, USUAL_TOXIC_SHARE)])
