@@ -66,6 +66,11 @@ class TermInputs:
         layout = Layout.fit(train, [], categorical)
         return cls(layout, with_slots(fit_idf(train), layout.width))
 
+    def names(self, text: str) -> DataFrame:
+        """`slot, source_column, feature` for every input, where the terms come from the column `text`."""
+        terms = self.terms.select("slot", F.lit(text), "term")
+        return self.layout.slots.select("slot", "source_column", "feature").union(terms)
+
     def transform(self, df: DataFrame, key: str) -> DataFrame:
         """Add the `features` vector. Null and unseen levels and terms give no entry."""
         weights = lookup(tfidf(df, key, self.terms.drop("slot")), self.terms.drop("idf"), "term", "inner")
