@@ -22,7 +22,7 @@ from tablewright.functions.randomness import DEFAULT_SEED
 from tablewright.llm.documents import id_and_text, keep_decided, seniority
 from tablewright.llm.groups import connected_components, freeze, with_group_totals
 from tablewright.llm.ragged import row_sums
-from tablewright.llm.shingles import bundles_with_frequencies, read_frequencies
+from tablewright.llm.shingles import Shingles, bundles_with_frequencies, passage_frequencies, read_frequencies
 from tablewright.llm.weighted_minhash import WeightedSampler, band_keys, rarest_prefix, weighted_jaccard
 from tablewright.operators.joins import join_skewed, lookup
 from tablewright.operators.reshaping import concat
@@ -44,9 +44,11 @@ ROUNDING = 1e-9
 class Likeness:
     """What makes two documents near copies, and how they are searched for.
 
-    A shingle weighs `count * (1 + ln(documents / documents with it)) ** idf_power`. The textbook power of 1 makes the
-    text of a large group of near copies so light that their few edits keep them apart, so the default damps it. With
-    the default bands, a pair at the threshold shares no bucket with a probability of 0.00005, and at 0.85 of 0.0000004.
+    Each occurrence of a shingle weighs `(1 + ln(documents / documents with it)) ** idf_power`. That alone makes the
+    text of a large group of near copies so light that their few edits keep them apart. So shingles only count as rare
+    in runs of `passage_shingles` or more. A shorter run is an edit, and weighs like the text around it in a group of
+    any size, while a passage of its own still sets a page apart from its template. With the default bands, a pair at
+    the threshold shares no bucket with a probability of 0.00005, and at 0.85 of 0.0000004.
     """
 
     threshold: float = 0.8
@@ -58,6 +60,7 @@ class Likeness:
     bundle_bytes: int = 4 << 20
     tile_shingles: int = 500_000
     crowd: int = 32
+    passage_shingles: int = 16
 
 
 def near_duplicates(
@@ -101,6 +104,12 @@ def drop_near_duplicates(
     return keep_decided(docs, near_duplicates(docs, likeness, key, text), key, text)
 
 
+def _weights(shingles: Shingles, frequencies: np.ndarray, n_docs: int, likeness: Likeness) -> np.ndarray:
+    levelled = passage_frequencies(frequencies[shingles.places], shingles.place_bounds, likeness.passage_shingles)
+    each = (1 + np.log(n_docs / levelled.astype(float))) ** likeness.idf_power
+    return np.bincount(shingles.places, each).astype(np.float32)
+
+
 def _profiles(docs: DataFrame, likeness: Likeness) -> DataFrame:
     """Each document's weights and bands.
 
@@ -111,14 +120,15 @@ def _profiles(docs: DataFrame, likeness: Likeness) -> DataFrame:
 
     def profile(batches: Batches) -> Batches:
         sampler = WeightedSampler(likeness.n_bands * likeness.band_samples, likeness.seed)
-        for bundle, texts, (hashes, counts, bounds), frequencies in read_frequencies(batches, likeness.shingle_words):
-            weights = (counts * (1 + np.log(n_docs / frequencies)) ** likeness.idf_power).astype(np.float32)
+        for bundle, texts, shingles, frequencies in read_frequencies(batches, likeness.shingle_words):
+            hashes, bounds = shingles.hashes, shingles.bounds
+            weights = _weights(shingles, frequencies, n_docs, likeness)
             total, shared = row_sums(weights, bounds), row_sums(weights * (frequencies > 1), bounds)
             linkable = shared >= (likeness.threshold - ROUNDING) * total
             contents, bands, prefixes = [None] * len(texts), {None: None}, {None: None}
             for doc in np.flatnonzero(linkable):
                 own = slice(bounds[doc], bounds[doc + 1])
-                contents[doc] = xxhash.xxh3_128_digest(hashes[own].tobytes() + counts[own].tobytes())
+                contents[doc] = xxhash.xxh3_128_digest(hashes[own].tobytes() + weights[own].tobytes())
                 if contents[doc] not in bands:
                     bands[contents[doc]] = band_keys(sampler.sample(hashes[own], weights[own]), likeness.n_bands)
                     weighted = hashes[own].view(np.int64), weights[own], frequencies[own]

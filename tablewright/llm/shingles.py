@@ -7,12 +7,14 @@ shingle hashes to the tasks that own their ranges, as packed arrays, and gets th
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,11 +31,12 @@ RANGES_PER_TASK = 4
 
 
 class Shingles(NamedTuple):
-    """For each text, as a ragged array: its distinct 64-bit shingle hashes in order, and how often each occurs."""
+    """For each text, as ragged arrays: its distinct 64-bit shingle hashes, sorted, and their `places` as it reads."""
 
     hashes: np.ndarray
-    counts: np.ndarray
     bounds: np.ndarray
+    places: np.ndarray
+    place_bounds: np.ndarray
 
 
 def shingles_of(texts: pa.Array, width: int) -> Shingles:
@@ -51,12 +54,30 @@ def shingles_of(texts: pa.Array, width: int) -> Shingles:
 
     n_shingles = np.maximum(1, n_words - width + 1)
     hashes, bounds = scramble(folded[ranges(starts[:-1], n_shingles)]), bounds_of(n_shingles)
+    order, places = np.empty((2, len(hashes)), np.int64)
     for start, end in zip(bounds[:-1], bounds[1:]):
-        hashes[start:end].sort()
+        order[start:end] = start + hashes[start:end].argsort()
+    hashes = hashes[order]
     is_first = np.zeros(len(hashes) + 1, bool)
     is_first[run_bounds(hashes)] = is_first[bounds] = True
     firsts = np.flatnonzero(is_first)
-    return Shingles(hashes[firsts[:-1]], np.diff(firsts), np.searchsorted(firsts, bounds))
+    places[order] = np.cumsum(is_first[:-1]) - 1
+    return Shingles(hashes[firsts[:-1]], np.searchsorted(firsts, bounds), places, bounds)
+
+
+def passage_frequencies(frequencies: np.ndarray, bounds: np.ndarray, length: int) -> np.ndarray:
+    """Frequencies in reading order, with every dip that is shorter than `length` raised to the level around it.
+
+    A passage of `length` shingles, or a whole shorter text, is as common as its most common shingle. Each shingle gets
+    the frequency of the rarest passage that holds it.
+    """
+    sizes = np.diff(bounds)
+    starts = bounds_of(sizes + length) + length
+    line, own = np.zeros(starts[-1], np.float32), ranges(starts[:-1], sizes)
+    line[own] = frequencies
+    firsts, passages = ranges(starts[:-1], np.maximum(1, sizes - length + 1)), np.full_like(line, np.inf)
+    passages[firsts] = reduce(np.maximum, sliding_window_view(line, length).T)[firsts]
+    return reduce(np.minimum, sliding_window_view(passages, length).T)[own - length + 1]
 
 
 def bundles_with_frequencies(docs: DataFrame, width: int, bundle_bytes: int) -> tuple[DataFrame, int]:

@@ -24,13 +24,18 @@ from tests.support.tables import assert_same_rows
 
 def brute_force(texts: dict[int, str], idf_power: float = 0.5) -> list[tuple]:
     split = {key: re.findall(r"[^\x20\x09-\x0D]+", text.lower()) for key, text in texts.items()}
-    counts = {key: Counter(tuple(own[n : n + 5]) for n in range(max(1, len(own) - 4))) for key, own in split.items()}
-    holders, totals, overlaps = defaultdict(list), Counter(), Counter()
-    for key, own in counts.items():
-        for shingle in own:
+    shingles = {key: [tuple(own[n : n + 5]) for n in range(max(1, len(own) - 4))] for key, own in split.items()}
+    holders, weight_of, totals, overlaps = defaultdict(list), Counter(), Counter(), Counter()
+    for key, own in shingles.items():
+        for shingle in set(own):
             holders[shingle].append(key)
+    for key, own in shingles.items():
+        frequencies = [len(holders[shingle]) for shingle in own]
+        passages = [max(frequencies[n : n + 16]) for n in range(max(1, len(own) - 15))]
+        for n, shingle in enumerate(own):
+            weight_of[key, shingle] += (1 + math.log(len(texts) / min(passages[max(0, n - 15) : n + 1]))) ** idf_power
     for shingle, keys in holders.items():
-        weights = {key: counts[key][shingle] * (1 + math.log(len(texts) / len(keys))) ** idf_power for key in keys}
+        weights = {key: weight_of[key, shingle] for key in keys}
         totals.update(weights)
         overlaps.update({(a, b): min(weights[a], weights[b]) for a, b in combinations(keys, 2)})
     classes = {key: {key} for key in texts}
@@ -56,6 +61,16 @@ def test_crowds_chains_and_links_that_miss_the_leader(table, as_if_large, idf_po
     assert_same_rows(result, brute_force(texts, idf_power))
 
 
+@pytest.mark.parametrize("n_copies", [3, 600])
+def test_edited_copies_join_their_original_in_a_group_of_any_size(table, n_copies):
+    """Four edits leave a Jaccard similarity of at least 0.81 with the original, and twelve leave far less."""
+    original = prose(1, 200)
+    close = [original, *(edited(original, n, 4) for n in range(n_copies))]
+    texts = [*close, *(edited(original, 1_000 + n, 12) for n in range(20))]
+    result = near_duplicates(table(DOCS, enumerate(texts))).select("doc_id", "class_id")
+    assert_same_rows(result, [(n, 0 if n < len(close) else n) for n in range(len(texts))])
+
+
 def test_pages_on_one_template_are_not_verified_pair_by_pair(table, monkeypatch):
     """Each page shares a phrase with one other, too little for a link. Every 50th also has a true near copy."""
     n_pairs, verify = [], near_dedup._links_between_classes
