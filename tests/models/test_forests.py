@@ -8,11 +8,15 @@ import numpy as np
 import pytest
 
 from tablewright.functions.randomness import DEFAULT_SEED, draw
+from tablewright.models import forest as forest_module
 from tablewright.models.elimination import HELD_OUT, eliminate, falling_sizes
 from tablewright.models.forest import DRAW_CHANCES, Forest, ForestParams, ForestPlan, fit_forests
 from tablewright.models.sparse_inputs import IndicatorInputs
 from tablewright.models.trees.binning import BinnedRows
-from tablewright.models.trees.histograms import uniforms
+from tablewright.models.trees.growth import GrowingTree
+from tablewright.models.trees.histograms import CodedRows, Histogram, Rules, uniforms
+from tablewright.models.trees.nodes import SparseRows
+from tablewright.models.trees.subtrees import grow_subtree
 from tests.support.planted import NUMBERS
 from tests.support.trees import exhaustive_tree, sparse_table
 
@@ -88,3 +92,35 @@ def test_elimination_keeps_the_planted_features(planted):
     path = [forest.features for (forest,) in eliminate(rows, [ForestPlan(range(8))], [8, 5, 2])]
     assert path[2] == [NUMBERS.index("x1"), NUMBERS.index("x2")]
     assert not {NUMBERS.index("noise"), NUMBERS.index("constant")} & set(path[1])
+
+
+def test_rows_travel_to_their_subtrees_in_one_record_per_shard(spark, monkeypatch):
+    n_records, by_block = [], forest_module.by_block
+
+    def counting(dealt, *others):
+        n_records.append(dealt.count())
+        return by_block(dealt, *others)
+
+    monkeypatch.setattr(forest_module, "by_block", counting)
+    matrix = np.random.default_rng(0).normal(size=(500, 3))
+    rows = BinnedRows.of(sparse_table(spark, matrix, y=matrix[:, 1]), "id", "y")
+    assert fit_forests(rows, [ForestPlan(range(3))], ForestParams(n_trees=3))[0].strongest(1) == [1]
+    assert n_records == [3 * 2 * rows.n_shards]
+
+
+def test_a_subtree_from_sorted_entries_equals_one_from_a_histogram_per_level():
+    rng, rules = np.random.default_rng(0), Rules(1, (2.0**-20, 2.0**-20), (1, 2))
+    bins = rng.integers(-5, 20, (6_000, 6))
+    labels, (owners, slots) = (bins[:, 0] * bins[:, 1] + rng.normal(size=6_000)).round(), np.nonzero(bins)
+    rows = SparseRows(6_000, owners << 32 | slots, bins[owners, slots].astype(np.int16))
+    statistics = rules.statistics(np.ones(6_000), -2 * labels[:, None], np.full((6_000, 1), 2.0))
+    growing = GrowingTree.start(rules)
+    while len(growing.frontier):
+        nodes = growing.places(growing.tree.leaves(rows))
+        inside = np.flatnonzero(nodes >= 0)
+        histogram = Histogram.of(CodedRows.of(rows).take(inside), nodes[inside], statistics[:, inside])
+        growing = growing.grown(histogram.best_splits(rules))
+    tree = grow_subtree(GrowingTree.start(rules), rows, labels, statistics)
+    splits = [sorted(zip(own.depth, own.slot, own.threshold, own.gain)) for own in (tree, growing.tree)]
+    assert splits[0] == splits[1]
+    np.testing.assert_array_equal(tree.predict(rows), growing.tree.predict(rows))
