@@ -1,7 +1,8 @@
-"""Comparing MLlib's classifiers on the same rows."""
+"""Comparing classifiers on the same rows."""
 
 from __future__ import annotations
 
+import math
 import statistics
 import time
 from collections import Counter
@@ -9,20 +10,34 @@ from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.ml import Estimator
-from pyspark.ml.classification import DecisionTreeClassifier, NaiveBayes, RandomForestClassifier
+from pyspark.ml.classification import NaiveBayes
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.classes import class_index
-from tablewright.functions.randomness import DEFAULT_SEED
+from tablewright.models.deep_trees import classify, input_count
 from tablewright.models.dense_inputs import with_vector
-from tablewright.models.forest_grid import MAX_DEPTH
+from tablewright.models.forest import ForestParams
 from tablewright.operators.validation import check_classes
+from tablewright.runtime.workspace import settle
 
-LEARNERS: dict[str, Callable[[], Estimator]] = {
+
+class FullTrees(NamedTuple):
+    """Trees of unlimited depth. Several draw their rows, and for each split the root of the number of inputs."""
+
+    n_trees: int
+
+    def params(self, n_inputs: int) -> ForestParams:
+        """How they grow on rows with so many inputs."""
+        if self.n_trees == 1:
+            return ForestParams(1, bootstrap=False)
+        return ForestParams(self.n_trees, max_features=math.ceil(math.sqrt(n_inputs)))
+
+
+LEARNERS: dict[str, Callable[[], Estimator | FullTrees]] = {
     "gaussian_naive_bayes": lambda: NaiveBayes(modelType="gaussian"),
-    "decision_tree": lambda: DecisionTreeClassifier(maxDepth=MAX_DEPTH, seed=DEFAULT_SEED),
-    "random_forest": lambda: RandomForestClassifier(numTrees=10, maxDepth=MAX_DEPTH, seed=DEFAULT_SEED),
+    "decision_tree": lambda: FullTrees(n_trees=1),
+    "random_forest": lambda: FullTrees(n_trees=10),
 }
 
 
@@ -37,7 +52,7 @@ class Quality(NamedTuple):
 
 
 class LearnerResult(NamedTuple):
-    """A learner's quality, and the time that it took."""
+    """A learner's quality, and the time that it took. Full trees vote where they grow, which counts as fitting."""
 
     quality: Quality
     fit_seconds: float
@@ -56,6 +71,16 @@ def _fit_classifier(learner: Estimator, train: DataFrame) -> Callable[[DataFrame
     return lambda df: model.transform(with_vector(df)).withColumn("predicted", predicted)
 
 
+def _predictions(learner: Estimator | FullTrees, train: DataFrame, test: DataFrame) -> DataFrame:
+    """Fit a learner, and return `is_test, label, predicted` for the rows of both tables."""
+    if isinstance(learner, FullTrees):
+        predicted = classify(train, [train, test], learner.params(input_count(train)))
+        return settle(predicted).selectExpr("table = 1 as is_test", "label", "int(prediction) as predicted")
+    predict = _fit_classifier(learner, train)
+    train_rows = with_vector(train).select("features", "label", F.lit(False).alias("is_test"))
+    return predict(train_rows.union(with_vector(test).select("features", "label", F.lit(True))))
+
+
 def _accuracy(confusion: Counter) -> float | None:
     n_right = sum(n for (actual, predicted), n in confusion.items() if actual == predicted)
     return n_right / confusion.total() if confusion else None
@@ -70,14 +95,12 @@ def _macro_f_score(confusion: Counter, beta: float) -> float | None:
     return statistics.fmean(scores) if scores else None
 
 
-def try_learner(learner: Estimator, train: DataFrame, test: DataFrame) -> LearnerResult:
+def try_learner(learner: Estimator | FullTrees, train: DataFrame, test: DataFrame) -> LearnerResult:
     """Fit a classifier of `label`, and measure it on its training rows and on the test rows in one pass."""
     started_at = time.perf_counter()
-    predict = _fit_classifier(learner, train)
+    scored = _predictions(learner, train, test)
     fitted_at = time.perf_counter()
 
-    train_rows = with_vector(train).select("features", "label", F.lit(False).alias("is_test"))
-    scored = predict(train_rows.union(with_vector(test).select("features", "label", F.lit(True))))
     on_train, on_test = Counter(), Counter()
     for is_test, actual, predicted, n in scored.groupBy("is_test", "label", "predicted").count().collect():
         (on_test if is_test else on_train)[actual, predicted] = n

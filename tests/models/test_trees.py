@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.linalg import SparseVector
@@ -17,6 +18,7 @@ from tablewright.operators.evaluation import accuracy, mse
 from tablewright.operators.splitting import TEST, TRAIN, in_split
 from tests.support.planted import KINDS, NUMBERS
 from tests.support.tables import assert_same_rows
+from tests.support.trees import sparse_table
 
 
 @pytest.fixture(scope="module")
@@ -68,3 +70,9 @@ def test_learners_cope_with_missing_classes(examples, learner):
 def test_a_metric_picks_by_its_direction():
     scores = {"none": None, "low": 1, "high": 2, "also high": 2}
     assert (MICRO_F_SCORE.best(scores), Metric(mse, larger_is_better=False).best(scores)) == ("high", "low")
+
+
+def test_a_compared_tree_is_never_gathered_and_so_has_no_depth_limit(spark):
+    """Each of 40 flags marks rows of class 1, and a split can set only one flag aside."""
+    rows = sparse_table(spark, np.eye(100)[:, :40], label=(np.arange(100) < 40).astype(int))
+    assert try_learner(LEARNERS["decision_tree"](), rows, rows.where("id < 50")).quality == (100, 50, 1.0, 1.0, 1.0)
