@@ -1,10 +1,13 @@
-"""Cross-validating a grid of random forests, each of them one MLlib fit per fold."""
+"""Cross-validating a grid of random forests.
+
+A forest of limited depth is one MLlib fit per fold. Those of unlimited depth grow with their data, so they are grown in
+tasks, all folds in the same passes, and shapes that differ only in their number of trees share the trees.
+"""
 
 from __future__ import annotations
 
-import itertools
 import statistics
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from typing import NamedTuple
 
 from pyspark.ml.classification import RandomForestClassifier
@@ -12,9 +15,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.randomness import DEFAULT_SEED
+from tablewright.models.deep_trees import binned_classes, classify, input_count
 from tablewright.models.dense_inputs import with_vector
+from tablewright.models.forest import ForestParams, ForestPlan, classify_held_out
 from tablewright.models.tuning import Metric, MetricEvaluator
-from tablewright.runtime.reuse import side_by_side
+from tablewright.runtime.reuse import cached, side_by_side, together
 
 UNLIMITED = 0
 # The deepest tree that MLlib can grow.
@@ -40,6 +45,9 @@ class ForestShape(NamedTuple):
 
 def score_forest(train: DataFrame, held_out: DataFrame, shape: ForestShape, metric: Metric) -> float | None:
     """A forest's held-out score, on rows of `inputs` and a class index `label`."""
+    if shape.max_depth == UNLIMITED:
+        params = ForestParams(shape.n_trees, max_features=shape.max_features)
+        return MetricEvaluator(metric).evaluate(classify(train, [held_out], params))
     # A copy leaves the training summary behind, which would otherwise be sent along to every task.
     forest = shape.learner().fit(with_vector(train).select("features", "label")).copy()
     return MetricEvaluator(metric).evaluate(forest.transform(with_vector(held_out)))
@@ -55,8 +63,31 @@ def cross_validate_forests(
         is_held_out = F.col("fold") == fold
         return score_forest(rows.where(~is_held_out), rows.where(is_held_out), shape, metric)
 
-    fits, fold_scores = list(itertools.product(grid, range(n_folds))), {shape: [] for shape in grid}
-    for (shape, _), score in zip(fits, side_by_side(rows.sparkSession, run, fits)):
+    deep = {shape for shape in grid if shape.max_depth == UNLIMITED}
+    fits = [(shape, fold) for shape in grid if shape not in deep for fold in range(n_folds)]
+    of_limited, of_deep = together(
+        rows.sparkSession,
+        lambda: dict(zip(fits, side_by_side(rows.sparkSession, run, fits))),
+        lambda: _deep_scores(rows, n_folds, deep, metric) if deep else {},
+    )
+    fold_scores = {shape: [] for shape in grid}
+    for (shape, _), score in (of_limited | of_deep).items():
         if score is not None:
             fold_scores[shape].append(score)
     return {shape: statistics.fmean(scores) if scores else None for shape, scores in fold_scores.items()}
+
+
+def _deep_scores(
+    rows: DataFrame, n_folds: int, shapes: Collection[ForestShape], metric: Metric
+) -> dict[tuple[ForestShape, int], float | None]:
+    """The scores of forests of unlimited depth, by shape and fold."""
+    binned, features, folds, scores = binned_classes(rows, "fold"), range(input_count(rows)), range(n_folds), {}
+    plans = [ForestPlan(features, [other for other in folds if other != fold], [fold]) for fold in folds]
+    with cached(binned.shards):
+        for max_features in {shape.max_features for shape in shapes}:
+            by_size = {shape.n_trees: shape for shape in shapes if shape.max_features == max_features}
+            params = ForestParams(max(by_size), max_features=max_features)
+            predicted = classify_held_out(binned, plans, params, list(by_size)).groupBy("n_trees", "forest")
+            measured = predicted.agg(metric.aggregate(F.col("label"), F.col("prediction")))
+            scores |= {(by_size[n_trees], fold): score for n_trees, fold, score in measured.collect()}
+    return scores
