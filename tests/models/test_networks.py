@@ -97,6 +97,25 @@ def test_averaging_in_stages_and_in_waves_gives_the_same_weights(planted, space,
     np.testing.assert_allclose(brief_weights(planted, space, 2), at_once, atol=1e-5)
 
 
+def test_large_networks_reach_the_same_weights_without_collecting_any_update(planted, space, monkeypatch):
+    candidates = [Candidate(BRIEF), Candidate(replace(BRIEF, epochs_per_sync=3, max_epochs=8, patience=2))]
+    received, collect = [], type(planted).toArrow
+
+    def counting(df):
+        received.append(collect(df))
+        return received[-1]
+
+    with network_trainer(planted, "id", "y", space) as trainer:
+        expected = trainer.fit(candidates)
+        monkeypatch.setattr(trainer_module, "MAX_TRAVELLING_BYTES", 0)
+        monkeypatch.setattr(type(planted), "toArrow", counting)
+        stored = trainer.fit(candidates)
+    for one, other in zip(stored, expected):
+        np.testing.assert_array_equal(one.network.weights, other.network.weights)
+        assert one.history == other.history
+    assert sum(table.nbytes for table in received) < 1.1 * sum(fitted.network.weights.nbytes for fitted in stored)
+
+
 def test_class_weights_raise_the_recall_of_rare_classes(planted, space):
     with network_trainer(planted, "id", "kind", space, KINDS) as trainer:
         fitted = trainer.fit(
