@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from types import SimpleNamespace
 
+import numpy as np
 import pytest
 
 from tablewright.errors import InputError, LimitError
+from tablewright.runtime import sparse_matrix
 from tablewright.runtime.reuse import cached, side_by_side
 from tablewright.runtime.sizing import MAX_SHARD_ROWS, collect_bounded, shard_count, spread
 from tablewright.runtime.workspace import output_folder, shared_folder
@@ -46,3 +48,22 @@ def test_side_by_side_keeps_order_and_raises_errors(spark):
     assert side_by_side(spark, lambda n: spark.range(n).count(), [3, 1, 2]) == [3, 1, 2]
     with pytest.raises(ZeroDivisionError):
         side_by_side(spark, lambda n: 1 / n, [1, 0])
+
+
+def test_the_tiles_of_a_task_share_their_vectors_and_return_one_sum(spark, monkeypatch):
+    n_cores, n_parts, add_up = spark.sparkContext.defaultParallelism, [], sparse_matrix.sum_vectors
+
+    def counting(parts, *others):
+        n_parts.append(parts.count())
+        return add_up(parts, *others)
+
+    def product(tile, own):
+        return tile.column_ids, tile.transposed().times(tile.times(own))
+
+    monkeypatch.setattr(sparse_matrix, "sum_vectors", counting)
+    monkeypatch.setattr(sparse_matrix, "MAX_TILE_ENTRIES", 100)
+    entries = spark.range(400 * n_cores).selectExpr("id div 5 as row", "id % 5 as id", "1d as value")
+    vectors = sparse_matrix.random_vectors(spark.range(5).selectExpr("id", "double(id) as first"), 2, seed=1)
+    sums = sparse_matrix.SparseMatrix.of(entries, 400 * n_cores, entries.row).sum_products(vectors, 2, product)
+    assert [np.frombuffer(row.vector)[0] for row in sums.collect()] == [800 * n_cores] * 5
+    assert n_parts == [5 * n_cores]
