@@ -6,8 +6,9 @@ import itertools
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from tablewright.operators import tokens
+from tablewright.operators import corpus, tokens
 from tablewright.operators.word_vectors import context_counts, word_vectors
 from tests.support.plans import physical_plan
 from tests.support.tables import assert_same_rows
@@ -88,3 +89,11 @@ def test_words_used_alike_get_similar_vectors(table):
     assert {row.term: row.n_occurrences for row in found if row.term in ("alone", "in")} == {"alone": 1, "in": 27}
     assert all(vector.shape == (100,) and np.linalg.norm(vector) == pytest.approx(1) for vector in vectors.values())
     assert vectors["minor"] @ vectors["small"] > 0.9 > 0.5 > vectors["minor"] @ vectors["kitchen"]
+
+
+def test_a_task_weighs_a_bounded_number_of_words(spark, table, monkeypatch):
+    monkeypatch.setattr(corpus, "WORDS_PER_TASK", 400)
+    documents = spark.range(2_000).selectExpr("id", "array('a', 'b', 'c', 'd') as words")
+    weights = corpus.tfidf(documents, "id", table("term string, idf double", [(term, 3.0) for term in "abcd"]))
+    rows = weights.withColumn("task", F.spark_partition_id()).toPandas()
+    assert len(rows) == 8_000 and set(rows.weight) == {0.5} and rows.task.value_counts().max() < 600
