@@ -20,7 +20,7 @@ from tablewright.llm.bundles import numbered_slices
 from tablewright.llm.documents import id_and_text
 from tablewright.llm.groups import freeze, store
 from tablewright.llm.packing_plan import SLOT_SCHEMA, plan_slots
-from tablewright.llm.token_ids import ID_TYPE, Encoder
+from tablewright.llm.token_ids import ID_TYPE, Encoder, KnownWords
 from tablewright.operators.joins import lookup
 from tablewright.runtime.arrays import Batches
 from tablewright.runtime.ragged import binary_column, bounds_of, byte_rows, ranges
@@ -53,11 +53,12 @@ def pack_documents(
     Other columns are ignored, whatever their names.
     """
     spark = docs.sparkSession
-    # A Python worker reads a broadcast once, so all its tasks fill and use the same dictionary of known words.
+    # A Python worker reads a broadcast once, so all its tasks fill and use the same known words.
     tokenizer = spark.sparkContext.broadcast((Path(tokenizer_path).read_text(encoding="utf-8"), {}))
 
     def cut(batches: Batches) -> Batches:
-        return _pieces(batches, Encoder(*tokenizer.value), end_id, window)
+        definition, kept = tokenizer.value
+        return _pieces(batches, Encoder(definition, kept.setdefault("words", KnownWords())), end_id, window)
 
     pieces = store(id_and_text(docs, key, text).mapInArrow(cut, PIECE_SCHEMA), "tokens")
     tokenizer.destroy()

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Sequence
-from itertools import chain, islice
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -18,12 +18,38 @@ ID_TYPE = np.dtype("<u4")
 REMEMBERED_WORDS = 600_000
 # A call into the tokenizer costs about as much as a word, so new words are passed in lines of this many.
 WORDS_PER_LINE = 128
+# The tokenizer's results are many times the size of their ids, so it gets no more words than this in one call.
+WORDS_AT_ONCE = 8_192
 # Most words are Latin letters, perhaps before one mark. A tokenizer that marks word ends marks the end of either part.
 PLAIN_WORD = "^[A-Za-zÀ-ÖØ-öø-ÿ]+[.,!?]?$"
 # A text that comes out differently word by word if white space leaves any trace in the tokens.
 PROBE = " It's one,  Two\tand\nthree 12 345.\r\n( ) é \N{COMBINING ACUTE ACCENT}x\x0b\x0cend "
 
 
+class KnownWords:
+    """The ids of up to `REMEMBERED_WORDS` words, as two columns, which take a fraction of a dictionary's memory."""
+
+    def __init__(self) -> None:
+        self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.binary())
+
+    def __len__(self) -> int:
+        return len(self._words)
+
+    def ids_of(self, words: pa.Array) -> pa.Array:
+        """The ids of each of some distinct words, or null for a new one."""
+        asked, places = pc.index_in(self._words, words), np.full(len(words), -1)
+        places[asked.drop_null().to_numpy()] = pc.indices_nonzero(asked.is_valid()).to_numpy()
+        return self._ids.take(pa.array(places, mask=places < 0))
+
+    def add(self, words: pa.Array, ids: pa.Array) -> None:
+        """Remember new words. The frequent ones come first, so there is little use in making room for later ones."""
+        if room := REMEMBERED_WORDS - len(self):
+            self._words, self._ids = (
+                pa.concat_arrays([self._words, words[:room].cast(pa.string())]),
+                pa.concat_arrays([self._ids, ids[:room]]),
+            )
+
+
 class Encoder:
     """A tokenizer without special tokens, truncation or padding, for use within one task.
 
@@ -31,13 +57,13 @@ class Encoder:
     `known` remembers them, and may be handed on from task to task.
     """
 
-    def __init__(self, definition: str, known: dict[str, bytes] | None = None):
+    def __init__(self, definition: str, known: KnownWords | None = None):
         # Spark already runs a task on every core.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known = {} if known is None else known
+        self._known = KnownWords() if known is None else known
         whole, *words = self._encode_texts([PROBE, *PROBE.split()]).to_pylist()
         self._drops_spaces = whole == b"".join(words)
         suffix, ids = getattr(self._tokenizer.model, "end_of_word_suffix", None), self._tokenizer.get_vocab()
@@ -49,13 +75,13 @@ class Encoder:
         if not self._drops_spaces:
             return self._encode_texts(texts.to_pylist())
         dictionary, codes, bounds = distinct_words(texts)
-        words = dictionary.to_numpy(zero_copy_only=False)
-        ids = pa.array(map(self._known.get, words), pa.binary(), size=len(words))
-        new = words[ids.is_null().to_numpy(zero_copy_only=False)]
-        encoded = self._encode_words(new)
-        # The frequent words come first, so there is little use in making room for later ones.
-        if room := REMEMBERED_WORDS - len(self._known):
-            self._known.update(islice(zip(new, encoded.to_numpy(zero_copy_only=False)), max(0, room)))
+        ids = self._known.ids_of(dictionary)
+        new = dictionary.filter(ids.is_null())
+        # Arrow would keep the memory that splitting the texts took, and the tokenizer cannot use that.
+        pa.default_memory_pool().release_unused()
+        parts = (new[first : first + WORDS_AT_ONCE] for first in range(0, len(new) or 1, WORDS_AT_ONCE))
+        encoded = pa.concat_arrays([self._encode_words(part.to_numpy(zero_copy_only=False)) for part in parts])
+        self._known.add(new, encoded)
         return pc.binary_join(list_column(pc.replace_with_mask(ids, ids.is_null(), encoded).take(codes), bounds), b"")
 
     def _encode_texts(self, texts: Sequence[str]) -> pa.Array:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -112,3 +113,16 @@ def test_least_squares_meets_the_conditions_of_an_optimum():
     gradient = matrix.T @ (target - matrix @ solution)
     assert solution.min() >= 0 and gradient.max() < 1e-6 and abs(gradient @ solution) < 1e-6
     assert list(combinations(5, 3, 5)) == [(5,), (4, 1), (3, 2), (3, 1, 1), (2, 2, 1)]
+
+
+def test_remembered_words_take_little_more_than_their_letters_and_ids(tokenizer):
+    encoder, text = Encoder(tokenizer.to_str()), prose(1, 30_000)
+    encoder.encode(pa.array([prose(2, 10)]))
+    in_arrow = pa.total_allocated_bytes()
+    tracemalloc.start()
+    encoder.encode(pa.array([text]))
+    held = tracemalloc.get_traced_memory()[0] + pa.total_allocated_bytes() - in_arrow
+    tracemalloc.stop()
+    assert held < 50 * len(set(text.split()))
+    again = np.frombuffer(encoder.encode(pa.array([text]))[0].as_py(), "<u4")
+    assert again.tolist() == tokenizer.encode(text, add_special_tokens=False).ids
