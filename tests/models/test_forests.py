@@ -124,3 +124,14 @@ def test_a_subtree_from_sorted_entries_equals_one_from_a_histogram_per_level():
     splits = [sorted(zip(own.depth, own.slot, own.threshold, own.gain)) for own in (tree, growing.tree)]
     assert splits[0] == splits[1]
     np.testing.assert_array_equal(tree.predict(rows), growing.tree.predict(rows))
+
+
+def test_the_exact_gain_is_worked_out_only_for_cuts_that_can_win(monkeypatch):
+    rng, rules = np.random.default_rng(0), Rules(1, (2.0**-20, 2.0**-20), (1, 2))
+    bins, widths, newton = rng.integers(-30, 30, (2_000, 8)), [], Rules.newton
+    labels, (owners, slots) = (bins[:, 5] > -7) + 0.1 * rng.normal(size=2_000), np.nonzero(bins)
+    rows = CodedRows.of(SparseRows(2_000, owners << 32 | slots, bins[owners, slots]))
+    statistics = rules.statistics(np.ones(2_000), -2 * labels[:, None], np.full((2_000, 1), 2.0))
+    monkeypatch.setattr(Rules, "newton", lambda own, sums: widths.append(sums.shape[1]) or newton(own, sums))
+    splits = Histogram.of(rows, np.zeros(2_000, int), statistics).best_splits(rules)
+    assert (*splits.slot, *splits.threshold) == (5, -7) and max(widths) < 5
