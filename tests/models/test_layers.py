@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from tablewright.errors import InputError
+from tablewright.models import layers as layers_module
 from tablewright.models.inputs import Inputs
 from tablewright.models.layers import ACTIVATIONS, LEARNING_RATES, Examples, Layers, NetworkParams, descend, softmax
 from tablewright.models.trainer import EarlyStopping
@@ -87,3 +88,24 @@ def test_training_ends_exactly_at_the_last_loss(losses, settings, best):
 def test_unusable_settings_are_refused(settings):
     with pytest.raises(InputError):
         NetworkParams(**settings)
+
+
+@pytest.mark.parametrize("optimizer", LEARNING_RATES)
+@pytest.mark.parametrize("hidden, dropout", [([8, 4], [0.3, 0.5]), ([5, 4], [0.0, 0.2])])
+def test_few_levels_are_trained_without_sorting_and_to_the_same_weights(monkeypatch, optimizer, hidden, dropout):
+    rng, sizes = np.random.default_rng(0), [2, *hidden, 1]
+    inputs = Inputs(rng.normal(size=(203, 2)).astype(np.float32), rng.integers(30, size=(203, 3)))
+    examples = Examples(inputs, (inputs.ids[:, :1] % 2).astype(np.float32), np.ones(203, np.float32))
+    params = NetworkParams(hidden, dropout, optimizer=optimizer, batch_size=16, l2=0.001)
+
+    def trained() -> np.ndarray:
+        state = Layers.initial_weights(sizes, 3, 30, seed=0) * np.float32([[1], [0], [0]])
+        descend(state, sizes, params, examples, range(2), np.random.default_rng(1))
+        return state
+
+    with monkeypatch.context() as unsorted:
+        unsorted.setattr(np, "unique", None)
+        at_once = trained()
+    monkeypatch.setattr(layers_module, "MAX_SUMMED_ROWS_PER_ID", 0)
+    monkeypatch.setattr(layers_module, "DRAWN_AT_ONCE", 1)
+    np.testing.assert_array_equal(trained(), at_once)
