@@ -1,14 +1,14 @@
-"""Matching hand-typed values against a whole table of targets, without comparing all pairs and without losing any.
+"""Matching hand-typed values against a whole table of targets, without scoring all pairs and without losing any.
 
 Two values score above a cutoff only if they share a token, or if their sorted tokens have a long common subsequence.
-Most neighbours in such a subsequence also lie close together in both texts. So the texts are joined on their pairs of
-nearby characters, and just those with enough pairs in common are scored.
+The first kind is found by a join. For the second, an index of characters prunes next to nothing, so texts of suitable
+lengths meet in tiles of bounded size, where a pair costs a few bit operations per character and is never a row.
 """
 
 from __future__ import annotations
 
-import math
-
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,9 +19,14 @@ from tablewright.operators.cleaning import FUZZY_CUTOFF
 from tablewright.operators.joins import lookup
 from tablewright.operators.ranking import top_k
 from tablewright.operators.reshaping import project
+from tablewright.runtime.arrays import Batches
+from tablewright.runtime.ragged import each_row
 from tablewright.runtime.sizing import task_count
 from tablewright.runtime.workspace import settle
 
+# Each side of a tile has about so many texts at most, all of one length.
+TEXTS_PER_SIDE = 512
+
 
 def match_targets(
     df: DataFrame, value: ColumnOrName, key: str, targets: DataFrame, cutoff: int = FUZZY_CUTOFF, limit: int = 500
@@ -58,17 +63,12 @@ def with_best_target(df: DataFrame, value: ColumnOrName, matches: DataFrame, nam
 
 
 def candidate_pairs(spellings: DataFrame, targets: DataFrame, cutoff: int) -> DataFrame:
-    """The pairs of two one-column tables of sorted, space-joined tokens that could score above the cutoff.
-
-    Pad both texts with an end mark on each side. A common subsequence of c characters then has c + 1 steps, which skip
-    all other characters between them. Give a step `reach` points, less one per character that it skips in either text.
-    So the texts' equal character pairs must earn at least (c + 1) * reach - (their lengths - 2 c) points.
-    """
+    """The pairs of two one-column tables of sorted, space-joined tokens that could score above the cutoff."""
     if not 0 <= cutoff <= 100:
         raise InputError("the cutoff must be from 0 to 100")
-    names, reach = [*spellings.columns, *targets.columns], max(1, math.ceil(400 / (2 * cutoff + 1)) - 2)
+    names, n_tasks = [*spellings.columns, *targets.columns], task_count(spellings.sparkSession)
     spellings, targets = (
-        side.toDF(name).where(F.col(name) != "").repartition(task_count(side.sparkSession), name).distinct()
+        settle(side.toDF(name).where(F.col(name) != "").repartition(n_tasks, name).distinct())
         for side, name in ((spellings, "a"), (targets, "b"))
     )
     a_tokens, b_tokens = (side.withColumn("token", F.explode(F.split(side[0], " "))) for side in (spellings, targets))
@@ -76,24 +76,45 @@ def candidate_pairs(spellings: DataFrame, targets: DataFrame, cutoff: int) -> Da
 
     lengths = F.col("a_length") + F.col("b_length")
     common = whole_quotient(lengths.cast("long") * (2 * cutoff + 1) + 399, 400)
-    a_slack, b_slack = F.col("a_length") - common, F.col("b_length") - common
-    steps = lookup(_character_pairs(spellings, reach), settle(_character_pairs(targets, reach)), "pair", "inner").where(
-        (F.col("a_skip") + F.col("b_skip") < reach)
-        & (F.greatest(F.col("a_first") - F.col("b_last"), F.lit(0)) <= a_slack)
-        & (F.greatest(F.col("b_first") - F.col("a_last"), F.lit(0)) <= b_slack)
-    )
-    points = F.sum(F.least("a_count", "b_count") * (reach - F.col("a_skip") - F.col("b_skip"))).alias("points")
-    earned = steps.groupBy("a", "b", "a_length", "b_length").agg(points)
-    similar = earned.where(F.col("points") >= (common + 1) * reach - (lengths - 2 * common)).select("a", "b")
-    return similar.union(sharing).repartition(task_count(similar.sparkSession), "a", "b").distinct().toDF(*names)
+    a_sides, b_sides = _tile_sides(spellings), _tile_sides(targets)
+    longest = targets.agg(F.max(F.length("b"))).first()[0] or 1
+    reach = F.least(whole_quotient(F.col("a_length") * 400, 2 * cutoff + 1), F.lit(longest))
+    tiles = a_sides.withColumn("b_length", F.explode(F.sequence(F.lit(1), reach))).join(b_sides, "b_length")
+    tiles = tiles.where(common <= F.least("a_length", "b_length")).select("a", "b", common.alias("common"))
+    similar = tiles.repartition(n_tasks).mapInArrow(_similar_pairs, "a string, b string")
+    return similar.union(sharing).repartition(n_tasks, "a", "b").distinct().toDF(*names)
 
 
-def _character_pairs(texts: DataFrame, reach: int) -> DataFrame:
-    """For each text, `pair` and number of characters skipped: how often it occurs, and its first and last place."""
+def _tile_sides(texts: DataFrame) -> DataFrame:
+    """The texts as lists of bounded size, each with the length of its texts."""
     (side,) = texts.columns
-    padded = texts.withColumn("all", F.split(F.concat(F.lit("^"), side, F.lit("$")), ""))
-    firsts = padded.select("*", F.posexplode("all").alias("place", "one"))
-    following = F.posexplode(F.slice("all", F.col("place") + 2, reach)).alias(f"{side}_skip", "other")
-    figures = {"count": F.count("*"), "first": F.min("place"), "last": F.max("place"), "length": F.length(side)}
-    grouped = firsts.select("*", following).groupBy(side, F.concat("one", "other").alias("pair"), f"{side}_skip")
-    return grouped.agg(*(figure.alias(f"{side}_{name}") for name, figure in figures.items()))
+    length = f"{side}_length"
+    measured = texts.withColumn(length, F.length(side).cast("long"))
+    sizes = measured.groupBy(length).agg(F.ceil(F.count("*") / TEXTS_PER_SIDE).alias("n_lists"))
+    grouped = measured.join(F.broadcast(sizes), length).groupBy(length, F.pmod(F.xxhash64(side), "n_lists"))
+    return grouped.agg(F.collect_list(side).alias(side)).select(length, side)
+
+
+def _similar_pairs(tiles: Batches) -> Batches:
+    """The pairs of each tile that have a subsequence of `common` characters in common."""
+    for tile in each_row(tiles):
+        a, b = tile["a"].values, tile["b"].values
+        rows, columns = np.nonzero(_common_lengths(_characters(a), _characters(b)) >= tile["common"].as_py())
+        yield pa.record_batch({"a": a.take(rows), "b": b.take(columns)})
+
+
+def _characters(texts: pa.Array) -> np.ndarray:
+    return np.frombuffer("".join(texts.to_pylist()).encode("utf-32-le"), np.uint32).reshape(len(texts), -1)
+
+
+def _common_lengths(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The longest common subsequence of each row of `a` and each of `b`, by bit vectors (Crochemore et al., 2001)."""
+    all_bits, letters = (1 << b.shape[1]) - 1, np.union1d(a, b)
+    positions = np.zeros((len(letters), len(b)), np.min_scalar_type(all_bits))
+    for place, characters in enumerate(letters.searchsorted(b.T)):
+        positions[characters, np.arange(len(b))] |= 1 << place
+    unmatched = np.full((len(a), len(b)), all_bits, positions.dtype)
+    for characters in letters.searchsorted(a.T):
+        hits = unmatched & positions.take(characters, 0)
+        unmatched = (unmatched + hits | unmatched - hits) & all_bits
+    return b.shape[1] - np.bitwise_count(unmatched)

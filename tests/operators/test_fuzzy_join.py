@@ -7,6 +7,7 @@ from collections import Counter
 
 import pytest
 
+from tablewright.operators import fuzzy_join
 from tablewright.operators.fuzzy_join import candidate_pairs, match_targets
 from tablewright.plans.claims.preparation import claim_city_fuzzy_match
 from tablewright.sources.store import load_table
@@ -57,3 +58,13 @@ def test_cities_get_their_best_frequent_city(spark, tiny_data, out):
     written = load_table(spark, f"{out}/matched").select("claim_id", "city_target")
     assert len(best) > 20
     assert_same_rows(written, [(claim, best.get(city, "Other")) for claim, city in zip(claims.claim_id, cities)])
+
+
+def test_of_words_from_few_letters_exactly_the_matches_are_scored(table, monkeypatch):
+    monkeypatch.setattr(fuzzy_join, "TEXTS_PER_SIDE", 4, raising=False)
+    rng = random.Random(0)
+    words = ["".join(rng.choices("abcd", k=rng.choice([8, 9, 16, 17, 32, 33, 64, 65]))) for _ in range(120)]
+    matches = {(a, b) for a in words[:70] for b in words[70:] if expected_score(a, b) > 60}
+    candidates = candidate_pairs(table("a string", zip(words[:70])), table("b string", zip(words[70:])), 60)
+    assert len(matches) > 100
+    assert_same_rows(candidates, sorted(matches))
