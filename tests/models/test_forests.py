@@ -135,3 +135,21 @@ def test_the_exact_gain_is_worked_out_only_for_cuts_that_can_win(monkeypatch):
     monkeypatch.setattr(Rules, "newton", lambda own, sums: widths.append(sums.shape[1]) or newton(own, sums))
     splits = Histogram.of(rows, np.zeros(2_000, int), statistics).best_splits(rules)
     assert (*splits.slot, *splits.threshold) == (5, -7) and max(widths) < 5
+
+
+@pytest.mark.parametrize("n_classes", [None, 3])
+def test_an_elimination_regrows_only_what_it_must_and_equals_fresh_fits(spark, monkeypatch, n_classes):
+    rng = np.random.default_rng(3)
+    matrix = rng.normal(size=(900, 12)).round(1) * (rng.random((900, 12)) < 0.6)
+    amounts = 5 * matrix[:, 0] + matrix[:, 1] * matrix[:, 2] + rng.normal(size=900)
+    labels = np.digitize(amounts, [-1, 1]) if n_classes else amounts
+    table = sparse_table(spark, matrix, y=labels, part=np.where(np.arange(900) < 700, 0, HELD_OUT))
+    rows, params = BinnedRows.of(table, "id", "y", n_classes, part="part"), ForestParams(n_trees=2)
+    n_grown, grow_tops = [], forest_module._grow_tops
+    monkeypatch.setattr(forest_module, "_grow_tops", lambda *given: n_grown.append(len(given[1])) or grow_tops(*given))
+    path = [own for (own,) in eliminate(rows, [ForestPlan(range(12), test_on=[HELD_OUT])], [12, 11, 9], params)]
+    assert n_grown == [2, 0, 0]
+    plans = [ForestPlan(own.features, test_on=[HELD_OUT]) for own in path]
+    for regrown, fresh in zip(path, fit_forests(rows, plans, params)):
+        assert regrown.importances == pytest.approx(fresh.importances, abs=1e-12)
+        assert regrown.mse == pytest.approx(fresh.mse, rel=1e-12)
