@@ -198,3 +198,12 @@ def test_extreme_values_are_read_as_they_are(spark, table, planted, fits, out):
 def test_nothing_to_train_on(planted, space):
     with network_trainer(planted.where(~in_split(TRAIN)), "id", "y", space) as trainer, pytest.raises(InputError):
         trainer.fit([Candidate(BRIEF)])
+
+
+def test_no_epochs_are_trained_after_those_that_end_a_stalled_fit(planted, space, monkeypatch):
+    trained, average = [], shards.average
+    monkeypatch.setattr(shards, "average", lambda *given: trained.extend(given[2].epochs) or average(*given))
+    stalled = replace(PARAMS, learning_rate=1e-30, epochs_per_sync=3, patience=5)
+    with network_trainer(planted, "id", "y", space) as trainer:
+        (fitted,) = trainer.fit([Candidate(stalled)])
+    assert [epoch.number for epoch in fitted.history] == [1, 2, 3, 4, 5, 6] and len(trained) == 6
