@@ -28,7 +28,8 @@ from tablewright.runtime.workspace import settle
 
 # The contexts of a word are dealt over as many tiles as it takes to leave each about this many.
 CONTEXTS_PER_TILE = 20_000
-PAIRS_PER_BLOCK = 50_000
+# The pairs of a block share one copy of the vectors that they need, and are scored so many at a time.
+PAIRS_PER_BLOCK, PAIRS_AT_ONCE = 250_000, 10_000
 
 
 def word_pairs(documents: DataFrame, window: int = 5) -> DataFrame:
@@ -115,16 +116,19 @@ def score_pairs(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
     carried = pairs.drop("term", "context").schema
 
     def score(rows: pa.Table, known: pa.Table) -> pa.Table:
-        size = len(known["embedding"][0])
-        sides = [
-            as_matrix(known[vector].combine_chunks(), size)[pc.index_in(rows[side], known["term"]).to_numpy()]
-            for side, vector in (("term", "embedding"), ("context", "context_embedding"))
-        ]
-        return rows.select(carried.names).append_column("score", pa.array(np.einsum("ij,ij->i", *sides)))
+        sides, size = [], len(known["vector"][0])
+        for side, name in enumerate(("term", "context")):
+            own = known.filter(pc.field("side") == side)
+            sides.append((own["vector"].combine_chunks(), pc.index_in(rows[name], own["term"]).to_numpy()))
+        scores = np.empty(len(rows))
+        for start in range(0, len(rows), PAIRS_AT_ONCE):
+            some = slice(start, start + PAIRS_AT_ONCE)
+            scores[some] = np.einsum("ij,ij->i", *(as_matrix(own.take(places[some]), size) for own, places in sides))
+        return rows.select(carried.names).append_column("score", pa.array(scores))
 
     blocks = in_blocks(pairs, PAIRS_PER_BLOCK)
-    needs = blocks.select(BLOCK, F.explode(F.array("term", "context")).alias("term")).distinct()
-    known = vectors.select("term", "embedding", "context_embedding")
+    needs = blocks.select(BLOCK, F.posexplode(F.array("term", "context")).alias("side", "term")).distinct()
+    known = vectors.select("term", F.posexplode(F.array("embedding", "context_embedding")).alias("side", "vector"))
     return apply_to_blocks(blocks, needs, known, score, f"{carried.toNullable().toDDL()}, score double")
 
 

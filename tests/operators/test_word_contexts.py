@@ -71,3 +71,16 @@ def test_later_contexts_rank_above_false_ones_and_better_than_by_a_random_projec
     assert np.stack(result.embedding).shape[1] == 100
     assert result.test_auc.to_numpy() == pytest.approx(trained, abs=0.005)
     assert trained > max(0.62, held_out_auc(projected.embedding, projected.embedding) + 0.03)
+
+
+def test_a_word_sends_only_the_vector_of_the_side_that_it_stands_on(table, monkeypatch):
+    asked, apply_to_blocks = [], word_contexts.apply_to_blocks
+    monkeypatch.setattr(word_contexts, "apply_to_blocks", lambda *own: asked.append(own[1:3]) or apply_to_blocks(*own))
+    monkeypatch.setattr(word_contexts, "PAIRS_AT_ONCE", 2, raising=False)
+    schema = "term string, embedding array<float>, context_embedding array<float>"
+    vectors = table(schema, [("a", [1.0, 2.0], [3.0, 4.0]), ("b", [5.0, 6.0], [7.0, 8.0])])
+    pairs = table("id int, term string, context string", [(1, "a", "b"), (2, "a", "b"), (3, "a", "a")]).coalesce(1)
+    assert_same_rows(word_contexts.score_pairs(pairs, vectors), [(1, 23.0), (2, 23.0), (3, 11.0)])
+    ((needs, known),) = asked
+    sent = needs.join(known, needs.drop("block").columns).collect()
+    assert sorted(value for row in sent for value in row if isinstance(value, list)) == [[1, 2], [3, 4], [7, 8]]
