@@ -153,3 +153,16 @@ def test_an_elimination_regrows_only_what_it_must_and_equals_fresh_fits(spark, m
     for regrown, fresh in zip(path, fit_forests(rows, plans, params)):
         assert regrown.importances == pytest.approx(fresh.importances, abs=1e-12)
         assert regrown.mse == pytest.approx(fresh.mse, rel=1e-12)
+
+
+def test_kept_trees_ask_for_just_the_rows_below_dropped_features(spark, monkeypatch):
+    rng, n_asked, with_requests = np.random.default_rng(5), [], BinnedRows.with_requests
+    matrix = rng.normal(size=(400, 6)).round(1) * (rng.random((400, 6)) < [1, 1, 1, 1, 0.1, 0.1])
+    amounts, parts = matrix[:, :4].sum(axis=1) + rng.normal(size=400), np.where(np.arange(400) < 390, 0, HELD_OUT)
+    rows = BinnedRows.of(sparse_table(spark, matrix, y=amounts, part=parts), "id", "y", part="part")
+    monkeypatch.setattr(BinnedRows, "with_requests", lambda *own: n_asked.append(own[1].count()) or with_requests(*own))
+    plan, params = ForestPlan(range(6), test_on=[HELD_OUT]), ForestParams(2, task_entries=500)
+    *_, (last,) = eliminate(rows, [plan], [6, 5, 4], params)
+    (fresh,) = fit_forests(rows, [plan._replace(features=last.features)], params)
+    assert last.importances == pytest.approx(fresh.importances, abs=1e-12) and last.mse == pytest.approx(fresh.mse)
+    assert len(n_asked) == 2 and 0 < max(n_asked) < 200
