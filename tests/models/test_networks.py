@@ -207,3 +207,20 @@ def test_no_epochs_are_trained_after_those_that_end_a_stalled_fit(planted, space
     with network_trainer(planted, "id", "y", space) as trainer:
         (fitted,) = trainer.fit([Candidate(stalled)])
     assert [epoch.number for epoch in fitted.history] == [1, 2, 3, 4, 5, 6] and len(trained) == 6
+
+
+def test_a_long_fit_moves_into_the_cluster_and_ends_with_the_same_weights(planted, space, monkeypatch):
+    candidates = [Candidate(replace(BRIEF, max_epochs=epochs, epochs_per_sync=2)) for epochs in (1, 4, 10)]
+    received, collect = [], type(planted).toArrow
+    monkeypatch.setattr(type(planted), "toArrow", lambda df: received.append(collect(df)) or received[-1])
+    with network_trainer(planted, "id", "y", space) as trainer:
+        received.clear()
+        expected = trainer.fit(candidates)
+        limit = sum(table.nbytes for table in received) * 0.6
+        received.clear()
+        monkeypatch.setattr(trainer_module, "MAX_COLLECTED_BYTES", limit)
+        moved = trainer.fit(candidates)
+    assert 0 < sum(table.nbytes for table in received if "dense" in table.column_names) < 1.1 * limit
+    for one, other in zip(moved, expected):
+        np.testing.assert_array_equal(one.network.weights, other.network.weights)
+        assert one.history == other.history
