@@ -12,7 +12,7 @@ from pyspark import SparkContext
 from pyspark.sql import functions as F
 
 from tablewright.errors import InputError
-from tablewright.models import shards
+from tablewright.models import shards, stored_states
 from tablewright.models import trainer as trainer_module
 from tablewright.models.inputs import Features, FeatureSpace
 from tablewright.models.layers import NetworkParams
@@ -22,6 +22,7 @@ from tablewright.models.search import tune_network
 from tablewright.models.trainer import Candidate, network_trainer
 from tablewright.operators.evaluation import mse
 from tablewright.operators.splitting import TEST, TRAIN, VALID, in_split
+from tablewright.runtime.sizing import estimated_bytes
 from tests.support.plans import physical_plan
 from tests.support.planted import KINDS, NUMBERS
 
@@ -224,3 +225,12 @@ def test_a_long_fit_moves_into_the_cluster_and_ends_with_the_same_weights(plante
     for one, other in zip(moved, expected):
         np.testing.assert_array_equal(one.network.weights, other.network.weights)
         assert one.history == other.history
+
+
+def test_the_estimated_size_of_stored_states_does_not_grow_from_pass_to_pass(planted, space, monkeypatch):
+    sizes, settle = [], stored_states.settle
+    monkeypatch.setattr(stored_states, "settle", lambda df: sizes.append(estimated_bytes(df)) or settle(df))
+    monkeypatch.setattr(trainer_module, "MAX_TRAVELLING_BYTES", 0)
+    with network_trainer(planted, "id", "y", space) as trainer:
+        trainer.fit([Candidate(replace(BRIEF, max_epochs=4))])
+    assert len(sizes) == 5 and sizes[-1] <= 10 * sizes[1]
