@@ -7,7 +7,7 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
-from tablewright.models import indicator_layers
+from tablewright.models import indicator_layers, stored_states
 from tablewright.models import trainer as trainer_module
 from tablewright.models.indicator_layers import Indicators
 from tablewright.models.inputs import Features, FeatureSpace, Inputs
@@ -86,3 +86,19 @@ def test_wide_networks_look_their_levels_up_in_shards_of_any_length(planted, mon
     monkeypatch.setattr(indicator_layers, "MIN_SHARD_ROWS", 0)
     with wide_trainer(planted, "id", "y", Features(NUMBERS, ["zone"])) as trainer:
         assert trainer._objective(Candidate(NetworkParams())).indicators is None
+
+
+def test_shards_share_tasks_while_the_states_stay_in_the_cluster(spark, planted, monkeypatch):
+    n_cores, n_tasks, after_each_shard = spark.sparkContext.defaultParallelism, [], stored_states._after_each_shard
+
+    def counting(blocks, states):
+        n_tasks.append(blocks.rdd.getNumPartitions())
+        return after_each_shard(blocks, states)
+
+    monkeypatch.setattr(stored_states, "_after_each_shard", counting)
+    monkeypatch.setattr(trainer_module, "shard_count", lambda _: n_cores + 3)
+    monkeypatch.setattr(trainer_module, "MAX_TRAVELLING_BYTES", 0)
+    monkeypatch.setattr(indicator_layers, "MIN_SHARD_ROWS", 0)
+    with network_trainer(planted, "id", "y", FeatureSpace(Features(NUMBERS))) as trainer:
+        (fitted,) = trainer.fit([Candidate(NetworkParams(max_epochs=1))])
+    assert n_tasks == [n_cores] * 2 and fitted.scores[TRAIN].n_rows == 1_800
