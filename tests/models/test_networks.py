@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import random
 from dataclasses import replace
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -234,3 +235,15 @@ def test_the_estimated_size_of_stored_states_does_not_grow_from_pass_to_pass(pla
     with network_trainer(planted, "id", "y", space) as trainer:
         trainer.fit([Candidate(replace(BRIEF, max_epochs=4))])
     assert len(sizes) == 5 and sizes[-1] <= 10 * sizes[1]
+
+
+def test_passes_in_the_cluster_leave_no_shuffle_files(spark, planted, space, monkeypatch):
+    def shuffle_files() -> set[Path]:
+        folders = spark._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+        return {file for folder in folders for file in Path(folder).rglob("shuffle_*.data")}
+
+    monkeypatch.setattr(trainer_module, "MAX_TRAVELLING_BYTES", 0)
+    with network_trainer(planted, "id", "y", space) as trainer:
+        earlier = shuffle_files()
+        trainer.fit([Candidate(BRIEF)])
+        assert shuffle_files() <= earlier
