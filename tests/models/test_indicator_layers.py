@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from tablewright.models import indicator_layers, stored_states
+from tablewright.models import shards as shards_module
 from tablewright.models import trainer as trainer_module
 from tablewright.models.indicator_layers import Indicators
 from tablewright.models.inputs import Features, FeatureSpace, Inputs
@@ -102,3 +103,12 @@ def test_shards_share_tasks_while_the_states_stay_in_the_cluster(spark, planted,
     with network_trainer(planted, "id", "y", FeatureSpace(Features(NUMBERS))) as trainer:
         (fitted,) = trainer.fit([Candidate(NetworkParams(max_epochs=1))])
     assert n_tasks == [n_cores] * 2 and fitted.scores[TRAIN].n_rows == 1_800
+
+
+def test_classes_are_measured_from_raw_scores_with_ties_and_hopeless_rows():
+    space, shard = FeatureSpace(Features(["x", "y"])), random_shard(0, 300, 0)
+    network = Network(space, SHAPES[0], [0, 1, 2], 0.0, 1.0, np.zeros(2), np.ones(2), np.zeros(1, bool))
+    examples = shards_module._examples(Objective(network, [0], np.array([1, 2, 0.5])), shard)
+    raw = np.random.default_rng(0).choice(np.float32([-200, 0, 1]), (3, 300))
+    expected = shards_module._measure(network, network.finished(raw.T), examples, shard, 2)
+    np.testing.assert_allclose(shards_module._measure_raw(network, raw, examples, shard, 2), expected, rtol=1e-6)
