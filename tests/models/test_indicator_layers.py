@@ -112,3 +112,26 @@ def test_classes_are_measured_from_raw_scores_with_ties_and_hopeless_rows():
     raw = np.random.default_rng(0).choice(np.float32([-200, 0, 1]), (3, 300))
     expected = shards_module._measure(network, network.finished(raw.T), examples, shard, 2)
     np.testing.assert_allclose(shards_module._measure_raw(network, raw, examples, shard, 2), expected, rtol=1e-6)
+
+
+@pytest.mark.parametrize("shape", SHAPES)
+@pytest.mark.parametrize("levels", [LEVELS, {}])
+def test_subsets_of_the_features_share_their_batches(shape, levels, monkeypatch):
+    space, objectives, prepared = FeatureSpace(Features(["x", "y"], list(levels)), levels), [], []
+    for subset in (None, ["x", "town_e", "colour_b"], ["y"]):
+        is_selected, id_mask = space.masks(subset)
+        network = Network(space, replace(shape, batch_size=16), None, 1.0, 1.0, np.zeros(2), is_selected * 2.0, id_mask)
+        indicators = Indicators.of(space, network.sizes, 10**6)
+        objectives.append(Objective(network, [0], None, indicators, full_scale=np.full(2, 2.0)))
+    shards, turn = [random_shard(n, 100 + 30 * n, len(levels)) for n in (0, 1)], Turn(initial_state(network), range(1))
+    batches = indicator_layers._padded_batches
+    monkeypatch.setattr(indicator_layers, "_padded_batches", lambda *given: prepared.append(1) or batches(*given))
+    shared = list(take_turns([(*own, turn, shard) for shard in shards for own in enumerate(objectives)], 2))
+    assert (len(shared), len(prepared)) == (6, 2)
+    for index, number, update in shared:
+        np.testing.assert_equal(update, take_turn(objectives[index], turn, shards[number], 2))
+        expected = take_turn(objectives[index]._replace(indicators=None), turn, shards[number], 2)
+        np.testing.assert_allclose(update.tallies, expected.tallies, rtol=1e-5)
+        np.testing.assert_allclose(update.dense, expected.dense, rtol=1e-3, atol=1e-3)
+        np.testing.assert_allclose(update.table[expected.ids], expected.table, rtol=1e-3, atol=1e-3)
+        assert not np.delete(update.table, expected.ids, axis=0).any()
