@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+import tracemalloc
 from dataclasses import replace
 from pathlib import Path
 
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from tablewright.errors import InputError
 from tablewright.models import shards, stored_states
 from tablewright.models import trainer as trainer_module
-from tablewright.models.inputs import Features, FeatureSpace
+from tablewright.models.inputs import Features, FeatureSpace, Inputs
 from tablewright.models.layers import NetworkParams
 from tablewright.models.linear import LinearModel
 from tablewright.models.network import Network
@@ -247,3 +248,14 @@ def test_passes_in_the_cluster_leave_no_shuffle_files(spark, planted, space, mon
         earlier = shuffle_files()
         trainer.fit([Candidate(BRIEF)])
         assert shuffle_files() <= earlier
+
+
+def test_rows_are_standardized_within_one_copy_of_their_numbers():
+    space, scale = FeatureSpace(Features(list("abcde"))), np.array([2, 2, 2, 2, 0])
+    network = Network(space, BRIEF, None, 0.0, 1.0, np.ones(5), scale, np.zeros(1, bool))
+    inputs = Inputs(np.tile([3, math.nan, 1e308, -1e12, 7], (50_000, 1)), np.zeros((50_000, 0), np.int32))
+    tracemalloc.start()
+    values = network.standardize(inputs, np.float32).values
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert (values == [4, 0, 1e9, -1e9, 0]).all() and peak < 2 * inputs.values.nbytes
